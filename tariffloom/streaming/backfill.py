@@ -1,0 +1,108 @@
+"""Filling a streaming job's tables from history, by replaying a stored table as its feed."""
+
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tariffloom.operators.catalog import RETAIL
+from tariffloom.operators.date_windows import DateWindow
+from tariffloom.operators.readings import PERIOD_KEY
+from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
+from tariffloom.sources.storage import StoragePath
+from tariffloom.sources.tables import SourceTables
+from tariffloom.sources.workspace import materialize, scratch_folder
+from tariffloom.streaming.feed_jobs import (
+    DayCompleteness,
+    FeedJob,
+    ReadingIngest,
+    RegisterMapping,
+    StandingReadings,
+    UsageBanding,
+)
+
+INSTALMENTS = 3
+
+# The column whose values tell in which order a table's rows were issued.
+_SEQUENCE_COLUMNS = {"meter_readings": "reading_id", "contract_registers": "row_id"}
+
+
+def replay(
+    tables: SourceTables,
+    name: str,
+    make_job: Callable[[DataFrame, str, int], FeedJob],
+    output_dir: str | None = None,
+    instalments: int = INSTALMENTS,
+) -> DataFrame:
+    """Feed a source table to a job in instalments of about equal size, and return its result.
+
+    The stream is started for each instalment, resumes from its checkpoint, takes what has arrived
+    and stops, just as when a scheduler runs it.
+    """
+    spark, history = tables.spark, tables.read(name)
+    work = scratch_folder(spark, "replay")
+    _cut_into_instalments(history, _SEQUENCE_COLUMNS[name], instalments, f"{work}/waiting")
+
+    feed = spark.readStream.schema(history.schema).parquet(f"{work}/arrived/*")
+    job = make_job(feed, output_dir or f"{work}/tables", tables.size_in_bytes(name))
+    for number, folder in enumerate(sorted(StoragePath(spark, f"{work}/waiting").children())):
+        arrived = StoragePath(spark, f"{work}/arrived/{number}")
+        StoragePath(spark, f"{work}/waiting/{folder}").move_to(arrived)
+        stream = job.writer(f"{work}/checkpoint").trigger(availableNow=True).start()
+        stream.awaitTermination()
+    return job.result()
+
+
+def stream_reading_ingest(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the readings into a table and a quarantine, dropping rows that were sent again."""
+    stored = replay(SourceTables(spark, data_dir), "meter_readings", ReadingIngest, output_dir)
+    return stored.select("reading_id", *PERIOD_KEY, "kwh", "received_at", "verdict")
+
+
+def stream_standing_readings(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the readings into a table of the latest one per meter and half hour."""
+    stored = replay(SourceTables(spark, data_dir), "meter_readings", StandingReadings, output_dir)
+    return stored.drop("kvarh")
+
+
+def stream_day_completeness(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the readings and track which meter days are complete, and since when."""
+    return replay(SourceTables(spark, data_dir), "meter_readings", DayCompleteness, output_dir)
+
+
+def stream_usage_banding(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the readings into daily totals per retail tariff and component."""
+    inputs = Inputs(spark, data_dir)
+    charges = materialize(inputs.charges(RETAIL), "charges")
+    job = partial(UsageBanding, charges=charges, calendar=inputs.calendar)
+    return replay(inputs.tables, "meter_readings", job, output_dir)
+
+
+def stream_register_mapping(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Stream the contract rows into a mapping of each register's retail to network components."""
+    inputs = Inputs(spark, data_dir)
+    job = partial(RegisterMapping, matcher=inputs.matcher(DateWindow.before_day(run_date)))
+    return replay(inputs.tables, "contract_registers", job, output_dir)
+
+
+def _cut_into_instalments(rows: DataFrame, sequence: str, instalments: int, folder: str) -> None:
+    shares = [part / instalments for part in range(1, instalments)]
+    passed = (F.col(sequence) > cut for cut in rows.approxQuantile(sequence, shares, 0.01))
+    instalment = sum((is_past.cast("int") for is_past in passed), F.lit(0))
+    rows.withColumn("instalment", instalment).write.parquet(folder, partitionBy="instalment")
