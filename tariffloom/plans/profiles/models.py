@@ -31,8 +31,8 @@ def load_profile_encoder(
 
     Saves the ``model``.
     """
-    days = materialize(complete_days(Inputs(spark, data_dir).meter_days()), "complete-days")
-    profiles = load_profiles(days).select(*DAY_KEY, "profile")
+    profiles = load_profiles(Inputs(spark, data_dir).meter_days())
+    profiles = materialize(profiles.select(*DAY_KEY, "profile"), "profiles")
     encoder = LinearEncoder.fit(profiles, "profile", PERIODS_PER_DAY, code_length)
     encoder.save(spark, f"{output_dir or scratch_folder(spark, 'profile-encoder')}/model")
     return encoder.encode(profiles, "profile")
