@@ -1,5 +1,7 @@
 """Business classifications of components, tariffs, patches and holiday calendars."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def component_group(level_1: Column, level_3: Column, tariff_type: Column | None
     )
 
 
+def in_groups(groups: Sequence[str]) -> Column:
+    """Whether a row's ``component_group`` is one of ``groups``."""
+    return F.col("component_group").isin(*groups)
+
+
 def is_supply_charge(level_3: Column) -> Column:
     """Whether a charge type recovers the fixed cost of supply."""
     return (level_3.contains("Supply Charge") | level_3.contains("Minimum Charge")).eqNullSafe(True)

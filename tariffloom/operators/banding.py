@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffloom.functions.classification import ENERGY_GROUPS
+from tariffloom.functions.classification import ENERGY_GROUPS, in_groups
 from tariffloom.functions.energy import to_kwh, total, within_hours
 from tariffloom.functions.timebands import day_traits, hours_on_day
 from tariffloom.operators.calendar import Calendar
 from tariffloom.operators.catalog import Catalog, name_for_side
-from tariffloom.operators.ownership import with_owner
+from tariffloom.operators.ownership import days_with_owner
 from tariffloom.operators.scheduling import component_bands
 
 
@@ -23,23 +23,23 @@ def metered_components(
     catalog: Catalog, side: str, groups: Sequence[str] = ENERGY_GROUPS
 ) -> DataFrame:
     """One side's components of the given groups, with what banding needs to know of them."""
-    components = component_bands(catalog.only(side)).where(F.col("component_group").isin(*groups))
+    components = component_bands(catalog.only(side)).where(in_groups(groups))
     needed = ("tariff", "component", "component_group", "state", "kva", "holiday_calendar", "bands")
     return name_for_side(components.select(*needed), side)
 
 
-def applying_hours(readings: DataFrame, charges: DataFrame, calendar: Calendar) -> DataFrame:
-    """A row per input row and charge of its owner, with the ``hours`` that apply on its day.
-
-    ``charges`` are ownership spans joined to :func:`metered_components`.
-    """
-    described = calendar.describe(with_owner(readings, charges), "read_date")
+def applying_hours(charged: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add the ``hours`` that each row's ``bands`` cover on its ``read_date``."""
+    described = calendar.describe(charged, "read_date")
     return described.withColumn("day", day_traits()).withColumn("hours", hours_on_day())
 
 
 def band(days: DataFrame, charges: DataFrame, calendar: Calendar) -> DataFrame:
-    """A row per meter day and charge, with ``banded``: the readings that count towards it."""
-    applying = applying_hours(days, charges, calendar)
+    """A row per meter day and charge, with ``banded``: the readings that count towards it.
+
+    ``charges`` are ownership spans joined to :func:`metered_components`.
+    """
+    applying = applying_hours(days_with_owner(days, charges), calendar)
     return applying.withColumn("banded", within_hours(F.col("wh"), F.col("hours")))
 
 

@@ -35,21 +35,23 @@ def each_hour(rows: DataFrame) -> DataFrame:
 class Calendar:
     """Public holidays and daylight saving, for any date.
 
-    An *April window* is the stretch of standard time that begins in April of a year.
+    An *April window* is the stretch of standard time that begins in April of a year. Without
+    ``wrap_seasons``, schedules follow the older rule by which no season crosses the year end.
     """
 
     tables: SourceTables
     dst_calendar: str = MARKET_DST_CALENDAR
+    wrap_seasons: bool = True
 
     def holidays(self) -> DataFrame:
         """Each ``cal_date`` and ``state`` with a public holiday, once."""
         return self._holiday_rows().distinct()
 
     def describe(self, rows: DataFrame, day: str = "cal_date") -> DataFrame:
-        """Add ``month_day``, ``is_weekend``, ``holiday_states`` and ``dst_flag`` for a date column.
+        """Add ``month_day``, ``is_weekend``, ``holiday_states`` and ``dst_flag`` for a date.
 
         Holidays and windows are first folded to a row per date, so no row is lost or repeated
-        however many of them fit its day.
+        however many of them fit its day. That also bounds the broadcast: 366 rows for a year.
         """
         standard_time = self._dst_days(self._market_windows()).where("is_standard")
         marked_days = (
@@ -65,7 +67,8 @@ class Calendar:
             "is_weekend": clock.is_weekend(F.col(day)),
             "dst_flag": F.expr("IF(is_standard, 'OFF', 'ON')"),
         }
-        return rows.join(marked_days, day, "left").withColumns(description).drop("is_standard")
+        marked = rows.join(F.broadcast(marked_days), day, "left")
+        return marked.withColumns(description).drop("is_standard")
 
     def add_days(self, rows: DataFrame, window: DateWindow) -> DataFrame:
         """Add ``days``: the traits of the window's days under the row's ``holiday_calendar``.

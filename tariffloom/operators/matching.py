@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffloom.functions import schedules
-from tariffloom.functions.classification import CONSUMPTION_GROUPS
+from tariffloom.functions.classification import CONSUMPTION_GROUPS, in_groups
 from tariffloom.operators.catalog import NETWORK, RETAIL, SIDES
-from tariffloom.operators.relational import keep_where, spread
+from tariffloom.operators.relational import keep_where, look_up, spread
 
 COMPONENT_PAIR = ["retail_component", "network_component"]
 _OTHER_SIDE = {RETAIL: NETWORK, NETWORK: RETAIL}
@@ -52,7 +52,7 @@ class Matcher:
         Adds ``retail_group``, ``network_group`` and the ``schedule`` in which both lack a partner
         of their own group.
         """
-        consumption = self.components.where(F.col("component_group").isin(*CONSUMPTION_GROUPS))
+        consumption = self.components.where(in_groups(CONSUMPTION_GROUPS))
         rows = subjects
         for side in SIDES:
             rows = Matcher(consumption)._with_partners(rows, side)
@@ -72,7 +72,8 @@ class Matcher:
         group_key = [f"{other}_tariff", "component_group"]
         any_applies = schedules.union_all(F.collect_list(f"{other}_schedule"))
         partners = self._side(other).groupBy(*group_key).agg(any_applies.alias(f"{side}_partnered"))
-        return subjects.join(self._side(side), f"{side}_tariff").join(partners, group_key, "left")
+        own = subjects.join(self._side(side), f"{side}_tariff")
+        return look_up(own, partners, group_key, "left")
 
 
 def with_shared_hours(pairs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffloom.operators.registers import CONTRACT_DATES, METER_KEY
+from tariffloom.operators.relational import look_up
 
 # Day numbers that stand for an open start and an open end; no date comes near them.
 _OPEN_START = -(2**30)
@@ -63,10 +64,18 @@ def with_owner(readings: DataFrame, spans: DataFrame, how: str = "inner") -> Dat
         nmi = owned_nmi AND suffix = owned_suffix
         AND (owned_from IS NULL OR owned_from <= read_date)
         AND (owned_to IS NULL OR read_date <= owned_to)""")
-    joined = readings.join(owners, is_owned, how)
+    joined = look_up(readings, owners, is_owned, how)
     return joined.drop("owned_nmi", "owned_suffix", "owned_from", "owned_to")
 
 
+def days_with_owner(days: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
+    """:func:`with_owner` for one row per meter and day, with neither side ever broadcast.
+
+    Both grow with the meters, and the optimizer underrates rows that hold a whole day.
+    """
+    return with_owner(days.hint("merge"), spans, how)
+
+
 def contract_overlaps(registers: DataFrame, shard_size: int = STARTERS_PER_SHARD) -> DataFrame:
     """The pairs of contracts that share days on one meter, with those days' first and last.
 
@@ -81,7 +90,7 @@ def contract_overlaps(registers: DataFrame, shard_size: int = STARTERS_PER_SHARD
         .groupBy(*METER_KEY)
         .agg(F.collect_list(F.struct("start_day", "shards")).alias("starts"))
     )
-    visits = running.join(start_days, METER_KEY).selectExpr(
+    visits = look_up(running, start_days, METER_KEY).selectExpr(
         *METER_KEY,
         "contract",
         "first_day",

@@ -84,6 +84,16 @@ def meter_days(readings: DataFrame, *keys: str, kwh: Column | None = None) -> Da
     )
 
 
+def pack_standing(standing: DataFrame) -> DataFrame:
+    """The :func:`meter_days` of readings that are resolved already, in whatever order they lie.
+
+    A meter has at most 48 such rows a day, so they can be shuffled by meter at once, and the join
+    to their owners needs no shuffle of its own.
+    """
+    by_meter = standing.withColumn("value", to_wh(F.col("kwh"))).repartition(*METER_KEY)
+    return by_meter.groupBy(*DAY_KEY).agg(per_period("max(value)").alias("wh"))
+
+
 def reported_periods(readings: DataFrame) -> DataFrame:
     """A row per meter and day with the set of ``periods``, from 0, that have a valid row."""
     periods = F.bit_or(bitsets.singleton(F.col("period_no") - 1))

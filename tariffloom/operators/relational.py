@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, of which one key may hold a large share, to a computed ``table``.
+
+    Rebalancing the table lets adaptive execution measure it, and broadcast it only if it proves
+    small. Otherwise both sides are shuffled for the join, and Spark splits the partition of a hot
+    key over several tasks. It cannot do that to a side that comes straight out of an aggregate.
+    """
+    return rows.join(table.hint("rebalance"), on, how)
+
+
 def keep_where(rows: DataFrame, condition: str) -> DataFrame:
     """Filter on columns that are costly to compute.
 

@@ -43,7 +43,8 @@ def component_bands(catalog: Catalog, *, ignore_time: bool = False) -> DataFrame
 
 def add_schedule(components: DataFrame, calendar: Calendar, window: DateWindow) -> DataFrame:
     """Add the window's ``days`` and the ``schedule`` that each row's ``bands`` give on them."""
-    return calendar.add_days(components, window).withColumn("schedule", hours_by_day())
+    schedule = hours_by_day(wrap_seasons=calendar.wrap_seasons)
+    return calendar.add_days(components, window).withColumn("schedule", schedule)
 
 
 def first_hour(schedule: Column, window: DateWindow) -> Column:

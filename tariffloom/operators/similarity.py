@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tariffloom.functions import schedules
 from tariffloom.operators.catalog import NETWORK, RETAIL, TARIFF_KEY
-from tariffloom.operators.relational import spread
+from tariffloom.operators.relational import look_up, spread
 from tariffloom.sources.workspace import materialize
 
 # Layers are indexed by grade: sizes within one grade differ by less than this factor.
@@ -34,13 +34,10 @@ def closest_patterns(components: DataFrame, tolerance: float) -> DataFrame:
     rivals = _pairs_that_may_clear_bar(retail.join(open_cases, "retail_pattern"), network)
     closest = _best(likely.unionByName(_score(rivals, retail, network)))
 
-    candidates = tariffs.where(F.col("side") == NETWORK).groupBy("patch")
-    return (
-        tariffs.where(F.col("side") == RETAIL)
-        .selectExpr("tariff AS retail_tariff", "patch", "pattern AS retail_pattern")
-        .join(candidates.agg(F.count("*").alias("candidates")), "patch")
-        .join(closest, "retail_pattern")
-        .select("retail_tariff", "patch", "candidates", "network_tariff", "similarity")
+    candidates = tariffs.where(F.col("side") == NETWORK).groupBy("patch").count()
+    seekers = tariffs.where(F.col("side") == RETAIL).withColumnRenamed("pattern", "retail_pattern")
+    return look_up(look_up(seekers, closest, "retail_pattern"), candidates, "patch").selectExpr(
+        "tariff AS retail_tariff", "patch", "count AS candidates", "network_tariff", "similarity"
     )
 
 
@@ -86,7 +83,8 @@ def _likely_pairs(retail: DataFrame, network: DataFrame) -> DataFrame:
         .groupBy("patch", "key")
         .agg(F.min("network_pattern").alias("network_pattern"))
     )
-    return retail.select("patch", "retail_pattern", key.alias("key")).join(partners, ["patch", "key"])
+    probes = retail.select("patch", "retail_pattern", key.alias("key"))
+    return look_up(probes, partners, ["patch", "key"])
 
 
 def _pairs_that_may_clear_bar(retail: DataFrame, network: DataFrame) -> DataFrame:

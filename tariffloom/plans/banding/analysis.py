@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions import bitsets
+from tariffloom.functions.classification import ENERGY_GROUPS, in_groups
 from tariffloom.functions.clock import ALL_HOURS, month_of
 from tariffloom.functions.energy import READING_KWH, TOTAL_KWH, to_kwh, total, within_hours
 from tariffloom.functions.timebands import day_traits, hours_of_each, hours_on_day
 from tariffloom.operators.banding import applying_hours, banded_totals, metered_components
-from tariffloom.operators.catalog import NETWORK, RETAIL
+from tariffloom.operators.catalog import NETWORK, RETAIL, TARIFF_KEY
 from tariffloom.operators.matching import COMPONENT_PAIR
-from tariffloom.operators.ownership import with_owner
-from tariffloom.operators.registers import METER_KEY, REGISTER_KEY, TARIFF_PAIR
+from tariffloom.operators.ownership import days_with_owner
+from tariffloom.operators.registers import METER_KEY, REGISTER_KEY, TARIFF_PAIR, by_side
+from tariffloom.operators.scheduling import component_bands
 from tariffloom.plans.inputs import Inputs
 
 _QUANTILES = {"p50_kwh": 0.5, "p90_kwh": 0.9, "p99_kwh": 0.99}
@@ -23,7 +25,8 @@ _QUANTILE_ACCURACY = 1_000
 def banding_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every standing reading of a month: banded once, several times, or not and why."""
     inputs = Inputs(spark, data_dir)
-    listed = inputs.catalog.only(RETAIL).tariffs()
+    tariffs = inputs.catalog.only(RETAIL).tariffs()
+    listed = tariffs.selectExpr("tariff AS retail_tariff", "true AS listed")
     energy_bands = (
         metered_components(inputs.catalog, RETAIL)
         .groupBy("retail_tariff", "holiday_calendar")
@@ -31,7 +34,7 @@ def banding_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     spans = (
         inputs.ownership("retail_tariff", keep_vacant=True)
-        .join(listed.selectExpr("tariff AS retail_tariff", "true AS listed"), "retail_tariff", "left")
+        .join(listed, "retail_tariff", "left")
         .join(energy_bands, "retail_tariff", "left")
         .selectExpr(
             "*",
@@ -40,7 +43,7 @@ def banding_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                     ELSE 'no_tariff' END AS reason""",
         )
     )
-    days = with_owner(inputs.meter_days(), spans, "left")
+    days = days_with_owner(inputs.meter_days(), spans, "left")
     outcomes = (
         inputs.calendar.describe(days, "read_date")
         .withColumn("day", day_traits())
@@ -85,7 +88,7 @@ def mapped_component_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, retail_hours = F.col("wh"), F.col("hours")
     shared_hours = retail_hours.bitwiseAND(hours_on_day("network_bands", "network_day"))
     days = (
-        applying_hours(inputs.meter_days(), charges, inputs.calendar)
+        applying_hours(days_with_owner(inputs.meter_days(), charges), inputs.calendar)
         .withColumn("network_day", day_traits("network_calendar"))
         .withColumn("banded", within_hours(wh, shared_hours))
     )
@@ -106,6 +109,35 @@ def mapped_component_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def orphan_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy that a component is charged for while the other side has none of its group.
+
+    It tells which orphans of a tariff pair are worth fixing, since many apply when nothing flows.
+    """
+    inputs = Inputs(spark, data_dir)
+    components = component_bands(inputs.catalog).where(in_groups(ENERGY_GROUPS))
+    partners = components.groupBy(
+        F.expr("IF(side = 'retail', 'network', 'retail') AS side"),
+        F.col("tariff").alias("partner_tariff"),
+        F.col("holiday_calendar").alias("partner_calendar"),
+        "component_group",
+    ).agg(F.flatten(F.collect_list("bands")).alias("partner_bands"))
+    charges = (
+        by_side(inputs.ownership(*TARIFF_PAIR))
+        .withColumn("partner_tariff", F.expr("IF(side = 'retail', network_tariff, retail_tariff)"))
+        .join(components, TARIFF_KEY)
+        .join(partners, ["side", "partner_tariff", "component_group"], "left")
+    )
+    partnered = F.coalesce(hours_on_day("partner_bands", "partner_day"), F.lit(0))
+    alone = bitsets.difference(F.col("hours"), partnered)
+    days = (
+        applying_hours(days_with_owner(inputs.meter_days(), charges), inputs.calendar)
+        .withColumn("partner_day", day_traits("partner_calendar"))
+        .withColumn("banded", within_hours(F.col("wh"), alone))
+    )
+    return banded_totals(days, [*TARIFF_PAIR, "side", "component", "component_group"])
+
+
 def approx_band_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the half-hourly energy within each network component."""
     sketch = F.percentile_approx("used", list(_QUANTILES.values()), _QUANTILE_ACCURACY)

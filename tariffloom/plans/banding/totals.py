@@ -1,6 +1,6 @@
 """Energy and demand per register and component: the quantities that bills are made from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions import bitsets
@@ -9,6 +9,7 @@ from tariffloom.functions.energy import to_kwh
 from tariffloom.functions.timebands import is_holiday
 from tariffloom.operators.banding import applying_hours, band, banded_totals, metered_components
 from tariffloom.operators.catalog import NETWORK, RETAIL
+from tariffloom.operators.ownership import with_owner
 from tariffloom.operators.readings import PERIOD_KEY, VERSION_ORDER, latest_versions, valid_rows
 from tariffloom.operators.registers import REGISTER_KEY, TARIFF_PAIR
 from tariffloom.plans.inputs import Inputs
@@ -61,9 +62,11 @@ def monthly_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     charges = inputs.charges(NETWORK, ["Demand"])
     period_index = F.col("period_no") - 1
     squared = F.expr("kwh * kwh + IF(unit = 'kVA', coalesce(kvarh * kvarh, 0), 0)")
-    highest_then_earliest = F.struct((-squared).alias("negated"), "read_date", period_index.alias("at"))
+    highest_then_earliest = F.struct(
+        (-squared).alias("negated"), "read_date", period_index.alias("at")
+    )
     peaks = (
-        applying_hours(latest_versions(versions), charges, inputs.calendar)
+        applying_hours(with_owner(latest_versions(versions), charges), inputs.calendar)
         .where(bitsets.contains(F.col("hours"), hour_of_period(period_index)))
         .withColumn("unit", F.expr("IF(kva = 'Y', 'kVA', 'kW')"))
         .groupBy(*_monthly_key(NETWORK), "unit")
@@ -76,6 +79,6 @@ def monthly_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _monthly_key(side: str) -> list:
+def _monthly_key(side: str) -> list[str | Column]:
     month = month_of("read_date").alias("cal_month")
     return [*REGISTER_KEY, month, f"{side}_component", f"{side}_tariff", "component_group"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tariffloom.operators.catalog import ACTIVE, PRIOR, RETAIL, SIDES, TARIFF_KEY, Catalog
 from tariffloom.operators.registers import by_side
-from tariffloom.operators.relational import stack
+from tariffloom.operators.relational import look_up, stack
 from tariffloom.plans.inputs import Inputs
 from tariffloom.sources.schemas import COMPONENT_SLOTS, TIMEBAND_SLOTS
 
@@ -43,12 +43,35 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reason = F.expr("IF(is_in_force IS NULL, 'unknown', 'not_current') AS reason")
     return (
-        references.join(_known_codes(catalog), ["target", "code"], "left")
+        look_up(references, _known_codes(catalog), ["target", "code"], "left")
         .where("is_in_force IS NOT TRUE")
         .select("source_name", "member_id", "column_name", "code", reason)
     )
 
 
+def regulated_offer_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tariffs that regulated offers name are controlled loads of the offer's patch.
+
+    A wrong code here silently gives a tariff the wrong regulated type.
+    """
+    inputs = Inputs(spark, data_dir)
+    named = inputs.tables.read("regulatory_definitions").selectExpr(
+        "patch_code",
+        "class_code",
+        "stack(2, 1, controlled_load_1_code, 2, controlled_load_2_code) AS (load_no, tariff)",
+    )
+    listed = inputs.catalog.only(RETAIL).tariffs().select(*TARIFF_KEY, "tariff_type", "patch")
+    status = """CASE
+        WHEN side IS NULL THEN 'unknown'
+        WHEN tariff_type IS DISTINCT FROM 'Controlled Load' THEN 'other_type'
+        WHEN patch = patch_code THEN 'ok'
+        ELSE 'other_patch' END AS status"""
+    checked = named.where("tariff IS NOT NULL").distinct().join(listed, "tariff", "left")
+    return checked.selectExpr(
+        "patch_code AS patch", "class_code", "load_no", "tariff AS retail_tariff", status
+    )
+
+
 def tariff_version_changes(
     spark: SparkSession, data_dir: str, *, old_version: str = PRIOR, new_version: str = ACTIVE
 ) -> DataFrame:
@@ -61,7 +84,8 @@ def tariff_version_changes(
         return replace(catalog, version=version).tariffs().select(*TARIFF_KEY, definition)
 
     def only_in(one: str, other: str) -> Column:
-        return F.array_except(*(F.coalesce(f"{name}.components", F.array()) for name in (one, other)))
+        kept, removed = (F.coalesce(f"{name}.components", F.array()) for name in (one, other))
+        return F.array_except(kept, removed)
 
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return (

@@ -15,6 +15,7 @@ from tariffloom.operators.relational import stack
 from tariffloom.plans.inputs import DEFAULT_YEAR_END, Inputs
 from tariffloom.sources.extracts import DEFAULT_WORKERS, Extract, run_extracts
 from tariffloom.sources.schemas import CATALOG_SCHEMAS
+from tariffloom.sources.storage import StoragePath
 from tariffloom.sources.templates import QueryTemplate
 from tariffloom.sources.workspace import scratch_folder
 
@@ -46,6 +47,8 @@ def parallel_source_extracts(
 
     The output folder can serve as the input folder of later jobs.
     """
+    if output_dir and StoragePath(spark, output_dir) == StoragePath(spark, data_dir):
+        raise ValueError("A snapshot cannot be saved over the tables that it is taken from.")
     extracts = structure_sources(Inputs(spark, data_dir))
     return run_extracts(spark, extracts, output_dir or scratch_folder(spark, "extracts"), workers)
 

@@ -12,7 +12,7 @@ from tariffloom.functions.timebands import band_rule, bands_by_day, hours_by_day
 from tariffloom.operators.calendar import each_hour
 from tariffloom.operators.catalog import ACTIVE, COMPONENT_KEY, DRAFT, NETWORK, TARIFF_KEY
 from tariffloom.operators.date_windows import DateWindow
-from tariffloom.operators.relational import keep_where, spread
+from tariffloom.operators.relational import keep_where, look_up, spread
 from tariffloom.operators.scheduling import (
     add_schedule,
     component_bands,
@@ -110,10 +110,9 @@ def state_dst_differences(
 ) -> DataFrame:
     """The hours a component would gain and lose by following its own state's daylight saving."""
     inputs, window = Inputs(spark, data_dir), DateWindow.before_day(run_date)
-    sensitive = (
-        component_bands(inputs.catalog)
-        .where("exists(bands, band -> band.dst_flag IS NOT NULL)")
-        .join(inputs.calendar.daylight_time_by_state(window), "state", "left")
+    sensitive = component_bands(inputs.catalog).where("exists(bands, b -> b.dst_flag IS NOT NULL)")
+    with_own_clock = look_up(
+        sensitive, inputs.calendar.daylight_time_by_state(window), "state", "left"
     )
     own_days = F.zip_with(
         "days",
@@ -121,7 +120,7 @@ def state_dst_differences(
         lambda day, daylight: day.withField("dst_flag", F.when(daylight, "ON").otherwise("OFF")),
     )
     counts = (
-        add_schedule(spread(sensitive), inputs.calendar, window)
+        add_schedule(spread(with_own_clock), inputs.calendar, window)
         .withColumn("own_days", own_days)
         .withColumn("own_schedule", hours_by_day(days="own_days"))
         .select(

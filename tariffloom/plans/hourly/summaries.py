@@ -10,7 +10,7 @@ from tariffloom.functions import schedules
 from tariffloom.operators.catalog import COMPONENT_KEY, TARIFF_KEY
 from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.registers import CONTRACT_DATES, REGISTER_KEY, TARIFF_PAIR, by_side
-from tariffloom.operators.relational import spread
+from tariffloom.operators.relational import look_up, spread
 from tariffloom.operators.scheduling import expand_days, split_hours, to_intervals
 from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from tariffloom.sources.workspace import materialize
@@ -62,7 +62,7 @@ def identical_schedules(
     groups = tariffs.groupBy("side", "fingerprint").agg(
         F.min("tariff").alias("representative"), F.count("*").alias("group_size")
     )
-    return tariffs.join(groups, ["side", "fingerprint"]).select(
+    return look_up(tariffs, groups, ["side", "fingerprint"]).select(
         *TARIFF_KEY, "representative", "group_size", "schedule_size"
     )
 
@@ -73,13 +73,13 @@ def contract_component_hours(
     """The days and hours per month that a register can be charged each of its components for."""
     inputs, window = Inputs(spark, data_dir), DateWindow.before_day(run_date)
     components = inputs.schedules(window).select(*COMPONENT_KEY, "component_group", "schedule")
-    charges = by_side(inputs.registers(*TARIFF_PAIR, *CONTRACT_DATES)).join(components, TARIFF_KEY)
+    registers = by_side(inputs.registers(*TARIFF_PAIR, *CONTRACT_DATES))
     under_contract = """slice(
         schedule,
         month_offset + datediff(first_day, month_first) + 1,
         greatest(datediff(last_day, first_day) + 1, 0))"""
     return (
-        spread(charges)
+        spread(look_up(registers, components, TARIFF_KEY))
         .select("*", F.inline(window.month_spans()))
         .withColumn("first_day", F.greatest("month_first", "contract_start_date"))
         .withColumn("last_day", F.least("month_last", "contract_end_date"))

@@ -12,7 +12,7 @@ from tariffloom.operators.calendar import Calendar
 from tariffloom.operators.catalog import ACTIVE, COMPONENT_KEY, SIDES, TARIFF_KEY, Catalog
 from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.matching import Matcher
-from tariffloom.operators.ownership import ownership_spans, with_owner
+from tariffloom.operators.ownership import days_with_owner, ownership_spans
 from tariffloom.operators.readings import meter_days
 from tariffloom.operators.registers import CONTRACT_DATES, to_registers, with_nmi
 from tariffloom.operators.relational import spread
@@ -26,12 +26,12 @@ DEFAULT_RUN_DATE = date(2021, 7, 1)
 
 
 class Inputs:
-    """The catalog, calendar, registers and readings in ``data_dir``. Nothing is read until used."""
+    """The catalog, calendar, registers and readings in ``data_dir``, read only when used."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, *, wrap_seasons: bool = True) -> None:
         self.tables = SourceTables(spark, data_dir)
         self.catalog = Catalog(self.tables)
-        self.calendar = Calendar(self.tables)
+        self.calendar = Calendar(self.tables, wrap_seasons=wrap_seasons)
 
     def schedules(self, window: DateWindow, *sides: str, version: str = ACTIVE) -> DataFrame:
         """Every component that can apply, with its ``schedule``; of both sides if none is given.
@@ -69,7 +69,7 @@ class Inputs:
 
     def owned_days(self, *attributes: str) -> DataFrame:
         """The meter days that have an owner, with its contract and named attributes."""
-        return with_owner(self.meter_days(), self.ownership(*attributes))
+        return days_with_owner(self.meter_days(), self.ownership(*attributes))
 
     def charges(self, side: str, groups: Sequence[str] = ENERGY_GROUPS) -> DataFrame:
         """A row per ownership span and component, of the given groups, of its tariff on a side."""

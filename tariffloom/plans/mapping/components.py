@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tariffloom.functions.classification import ENERGY_GROUPS, in_groups
 from tariffloom.functions.schedules import hour_count
 from tariffloom.operators.catalog import SIDES
 from tariffloom.operators.date_windows import DateWindow
@@ -47,12 +48,12 @@ def closest_network_tariff(
     run_date: date = DEFAULT_RUN_DATE,
     tolerance: float = 0.04,
 ) -> DataFrame:
-    """For each retail tariff, the network tariff of its patch with the most similar hours.
+    """For each retail tariff, the network tariff of its patch whose energy charges agree best.
 
     The choice is at most ``tolerance`` less similar than the best; 0 makes the search exact.
     """
     components = Inputs(spark, data_dir).schedules(DateWindow.before_day(run_date))
-    return closest_patterns(components, tolerance)
+    return closest_patterns(components.where(in_groups(ENERGY_GROUPS)), tolerance)
 
 
 def _pairs_in_use(inputs: Inputs) -> DataFrame:

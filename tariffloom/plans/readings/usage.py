@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tariffloom.functions.clock import HOURS_PER_DAY, PERIODS_PER_DAY, is_weekend, month_of
+from tariffloom.functions.clock import HOURS_PER_DAY, PERIODS_PER_DAY, month_of
 from tariffloom.functions.energy import READING_KWH, WH_PER_KWH, to_kwh, total
+from tariffloom.functions.timebands import day_traits
 from tariffloom.functions.vectors import elementwise
 from tariffloom.operators.catalog import RETAIL
-from tariffloom.operators.ownership import with_owner
+from tariffloom.operators.ownership import days_with_owner
 from tariffloom.operators.readings import meter_days, reported_periods
-from tariffloom.operators.registers import REGISTER_KEY
+from tariffloom.operators.registers import METER_KEY, REGISTER_KEY
 from tariffloom.plans.inputs import Inputs
 
 # 2 ** 14 buckets per sketch give a standard error of 0.8 percent.
@@ -22,7 +23,7 @@ def register_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Valid readings are never negative, which leaves the sign free to carry their quality.
     signed = meter_days(inputs.readings(), kwh=F.expr("IF(quality = 'A', kwh, -kwh)"))
-    days = with_owner(signed, inputs.ownership())
+    days = days_with_owner(signed, inputs.ownership())
     return days.withColumn("used", F.transform("wh", lambda wh: F.abs(wh))).select(
         *REGISTER_KEY,
         "read_date",
@@ -34,6 +35,22 @@ def register_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unowned_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy per meter and month that no contract covers, and that so goes unbilled.
+
+    ``has_register`` tells a site that stands vacant from a meter that is not known at all.
+    """
+    inputs = Inputs(spark, data_dir)
+    spans = inputs.ownership(keep_vacant=True).withColumn("has_register", F.lit(True))
+    return (
+        days_with_owner(inputs.meter_days(), spans, "left")
+        .where("contract IS NULL")
+        .fillna(False, "has_register")
+        .groupBy(*METER_KEY, month_of("read_date").alias("cal_month"), "has_register")
+        .agg(F.count("*").alias("days"), to_kwh(F.sum(total("wh"))).alias("kwh"))
+    )
+
+
 def site_net_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's monthly imports and solar exports, gross and netted half hour by half hour."""
     channel_days = (
@@ -84,11 +101,9 @@ def tariff_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = inputs.ownership("retail_tariff").join(
         states.selectExpr("tariff AS retail_tariff", "state"), "retail_tariff"
     )
-    holidays = inputs.calendar.holidays().selectExpr("cal_date AS read_date", "state", "true AS off")
-    is_rest_day = is_weekend(F.col("read_date")) | F.col("off")
+    is_rest_day = day_traits("state")["is_rest_day"]
     return (
-        with_owner(inputs.meter_days(), spans)
-        .join(holidays, ["read_date", "state"], "left")
+        inputs.calendar.describe(days_with_owner(inputs.meter_days(), spans), "read_date")
         .select(
             "retail_tariff",
             F.when(is_rest_day, "rest").otherwise("working").alias("day_kind"),
@@ -115,7 +130,7 @@ def approx_sites_per_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     # The sketch ignores empty text, which is a site like any other; hashing first keeps it.
     sites = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("nmi"), _SKETCH_BITS))
     return (
-        with_owner(reported_periods(inputs.readings()), spans)
+        days_with_owner(reported_periods(inputs.readings()), spans)
         .withColumn("cal_month", F.explode(F.array(month_of("read_date"), F.lit("all"))))
         .groupBy("network_tariff", "cal_month")
         .agg(

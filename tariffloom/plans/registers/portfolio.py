@@ -1,6 +1,6 @@
 """The registers, and ways to cut the portfolio into parts that can be processed alone."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tariffloom.functions.classification import fuel_name
@@ -8,11 +8,13 @@ from tariffloom.operators.catalog import RETAIL, SIDES, TARIFF_KEY
 from tariffloom.operators.graphs import group_roots, with_root
 from tariffloom.operators.registers import (
     HAS_KEY,
+    METER_KEY,
     REGISTER_ATTRIBUTES,
     REGISTER_KEY,
     TARIFF_PAIR,
     by_side,
 )
+from tariffloom.operators.relational import look_up
 from tariffloom.plans.inputs import Inputs
 from tariffloom.sources.csv_files import save_csv
 from tariffloom.sources.workspace import scratch_folder
@@ -45,6 +47,24 @@ def patch_register_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.catalog.patches().select("patch", "state", fuel).join(sizes, "patch", "right")
 
 
+def tariff_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a meter's readings pass to a contract with another tariff.
+
+    They explain steps in a meter's banded energy. Times without a tariff are skipped over.
+    """
+    # A meter's spans do not overlap, so it has at most one a day however many contracts claim it.
+    history = Window.partitionBy(*METER_KEY, "side").orderBy("owned_from")
+    spans = by_side(Inputs(spark, data_dir).ownership(*TARIFF_PAIR))
+    return spans.select(
+        *METER_KEY,
+        "side",
+        F.col("owned_from").alias("switch_date"),
+        "contract",
+        F.lag("tariff").over(history).alias("old_tariff"),
+        F.col("tariff").alias("new_tariff"),
+    ).where("old_tariff != new_tariff")
+
+
 def tariff_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of tariffs that registers tie together, each named after its first member."""
     pairs = Inputs(spark, data_dir).registers(*TARIFF_PAIR).groupBy(*TARIFF_PAIR).count()
@@ -58,7 +78,7 @@ def tariff_families(spark: SparkSession, data_dir: str) -> DataFrame:
     families = members.groupBy("root").agg(
         F.count("*").alias("family_tariffs"), F.sum("registers").alias("family_registers")
     )
-    return members.join(families, "root").selectExpr(
+    return look_up(members, families, "root").selectExpr(
         *TARIFF_KEY, "root AS family", "family_tariffs", "family_registers"
     )
 
@@ -79,8 +99,7 @@ def contract_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(is_contract, F.col("count"))).alias("registers"),
     )
     return (
-        members.where(is_contract)
-        .join(groups, "root")
+        look_up(members.where(is_contract), groups, "root")
         .withColumns({"contract": _code_of("node"), "group_contract": _code_of("root")})
         .select("contract", "group_contract", "contracts", "sites", "registers")
     )

@@ -1,16 +1,26 @@
 """Relational databases, reached by name over JDBC.
 
 A source named ``billing`` is configured by the session settings
-``spark.tariffloom.source.billing.<option>``, one for each of Spark's JDBC options: ``url``, and
-as needed ``driver``, ``user`` and ``password``. No connection detail lives in code.
+``spark.tariffloom.source.billing.<option>``, one for each of Spark's JDBC options, such as ``url``,
+``user`` and ``password``.
+
+Only the source ``embedded`` works without settings. It is then the in-memory Derby engine that
+ships with Spark, for trying jobs out. No other process can see it, so it needs a local session.
 """
 
+from contextlib import closing
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from tariffloom.sources.checked_tables import CheckedTable
+from tariffloom.sources.workspace import is_local
+
 SETTING_PREFIX = "spark.tariffloom.source"
+EMBEDDED = "embedded"
 BATCH_ROWS = 10_000
 DEFAULT_CONNECTIONS = 8
 
@@ -27,15 +37,26 @@ class Database:
     def named(cls, spark: SparkSession, name: str) -> "Database":
         """The source configured under ``name``. Its ``numPartitions`` limits the connections."""
         prefix = f"{SETTING_PREFIX}.{name}."
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(prefix): v for key, v in settings if key.startswith(prefix)}
+        options = {
+            setting.removeprefix(prefix): value
+            for setting, value in spark.conf.getAll.items()
+            if setting.startswith(prefix)
+        }
         if "url" not in options:
-            raise LookupError(f"Source {name!r} is not configured: set {prefix}url.")
+            if name != EMBEDDED or not is_local(spark):
+                raise LookupError(f"Set {prefix}url to a database that all executors can reach.")
+            options["url"] = _embedded_url(spark)
         connections = int(options.pop("numPartitions", DEFAULT_CONNECTIONS))
         return cls(spark, options, connections)
 
-    def query(self, sql: str, schema: str, *, split_by: str | None = None) -> DataFrame:
-        """Have the database run ``sql``, and return its columns under the declared ``schema``.
+    def table(self, name: str) -> "DatabaseTable":
+        """The table of that name, written as the database needs it. It need not exist yet."""
+        return DatabaseTable(self, name)
+
+    def query(
+        self, sql: str, schema: str | None = None, *, split_by: str | None = None
+    ) -> DataFrame:
+        """Have the database run ``sql``, and give its columns the names and types of ``schema``.
 
         ``split_by`` is an integer column, written as the database needs it. Its range is shared
         out among the connections; without it a single task reads the whole result.
@@ -43,7 +64,7 @@ class Database:
         reader = self._reader(sql)
         if split_by is not None:
             bounds = f"SELECT MIN({split_by}) AS lo, MAX({split_by}) AS hi FROM ({sql}) bounded"
-            low, high = self._reader(bounds).load().first()
+            low, high = self.query(bounds).first()
             if low is not None:
                 reader = reader.options(
                     partitionColumn=split_by,
@@ -51,20 +72,71 @@ class Database:
                     upperBound=high,
                     numPartitions=self.connections,
                 )
+        if schema is None:
+            return reader.load()
         declared = StructType.fromDDL(schema)
         return reader.load().toDF(*declared.names).to(declared)
 
-    def insert(self, rows: DataFrame, table: str, *, replace: bool = False) -> None:
-        """Insert rows in batches, into a new table if ``replace`` is set or there is none yet.
+    def execute(self, statement: str) -> None:
+        """Have the database run and commit a statement that returns no rows."""
+        with closing(self.connect()) as connection:
+            connection.createStatement().execute(statement)
 
-        Each connection commits its share as one transaction, so a failed task leaves nothing
-        behind. One that is lost just after its commit is run again and repeats its rows.
-        """
-        writer = rows.write.format("jdbc").options(
-            **{"batchsize": BATCH_ROWS, **self.options}, dbtable=table, numPartitions=self.connections
-        )
-        writer.save(mode="overwrite" if replace else "append")
+    def connect(self) -> JavaObject:
+        """Open a JDBC connection that commits after every statement. The caller closes it."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.options)
+        return java.sql.DriverManager.getConnection(self.options["url"], properties)
 
     def _reader(self, sql: str) -> DataFrameReader:
         options = {"fetchsize": BATCH_ROWS, "preferTimestampNTZ": True, **self.options}
         return self.spark.read.format("jdbc").options(**options, dbtable=f"({sql}) extracted")
+
+
+@dataclass(frozen=True)
+class DatabaseTable(CheckedTable):
+    """A table of a database, written to in batches over several connections.
+
+    Each connection commits its share as one transaction, so a failed task leaves nothing behind.
+    One that is lost just after its commit is run again and repeats its rows.
+    """
+
+    database: Database
+    name: str
+
+    def exists(self) -> bool:
+        with closing(self.database.connect()) as connection:
+            try:
+                connection.createStatement().execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+            return True
+
+    def read(self) -> DataFrame:
+        return self.database.query(f"SELECT * FROM {self.name}")
+
+    def row_count(self) -> int:
+        counting = f"SELECT COUNT(*) AS row_count FROM {self.name}"
+        return int(self.database.query(counting).first()[0]) if self.exists() else 0
+
+    def replace(self, rows: DataFrame) -> None:
+        """Create the table anew, with the columns and content of ``rows``."""
+        self._write(rows, "overwrite")
+
+    def _insert(self, rows: DataFrame) -> None:
+        self._write(rows, "append")
+
+    def _execute(self, statement: str) -> None:
+        self.database.execute(statement)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        options = {"batchsize": BATCH_ROWS, **self.database.options}
+        writer = rows.write.format("jdbc").options(**options, dbtable=self.name)
+        writer.save(mode=mode, numPartitions=self.database.connections)
+
+
+def _embedded_url(spark: SparkSession) -> str:
+    no_log_file = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", no_log_file)
+    return "jdbc:derby:memory:tariffloom;create=true"

@@ -1,19 +1,18 @@
 """Parquet folders that batches are merged into, touching only the partitions a batch falls in."""
 
-import math
+import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tariffloom.sources.parquet_files import save_parquet
+from tariffloom.sources.parquet_files import MAX_ROWS_PER_FILE, save_parquet
 from tariffloom.sources.storage import StoragePath
 
 PARTITION_BYTES = 128 * 2**20
-_PUBLISHING = "publishing"
+_REWRITING = "rewriting"
 
 
 class Partitioning(NamedTuple):
@@ -23,7 +22,7 @@ class Partitioning(NamedTuple):
     expression: str
 
     @classmethod
-    def by_date(cls, column: str, yearly_bytes: float = math.inf) -> "Partitioning":
+    def by_date(cls, column: str, yearly_bytes: int) -> "Partitioning":
         """By the day of a date or time column, or by its month if days would make small files."""
         if yearly_bytes / 12 <= 8 * PARTITION_BYTES:
             return cls(f"{column}_month", f"trunc(date({column}), 'month')")
@@ -31,56 +30,63 @@ class Partitioning(NamedTuple):
 
     @classmethod
     def by_hash(cls, columns: Sequence[str], expected_bytes: int) -> "Partitioning":
-        """By a hash of key columns, into a power of two of partitions that suits the size."""
-        buckets = 2 ** (4 + expected_bytes // PARTITION_BYTES).bit_length()
-        return cls(f"bucket_of_{buckets}", f"pmod(xxhash64({', '.join(columns)}), {buckets})")
+        """By a hash of key columns, into as many buckets as the expected size needs."""
+        buckets = 4 + expected_bytes // PARTITION_BYTES
+        return cls("bucket", f"pmod(xxhash64({', '.join(columns)}), {buckets})")
 
 
-@dataclass(frozen=True)
 class PartitionedTable:
     """A partitioned Parquet folder with one writer at a time. It is empty until first written.
 
-    All rows that can replace each other must fall in the same partition.
+    All rows that can replace each other must fall in the same partition. ``partitioning`` is for a
+    new table; one that exists keeps its own.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partitioning: Partitioning
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning
+    ) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+        self._state = StoragePath(spark, f"{path}/_state")
+        self._backup = f"{path}/_backup/rows"
+
+        layout = StoragePath(spark, f"{path}/_partitioning")
+        if not layout.read_text():
+            layout.write_text(json.dumps(partitioning))
+        self.partitioning = Partitioning(*json.loads(layout.read_text()))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Other partitions are not even listed."""
-        stored = self._stored_partitions()
+        stored = self.partitions()
         wanted = stored if partitions is None else stored.intersection(partitions)
         folders = (f"{self.path}/{self.partitioning.name}={value}" for value in sorted(wanted))
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        prefix = f"{self.partitioning.name}="
+        children = StoragePath(self.spark, self.path).children()
+        return {child.removeprefix(prefix) for child in children if child.startswith(prefix)}
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in."""
         values = rows.selectExpr(self.partitioning.expression).distinct().toDF("value")
-        return [value for (value,) in values.selectExpr("string(value)").collect()]
+        return {value for (value,) in values.selectExpr("string(value)").collect()}
 
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[str]:
         """Store what ``resolve`` makes of new and stored rows together; name the partitions hit.
 
-        If ``resolve`` is indifferent to repeats and order, so is the table. The merged partitions
-        are staged in full before any is swapped in. Should the application stop during the swap,
-        the next merge completes it first, so no stored row is lost.
+        If ``resolve`` is indifferent to repeats and order, so is the table. Stored rows are backed
+        up before their partitions are replaced. Should the application stop during the swap, the
+        next merge restores them first, so running the interrupted merge again loses nothing.
         """
-        state = StoragePath(self.spark, f"{self.path}.state")
-        staging = f"{self.path}.staged"
-
-        def publish() -> None:
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(staging))
-            state.write_text("published")
-
-        if state.read_text() == _PUBLISHING:
-            publish()
+        if self._state.read_text() == _REWRITING:
+            self._rewrite(self.spark.read.schema(self.schema).parquet(self._backup))
         touched = self.partitions_of(rows)
-        if touched:
-            save_parquet(resolve(self.read(touched).unionByName(rows)), staging)
-            state.write_text(_PUBLISHING)
-            publish()
+        if touched & self.partitions():
+            stored = save_parquet(self.read(touched), self._backup)
+            self._rewrite(resolve(stored.unionByName(rows)))
+        elif touched:
+            self.replace_partitions(resolve(rows))
         return touched
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -88,8 +94,7 @@ class PartitionedTable:
 
         Repeating an append, even one that was only partly committed, adds just what is missing.
         """
-        touched = self.partitions_of(rows)
-        if touched:
+        if touched := self.partitions_of(rows):
             unseen = rows.distinct().join(self.read(touched), list(key), "left_anti")
             self._writer(unseen).parquet(self.path, mode="append")
 
@@ -98,16 +103,14 @@ class PartitionedTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
 
+    def _rewrite(self, rows: DataFrame) -> None:
+        self._state.write_text(_REWRITING)
+        self.replace_partitions(rows)
+        self._state.write_text("")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gathers small partitions into few files and splits large ones over tasks."""
         name, expression = self.partitioning
         placed = rows.select(*self.schema.names, F.expr(expression).alias(name))
-        return placed.hint("rebalance", name).write.partitionBy(name)
-
-    def _stored_partitions(self) -> set[str]:
-        children = StoragePath(self.spark, self.path).children()
-        folders = [child.split("=", 1) for child in children if "=" in child]
-        for name, _ in folders:
-            if name != self.partitioning.name:
-                raise ValueError(f"{self.path} is split by {name}, not {self.partitioning.name}.")
-        return {value for _, value in folders}
+        writer = placed.hint("rebalance", name).write.partitionBy(name)
+        return writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)

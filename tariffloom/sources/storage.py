@@ -10,8 +10,12 @@ class StoragePath:
     """A file or folder on the cluster's storage."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._files.makeQualified(path)
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, StoragePath) and self._path.equals(other._path)
 
     def exists(self) -> bool:
         """Whether there is anything at this path."""

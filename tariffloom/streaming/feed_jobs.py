@@ -16,13 +16,13 @@ from tariffloom.operators.readings import (
     STANDING_COLUMNS,
     VALID,
     latest_versions,
-    meter_days,
+    pack_standing,
     per_period,
     rejected_rows,
     valid_rows,
 )
 from tariffloom.operators.registers import REGISTER_KEY, TARIFF_PAIR, to_registers, with_nmi
-from tariffloom.operators.relational import first_per_key
+from tariffloom.operators.relational import first_per_key, look_up
 from tariffloom.sources.concurrency import run_concurrently
 from tariffloom.sources.partitioned_tables import PartitionedTable, Partitioning
 
@@ -31,7 +31,7 @@ class FeedJob(ABC):
     """A job that keeps its tables in ``folder``.
 
     ``yearly_bytes`` is roughly how much Parquet a year of the feed makes. It decides how finely
-    the tables are partitioned, and must not change much while they live.
+    new tables are partitioned.
     """
 
     def __init__(self, feed: DataFrame, folder: str, yearly_bytes: int) -> None:
@@ -42,6 +42,10 @@ class FeedJob(ABC):
         writer = self.feed.writeStream.option("checkpointLocation", checkpoint)
         return writer.foreachBatch(lambda batch, _: self.apply(batch))
 
+    def catch_up(self, checkpoint: str) -> None:
+        """Run the stream until it has taken all that has arrived."""
+        self.writer(checkpoint).trigger(availableNow=True).start().awaitTermination()
+
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
         """Bring the tables up to date with a batch of the feed."""
@@ -96,7 +100,7 @@ class StandingReadings(FeedJob):
     def result(self) -> DataFrame:
         return self.standing.read()
 
-    def _upsert(self, batch: DataFrame) -> list[str]:
+    def _upsert(self, batch: DataFrame) -> set[str]:
         return self.standing.merge(valid_rows(batch).select(*STANDING_COLUMNS), latest_versions)
 
 
@@ -108,7 +112,12 @@ class UsageBanding(StandingReadings):
     """
 
     def __init__(
-        self, feed: DataFrame, folder: str, yearly_bytes: int, charges: DataFrame, calendar: Calendar
+        self,
+        feed: DataFrame,
+        folder: str,
+        yearly_bytes: int,
+        charges: DataFrame,
+        calendar: Calendar,
     ) -> None:
         super().__init__(feed, folder, yearly_bytes)
         self.charges, self.calendar = charges, calendar
@@ -121,9 +130,9 @@ class UsageBanding(StandingReadings):
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _totals(self, readings: DataFrame) -> DataFrame:
+    def _totals(self, standing: DataFrame) -> DataFrame:
         key = ["retail_tariff", "retail_component", "read_date", "component_group"]
-        return banded_totals(band(meter_days(readings), self.charges, self.calendar), key)
+        return banded_totals(band(pack_standing(standing), self.charges, self.calendar), key)
 
 
 class DayCompleteness(FeedJob):
@@ -195,4 +204,4 @@ class RegisterMapping(FeedJob):
             .groupBy(*TARIFF_PAIR)
             .agg(F.collect_list(match).alias("matches"))
         )
-        return registers.join(per_pair, TARIFF_PAIR, "left").drop(*TARIFF_PAIR)
+        return look_up(registers, per_pair, TARIFF_PAIR, "left").drop(*TARIFF_PAIR)
