@@ -116,7 +116,7 @@ def state_dst_differences(
     )
     own_days = F.zip_with(
         "days",
-        "is_daylight",
+        F.coalesce("is_daylight", F.array()),
         lambda day, daylight: day.withField("dst_flag", F.when(daylight, "ON").otherwise("OFF")),
     )
     counts = (

@@ -1,4 +1,4 @@
-"""The session and the two sets of source tables that tests share."""
+"""The session and the sets of source tables that tests share."""
 
 import os
 
@@ -21,6 +21,12 @@ def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{os.environ.get('TEST_SCALE', 'sf0.001')}"
 
 
+@pytest.fixture(scope="session")
+def larger_sample_dir() -> str:
+    """Sample tables with enough meters to judge a model by."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """Made-up tables full of odd rows. Another ``TEST_SEED`` draws others."""
@@ -30,5 +36,5 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each of the two sets of tables in turn."""
+    """The sample tables and the awkward ones in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
