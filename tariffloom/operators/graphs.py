@@ -50,13 +50,13 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Let every link skip ahead to the lowest node that its target points to."""
-    ahead = look_up(edges, _lowest(edges).withColumnRenamed("node", "root"), "root", "left")
+    ahead = look_up(edges, _lowest(edges).withColumnRenamed("node", "root"), ["root"], "left")
     return ahead.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node, and everything it points to, at the lowest of those."""
-    around = look_up(edges, _lowest(edges), "node")
+    around = look_up(edges, _lowest(edges), ["node"])
     return _downward(around.selectExpr("explode(array(node, root)) AS node", "lowest AS root"))
 
 

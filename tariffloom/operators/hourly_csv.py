@@ -1,0 +1,35 @@
+"""Hourly structures as CSV files, the form in which other teams take and return them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tariffloom.operators.relational import spread
+from tariffloom.operators.scheduling import fold_hours, split_hours
+from tariffloom.sources.csv_files import csv_fields, write_csv_parts
+
+
+def write_hourly_csv(days: DataFrame, columns: Sequence[str], path: str) -> None:
+    """Write a line for each of the ``hours`` of every row. ``cal_hour`` is an inner column.
+
+    The other columns are the same all day, so they are formatted once a day instead of 24 times.
+    That is nearly three times as fast as giving the hourly rows to the CSV writer.
+    """
+    position = columns.index("cal_hour")
+    before, after = csv_fields(columns[:position]), csv_fields(columns[position + 1 :])
+    formatted = days.select(before.alias("before"), "hours", after.alias("after"))
+    write_csv_parts(split_hours(formatted).select("before", "cal_hour", "after"), columns, path)
+
+
+def join_hourly(registers: DataFrame, structure: DataFrame, tariff: str) -> DataFrame:
+    """Pair each register with all rows of an expanded hourly structure that have its ``tariff``.
+
+    A direct join would make one task produce every hour of every register on a popular tariff. So
+    each component's year is packed into one row for the join and unpacked after it.
+    """
+    component = [name for name in structure.columns if name not in ("cal_date", "cal_hour")]
+    days = F.sort_array(F.collect_list(F.struct("cal_date", "hours"))).alias("days")
+    packed = fold_hours(structure, *component).groupBy(*component).agg(days)
+    pairs = spread(registers.join(packed, tariff))
+    return split_hours(pairs.select("*", F.inline("days")).drop("days"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffloom.operators.registers import CONTRACT_DATES, METER_KEY
-from tariffloom.operators.relational import look_up
+from tariffloom.operators.relational import detached, look_up
 
 # Day numbers that stand for an open start and an open end; no date comes near them.
 _OPEN_START = -(2**30)
@@ -59,12 +59,12 @@ def ownership_spans(registers: DataFrame, *, keep_vacant: bool = False) -> DataF
 
 def with_owner(readings: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows that have a meter and a ``read_date`` to the spans that hold that day."""
-    owners = spans.withColumnsRenamed({"nmi": "owned_nmi", "suffix": "owned_suffix"})
+    owners = detached(spans, METER_KEY).withColumnsRenamed({k: f"owned_{k}" for k in METER_KEY})
     is_owned = F.expr("""
         nmi = owned_nmi AND suffix = owned_suffix
         AND (owned_from IS NULL OR owned_from <= read_date)
         AND (owned_to IS NULL OR read_date <= owned_to)""")
-    joined = look_up(readings, owners, is_owned, how)
+    joined = readings.join(owners, is_owned, how)
     return joined.drop("owned_nmi", "owned_suffix", "owned_from", "owned_to")
 
 

@@ -66,20 +66,23 @@ def per_period(aggregate: str) -> Column:
     return F.expr(f"array({slots})")
 
 
-def meter_days(readings: DataFrame, *keys: str, kwh: Column | None = None) -> DataFrame:
+def meter_days(
+    readings: DataFrame, *, split_by: str | None = None, kwh: Column | None = None
+) -> DataFrame:
     """A row per meter and day whose ``wh`` holds the 48 standing readings, null where missing.
 
     Resolving versions and packing the day happen in one aggregate of fixed size. A day's rows
     mostly arrive together, so the shuffle and every join after it carry up to 48 times fewer rows,
     and a row sent a billion times leaves each task once.
 
-    Further ``keys`` split a day into several rows. ``kwh`` replaces the value that is packed.
+    ``split_by`` names a column that cuts a day into several rows, and ``kwh`` replaces the value
+    that is packed. There is no room for more: Spark compiles aggregates of up to 100 fields.
     """
     value = to_wh(F.col("kwh") if kwh is None else kwh)
     return (
         valid_rows(readings)
         .withColumns({"value": value, "version": F.expr(_VERSION)})
-        .groupBy(*DAY_KEY, *keys)
+        .groupBy([*DAY_KEY, split_by] if split_by else DAY_KEY)
         .agg(per_period("max_by(value, version)").alias("wh"))
     )
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,24 +19,32 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all tasks, by ``keys`` or else evenly, ahead of a step that multiplies them.
+    """Deal rows out to all tasks, by ``keys`` or else in turn, before a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would give a few megabytes of rows that
     each grow 8,760-fold to a single task.
+
+    Without keys, any collected array in the rows must be sorted. Spark deals the rows of a lost
+    task out in the same way again only if they come out exactly as before.
     """
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, of which one key may hold a large share, to a computed ``table``.
+    """Join ``rows``, of which one key may hold a large share, to a computed ``table``."""
+    return rows.join(detached(table, keys), list(keys), how)
+
+
+def detached(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put a shuffle between the steps that compute a table and a join on its ``keys``.
 
-    Rebalancing the table lets adaptive execution measure it, and broadcast it only if it proves
-    small. Otherwise both sides are shuffled for the join, and Spark splits the partition of a hot
-    key over several tasks. It cannot do that to a side that comes straight out of an aggregate.
+    Adaptive execution then measures the table, and broadcasts it only if it proves small. If not,
+    Spark splits the partition of a hot key over several tasks, which it cannot do in a join that
+    reuses the partitioning of an aggregate.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    return table.repartition(F.xxhash64(*keys))
 
 
 def keep_where(rows: DataFrame, condition: str) -> DataFrame:

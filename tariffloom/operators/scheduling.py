@@ -36,7 +36,7 @@ def component_bands(catalog: Catalog, *, ignore_time: bool = False) -> DataFrame
     bands = (
         catalog.component_timebands()
         .groupBy(*COMPONENT_KEY)
-        .agg(F.collect_set(band_rule(ignore_time=ignore_time)).alias("bands"))
+        .agg(F.sort_array(F.collect_set(band_rule(ignore_time=ignore_time))).alias("bands"))
     )
     return located_components(catalog).join(bands, COMPONENT_KEY)
 

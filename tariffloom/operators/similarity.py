@@ -36,7 +36,8 @@ def closest_patterns(components: DataFrame, tolerance: float) -> DataFrame:
 
     candidates = tariffs.where(F.col("side") == NETWORK).groupBy("patch").count()
     seekers = tariffs.where(F.col("side") == RETAIL).withColumnRenamed("pattern", "retail_pattern")
-    return look_up(look_up(seekers, closest, "retail_pattern"), candidates, "patch").selectExpr(
+    partnered = look_up(seekers, closest, ["retail_pattern"])
+    return look_up(partnered, candidates, ["patch"]).selectExpr(
         "tariff AS retail_tariff", "patch", "count AS candidates", "network_tariff", "similarity"
     )
 

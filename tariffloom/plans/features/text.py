@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions.text import character_at, every_nth_character
+from tariffloom.operators.relational import spread
 from tariffloom.sources.tables import SourceTables
 
+# A table below this size may be a single row group, which one task would have to slice alone.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def text_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's last, fourth and every second character, and its text reversed."""
-    documents, text = SourceTables(spark, data_dir).read("documents"), F.col("text")
+    tables, text = SourceTables(spark, data_dir), F.col("text")
+    documents = tables.read("documents")
+    if tables.size_in_bytes("documents") < _ROW_GROUP_BYTES:
+        documents = spread(documents, "doc_id")
     return documents.select(
         "doc_id",
         character_at(text, -1).alias("last_char"),

@@ -112,7 +112,7 @@ def state_dst_differences(
     inputs, window = Inputs(spark, data_dir), DateWindow.before_day(run_date)
     sensitive = component_bands(inputs.catalog).where("exists(bands, b -> b.dst_flag IS NOT NULL)")
     with_own_clock = look_up(
-        sensitive, inputs.calendar.daylight_time_by_state(window), "state", "left"
+        sensitive, inputs.calendar.daylight_time_by_state(window), ["state"], "left"
     )
     own_days = F.zip_with(
         "days",

@@ -9,14 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tariffloom.functions.classification import ENERGY_GROUPS
 from tariffloom.operators.banding import band, metered_components
 from tariffloom.operators.calendar import Calendar
-from tariffloom.operators.catalog import ACTIVE, COMPONENT_KEY, SIDES, TARIFF_KEY, Catalog
+from tariffloom.operators.catalog import (
+    ACTIVE,
+    COMPONENT_KEY,
+    SIDES,
+    TARIFF_KEY,
+    Catalog,
+    name_for_side,
+)
 from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.matching import Matcher
 from tariffloom.operators.ownership import days_with_owner, ownership_spans
 from tariffloom.operators.readings import meter_days
 from tariffloom.operators.registers import CONTRACT_DATES, to_registers, with_nmi
 from tariffloom.operators.relational import spread
-from tariffloom.operators.scheduling import add_schedule, component_bands
+from tariffloom.operators.scheduling import add_schedule, component_bands, component_days
 from tariffloom.sources.tables import SourceTables
 from tariffloom.sources.workspace import materialize
 
@@ -41,6 +48,12 @@ class Inputs:
         components = component_bands(replace(self.catalog, version=version, sides=sides or SIDES))
         return add_schedule(spread(components, *TARIFF_KEY), self.calendar, window)
 
+    def days_in_use(self, side: str, window: DateWindow) -> DataFrame:
+        """A row per component and day with its ``hours``, for the tariffs that contracts name."""
+        in_use = self.contract_rows().selectExpr(f"{side}_tariff AS tariff").distinct()
+        components = component_bands(self.catalog.only(side)).join(in_use, "tariff", "left_semi")
+        return name_for_side(component_days(components, self.calendar, window), side)
+
     def matcher(self, window: DateWindow, *details: str) -> Matcher:
         """A matcher for the window. Its schedules are stored, since matching reads them often."""
         columns = (*COMPONENT_KEY, "component_group", "schedule", *details)

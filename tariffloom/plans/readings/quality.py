@@ -53,7 +53,8 @@ def usage_restatements(spark: SparkSession, data_dir: str, *, closing_day: int =
     """
     closes_on = F.last_day("read_date") + closing_day
     is_late = F.to_date("received_at") >= closes_on
-    versions = meter_days(Inputs(spark, data_dir).readings().withColumn("is_late", is_late), "is_late")
+    readings = Inputs(spark, data_dir).readings().withColumn("is_late", is_late)
+    versions = meter_days(readings, split_by="is_late")
     days = versions.groupBy(*DAY_KEY).agg(
         F.expr("coalesce(any_value(wh) FILTER (WHERE NOT is_late), array()) AS at_close"),
         F.expr("coalesce(any_value(wh) FILTER (WHERE is_late), array()) AS since"),

@@ -78,7 +78,7 @@ def tariff_families(spark: SparkSession, data_dir: str) -> DataFrame:
     families = members.groupBy("root").agg(
         F.count("*").alias("family_tariffs"), F.sum("registers").alias("family_registers")
     )
-    return look_up(members, families, "root").selectExpr(
+    return look_up(members, families, ["root"]).selectExpr(
         *TARIFF_KEY, "root AS family", "family_tariffs", "family_registers"
     )
 
@@ -99,7 +99,7 @@ def contract_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(is_contract, F.col("count"))).alias("registers"),
     )
     return (
-        look_up(members.where(is_contract), groups, "root")
+        look_up(members.where(is_contract), groups, ["root"])
         .withColumns({"contract": _code_of("node"), "group_contract": _code_of("root")})
         .select("contract", "group_contract", "contracts", "sites", "registers")
     )

@@ -95,7 +95,7 @@ class PartitionedTable:
         Repeating an append, even one that was only partly committed, adds just what is missing.
         """
         if touched := self.partitions_of(rows):
-            unseen = rows.distinct().join(self.read(touched), list(key), "left_anti")
+            unseen = rows.dropDuplicates(list(key)).join(self.read(touched), list(key), "left_anti")
             self._writer(unseen).parquet(self.path, mode="append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
