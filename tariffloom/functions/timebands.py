@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tariffloom.functions.clock import ALL_HOURS, HOURS_PER_DAY
+from tariffloom.functions.schedules import union_all
 
 # The hours from one bound to the other, both included, wrapping midnight if the first is later.
 _FROM_FIRST = f"({ALL_HOURS} & -shiftleft(1, least(int(time_from), {HOURS_PER_DAY})))"
@@ -69,12 +70,11 @@ def hours_by_day(bands: str = "bands", days: str = "days", *, wrap_seasons: bool
 
     Without ``wrap_seasons`` a season cannot cross the year end, as in older structures.
     """
-    fits = _band_fits("day", wrap_seasons)
-    return F.expr(f"""aggregate(
-        {bands},
-        array_repeat(0, size({days})),
-        (so_far, band) -> zip_with(
-            so_far, {days}, (hours, day) -> IF({fits}, hours | band.hours, hours)))""")
+    per_band = f"""transform({bands}, band -> IF(
+        band.is_rest_day IS NULL AND band.dst_flag IS NULL AND band.season IS NULL,
+        array_repeat(band.hours, size({days})),
+        transform({days}, day -> IF({_band_fits("day", wrap_seasons)}, band.hours, 0))))"""
+    return union_all(F.expr(per_band))
 
 
 def bands_by_day(bands: str = "bands", days: str = "days") -> Column:

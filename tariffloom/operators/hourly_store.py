@@ -90,7 +90,7 @@ class HourlyStore:
         return hourly.select(*COMPONENT_KEY, "component_group", "cal_date", "cal_hour", MONTH)
 
     def _count_rows(self, name: str, **months_by_name: list[str]) -> DataFrame:
-        """Each component's stored rows under ``name``, and those within each named set of months."""
+        """Each component's stored rows under ``name``, and those in each named set of months."""
         parts = (F.count_if(F.col(MONTH).isin(m)).alias(part) for part, m in months_by_name.items())
         return self.table.read().groupBy(*COMPONENT_KEY).agg(F.count("*").alias(name), *parts)
 

@@ -8,46 +8,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffloom.operators.registers import CONTRACT_DATES, METER_KEY
-from tariffloom.operators.relational import detached, look_up
+from tariffloom.operators.relational import detached, look_up, spread
+
+STARTERS_PER_SHARD = 1_000
 
 # Day numbers that stand for an open start and an open end; no date comes near them.
 _OPEN_START = -(2**30)
 _OPEN_END = 2**30
 
-STARTERS_PER_SHARD = 1_000
+# _TIMELINE lays a meter's ``claims`` over its vacant time, weakest first. They come in order of
+# their start, so the time before a claim is settled, and only the few spans ahead of it are looked
+# at again. A span's ``holder`` is a position in ``claims``.
+_SPANS = "array<struct<first_day int, last_day int, holder int>>"
+_BEFORE_CLAIM = """transform(
+    filter(timeline.ahead, s -> s.first_day < claim.first_day),
+    s -> struct(s.first_day, least(s.last_day, claim.first_day - 1) AS last_day, s.holder))"""
+_AFTER_CLAIM = """transform(
+    filter(timeline.ahead, s -> s.last_day > claim.last_day),
+    s -> struct(greatest(s.first_day, claim.last_day + 1) AS first_day, s.last_day, s.holder))"""
+_TIMELINE = f"""aggregate(
+    transform(claims, (claim, holder) -> struct(claim.first_day, claim.last_day, holder)),
+    struct(
+        CAST(array() AS {_SPANS}) AS settled,
+        CAST(array(struct({_OPEN_START}, {_OPEN_END}, NULL)) AS {_SPANS}) AS ahead),
+    (timeline, claim) -> struct(
+        timeline.settled || {_BEFORE_CLAIM} AS settled,
+        array(claim) || {_AFTER_CLAIM} AS ahead),
+    timeline -> transform(
+        timeline.settled || timeline.ahead,
+        s -> struct(s.first_day, s.last_day, claims[s.holder].owner AS owner)))"""
 
 
 def ownership_spans(registers: DataFrame, *, keep_vacant: bool = False) -> DataFrame:
-    """Cut each meter's time into spans with one owner: ``owned_from`` to ``owned_to``, null if open.
+    """Cut each meter's time into spans with one owner, from ``owned_from`` to ``owned_to``.
 
-    Every other column of ``registers`` is the owner's. With ``keep_vacant``, the times without a
-    contract are spans too, with nulls in those columns.
+    An open end is null. Every other column of ``registers`` is the owner's. With ``keep_vacant``,
+    the times without a contract are spans too, with nulls in those columns.
 
     Settling overlaps here, among the registers, lets readings find their owner in a plain join
     that neither multiplies them nor needs ranking afterwards.
     """
     ordering = (*METER_KEY, *CONTRACT_DATES, "row_id")
     owner = F.struct(*(name for name in registers.columns if name not in ordering))
-    claims = _contenders(_with_day_numbers(registers).withColumn("owner", owner))
     by_precedence = F.struct("first_day", F.bitwise_not("row_id"), "last_day", "owner")
+    claims = F.collect_list(F.when(F.expr("first_day <= last_day"), by_precedence))
     spans = (
-        claims.groupBy(*METER_KEY)
-        .agg(F.collect_list(by_precedence).alias("claims"))
-        .selectExpr(
-            "*",
-            f"""array_sort(array_distinct(concat(
-                array({_OPEN_START}, {_OPEN_END + 1}),
-                claims.first_day,
-                transform(claims.last_day, day -> day + 1)))) AS changes""",
-        )
-        .selectExpr(
-            *METER_KEY,
-            """inline(transform(slice(changes, 1, size(changes) - 1), (day, i) -> struct(
-                day AS first_day,
-                changes[i + 1] - 1 AS last_day,
-                array_max(filter(claims, c -> c.first_day <= day AND day <= c.last_day)).owner
-                    AS owner)))""",
-        )
+        _contenders(_with_day_numbers(registers).withColumn("owner", owner))
+        .groupBy(*METER_KEY)
+        .agg(F.sort_array(claims).alias("claims"))
+        .selectExpr(*METER_KEY, f"inline({_TIMELINE})")
     )
     return (spans if keep_vacant else spans.where("owner IS NOT NULL")).select(
         *METER_KEY,
@@ -104,9 +113,10 @@ def contract_overlaps(registers: DataFrame, shard_size: int = STARTERS_PER_SHARD
         "contract AS starter",
         "last_day AS starter_last_day",
     )
+    shard_key = [*METER_KEY, "start_day", "shard"]
     return (
-        visits.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        .join(starters, [*METER_KEY, "start_day", "shard"])
+        spread(visits.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard"), *shard_key)
+        .join(starters, shard_key)
         .where("first_day < start_day OR contract < starter")
         .select(
             *METER_KEY,

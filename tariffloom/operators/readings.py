@@ -133,7 +133,8 @@ def gaps(readings: DataFrame) -> DataFrame:
     previous_end = F.lag("run_end").over(Window.partitionBy(*METER_KEY).orderBy("run_start"))
     length = f"timestampdiff(MINUTE, gap_start, gap_end) div {MINUTES_PER_PERIOD}"
     return (
-        runs.select(*METER_KEY, previous_end.alias("gap_start"), F.col("run_start").alias("gap_end"))
+        runs.withColumn("gap_start", previous_end)
+        .selectExpr(*METER_KEY, "gap_start", "run_start AS gap_end")
         .where("gap_start < gap_end")
         .withColumn("missing_periods", F.expr(length))
     )

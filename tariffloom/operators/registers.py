@@ -37,7 +37,8 @@ def to_registers(rows: DataFrame, *attributes: str, keep_keyless: bool = False)
     Rows with a null in the key are dropped, unless ``keep_keyless`` makes null a value of its own.
     """
     keyed = rows if keep_keyless else rows.where(HAS_KEY)
-    return first_per_key(keyed.select(*REGISTER_KEY, "row_id", *attributes), REGISTER_KEY, ["row_id"])
+    needed = keyed.select(*REGISTER_KEY, "row_id", *attributes)
+    return first_per_key(needed, REGISTER_KEY, ["row_id"])
 
 
 def by_side(rows: DataFrame) -> DataFrame:

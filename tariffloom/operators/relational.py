@@ -66,6 +66,19 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, "max")
 
 
+def last_known_values(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key, in which each other column has its last value that is not null.
+
+    This gives a series a unique index, whether by day, by time or by date and period.
+    """
+    values = (
+        F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name)
+        for name in rows.columns
+        if name not in (*keys, *order)
+    )
+    return rows.groupBy(*keys).agg(*values)
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str
 ) -> DataFrame:

@@ -104,13 +104,12 @@ def to_intervals(components: DataFrame, window: DateWindow) -> DataFrame:
         padded = F.array_insert(padded, (omitted - whole.first).days + 1, 0)
 
     hour_before = f"shiftleft(today, 1) | shiftright(yesterday, {HOURS_PER_DAY - 1})"
-    switches = f"(today, yesterday) -> (today ^ ({hour_before})) & {ALL_HOURS}"
+    switches = f"""zip_with(
+        padded, array_prepend(padded, 0),
+        (today, yesterday) -> (today ^ ({hour_before})) & {ALL_HOURS})"""
     switching_days = (
         components.select(*COMPONENT_KEY, padded.alias("padded"))
-        .selectExpr(
-            *COMPONENT_KEY,
-            f"posexplode(zip_with(padded, array_prepend(padded, 0), {switches})) AS (offset, hours)",
-        )
+        .selectExpr(*COMPONENT_KEY, f"posexplode({switches}) AS (offset, hours)")
         .where("hours != 0")
     )
     start_at = hour_start(F.date_add(F.lit(whole.first), "offset"), F.col("cal_hour"))

@@ -27,18 +27,19 @@ def closest_patterns(components: DataFrame, tolerance: float) -> DataFrame:
     exact value, and ``candidates`` the number of network tariffs with hours in the patch.
     """
     tariffs = materialize(_patterns(components), "patterns")
-    retail, network = (_distinct_patterns(tariffs, side) for side in (RETAIL, NETWORK))
+    patterns = materialize(_distinct_patterns(tariffs), "distinct-patterns")
+    retail, network = _of_side(patterns, RETAIL), _of_side(patterns, NETWORK)
 
     likely = materialize(_best(_score(_likely_pairs(retail, network), retail, network)), "likely")
     open_cases = likely.select("retail_pattern", (F.col("similarity") + tolerance).alias("bar"))
     rivals = _pairs_that_may_clear_bar(retail.join(open_cases, "retail_pattern"), network)
     closest = _best(likely.unionByName(_score(rivals, retail, network)))
 
-    candidates = tariffs.where(F.col("side") == NETWORK).groupBy("patch").count()
+    candidates = network.groupBy("patch").agg(F.sum("tariffs").alias("candidates"))
     seekers = tariffs.where(F.col("side") == RETAIL).withColumnRenamed("pattern", "retail_pattern")
     partnered = look_up(seekers, closest, ["retail_pattern"])
     return look_up(partnered, candidates, ["patch"]).selectExpr(
-        "tariff AS retail_tariff", "patch", "count AS candidates", "network_tariff", "similarity"
+        "tariff AS retail_tariff", "patch", "candidates", "network_tariff", "similarity"
     )
 
 
@@ -57,20 +58,25 @@ def _patterns(components: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_patterns(tariffs: DataFrame, side: str) -> DataFrame:
-    """One side's patterns with their first tariff, and maps from charge type to hours and size."""
-    return (
-        tariffs.where(F.col("side") == side)
-        .groupBy("patch", "pattern")
-        .agg(F.min("tariff").alias("tariff"), F.any_value("layers").alias("layers"))
-        .selectExpr(
-            "patch",
-            "layers",
-            f"pattern AS {side}_pattern",
-            f"tariff AS {side}_tariff",
-            f"map_from_arrays(layers.component_l3, layers.schedule) AS {side}_hours",
-            f"map_from_arrays(layers.component_l3, layers.size) AS {side}_sizes",
-        )
+def _distinct_patterns(tariffs: DataFrame) -> DataFrame:
+    """Each side's patterns once, with the first of their ``tariffs`` and how many those are."""
+    return tariffs.groupBy("side", "patch", "pattern").agg(
+        F.min("tariff").alias("tariff"),
+        F.count("*").alias("tariffs"),
+        F.any_value("layers").alias("layers"),
+    )
+
+
+def _of_side(patterns: DataFrame, side: str) -> DataFrame:
+    """One side's patterns under its own names, with maps from charge type to hours and to size."""
+    return patterns.where(F.col("side") == side).selectExpr(
+        "patch",
+        "layers",
+        "tariffs",
+        f"pattern AS {side}_pattern",
+        f"tariff AS {side}_tariff",
+        f"map_from_arrays(layers.component_l3, layers.schedule) AS {side}_hours",
+        f"map_from_arrays(layers.component_l3, layers.size) AS {side}_sizes",
     )
 
 
@@ -110,7 +116,7 @@ def _pairs_that_may_clear_bar(retail: DataFrame, network: DataFrame) -> DataFram
     smaller_sizes = F.map_zip_with(
         "retail_sizes", "network_sizes", lambda _, a, b: F.when(a < b, a).when(a >= b, b)
     )
-    pairs = probes.join(index, ["patch", "component_l3", "grade"])
+    pairs = spread(probes, "retail_pattern").join(index, ["patch", "component_l3", "grade"])
     return pairs.where(_jaccard(_sum_values(smaller_sizes)) > bar)
 
 

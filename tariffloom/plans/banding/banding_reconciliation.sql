@@ -8,7 +8,8 @@ SELECT m.cal_month,
        count(*) AS readings, count(DISTINCT [m.nmi, m.suffix]) AS meters,
        sum(m.kwh)::DECIMAL(22, 3) AS kwh
 FROM latest_readings m
-LEFT JOIN (SELECT DISTINCT nmi, suffix FROM kept_registers) k ON k.nmi = m.nmi AND k.suffix = m.suffix
+LEFT JOIN (SELECT DISTINCT nmi, suffix FROM kept_registers) k
+       ON k.nmi = m.nmi AND k.suffix = m.suffix
 LEFT JOIN owned_readings o ON o.reading_id = m.reading_id
 LEFT JOIN current_tariffs t ON t.side = 'retail' AND t.tariff = o.retail_tariff
 LEFT JOIN (SELECT reading_id, count(*) AS components FROM charged_readings

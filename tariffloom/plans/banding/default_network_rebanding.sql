@@ -4,7 +4,8 @@ FROM (
     SELECT m.*, read_date AS cal_date, unnest(['actual', 'default']) AS scenario,
            unnest([network_tariff, default_network_tariff]) AS tariff
     FROM owned_readings m JOIN current_tariffs t ON t.side = 'retail' AND t.tariff = retail_tariff
-    WHERE default_network_tariff IS NOT NULL AND default_network_tariff IS DISTINCT FROM network_tariff
+    WHERE default_network_tariff IS NOT NULL
+      AND default_network_tariff IS DISTINCT FROM network_tariff
 )
 JOIN applying_hours USING (tariff, cal_date, cal_hour)
 WHERE version_flag = 'Active' AND side = 'network' AND component_group IN ('Usage', 'CL', 'Solar')

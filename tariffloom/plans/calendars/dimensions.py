@@ -69,7 +69,7 @@ def timeband_hours(
 
 
 def calendar_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each state has holidays and one daylight-saving window in every year with readings."""
+    """Whether every year with readings has one daylight-saving window, and holidays per state."""
     inputs = Inputs(spark, data_dir)
     years = (
         inputs.readings()

@@ -4,7 +4,8 @@ WITH starts AS (
     SELECT as_of, 'before_day' AS convention, (as_of - INTERVAL 1 YEAR)::DATE AS lo, as_of - 1 AS hi
     FROM starts
     UNION ALL SELECT as_of, 'through_day', (as_of - INTERVAL 1 YEAR)::DATE + 1, as_of FROM starts
-    UNION ALL SELECT as_of, 'month_end', (last_day(as_of) - INTERVAL 1 YEAR)::DATE + 1, last_day(as_of)
+    UNION ALL
+    SELECT as_of, 'month_end', (last_day(as_of) - INTERVAL 1 YEAR)::DATE + 1, last_day(as_of)
     FROM starts
     UNION ALL SELECT as_of, 'last_365', as_of - 364, as_of FROM starts
 )

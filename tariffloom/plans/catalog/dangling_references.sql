@@ -10,7 +10,8 @@ WITH sources AS (
            CASE WHEN column_name = 'patch_id_code' THEN 'patch'
                 WHEN column_name = 'default_network_tariff_code' THEN 'network tariff'
                 WHEN column_name = 'tariff_code' THEN side || ' tariff'
-                WHEN column_name SIMILAR TO '(c[0-9]+|tariff_component)_code' THEN side || ' component'
+                WHEN column_name SIMILAR TO '(c[0-9]+|tariff_component)_code'
+                THEN side || ' component'
                 WHEN column_name SIMILAR TO 'tb[0-9]+_code' THEN 'timeband' END AS kind
     FROM (SELECT * FROM sources WHERE row_state = 'Active' AND version_flag = 'Active')
     UNPIVOT (cell FOR column_name IN (COLUMNS('_code$')))

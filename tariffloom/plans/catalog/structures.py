@@ -88,13 +88,13 @@ def tariff_component_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten slots of every tariff, each marked as empty, known or unknown."""
     catalog = Inputs(spark, data_dir).catalog
     named_slots = F.map_from_arrays(F.lit(list(COMPONENT_SLOTS)), "slots")
-    is_known = F.col("is_known")
+    known, is_known = catalog.components().withColumn("is_known", F.lit(True)), F.col("is_known")
     status = F.when(F.isnull("component"), "empty").when(is_known, "known").otherwise("unknown")
     group = component_group(F.col("component_l1"), F.col("component_l3"), F.col("tariff_type"))
     return (
         catalog.tariffs()
         .select("*", F.explode(named_slots).alias("slot_name", "component"))
-        .join(catalog.components().withColumn("is_known", F.lit(True)), ["side", "component"], "left")
+        .join(known, ["side", "component"], "left")
         .withColumns({"status": status, "component_group": F.when(is_known, group)})
         .select("side", "tariff", "slot_name", "component", "status", "component_group")
     )

@@ -74,7 +74,7 @@ def timeband_overlaps(
         .groupBy(*COMPONENT_KEY, "slot_count", "fitting")
         .agg(F.count("*").alias("day_count"), F.min("cal_date").alias("first_date"))
     )
-    links = "aggregate(fitting, 0L, (sum, band) -> sum + band.links * bit_get(band.hours, cal_hour))"
+    links = "aggregate(fitting, 0L, (n, band) -> n + band.links * bit_get(band.hours, cal_hour))"
     cover, day_count = F.col("cover"), F.col("day_count")
     begins_at = hour_start(F.col("first_date"), F.col("cal_hour"))
     return (

@@ -8,5 +8,6 @@ WITH changes AS (
 SELECT network_tariff, count(DISTINCT hour_start) AS changed_hours, min(hour_start) AS first_change,
        count(*) FILTER (only_in = 'Draft') AS rows_added,
        count(*) FILTER (only_in = 'Active') AS rows_removed,
-       (SELECT count(*) FROM kept_registers r WHERE r.network_tariff = c.network_tariff) AS registers
+       (SELECT count(*) FROM kept_registers r
+        WHERE r.network_tariff = c.network_tariff) AS registers
 FROM changes c GROUP BY network_tariff

@@ -90,5 +90,5 @@ class Inputs:
         return self.ownership(f"{side}_tariff").join(components, f"{side}_tariff")
 
     def banded_days(self, side: str) -> DataFrame:
-        """A row per owned meter day and energy component of a side, with its ``banded`` readings."""
+        """A row per owned meter day and energy component of a side, with ``banded`` readings."""
         return band(self.meter_days(), self.charges(side), self.calendar)

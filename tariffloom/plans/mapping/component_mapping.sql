@@ -4,7 +4,8 @@ WITH sizes AS MATERIALIZED (
     SELECT retail_tariff, network_tariff, retail_component, network_component, component_group,
            registers, count(*) AS shared_hours
     FROM pair_hours
-    JOIN (SELECT retail_tariff, network_tariff, count(*) AS registers FROM kept_registers GROUP BY ALL)
+    JOIN (SELECT retail_tariff, network_tariff, count(*) AS registers
+          FROM kept_registers GROUP BY ALL)
     USING (retail_tariff, network_tariff)
     WHERE is_matched GROUP BY ALL
 )

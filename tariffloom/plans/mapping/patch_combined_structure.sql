@@ -1,4 +1,5 @@
-SELECT row_id, cal_date, retail_component, network_component, contract, nmi, suffix, component_group,
+SELECT row_id, cal_date, retail_component, network_component,
+       contract, nmi, suffix, component_group,
        CASE WHEN is_matched THEN 'both' WHEN network_component IS NULL THEN 'retail_only'
             ELSE 'network_only' END AS match_side,
        list_sort(list(cal_hour)) AS hours

@@ -74,7 +74,7 @@ class PortionedRun:
         record, settings = self._record("matches"), f"{self.run_date} in {self.portions} portions"
         if started_with := record.read_text():
             if started_with != settings:
-                raise ValueError(f"{self.output_dir} holds a run for {started_with}, not {settings}.")
+                raise ValueError(f"{self.output_dir} already holds a run for {started_with}.")
             return
         inputs = Inputs(self.spark, self.data_dir)
         matcher = inputs.matcher(DateWindow.before_day(self.run_date))

@@ -1,5 +1,6 @@
 SELECT patch,
-       row_number() OVER (PARTITION BY patch ORDER BY kwh DESC, cal_date, cal_hour)::INTEGER AS peak_rank,
+       row_number() OVER (PARTITION BY patch
+                          ORDER BY kwh DESC, cal_date, cal_hour)::INTEGER AS peak_rank,
        cal_date, cal_hour, kwh, meters
 FROM (
     SELECT patch, read_date AS cal_date, cal_hour, sum(kwh)::DECIMAL(22, 3) AS kwh,

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions.clock import month_of
@@ -60,15 +60,16 @@ def usage_restatements(spark: SparkSession, data_dir: str, *, closing_day: int =
         F.expr("coalesce(any_value(wh) FILTER (WHERE is_late), array()) AS since"),
     )
 
-    def periods(condition: str) -> str:
-        return f"sum(size(filter(zip_with(at_close, since, (old, new) -> {condition}), hit -> hit)))"
+    def count_periods(condition: str) -> Column:
+        hits = F.expr(f"zip_with(at_close, since, (old, new) -> {condition})")
+        return F.sum(F.size(F.filter(hits, lambda hit: hit)))
 
     now = F.zip_with("at_close", "since", lambda old, new: F.coalesce(new, old))
     return (
         days.groupBy(*METER_KEY, month_of("read_date").alias("cal_month"))
         .agg(
-            F.expr(periods("old IS NULL AND new IS NOT NULL")).alias("late_periods"),
-            F.expr(periods("old != new")).alias("revised_periods"),
+            count_periods("old IS NULL AND new IS NOT NULL").alias("late_periods"),
+            count_periods("old != new").alias("revised_periods"),
             to_kwh(F.sum(total("at_close"))).alias("kwh_at_close"),
             to_kwh(F.sum(total(now))).alias("kwh_now"),
         )

@@ -4,7 +4,8 @@ WITH arrivals AS (
     FROM valid_readings
 ), batches (batch_no) AS (VALUES (1), (2), (3)),
 stored AS (
-    SELECT batch_no, min(arrived_in) < batch_no AS was_stored, max(arrived_in) = batch_no AS in_batch,
+    SELECT batch_no, min(arrived_in) < batch_no AS was_stored,
+           max(arrived_in) = batch_no AS in_batch,
            last(kwh ORDER BY received_at, reading_id) AS kwh
     FROM batches JOIN arrivals ON arrived_in <= batch_no
     GROUP BY batch_no, nmi, suffix, start_at

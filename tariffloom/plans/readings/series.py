@@ -5,7 +5,7 @@ from datetime import date
 from decimal import Decimal
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions.clock import period_start
@@ -22,6 +22,7 @@ from tariffloom.operators.readings import (
     valid_rows,
 )
 from tariffloom.operators.registers import METER_KEY
+from tariffloom.operators.relational import last_known_values
 from tariffloom.plans.inputs import Inputs
 from tariffloom.sources.partitioned_tables import PartitionedTable, Partitioning
 from tariffloom.sources.reports import report_frame
@@ -51,18 +52,17 @@ def standing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def half_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows under a unique time key, each column with the last value known for it."""
-
-    def last_known(name: str) -> Column:
-        return F.max_by(name, F.when(F.isnotnull(name), F.struct(*VERSION_ORDER)))
-
     keyed = Inputs(spark, data_dir).readings().where(f"{HAS_DAY_KEY} AND {HAS_PERIOD}")
-    series = keyed.groupBy(*PERIOD_KEY).agg(
-        last_known("kwh").cast("double").alias("kwh"),
-        last_known("kvarh").cast("double").alias("kvarh"),
-        last_known("quality").alias("quality"),
+    versions = keyed.select(*PERIOD_KEY, *VERSION_ORDER, "kwh", "kvarh", "quality")
+    return last_known_values(versions, PERIOD_KEY, VERSION_ORDER).select(
+        *METER_KEY,
+        period_start(F.col("read_date"), F.col("period_no") - 1).alias("interval_start"),
+        "read_date",
+        "period_no",
+        F.col("kwh").cast("double"),
+        F.col("kvarh").cast("double"),
+        "quality",
     )
-    start = period_start(F.col("read_date"), F.col("period_no") - 1).alias("interval_start")
-    return series.select(*METER_KEY, start, "read_date", "period_no", "kwh", "kvarh", "quality")
 
 
 def newest_readings_preview(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
@@ -99,6 +99,7 @@ def reading_correction_upsert(
         table.merge(batch, latest_versions)
         after, kwh = table.read().agg(F.count("*"), F.sum("kwh")).first()
         inserted = after - before
-        report.append((batch_no, before, inserted, (keys or 0) - inserted, after, kwh or Decimal(0)))
+        replaced = (keys or 0) - inserted
+        report.append((batch_no, before, inserted, replaced, after, kwh or Decimal(0)))
         before = after
     return report_frame(spark, report, _UPSERT_REPORT)

@@ -94,7 +94,7 @@ def patch_peak_hours(spark: SparkSession, data_dir: str, *, count: int = 10) ->
 
 
 def tariff_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and highest reading of each half hour per retail tariff, on working and rest days."""
+    """Each retail tariff's mean and highest reading per half hour, on working and rest days."""
     inputs = Inputs(spark, data_dir)
     catalog = inputs.catalog.only(RETAIL)
     states = catalog.tariffs().join(catalog.patches(), "patch")

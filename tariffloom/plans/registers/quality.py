@@ -33,7 +33,8 @@ def register_validation(
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "register-validation")
     rows = inputs.contract_rows()
-    checked = rows.join(inputs.registers().selectExpr("row_id", "true AS is_first"), "row_id", "left")
+    first_rows = inputs.registers().selectExpr("row_id", "true AS is_first")
+    checked = rows.join(first_rows, "row_id", "left")
     for side in SIDES:
         checked = checked.join(_known_tariffs(inputs.catalog, side), f"{side}_tariff", "left")
     judged = materialize(checked.selectExpr(*rows.columns, f"{_VERDICT} AS verdict"), "verdicts")
@@ -47,7 +48,10 @@ def register_validation(
 
 def register_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registers whose repeated rows name different tariffs, and the row that prevails."""
-    values = (F.count_distinct(F.struct(f"{side}_tariff")).alias(f"{side}_values") for side in SIDES)
+    # Inside a struct, null counts as a value.
+    values = (
+        F.count_distinct(F.struct(f"{side}_tariff")).alias(f"{side}_values") for side in SIDES
+    )
     kept = F.min(F.struct(F.col("row_id").alias("kept_row_id"), *TARIFF_PAIR))
     return (
         Inputs(spark, data_dir)

@@ -11,9 +11,11 @@ WITH RECURSIVE mentions AS MATERIALIZED (
     UNION
     SELECT label, there FROM reach JOIN links ON here = reached
 ), members AS (
-    SELECT * FROM mentions JOIN (SELECT label, min(reached) AS family FROM reach GROUP BY ALL) USING (label)
+    SELECT * FROM mentions
+    JOIN (SELECT label, min(reached) AS family FROM reach GROUP BY ALL) USING (label)
 )
 SELECT DISTINCT side, tariff, family, family_tariffs, family_registers
 FROM members
-JOIN (SELECT family, count(DISTINCT label) AS family_tariffs, count(DISTINCT row_id) AS family_registers
+JOIN (SELECT family, count(DISTINCT label) AS family_tariffs,
+             count(DISTINCT row_id) AS family_registers
       FROM members GROUP BY ALL) USING (family)

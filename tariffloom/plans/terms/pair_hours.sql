@@ -1,6 +1,7 @@
 -- For each pair of tariffs in the contract rows, the hourly full outer match of its components.
 WITH pairs AS MATERIALIZED (
-    SELECT min(row_id) AS pair_id, retail_tariff, network_tariff FROM contract_registers GROUP BY ALL
+    SELECT min(row_id) AS pair_id, retail_tariff, network_tariff
+    FROM contract_registers GROUP BY ALL
 ), retail AS (
     SELECT pair_id, cal_date, cal_hour, component_group, component AS retail_component
     FROM pairs JOIN year_hours ON side = 'retail' AND tariff = retail_tariff

@@ -14,6 +14,7 @@ SELECT s.state, d.cal_date,
         FROM standard_time_windows w
         WHERE w.calendar_code = s.state AND w.cal_year = year(d.cal_date)) AS own_dst_flag
 FROM (SELECT DISTINCT state_code AS state FROM patches) s,
-     (SELECT range::DATE AS cal_date FROM range(DATE '2020-02-01', DATE '2021-07-01', INTERVAL 1 DAY)
+     (SELECT range::DATE AS cal_date
+      FROM range(DATE '2020-02-01', DATE '2021-07-01', INTERVAL 1 DAY)
       UNION
       SELECT read_date FROM meter_readings WHERE read_date IS NOT NULL) d

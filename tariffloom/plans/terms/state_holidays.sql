@@ -6,7 +6,8 @@ SELECT DISTINCT
             WHEN code LIKE '%NSW%' THEN 'NSW' ELSE 'NEM' END AS state
 FROM (
     SELECT calendar_day,
-           translate(calendar_code, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code
+           translate(calendar_code,
+                     'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code
     FROM calendar_holidays
 )
 WHERE calendar_day IS NOT NULL

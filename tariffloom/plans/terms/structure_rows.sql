@@ -10,4 +10,5 @@ JOIN (
           SELECT 'network', * FROM network_component_timebands)
     WHERE row_state = 'Active'
 ) l USING (side, version_flag, tariff, component)
-JOIN timebands b ON b.code = l.timeband AND b.version_flag = s.version_flag AND b.row_state = 'Active'
+JOIN timebands b
+  ON b.code = l.timeband AND b.version_flag = s.version_flag AND b.row_state = 'Active'

@@ -146,7 +146,7 @@ class DayCompleteness(FeedJob):
         self.days.merge(self._arrivals(batch), self._combine)
 
     def result(self) -> DataFrame:
-        missing = f"filter(sequence(1, {PERIODS_PER_DAY}), period -> first_seen[period - 1] IS NULL)"
+        missing = f"filter(sequence(1, {PERIODS_PER_DAY}), p -> first_seen[p - 1] IS NULL)"
         return (
             self.days.read()
             .withColumn("missing_periods", F.expr(missing))

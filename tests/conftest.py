@@ -23,7 +23,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    """Sample tables with enough meters to judge a model by."""
+    """Sample tables with enough meters to measure a model on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

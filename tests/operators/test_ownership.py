@@ -44,7 +44,8 @@ def registers() -> list[Register]:
 def test_the_latest_start_then_the_lowest_row_owns_a_day(spark, registers):
     def owner(nmi: str, day: date) -> str | None:
         claims = [r for r in registers if r.nmi == nmi and r.covers(day)]
-        return max(claims, key=lambda r: (r.start or date.min, -r.row_id)).contract if claims else None
+        claims.sort(key=lambda r: (r.start or date.min, -r.row_id))
+        return claims[-1].contract if claims else None
 
     days = [(nmi, "E1", day) for nmi in [*REGISTERS_PER_METER, "UNKNOWN"] for day in DAYS]
     spans = ownership_spans(report_frame(spark, registers, SCHEMA))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tariffloom.operators.relational import first_per_key, look_up, spread
+from tariffloom.operators.relational import first_per_key, last_known_values, look_up, spread
 from tariffloom.sources.reports import report_frame
 from tests.support.frames import bag, values
 from tests.support.sessions import settings
@@ -33,7 +33,7 @@ def test_look_up_splits_a_hot_key_that_a_plain_join_leaves_to_one_task(spark, sk
     sizes = skewed.groupBy("key").count()
     with settings(spark, AS_IF_LARGE):
         assert largest_task(skewed.join(sizes, "key").where("id + count > 0")) >= ROWS / 3
-        assert largest_task(look_up(skewed, sizes, "key").where("id + count > 0")) < ROWS / 10
+        assert largest_task(look_up(skewed, sizes, ["key"]).where("id + count > 0")) < ROWS / 10
 
 
 def test_spread_deals_rows_out_evenly(skewed):
@@ -41,5 +41,11 @@ def test_spread_deals_rows_out_evenly(skewed):
 
 
 def test_the_first_row_is_taken_whole(spark):
-    rows = report_frame(spark, [("a", 2, "later"), ("a", 1, None)], "key string, no int, note string")
+    rows = report_frame(spark, [(7, 2, "later"), (7, 1, None)], "key int, no int, note string")
     assert values(first_per_key(rows, ["key"], ["no"]).select("note")) == [None]
+
+
+def test_last_known_values_may_come_from_different_rows(spark):
+    versions = [(7, 1, "old", 5, None), (7, 3, None, None, None), (7, 2, "", None, None)]
+    rows = report_frame(spark, versions, "key int, no int, note string, kwh int, unknown int")
+    assert bag(last_known_values(rows, ["key"], ["no"])) == {(7, "", 5, None): 1}

@@ -47,7 +47,7 @@ def mean_shapes(data_dir: str) -> dict[tuple, tuple[int, np.ndarray]]:
 
 
 def test_quantiles_are_readings_of_nearly_the_right_rank(spark, data_dir):
-    loads = {(tariff, name): kwh for tariff, name, kwh in specified_rows("sorted_band_loads", data_dir)}
+    loads = {row[:2]: row[2] for row in specified_rows("sorted_band_loads", data_dir)}
     rows = approx_band_load_quantiles(spark, data_dir).collect()
 
     assert sorted(row[:2] for row in rows) == sorted(loads) != []
@@ -120,7 +120,8 @@ def test_vector_encoder_learns_from_the_training_vectors_alone(spark, data_dir,
     rows = vector_encoder(spark, data_dir, output_dir=str(tmp_path)).orderBy("vec_id").collect()
 
     assert [row.vec_id for row in rows] == list(usable)
-    assert [row.split_name == "train" for row in rows] == [no < len(training) for no in range(len(rows))]
+    splits = ["train"] * len(training) + ["validation"] * (len(usable) - len(training))
+    assert [row.split_name for row in rows] == splits
     assert_near_best_encoding(training, rows[: len(training)], 16)
     model = LinearEncoder.load(spark, f"{tmp_path}/model")
     assert model.mean == pytest.approx(np.mean(training, axis=0))
@@ -139,7 +140,8 @@ def test_meters_join_the_nearest_centre_and_centres_are_means(spark, data_dir):
         days, shape = shapes[row[:2]]
         assert (row.days, row.centre) == (days, centres[row.cluster_id])
         assert row.distance == pytest.approx(np.linalg.norm(shape - row.centre), abs=1e-9)
-        assert row.distance <= min(np.linalg.norm(shape - other) for other in centres.values()) + 1e-9
+        nearest = min(np.linalg.norm(shape - centre) for centre in centres.values())
+        assert row.distance <= nearest + 1e-9
     for cluster_id, centre in centres.items():
         members = [shapes[row[:2]][1] for row in rows if row.cluster_id == cluster_id]
         assert np.linalg.norm(np.mean(members, axis=0) - centre) <= 0.005
@@ -153,7 +155,8 @@ def test_segments_explain_most_of_the_variation(spark, larger_sample_dir):
 
 def test_estimates_are_made_for_the_held_out_days(spark, data_dir):
     estimates = day_load_estimates(spark, data_dir)
-    assert assert_same_rows(estimates.drop("estimated_kwh"), specification("held_out_days"), data_dir)
+    held_out = estimates.drop("estimated_kwh")
+    assert_same_rows(held_out, specification("held_out_days"), data_dir)
     assert all(0 <= kwh < float("inf") for kwh in values(estimates.select("estimated_kwh")))
 
 

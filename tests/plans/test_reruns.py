@@ -26,7 +26,7 @@ def assert_stores_hours(spark, table: str, condition: str, data_dir: str) -> Non
     afresh = f"""
         SELECT {", ".join(STORED_COLUMNS)} FROM applying_hours
         WHERE version_flag = 'Active' AND {condition}"""
-    assert assert_same_rows(spark.table(table).select(STORED_COLUMNS), with_terms(afresh), data_dir)
+    assert_same_rows(spark.table(table).select(STORED_COLUMNS), with_terms(afresh), data_dir)
 
 
 def files_of(spark, table: str) -> set[str]:
@@ -41,7 +41,8 @@ def test_rolling_forward_touches_two_months_and_repeating_it_none(spark, awkward
 
     advance(as_of=date(2021, 3, 10))
     after = files_of(spark, table)
-    assert {file.split("/")[-2] for file in before ^ after} == {"cal_month=2020-03", "cal_month=2021-03"}
+    touched = {file.split("/")[-2] for file in before ^ after}
+    assert touched == {"cal_month=2020-03", "cal_month=2021-03"}
     assert_stores_hours(spark, table, "cal_date BETWEEN '2020-04-01' AND '2021-03-31'", awkward_dir)
 
     assert advance(as_of=date(2021, 3, 31)).where("rows_added + rows_removed > 0").isEmpty()
@@ -66,7 +67,7 @@ def test_a_stopped_run_keeps_finished_portions_and_redoes_the_rest(spark, awkwar
     stopped.rows_of(1).limit(1000).write.parquet(stopped.folder_of(1))
 
     counts = combined_structure_resume(spark, awkward_dir, portions=3, output_dir=str(tmp_path))
-    assert assert_same_rows(counts, specification("combined_structure_resume"), awkward_dir)
+    assert_same_rows(counts, specification("combined_structure_resume"), awkward_dir)
     complete = data_files(tmp_path)
     assert finished < complete
 
@@ -83,13 +84,13 @@ def test_replaying_batches_leaves_the_standing_readings(spark, awkward_dir, tmp_
 
     stored = spark.read.parquet(f"{tmp_path}/standing_readings").select("reading_id", "kwh")
     standing = with_terms("SELECT reading_id, kwh FROM latest_readings")
-    assert assert_same_rows(stored, standing, awkward_dir)
+    assert_same_rows(stored, standing, awkward_dir)
 
 
 def test_orphans_lack_the_other_side_and_a_rerun_replaces_them(spark, awkward_dir, tmp_path):
     run = partial(combined_with_orphans, spark, awkward_dir, output_dir=str(tmp_path))
     run(run_date=date(2020, 7, 1))
-    assert assert_same_rows(run(), specification("combined_with_orphans"), awkward_dir)
+    assert_same_rows(run(), specification("combined_with_orphans"), awkward_dir)
 
     for side, other in (("retail", "network"), ("network", "retail")):
         for name in (f"{side}_usage_cl", f"{side}_other"):
@@ -101,4 +102,4 @@ def test_orphans_lack_the_other_side_and_a_rerun_replaces_them(spark, awkward_di
 def test_the_quarantine_holds_whole_rows_with_their_verdict(spark, awkward_dir, tmp_path):
     reading_validation(spark, awkward_dir, output_dir=str(tmp_path))
     rejected = with_terms("SELECT * FROM judged_readings WHERE verdict != 'valid'")
-    assert assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), rejected, awkward_dir)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), rejected, awkward_dir)

@@ -5,6 +5,8 @@ import pytest
 from tariffloom.jobs import JOBS
 from tariffloom.specifications import specification
 from tests.support.comparison import assert_same_rows
+from tests.support.frames import write_sources
+from tests.support.query_plans import assert_scalable
 
 # These have more than one right answer; test_estimates holds them to their error bounds.
 ESTIMATING_JOBS = {
@@ -16,8 +18,30 @@ ESTIMATING_JOBS = {
     "load_shape_clusters",
     "vector_encoder",
 }
+EXACT_JOBS = sorted(JOBS.keys() - ESTIMATING_JOBS)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - ESTIMATING_JOBS))
-def test_job_meets_its_specification(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), specification(name), data_dir)
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_on_the_sample_tables(spark, sample_dir, name):
+    result = JOBS[name](spark, sample_dir)
+    assert_scalable(result)
+    assert_same_rows(result, specification(name), sample_dir, may_be_empty=True)
+
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    assert_same_rows(JOBS[name](spark, awkward_dir), specification(name), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "contract_site_groups",
+        "hourly_structure_version_merge",
+        "load_shape_clusters",
+        "stream_standing_readings",
+        "vector_encoder",
+    ],
+)
+def test_jobs_that_act_on_what_they_count_cope_with_empty_tables(spark, tmp_path, name):
+    assert JOBS[name](spark, write_sources(tmp_path)).collect() == []

@@ -43,7 +43,8 @@ def household(spark, tmp_path_factory) -> str:
     catalog = {
         "patches": [{"code": "NORTH", "state_code": "VIC"}],
         "timebands": [
-            {"code": code, **dict(zip(fields, band, strict=True))} for code, band in TIMEBANDS.items()
+            {"code": code, **dict(zip(fields, band, strict=True))}
+            for code, band in TIMEBANDS.items()
         ],
         "tariff_components": [
             {
@@ -57,7 +58,8 @@ def household(spark, tmp_path_factory) -> str:
         ],
     }
     for side, charges in CHARGES.items():
-        catalog[f"{side}_tariffs"] = [{"code": "TOU", "patch_id_code": "NORTH"} | slots("c", charges)]
+        tariff = {"code": "TOU", "patch_id_code": "NORTH"} | slots("c", charges)
+        catalog[f"{side}_tariffs"] = [tariff]
         catalog[f"{side}_component_timebands"] = [
             {"tariff_code": "TOU", "tariff_component_code": code} | slots("tb", bands)
             for code, bands in charges.items()

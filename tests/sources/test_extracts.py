@@ -49,7 +49,8 @@ def test_a_parameter_is_only_ever_a_value(spark, tmp_path):
     # An attempt at injection, made up for the test.
     hostile, day = "x' OR '1' = '1", date(2021, 1, 1)
     notes = report_frame(spark, [(hostile, day), ("other", day)], "note string, day date")
-    (tmp_path / "query.sql").write_text("SELECT note FROM {notes} WHERE note = :note AND day = :day")
+    path = tmp_path / "query.sql"
+    path.write_text("SELECT note FROM {notes} WHERE note = :note AND day = :day")
 
-    query = QueryTemplate.from_file(tmp_path / "query.sql")
+    query = QueryTemplate.from_file(path)
     assert values(query.run(spark, {"note": hostile, "day": day}, notes=notes)) == [hostile]

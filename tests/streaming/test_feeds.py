@@ -44,4 +44,4 @@ def test_a_shuffled_feed_with_a_crash_and_an_old_file(
     write_source(tmp_path / "feed" / "old.parquet", table, rows[len(rows) // 3 :])
     os.utime(tmp_path / "feed" / "old.parquet", (10**9, 10**9))
     result = run(spark, awkward_dir, **folders)
-    assert assert_same_rows(result, specification(run.__name__), awkward_dir)
+    assert_same_rows(result, specification(run.__name__), awkward_dir)

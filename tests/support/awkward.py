@@ -70,6 +70,7 @@ _COMPONENT_LEVELS = {
     "": (None, None),
 }
 _TARIFFS = ["T1", "T2", "T3", "T4", "T5", "T6", "007", "", " T1", 'Té,"8"', "a:b", "\U0001f50c"]
+_DEMAND_TARIFFS = {"KVA": "Y", "KW": "y"}
 _TARIFF_TYPES = ["Primary Elec"] * 4 + ["Controlled Load"] * 2 + ["Solar", "Gas", None]
 _CHANGE_TIMES = [
     "2021-03-04 05:06:07.089",
@@ -86,7 +87,7 @@ _CHANGE_TIMES = [
     "",
     None,
 ]
-_SUPPLY_POINTS = ["SITE0000011", "SITE0000019", "SITE000002", "00300", "", "Ü\U0001f50c,\"345678901"]
+_SUPPLY_POINTS = ["SITE0000011", "SITE0000019", "SITE000002", "00300", "", 'Ü\U0001f50c,"34567890']
 _SUFFIXES = ["E1", "B1", ""]
 _CONTRACT_DAYS = [
     date(2019, 2, 28),
@@ -143,9 +144,14 @@ def _catalog(random: Random) -> dict[str, list[dict]]:
     for side in ("retail", "network"):
         tariffs = [_tariff(random, code) for code in _TARIFFS]
         links = [link for tariff in tariffs for link in _links(random, tariff)]
-        twin_links = [link | {"tariff_code": "TWIN"} for link in links if link["tariff_code"] == "T1"]
-        current[f"{side}_tariffs"] = [*tariffs, tariffs[0] | {"code": "TWIN"}]
-        current[f"{side}_component_timebands"] = [*links, *twin_links, {"tb1_code": "B0"}]
+        links += [link | {"tariff_code": "TWIN"} for link in links if link["tariff_code"] == "T1"]
+        tariffs.append(tariffs[0] | {"code": "TWIN"})
+        for code, kva in _DEMAND_TARIFFS.items():
+            demand = {"c3_code": "DEMAND", "kva_demand_code": kva}
+            tariffs.append({"code": code, "patch_id_code": "KELDOR", **demand})
+            links.append({"tariff_code": code, "tariff_component_code": "DEMAND", "tb2_code": "B1"})
+        current[f"{side}_tariffs"] = tariffs
+        current[f"{side}_component_timebands"] = [*links, {"tb1_code": "B0"}]
     return {name: _in_versions(random, rows) for name, rows in current.items()}
 
 
@@ -223,7 +229,9 @@ def _calendars() -> dict[str, list[dict]]:
             {"calendar_code": code, "start_date": start, "end_date": end}
             for code, start, end in windows
         ],
-        "calendar_holidays": [{"calendar_code": code, "calendar_day": day} for code, day in holidays],
+        "calendar_holidays": [
+            {"calendar_code": code, "calendar_day": day} for code, day in holidays
+        ],
     }
 
 
@@ -253,12 +261,12 @@ def _contract_rows(random: Random) -> list[dict]:
             "patch": random.choice(["KELDOR", "KELDOR", *_PATCHES, "GONE", None]),
             "retail_tariff": random.choice([*_TARIFFS, "GONE", None]),
             "retail_tariff_type": random.choice(_TARIFF_TYPES),
-            "network_tariff": random.choice([*_TARIFFS, "t1", None]),
+            "network_tariff": random.choice([*_TARIFFS, *list(_DEMAND_TARIFFS) * 3, "t1", None]),
             "logical_register_number": random.choice(ODD_TEXTS),
         }
         rival = row | {random.choice(["retail_tariff", "network_tariff", "rate_type"]): None}
         rows += random.choice([[row], [row], [row, row], [row, rival]])
-    rows.append({"contract": "APART", "contract_pod": "APART", "suffix": "E1", "network_tariff": "X"})
+    rows.append({"contract": "FAR", "contract_pod": "FAR", "suffix": "E1", "network_tariff": "X"})
     row_ids = random.sample(range(-500, 500), len(rows))
     return [row | {"row_id": row_id * 2**50} for row, row_id in zip(rows, row_ids, strict=True)]
 
@@ -313,4 +321,4 @@ def _vectors(random: Random) -> list[dict]:
     unusable += [[flaw] + [1.0] * 63 for flaw in (None, float("nan"), float("inf"), -float("inf"))]
     vectors = [*usable, *usable[:5], *unusable]
     vec_ids = random.sample(range(-(10**12), 10**12), len(vectors))
-    return [{"vec_id": no, "embedding": vector} for no, vector in zip(vec_ids, vectors, strict=True)]
+    return [{"vec_id": no, "embedding": one} for no, one in zip(vec_ids, vectors, strict=True)]

@@ -24,8 +24,10 @@ def specified_rows(name: str, data_dir: str) -> list[tuple]:
         return database.execute(specification(name)).fetchall()
 
 
-def assert_same_rows(result: DataFrame, sql: str, data_dir: str) -> int:
-    """Assert that a result has the query's columns and rows, each as often. Returns their count."""
+def assert_same_rows(
+    result: DataFrame, sql: str, data_dir: str, *, may_be_empty: bool = False
+) -> None:
+    """Assert that a result has the query's columns, and its rows just as often."""
     with connect(data_dir) as database:
         found = result.toArrow()
         database.register("found", found)
@@ -37,4 +39,4 @@ def assert_same_rows(result: DataFrame, sql: str, data_dir: str) -> int:
             surplus = f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other}"
             examples = database.execute(f"{surplus} LIMIT 5").fetchall()
             assert not examples, f"Rows {one} but not {other}: {examples}"
-        return found.num_rows
+        assert may_be_empty or found.num_rows, "With no rows, the comparison shows nothing."

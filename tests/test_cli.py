@@ -18,10 +18,11 @@ def test_a_run_is_for_today_unless_told_otherwise():
 
 
 def test_options_take_the_types_of_the_parameters():
-    upsert = parse("reading_correction_upsert --input in --output out --cutoffs 2021-01-01 2021-02-01")
+    upsert = parse("reading_correction_upsert --input a --output b --cutoffs 2021-01-01 2021-02-01")
     assert upsert["cutoffs"] == [date(2021, 1, 1), date(2021, 2, 1)]
     assert parse("closest_network_tariff --input in --tolerance 0.5")["tolerance"] == 0.5
-    assert not parse("retail_hourly_structure --input in --output out --no-wrap-seasons")["wrap_seasons"]
+    older_rule = parse("retail_hourly_structure --input in --output out --no-wrap-seasons")
+    assert older_rule["wrap_seasons"] is False
 
 
 @pytest.mark.parametrize("job", ["combined_hourly_structure", "hourly_structure_roll_forward"])
@@ -30,12 +31,13 @@ def test_a_job_that_writes_must_be_told_where(job):
         parse(f"{job} --input in")
 
 
-def test_the_month_end_run_is_the_same_on_any_day_of_the_month(spark, awkward_dir, tmp_path, caplog):
+def test_the_month_end_run_is_the_same_all_month(spark, awkward_dir, tmp_path, caplog):
     job = "month_end_structure_run"
     folders = ["--input", awkward_dir, "--output", str(tmp_path), "--result", str(tmp_path)]
     main([job, *folders, "--run-date", "2021-06-03"])
 
-    assert assert_same_rows(spark.read.parquet(f"{tmp_path}/{job}"), specification(job), awkward_dir)
+    counts = spark.read.parquet(f"{tmp_path}/{job}")
+    assert_same_rows(counts, specification(job), awkward_dir)
     assert "2020 has 2 April windows" in caplog.text
     shared = {"component_l3", "component_group", "month_no", "cal_date", "cal_hour", "kva"}
     assert shared <= set(spark.read.parquet(f"{tmp_path}/network_hourly").columns)
@@ -48,9 +50,9 @@ def test_the_main_run_writes_all_four_outputs(spark, awkward_dir, tmp_path):
     main(["combined_hourly_structure", *folders, "--run-date", "2021-07-01"])
 
     registers = spark.read.parquet(f"{tmp_path}/registers").drop("row_id")
-    assert assert_same_rows(registers, specification("register_extract"), awkward_dir)
+    assert_same_rows(registers, specification("register_extract"), awkward_dir)
     for side in ("retail", "network"):
         hourly = spark.read.parquet(f"{tmp_path}/{side}_hourly")
-        assert assert_same_rows(hourly, specification(f"{side}_hourly_structure"), awkward_dir)
-        details = {f"{side}_component_l1", f"{side}_tariff_type", f"{side}_kva", "contract_end_date"}
+        assert_same_rows(hourly, specification(f"{side}_hourly_structure"), awkward_dir)
+        details = {f"{side}_component_l1", f"{side}_tariff_type", f"{side}_kva", "patch"}
         assert details <= set(spark.read.parquet(f"{tmp_path}/combined").columns)
