@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffloom.sources.workspace import materialize
@@ -10,6 +10,11 @@ from tariffloom.sources.workspace import materialize
 _BUCKETS_PER_WANTED_ROW = 100
 
 
+def thresholds_reached(value: Column, thresholds: Sequence[Column | int]) -> Column:
+    """How many thresholds a value is at or above: the number, from 0, of its range among them."""
+    return sum(((value >= threshold).cast("int") for threshold in thresholds), F.lit(0))
+
+
 def number_rows(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     """The rows with ``row_no``, from 1 in order of a unique ``key``, and how many there are.
 

@@ -97,10 +97,10 @@ def pack_standing(standing: DataFrame) -> DataFrame:
     return by_meter.groupBy(*DAY_KEY).agg(per_period("max(value)").alias("wh"))
 
 
-def reported_periods(readings: DataFrame) -> DataFrame:
-    """A row per meter and day with the set of ``periods``, from 0, that have a valid row."""
+def reported_periods(readings: DataFrame, *keys: str) -> DataFrame:
+    """Per meter, day and any further ``keys``, the set of ``periods``, from 0, with a valid row."""
     periods = F.bit_or(bitsets.singleton(F.col("period_no") - 1))
-    return valid_rows(readings).groupBy(*DAY_KEY).agg(periods.alias("periods"))
+    return valid_rows(readings).groupBy(*DAY_KEY, *keys).agg(periods.alias("periods"))
 
 
 def complete_days(days: DataFrame) -> DataFrame:

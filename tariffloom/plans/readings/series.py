@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions.clock import period_start
-from tariffloom.operators.ordering import top_distinct
+from tariffloom.operators.ordering import thresholds_reached, top_distinct
 from tariffloom.operators.ownership import with_owner
 from tariffloom.operators.readings import (
     HAS_DAY_KEY,
@@ -90,16 +89,22 @@ def reading_correction_upsert(
         readings.schema,
         Partitioning.by_date("read_date", inputs.tables.size_in_bytes("meter_readings")),
     )
-    arrival = F.to_date("received_at")
+    starts = [F.lit(day).cast("timestamp_ntz") for day in cutoffs]
+    batch_of_row = 1 + thresholds_reached(F.col("received_at"), starts)
+    offered = _keys_per_batch(readings.withColumn("batch_no", batch_of_row))
+
     report, before = [], table.read().count()
-    for batch_no, (since, until) in enumerate(pairwise([None, *sorted(cutoffs), None]), start=1):
-        batch = readings.where(arrival >= since) if since else readings
-        batch = batch.where(arrival < until) if until else batch
-        (keys,) = reported_periods(batch).agg(F.sum(F.bit_count("periods"))).first()
-        table.merge(batch, latest_versions)
+    for batch_no in range(1, len(cutoffs) + 2):
+        table.merge(readings.where(batch_of_row == batch_no), latest_versions)
         after, kwh = table.read().agg(F.count("*"), F.sum("kwh")).first()
         inserted = after - before
-        replaced = (keys or 0) - inserted
+        replaced = offered.get(batch_no, 0) - inserted
         report.append((batch_no, before, inserted, replaced, after, kwh or Decimal(0)))
         before = after
     return report_frame(spark, report, _UPSERT_REPORT)
+
+
+def _keys_per_batch(readings: DataFrame) -> dict[int, int]:
+    """How many distinct meter half hours each ``batch_no`` has."""
+    days = reported_periods(readings, "batch_no")
+    return dict(days.groupBy("batch_no").agg(F.sum(F.bit_count("periods"))).collect())

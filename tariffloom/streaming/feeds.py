@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tariffloom.operators.ordering import thresholds_reached
 from tariffloom.operators.relational import task_count
 from tariffloom.sources.schemas import SCHEMAS
 from tariffloom.sources.storage import StoragePath
@@ -66,7 +67,7 @@ def _cut(rows: DataFrame, sequence: str, folder: str) -> list[StoragePath]:
     spark = rows.sparkSession
     shares = [part / INSTALMENTS for part in range(1, INSTALMENTS)]
     count, cuts = rows.agg(F.count("*"), F.percentile_approx(sequence, shares, 100)).first()
-    instalment = sum(((F.col(sequence) > cut).cast("int") for cut in cuts or []), F.lit(0))
+    instalment = thresholds_reached(F.col(sequence), cuts or [])
 
     rows_per_file = max(count // (INSTALMENTS * task_count(spark)), _FEWEST_ROWS_PER_FILE)
     writer = rows.withColumn("instalment", instalment).write.partitionBy("instalment")
