@@ -59,6 +59,14 @@ def period_start(day: Column, period_index: Column) -> Column:
     return day.cast("timestamp_ntz") + F.make_dt_interval(mins=period_index * MINUTES_PER_PERIOD)
 
 
+def elapsed(start: str, end: str, unit: str) -> Column:
+    """How many of a ``unit`` such as '30 MINUTE' lie between two wall-clock SQL expressions.
+
+    ``timestampdiff`` would take both through the session's zone, and so move a skipped hour.
+    """
+    return F.expr(f"({end} - {start}) div INTERVAL {unit}")
+
+
 def hour_of_period(period_index: Column) -> Column:
     """The hour that a half hour, counted from 0, lies in."""
     return F.shiftright(period_index, 1)

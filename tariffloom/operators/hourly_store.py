@@ -14,6 +14,8 @@ from tariffloom.operators.scheduling import component_bands, component_days, fol
 from tariffloom.sources.monthly_tables import MONTH, MonthlyTable
 from tariffloom.sources.workspace import materialize
 
+_DAY_KEY = [*COMPONENT_KEY, "cal_date"]
+
 
 @dataclass(frozen=True)
 class HourlyStore:
@@ -27,7 +29,7 @@ class HourlyStore:
 
     def create(self, catalog: Catalog, window: DateWindow) -> None:
         """Build the table for a window."""
-        self.table.create_from(self._hourly(self._days(catalog, window)))
+        self.table.create_from(_to_stored_rows(self._days(catalog, window)))
 
     def advance(self, catalog: Catalog, window: DateWindow) -> DataFrame:
         """Add the window's missing months and drop those outside it, leaving the rest untouched.
@@ -41,7 +43,7 @@ class HourlyStore:
 
         if missing:
             days = [day for day in window.days() if f"{day:%Y-%m}" in missing]
-            new_rows = self._hourly(self._days(catalog, DateWindow(days[0], days[-1])))
+            new_rows = _to_stored_rows(self._days(catalog, DateWindow(days[0], days[-1])))
             self.table.replace_months(new_rows.where(F.col(MONTH).isin(missing)))
         self.table.drop_months(expired)
 
@@ -49,27 +51,15 @@ class HourlyStore:
         return totals.select(*before.columns, "rows_added", "rows_after")
 
     def merge(self, catalog: Catalog, window: DateWindow) -> DataFrame:
-        """Insert, update and delete rows so that the table agrees with ``catalog`` over a window.
+        """Insert, update and delete rows so that the table holds just what ``catalog`` gives.
 
-        Both sides are compared a day at a time, as sets of hours, and only months that differ are
-        rewritten. Returns per component its ``rows_before``, ``rows_inserted``, ``rows_updated``,
-        ``rows_deleted`` and ``rows_after``.
+        Only months that differ are rewritten. Returns per component its ``rows_before``,
+        ``rows_inserted``, ``rows_updated``, ``rows_deleted`` and ``rows_after``.
         """
-        day_key = [*COMPONENT_KEY, "cal_date"]
-        stored = fold_hours(self.table.read(), *COMPONENT_KEY, "component_group").selectExpr(
-            *day_key, "component_group AS old_group", "hours AS old_hours", "row_count"
-        )
-        both = stored.join(self._days(catalog, window), day_key, "full").fillna(0)
-        compared = materialize(both.withColumn(MONTH, month_of("cal_date")), "merge")
-
-        differs = F.expr("bool_or(hours != old_hours OR component_group != old_group) AS differs")
-        by_month = compared.groupBy(MONTH).agg(F.expr("bool_or(hours != 0) AS has_rows"), differs)
-        changed = dict(by_month.where("differs").drop("differs").collect())
-        if rewritten := [month for month, has_rows in changed.items() if has_rows]:
-            days = compared.where(F.col(MONTH).isin(rewritten) & (F.col("hours") != 0))
-            in_order = spread(days, *COMPONENT_KEY).sortWithinPartitions(*day_key)
-            self.table.replace_months(self._hourly(in_order))
-        self.table.drop_months(changed.keys() - rewritten)
+        compared = materialize(self._compare(self._days(catalog, window)), "merge")
+        if not compared.where(~F.col("side").isin(*catalog.sides)).isEmpty():
+            raise ValueError(f"{self.table.name} holds a side that the merge would delete.")
+        self._rewrite_changed_months(compared)
 
         changes = compared.selectExpr(
             *COMPONENT_KEY,
@@ -82,12 +72,27 @@ class HourlyStore:
 
     def _days(self, catalog: Catalog, window: DateWindow) -> DataFrame:
         days = component_days(component_bands(catalog), self.calendar, window)
-        return days.select(*COMPONENT_KEY, "component_group", "cal_date", "hours")
+        return days.select(*_DAY_KEY, "component_group", "hours")
+
+    def _compare(self, new_days: DataFrame) -> DataFrame:
+        """Per component and day, the stored ``old_hours`` and ``old_group`` beside the new ones."""
+        stored = fold_hours(self.table.read(), *COMPONENT_KEY, "component_group").selectExpr(
+            *_DAY_KEY, "component_group AS old_group", "hours AS old_hours", "row_count"
+        )
+        both = stored.join(new_days, _DAY_KEY, "full").fillna(0)
+        return both.withColumn(MONTH, month_of("cal_date"))
 
-    @staticmethod
-    def _hourly(days: DataFrame) -> DataFrame:
-        hourly = split_hours(days.withColumn(MONTH, month_of("cal_date")))
-        return hourly.select(*COMPONENT_KEY, "component_group", "cal_date", "cal_hour", MONTH)
+    def _rewrite_changed_months(self, compared: DataFrame) -> None:
+        months = compared.groupBy(MONTH).agg(
+            F.expr("bool_or(hours != old_hours OR component_group != old_group) AS differs"),
+            F.expr("bool_or(hours != 0) AS has_rows"),
+        )
+        changed = months.where("differs").collect()
+        if rewritten := [month[MONTH] for month in changed if month.has_rows]:
+            days = compared.where(F.col(MONTH).isin(rewritten) & (F.col("hours") != 0))
+            in_order = spread(days, *COMPONENT_KEY).sortWithinPartitions(*_DAY_KEY)
+            self.table.replace_months(_to_stored_rows(in_order))
+        self.table.drop_months(month[MONTH] for month in changed if not month.has_rows)
 
     def _count_rows(self, name: str, **months_by_name: list[str]) -> DataFrame:
         """Each component's stored rows under ``name``, and those in each named set of months."""
@@ -95,6 +100,11 @@ class HourlyStore:
         return self.table.read().groupBy(*COMPONENT_KEY).agg(F.count("*").alias(name), *parts)
 
 
+def _to_stored_rows(days: DataFrame) -> DataFrame:
+    hourly = split_hours(days.withColumn(MONTH, month_of("cal_date")))
+    return hourly.select(*COMPONENT_KEY, "component_group", "cal_date", "cal_hour", MONTH)
+
+
 def _add_up(*counts: DataFrame) -> DataFrame:
     """One row per component with every count column of the frames, 0 where a frame lacks it."""
     rows = stack(counts).fillna(0)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffloom.functions import bitsets
-from tariffloom.functions.clock import MINUTES_PER_PERIOD, PERIODS_PER_DAY, period_start
+from tariffloom.functions.clock import MINUTES_PER_PERIOD, PERIODS_PER_DAY, elapsed, period_start
 from tariffloom.functions.energy import to_wh, total
 from tariffloom.functions.vectors import divide
 from tariffloom.operators.registers import METER_KEY
@@ -31,12 +31,6 @@ _REQUIREMENTS = {
     "negative_value": "kwh >= 0",
 }
 
-# VERSION_ORDER as one number, with room for any bigint id between two microseconds. Unlike a
-# struct it has a fixed width, so picking the latest version needs a hash table and no sort.
-_VERSION = f"""
-    CAST(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at) AS decimal(18, 0))
-        * {2**64}BD + reading_id"""
-
 
 def verdict() -> Column:
     """'valid', or the first requirement that a raw row fails."""
@@ -81,7 +75,7 @@ def meter_days(
     value = to_wh(F.col("kwh") if kwh is None else kwh)
     return (
         valid_rows(readings)
-        .withColumns({"value": value, "version": F.expr(_VERSION)})
+        .withColumns({"value": value, "version": _version_number()})
         .groupBy([*DAY_KEY, split_by] if split_by else DAY_KEY)
         .agg(per_period("max_by(value, version)").alias("wh"))
     )
@@ -98,7 +92,7 @@ def pack_standing(standing: DataFrame) -> DataFrame:
 
 
 def reported_periods(readings: DataFrame, *keys: str) -> DataFrame:
-    """Per meter, day and any further ``keys``, the set of ``periods``, from 0, with a valid row."""
+    """Per meter, day and further ``keys``, the set of ``periods``, from 0, with a valid row."""
     periods = F.bit_or(bitsets.singleton(F.col("period_no") - 1))
     return valid_rows(readings).groupBy(*DAY_KEY, *keys).agg(periods.alias("periods"))
 
@@ -131,10 +125,19 @@ def gaps(readings: DataFrame) -> DataFrame:
         .withColumn("run_end", period_start(day, F.col("last") + 1))
     )
     previous_end = F.lag("run_end").over(Window.partitionBy(*METER_KEY).orderBy("run_start"))
-    length = f"timestampdiff(MINUTE, gap_start, gap_end) div {MINUTES_PER_PERIOD}"
+    length = elapsed("gap_start", "gap_end", f"{MINUTES_PER_PERIOD} MINUTE")
     return (
         runs.withColumn("gap_start", previous_end)
         .selectExpr(*METER_KEY, "gap_start", "run_start AS gap_end")
         .where("gap_start < gap_end")
-        .withColumn("missing_periods", F.expr(length))
+        .withColumn("missing_periods", length)
     )
+
+
+def _version_number() -> Column:
+    """``VERSION_ORDER`` as one number, with room for any bigint id between two microseconds.
+
+    Unlike a struct it has a fixed width, so picking the latest needs a hash table and no sort.
+    """
+    microseconds = elapsed("TIMESTAMP_NTZ '1970-01-01'", "received_at", "1 MICROSECOND")
+    return microseconds.cast("decimal(18,0)") * F.expr(f"{2**64}BD") + F.col("reading_id")

@@ -103,6 +103,7 @@ def to_intervals(components: DataFrame, window: DateWindow) -> DataFrame:
     for omitted in sorted(set(whole.days()) - set(days)):
         padded = F.array_insert(padded, (omitted - whole.first).days + 1, 0)
 
+    # A component switches in each hour whose bit differs from that of the hour before.
     hour_before = f"shiftleft(today, 1) | shiftright(yesterday, {HOURS_PER_DAY - 1})"
     switches = f"""zip_with(
         padded, array_prepend(padded, 0),

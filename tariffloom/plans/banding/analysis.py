@@ -23,27 +23,13 @@ _QUANTILE_ACCURACY = 1_000
 
 
 def banding_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every standing reading of a month: banded once, several times, or not and why."""
+    """Account for every standing reading of a month: banded once, several times, or not and why.
+
+    A reading that is not banded lacks, in this order, a register, a contract on its day, a tariff
+    in force, or a component in its hour. A month's rows add up to its whole energy.
+    """
     inputs = Inputs(spark, data_dir)
-    tariffs = inputs.catalog.only(RETAIL).tariffs()
-    listed = tariffs.selectExpr("tariff AS retail_tariff", "true AS listed")
-    energy_bands = (
-        metered_components(inputs.catalog, RETAIL)
-        .groupBy("retail_tariff", "holiday_calendar")
-        .agg(F.collect_list("bands").alias("component_bands"))
-    )
-    spans = (
-        inputs.ownership("retail_tariff", keep_vacant=True)
-        .join(listed, "retail_tariff", "left")
-        .join(energy_bands, "retail_tariff", "left")
-        .selectExpr(
-            "*",
-            """CASE WHEN contract IS NULL THEN 'no_contract'
-                    WHEN listed THEN 'no_component'
-                    ELSE 'no_tariff' END AS reason""",
-        )
-    )
-    days = days_with_owner(inputs.meter_days(), spans, "left")
+    days = days_with_owner(inputs.meter_days(), _spans_with_bands(inputs), "left")
     outcomes = (
         inputs.calendar.describe(days, "read_date")
         .withColumn("day", day_traits())
@@ -71,7 +57,11 @@ def banding_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mapped_component_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each retail component's energy falls into each network component."""
+    """How much of each retail component's energy falls into each network component.
+
+    ``retail_share`` is the part of the retail component's energy, on that pair of tariffs, that
+    also counts towards the network component. It is the weight to pass network costs on by.
+    """
     inputs = Inputs(spark, data_dir)
     network = metered_components(inputs.catalog, NETWORK).selectExpr(
         "network_tariff",
@@ -139,7 +129,10 @@ def orphan_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_band_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the half-hourly energy within each network component."""
+    """Estimated quantiles of the half-hourly energy within each network component.
+
+    Each estimate is an actual reading whose rank is off by at most a thousandth of their number.
+    """
     sketch = F.percentile_approx("used", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     quantiles = (to_kwh(sketch[i], READING_KWH).alias(name) for i, name in enumerate(_QUANTILES))
     return (
@@ -154,3 +147,28 @@ def approx_band_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             to_kwh(F.max("used"), READING_KWH).alias("max_kwh"),
         )
     )
+
+
+def _spans_with_bands(inputs: Inputs) -> DataFrame:
+    """All spans of known meters, with their retail ``component_bands`` if they have any.
+
+    ``reason`` is why a reading in the span is not banded, should none of these cover its hour.
+    """
+    tariffs = inputs.catalog.only(RETAIL).tariffs()
+    listed = tariffs.selectExpr("tariff AS retail_tariff", "true AS listed")
+    energy_bands = (
+        metered_components(inputs.catalog, RETAIL)
+        .groupBy("retail_tariff", "holiday_calendar")
+        .agg(F.collect_list("bands").alias("component_bands"))
+    )
+    return (
+        inputs.ownership("retail_tariff", keep_vacant=True)
+        .join(listed, "retail_tariff", "left")
+        .join(energy_bands, "retail_tariff", "left")
+        .selectExpr(
+            "*",
+            """CASE WHEN contract IS NULL THEN 'no_contract'
+                    WHEN listed THEN 'no_component'
+                    ELSE 'no_tariff' END AS reason""",
+        )
+    )

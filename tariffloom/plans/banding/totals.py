@@ -21,7 +21,11 @@ from tariffloom.sources.workspace import scratch_folder
 def retail_usage_banding(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Save each register's monthly energy per retail component, such as peak and off-peak."""
+    """Save each register's monthly energy per retail component, such as peak and off-peak.
+
+    A standing reading counts in full towards every energy component that applies in its hour, under
+    the tariff of the contract that owns it. ``banding_reconciliation`` accounts for the rest.
+    """
     totals = banded_totals(Inputs(spark, data_dir).banded_days(RETAIL), _monthly_key(RETAIL))
     return save_parquet(totals, f"{output_dir or scratch_folder(spark, 'banding')}/retail_usage")
 
@@ -40,7 +44,10 @@ def network_usage_banding(
 
 
 def default_network_rebanding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For registers off their default network tariff, their energy banded under each of the two."""
+    """For registers off their default network tariff, their energy banded under each of the two.
+
+    The ``scenario`` 'actual' uses the register's own tariff and 'default' the one it could move to.
+    """
     inputs = Inputs(spark, data_dir)
     scenarios = off_default_network(inputs.ownership(*TARIFF_PAIR), inputs.catalog).selectExpr(
         "* EXCEPT (network_tariff)",

@@ -22,13 +22,20 @@ from tariffloom.sources.workspace import scratch_folder
 def holiday_dimension(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish one list of public holidays per jurisdiction as CSV."""
+    """Publish one list of public holidays per jurisdiction as CSV.
+
+    The source has several calendars per state; a day appears once however many of them list it.
+    """
     holidays = Inputs(spark, data_dir).calendar.holidays().withColumn("ph_flag", F.lit(1))
     return save_csv(holidays, f"{output_dir or scratch_folder(spark, 'holidays')}/holidays")
 
 
 def trailing_year_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year before each contract start, day by day, under every calendar convention."""
+    """The year before each contract start, day by day, under every calendar convention.
+
+    The conventions differ by a day at either end and in how they treat 29 February, which is why
+    structures built for the same date can disagree.
+    """
     starts = Inputs(spark, data_dir).contract_rows().selectExpr("contract_start_date AS as_of")
     return trailing_years(spread(starts.where("as_of IS NOT NULL").distinct()))
 
@@ -55,7 +62,11 @@ def state_day_calendar(
 def timeband_hours(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The hours that each timeband covers, by state, treatment of holidays and day."""
+    """The hours that each timeband covers, by state, treatment of holidays and day.
+
+    A row lists the ``hours`` of one day, and days without any have no row. With ``holiday_flag``,
+    the state's public holidays are rest days.
+    """
     inputs = Inputs(spark, data_dir)
     timebands = inputs.catalog.timebands().select("timeband", F.array(band_rule()).alias("bands"))
     cases = (
@@ -69,7 +80,10 @@ def timeband_hours(
 
 
 def calendar_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every year with readings has one daylight-saving window, and holidays per state."""
+    """Whether every year with readings has one daylight-saving window, and holidays per state.
+
+    Banding does not fail on a year that the calendars lack; it quietly finds no holidays in it.
+    """
     inputs = Inputs(spark, data_dir)
     years = (
         inputs.readings()

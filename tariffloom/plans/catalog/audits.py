@@ -13,7 +13,10 @@ from tariffloom.sources.schemas import COMPONENT_SLOTS, TIMEBAND_SLOTS
 
 
 def tariffs_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tariffs a run will expand, and which are unused, unknown or without a structure."""
+    """Which tariffs a run will expand, and which are unused, unknown or without a structure.
+
+    ``row_count`` and ``contracts`` count the raw contract rows that name the tariff.
+    """
     inputs = Inputs(spark, data_dir)
     usage = (
         by_side(inputs.contract_rows())
@@ -34,7 +37,11 @@ def tariffs_in_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Codes in tariffs and links that name nothing in force, and so lose rows in every join."""
+    """Codes in tariffs and links that name nothing in force, and so lose rows in every join.
+
+    The ``reason`` is 'not_current' if the code exists in a deleted row or another version, and else
+    'unknown'.
+    """
     catalog = Inputs(spark, data_dir).catalog
     references = stack(
         _references(catalog, table, targets)
@@ -75,7 +82,10 @@ def regulated_offer_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def tariff_version_changes(
     spark: SparkSession, data_dir: str, *, old_version: str = PRIOR, new_version: str = ACTIVE
 ) -> DataFrame:
-    """Tariffs that a catalog version adds, removes or gives another patch, type or components."""
+    """Tariffs that a catalog version adds, removes or gives another patch, type or components.
+
+    Components are compared as sets, so moving or repeating a slot is no change.
+    """
     catalog = Inputs(spark, data_dir).catalog
 
     def definitions(version: str, name: str) -> DataFrame:

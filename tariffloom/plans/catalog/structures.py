@@ -33,12 +33,20 @@ def timeband_structure(catalog: Catalog, side: str) -> DataFrame:
 
 
 def network_timeband_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network catalog as a row per tariff, component and timeband."""
+    """The network catalog as a row per tariff, component and timeband.
+
+    Repeated slots or links repeat a row, and a code that names nothing in force gives none. The
+    timeband's fields are as written; no rule is applied yet.
+    """
     return timeband_structure(Inputs(spark, data_dir).catalog, NETWORK)
 
 
 def retail_timeband_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retail catalog as a row per tariff, component and timeband."""
+    """The retail catalog as a row per tariff, component and timeband.
+
+    Repeated slots or links repeat a row, and a code that names nothing in force gives none. The
+    timeband's fields are as written; no rule is applied yet.
+    """
     return timeband_structure(Inputs(spark, data_dir).catalog, RETAIL)
 
 
@@ -85,7 +93,10 @@ def retail_tariff_construct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tariff_component_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ten slots of every tariff, each marked as empty, known or unknown."""
+    """All ten slots of every tariff, each marked as empty, known or unknown.
+
+    Unlike the structures, it shows the slots that lead nowhere. Only known ones have a group.
+    """
     catalog = Inputs(spark, data_dir).catalog
     named_slots = F.map_from_arrays(F.lit(list(COMPONENT_SLOTS)), "slots")
     known, is_known = catalog.components().withColumn("is_known", F.lit(True)), F.col("is_known")

@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
+from importlib.resources import files
 from itertools import pairwise
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ _UNVERSIONED_SOURCES = (
     "calendar_holidays",
     "contract_registers",
 )
-_SITE_TOTALS = Path(__file__).parent / "templates" / "site_totals.sql"
+_SITE_TOTALS = QueryTemplate((files(__package__) / "templates/site_totals.sql").read_text("utf-8"))
 
 
 def structure_sources(inputs: Inputs) -> dict[str, Extract]:
@@ -59,13 +59,15 @@ def templated_reading_extract(
     *,
     as_of: date = DEFAULT_YEAR_END,
     qualities: Sequence[str] = ("A", "E", "S"),
-    template: str = str(_SITE_TOTALS),
+    template: str | None = None,
 ) -> DataFrame:
     """Run a query file for each quality and each quarter of the year to ``as_of``'s month.
 
     The file may use ``:first_day``, ``:last_day``, ``:quality`` and the table ``{meter_readings}``.
+    The default one totals the raw rows of each site.
     """
-    query, readings = QueryTemplate.from_file(template), Inputs(spark, data_dir).readings()
+    query = QueryTemplate.from_file(template) if template else _SITE_TOTALS
+    readings = Inputs(spark, data_dir).readings()
     window, one_day = DateWindow.month_end(as_of), timedelta(days=1)
     quarter_starts = [day for day in window.days() if day.day == 1][::3]
     runs = (

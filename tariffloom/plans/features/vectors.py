@@ -26,7 +26,10 @@ def vector_scale(spark: SparkSession, data_dir: str, *, divisor: float = 255.0)
 
 
 def vector_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector as a square grid, for viewing as an image, and flattened again."""
+    """Each vector as a square grid, for viewing as an image, and flattened again.
+
+    A vector of any other length than 64 gives nulls.
+    """
     grid = to_grid(F.col("embedding"), GRID_SIDE, GRID_SIDE).alias("grid")
     return _vectors(spark, data_dir).select("vec_id", grid).withColumn("flat", F.flatten("grid"))
 

@@ -26,7 +26,11 @@ from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
 def usage_hour_coverage(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Per tariff with usage charges, the hours that have none of them, one, or several."""
+    """Per tariff with usage charges, the hours that have none of them, one, or several.
+
+    In an hour with none, energy goes unbilled; in an hour with several, it is billed more than
+    once.
+    """
     window = DateWindow.before_day(run_date)
     cover = schedules.cover(F.collect_list("schedule"), len(window.days()))
     return (
@@ -108,7 +112,10 @@ def wrapped_season_differences(
 def state_dst_differences(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The hours a component would gain and lose by following its own state's daylight saving."""
+    """The hours a component would gain and lose by following its own state's daylight saving.
+
+    A state without a daylight-saving window in a year keeps standard time all that year.
+    """
     inputs, window = Inputs(spark, data_dir), DateWindow.before_day(run_date)
     sensitive = component_bands(inputs.catalog).where("exists(bands, b -> b.dst_flag IS NOT NULL)")
     with_own_clock = look_up(
@@ -136,7 +143,11 @@ def state_dst_differences(
 def draft_version_impact(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The hours of each network tariff that the draft catalog changes, and the registers on it."""
+    """The hours of each network tariff that the draft catalog changes, and the registers on it.
+
+    ``changed_hours`` counts the hours in which another set of components would apply, and
+    ``rows_added`` and ``rows_removed`` the component hours that come and go.
+    """
     inputs, window = Inputs(spark, data_dir), DateWindow.before_day(run_date)
     active, draft = (
         inputs.schedules(window, NETWORK, version=version).selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions import schedules
+from tariffloom.functions.clock import elapsed
 from tariffloom.operators.catalog import COMPONENT_KEY, TARIFF_KEY
 from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.registers import CONTRACT_DATES, REGISTER_KEY, TARIFF_PAIR, by_side
@@ -19,7 +20,10 @@ from tariffloom.sources.workspace import materialize
 def component_week_grid(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """For each weekday and hour, on how many days of the past year a component applies."""
+    """For each weekday and hour, on how many days of the past year a component applies.
+
+    ``day_share`` below 1 shows the effect of seasons, daylight saving and holidays.
+    """
     window = DateWindow.before_day(run_date)
     per_weekday = Counter(day.isoweekday() for day in window.days())
     all_days = F.element_at(F.lit([per_weekday[no] for no in range(1, 8)]), F.col("weekday_no"))
@@ -39,16 +43,23 @@ def component_week_grid(
 def component_intervals(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The past year's hourly structures as unbroken intervals, a small fraction of their size."""
+    """The past year's hourly structures as unbroken intervals, a small fraction of their size.
+
+    ``end_at`` is the end of the last hour, so the hours 7 to 22 run from 07:00 to 23:00.
+    """
     window = DateWindow.before_day(run_date)
     intervals = to_intervals(Inputs(spark, data_dir).schedules(window), window)
-    return intervals.withColumn("hours", F.timestamp_diff("HOUR", "start_at", "end_at"))
+    return intervals.withColumn("hours", elapsed("start_at", "end_at", "1 HOUR"))
 
 
 def identical_schedules(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Groups of tariffs with the same components in the same hours: candidates for merging."""
+    """Groups of tariffs with the same components in the same hours: candidates for merging.
+
+    Only the resulting hours count, not how the catalog writes them. A group's ``representative`` is
+    its first code.
+    """
     components = Inputs(spark, data_dir).schedules(DateWindow.before_day(run_date))
     applying = F.when(F.col("hours") > 0, F.struct("component", "schedule"))
     fingerprint = schedules.fingerprint(F.sort_array(F.collect_list(applying)))
@@ -70,7 +81,10 @@ def identical_schedules(
 def contract_component_hours(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The days and hours per month that a register can be charged each of its components for."""
+    """The days and hours per month that a register can be charged each of its components for.
+
+    Only days within the contract's dates count. Contracts that overlap each count in full.
+    """
     inputs, window = Inputs(spark, data_dir), DateWindow.before_day(run_date)
     components = inputs.schedules(window).select(*COMPONENT_KEY, "component_group", "schedule")
     registers = by_side(inputs.registers(*TARIFF_PAIR, *CONTRACT_DATES))

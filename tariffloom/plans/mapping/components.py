@@ -18,7 +18,11 @@ from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
 def component_mapping(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The hours that retail and network components share, for each pair of tariffs in use."""
+    """The hours that retail and network components share, for each pair of tariffs in use.
+
+    Only components of one group are paired. A side's share is the shared part of all the hours in
+    which its component applies.
+    """
     inputs = Inputs(spark, data_dir)
     matcher = inputs.matcher(DateWindow.before_day(run_date))
     shares = (
@@ -33,7 +37,10 @@ def component_mapping(
 def orphan_rematch(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """A second match for load that one side calls usage and the other controlled load."""
+    """A second match for load that one side calls usage and the other controlled load.
+
+    Two components are paired in the hours when both lack a partner of their own group.
+    """
     inputs = Inputs(spark, data_dir)
     matcher = inputs.matcher(DateWindow.before_day(run_date))
     return with_shared_hours(matcher.rematched_orphans(_pairs_in_use(inputs))).select(

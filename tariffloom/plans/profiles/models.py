@@ -19,7 +19,10 @@ from tariffloom.sources.workspace import materialize, scratch_folder
 
 
 def daily_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each complete meter day as 48 shares of its total, so that sites of any size compare."""
+    """Each complete meter day as 48 shares of its total, so that sites of any size compare.
+
+    Days with a missing half hour or without any energy are left out.
+    """
     profiles = load_profiles(Inputs(spark, data_dir).meter_days())
     return profiles.select(*DAY_KEY, to_kwh(F.col("total_wh")).alias("total_kwh"), "profile")
 
@@ -39,7 +42,11 @@ def load_profile_encoder(
 
 
 def load_shape_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 8) -> DataFrame:
-    """Segment meters by their mean daily profile, to see which time-of-use tariffs suit them."""
+    """Segment meters by their mean daily profile, to see which time-of-use tariffs suit them.
+
+    The segments are found by k-means. A meter's ``distance`` from its ``centre`` tells how typical
+    it is.
+    """
     shapes = mean_shapes(load_profiles(Inputs(spark, data_dir).meter_days()))
     return cluster_shapes(shapes, clusters).drop("shape")
 

@@ -26,7 +26,10 @@ from tariffloom.sources.workspace import scratch_folder
 def reading_validation(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Write raw readings to ``valid`` or ``quarantine``, and count them by day of arrival."""
+    """Write raw readings to ``valid`` or ``quarantine``, and count them by day of arrival.
+
+    ``row_count`` includes rows that were sent again, and ``readings`` does not.
+    """
     readings = Inputs(spark, data_dir).readings()
     output_dir = output_dir or scratch_folder(spark, "reading-validation")
     writes = [
@@ -42,7 +45,10 @@ def reading_validation(
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of half hours that a meter has no valid reading for."""
+    """The stretches of half hours that a meter has no valid reading for.
+
+    A gap lies between two valid readings, and ``gap_end`` is the start of the later one.
+    """
     return gaps(Inputs(spark, data_dir).readings())
 
 

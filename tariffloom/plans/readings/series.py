@@ -33,7 +33,10 @@ _UPSERT_REPORT = """
 
 
 def standing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reading that stands for each half hour, how many versions it had, and whose it is."""
+    """The reading that stands for each half hour, how many versions it had, and whose it is.
+
+    The valid row received last stands. ``contract`` is null on days that no contract covers.
+    """
     inputs = Inputs(spark, data_dir)
     values = [name for name in STANDING_COLUMNS if name not in (*PERIOD_KEY, *VERSION_ORDER)]
     latest = F.max(F.struct(*VERSION_ORDER, *values))
@@ -50,7 +53,10 @@ def standing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def half_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows under a unique time key, each column with the last value known for it."""
+    """The raw rows under a unique time key, each column with the last value known for it.
+
+    Unlike a standing reading, a row may mix values of several versions, and may be negative.
+    """
     keyed = Inputs(spark, data_dir).readings().where(f"{HAS_DAY_KEY} AND {HAS_PERIOD}")
     versions = keyed.select(*PERIOD_KEY, *VERSION_ORDER, "kwh", "kvarh", "quality")
     return last_known_values(versions, PERIOD_KEY, VERSION_ORDER).select(

@@ -52,7 +52,11 @@ def unowned_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_net_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's monthly imports and solar exports, gross and netted half hour by half hour."""
+    """Each site's monthly imports and solar exports, gross and netted half hour by half hour.
+
+    All channels of a site are netted together. A channel exports if its contract's retail tariff
+    type is 'Solar'.
+    """
     channel_days = (
         Inputs(spark, data_dir)
         .owned_days("retail_tariff_type")
@@ -74,7 +78,10 @@ def site_net_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patch_peak_hours(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """The ``count`` hours in which each patch consumed most."""
+    """The ``count`` hours in which each patch consumed most.
+
+    They show whether the patch's peak timebands are where the load is. Solar exports are left out.
+    """
     by_hour = f"""transform(
         sequence(0, {HOURS_PER_DAY - 1}),
         hour -> coalesce(wh[2 * hour] + wh[2 * hour + 1], wh[2 * hour], wh[2 * hour + 1]))"""

@@ -23,7 +23,11 @@ from tariffloom.sources.workspace import scratch_folder
 def register_extract(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Reduce the raw contract attributes to one row per register and save those as CSV."""
+    """Reduce the raw contract attributes to one row per register and save those as CSV.
+
+    Of the rows with one contract, site and suffix, the first is kept whole. Rows that lack any of
+    the three are left out.
+    """
     registers = Inputs(spark, data_dir).registers(*REGISTER_ATTRIBUTES).drop("row_id")
     return save_csv(registers, f"{output_dir or scratch_folder(spark, 'registers')}/registers")
 
@@ -66,7 +70,11 @@ def tariff_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tariff_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The families of tariffs that registers tie together, each named after its first member."""
+    """The families of tariffs that registers tie together, each named after its first member.
+
+    A register links its retail tariff to its network tariff. No register spans two families, so
+    each can be rebuilt alone.
+    """
     pairs = Inputs(spark, data_dir).registers(*TARIFF_PAIR).groupBy(*TARIFF_PAIR).count()
     roots = group_roots(pairs.select(*(_node(F.lit(side), f"{side}_tariff") for side in SIDES)))
 
@@ -84,7 +92,10 @@ def tariff_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of contracts that share sites, directly or through others, with their sizes."""
+    """The groups of contracts that share sites, directly or through others, with their sizes.
+
+    Groups have no contract or site in common, so each can be processed alone.
+    """
     registers = Inputs(spark, data_dir).contract_rows().where(HAS_KEY).select(*REGISTER_KEY)
 
     # 'contract' sorts before 'site', so a group's root is its first contract.

@@ -29,7 +29,11 @@ _VERDICT = f"""
 def register_validation(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Give each raw contract row a verdict, and write it to ``accepted`` or to ``quarantine``."""
+    """Give each raw contract row a verdict, and write it to ``accepted`` or to ``quarantine``.
+
+    A row gets the first verdict that fits: 'missing_key', 'repeat', 'bad_dates', 'unknown_retail',
+    'unknown_network', 'patch_mismatch' or 'ok'.
+    """
     inputs = Inputs(spark, data_dir)
     output_dir = output_dir or scratch_folder(spark, "register-validation")
     rows = inputs.contract_rows()
@@ -66,7 +70,10 @@ def register_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_network_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registers that are not on the network tariff that their retail tariff was priced for."""
+    """Registers that are not on the network tariff that their retail tariff was priced for.
+
+    ``kva_differs`` marks those whose two tariffs also disagree on the unit of demand.
+    """
     inputs = Inputs(spark, data_dir)
     return (
         off_default_network(inputs.registers(*TARIFF_PAIR), inputs.catalog)
@@ -82,7 +89,10 @@ def default_network_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of contracts that claim one meter on the same days, and so could bill it twice."""
+    """Pairs of contracts that claim one meter on the same days, and so could bill it twice.
+
+    A null start or end of the overlap means that both contracts are open at that end.
+    """
     overlaps = contract_overlaps(Inputs(spark, data_dir).registers(*CONTRACT_DATES))
     return overlaps.withColumn("overlap_days", F.datediff("overlap_end", "overlap_start") + 1)
 

@@ -1,7 +1,11 @@
 """Parquet outputs."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
+logger = logging.getLogger(__name__)
+
 MAX_ROWS_PER_FILE = 50_000_000
 
 # An hourly file holds whole years of arbitrary components, so the minima and maxima of its
@@ -14,6 +18,7 @@ _WITHOUT_STATISTICS = {
 
 def save_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``rows`` in place of an earlier run's and return them as stored."""
+    logger.info("Writing %s", path)
     writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **options)
     writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,15 +1,23 @@
 """Queries kept in files, with parameters."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+Value = str | int | Decimal | date | datetime
+
+# A placeholder, or else a quoted text, a quoted name, a comment or a cast, in which ':' is none.
+_PLACEHOLDER = re.compile(r"""'[^']*'|"[^"]*"|--[^\n]*|/\*.*?\*/|::|:(?P<name>\w+)""", re.DOTALL)
+
 
 @dataclass(frozen=True)
 class QueryTemplate:
-    """Spark SQL in which ``:name`` stands for a value and ``{name}`` for a table."""
+    """SQL in which ``:name`` stands for a value."""
 
     text: str
 
@@ -19,7 +27,31 @@ class QueryTemplate:
         return cls(Path(path).read_text(encoding="utf-8"))
 
     def run(
-        self, spark: SparkSession, parameters: Mapping[str, object], **tables: DataFrame
+        self, spark: SparkSession, parameters: Mapping[str, Value], **tables: DataFrame
     ) -> DataFrame:
-        """Bind the parameters as typed values. They never become part of the query's text."""
+        """Run the query on Spark, where ``{name}`` stands for one of the ``tables``.
+
+        The parameters are bound as typed values and never become part of the query's text.
+        """
         return spark.sql(self.text, dict(parameters), **tables)
+
+    def for_database(self, parameters: Mapping[str, Value]) -> str:
+        """The query with its values written in, since Spark cannot bind them over JDBC."""
+
+        def fill(found: re.Match) -> str:
+            return _jdbc_literal(parameters[found["name"]]) if found["name"] else found[0]
+
+        return _PLACEHOLDER.sub(fill, self.text)
+
+
+def _jdbc_literal(value: Value) -> str:
+    """Dates and times become JDBC escapes, which every database reads in the same way."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value:%Y-%m-%d %H:%M:%S.%f}'}}"
+    if isinstance(value, date):
+        return f"{{d '{value}'}}"
+    if isinstance(value, int | Decimal):
+        return f"({value})"
+    if "\\" in value:
+        raise ValueError("Databases disagree on backslashes, so one cannot be quoted safely.")
+    return "'" + value.replace("'", "''") + "'"

@@ -10,10 +10,12 @@ from tariffloom.plans.hourly.maintenance import (
     hourly_structure_roll_forward,
     hourly_structure_version_merge,
 )
+from tariffloom.plans.hourly.publishing import network_hourly_structure, retail_hourly_structure
 from tariffloom.plans.mapping.combined import combined_with_orphans
 from tariffloom.plans.mapping.portions import PortionedRun, combined_structure_resume
 from tariffloom.plans.readings.quality import reading_validation
 from tariffloom.plans.readings.series import reading_correction_upsert
+from tariffloom.sources.csv_files import read_csv
 from tariffloom.sources.workspace import scratch_table
 from tariffloom.specifications import specification, with_terms
 from tests.support.comparison import assert_same_rows
@@ -33,6 +35,15 @@ def files_of(spark, table: str) -> set[str]:
     return set(spark.table(table).inputFiles())
 
 
+@pytest.mark.parametrize("job", [network_hourly_structure, retail_hourly_structure])
+def test_the_csv_files_hold_the_structure_of_the_latest_run(spark, awkward_dir, tmp_path, job):
+    job(spark, awkward_dir, run_date=date(2020, 7, 1), output_dir=str(tmp_path))
+    schema = job(spark, awkward_dir, output_dir=str(tmp_path)).schema
+
+    (folder,) = tmp_path.iterdir()
+    assert_same_rows(read_csv(spark, str(folder), schema), specification(job.__name__), awkward_dir)
+
+
 def test_rolling_forward_touches_two_months_and_repeating_it_none(spark, awkward_dir):
     table = scratch_table(spark, "hourly")
     advance = partial(hourly_structure_roll_forward, spark, awkward_dir, table=table)
@@ -46,6 +57,8 @@ def test_rolling_forward_touches_two_months_and_repeating_it_none(spark, awkward
     assert_stores_hours(spark, table, "cal_date BETWEEN '2020-04-01' AND '2021-03-31'", awkward_dir)
 
     assert advance(as_of=date(2021, 3, 31)).where("rows_added + rows_removed > 0").isEmpty()
+    with pytest.raises(ValueError, match="a side that the merge would delete"):
+        hourly_structure_version_merge(spark, awkward_dir, table=table)
     assert files_of(spark, table) == after
 
 

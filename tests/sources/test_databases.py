@@ -1,11 +1,14 @@
 """Named sources, and queries that the database runs."""
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tariffloom.sources.databases import EMBEDDED, SETTING_PREFIX, Database
 from tariffloom.sources.reports import report_frame
-from tests.support.frames import bag
+from tariffloom.sources.templates import QueryTemplate
+from tests.support.frames import bag, values
 from tests.support.sessions import settings
 
 
@@ -35,3 +38,22 @@ def test_a_split_query_returns_each_row_once_under_the_declared_types(spark):
 
     nothing = database.query("SELECT * FROM numbers WHERE 1 = 0", "id bigint", split_by='"number"')
     assert (nothing.count(), nothing.dtypes) == (0, [("id", "bigint")])
+
+
+def test_a_database_takes_the_parameters_of_a_query_as_values(spark):
+    # An attempt at injection, made up for the test.
+    hostile, day, time = "x' OR '1' = '1", date(2021, 3, 1), datetime(2021, 3, 1, 12)
+    database = Database.named(spark, EMBEDDED)
+    database.execute("CREATE TABLE notes (note VARCHAR(20), due DATE, sent TIMESTAMP, score INT)")
+    insertion = QueryTemplate("INSERT INTO notes VALUES (:note, :day, :time, 0 -:score)")
+    for note in (hostile, "other", ":day"):
+        row = {"note": note, "day": day, "time": time, "score": -1}
+        database.execute(insertion.for_database(row))
+
+    query = QueryTemplate("""
+        SELECT note FROM notes -- a comment's :word is no parameter
+        WHERE note IN (:note, ':day') AND due = :day AND sent = :time AND score = 1""")
+    found = database.query(query.for_database({"note": hostile, "day": day, "time": time}))
+    assert sorted(values(found)) == [":day", hostile]
+    with pytest.raises(ValueError, match="backslashes"):
+        query.for_database({"note": "x\\", "day": day, "time": time})

@@ -13,6 +13,7 @@ def local_session(folder: Path) -> SparkSession:
     Its time zone has daylight saving, so any result that depends on the zone comes out wrong.
     """
     config = {
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
