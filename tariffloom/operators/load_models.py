@@ -44,6 +44,25 @@ def meter_histories(days: DataFrame) -> DataFrame:
     return days.groupBy(*METER_KEY).agg(history.alias("history"))
 
 
+def incomplete_days(histories: DataFrame) -> DataFrame:
+    """A row per ``read_date`` that lacks readings, between the first and last of a ``history``.
+
+    ``wh`` is what the day has, if anything, and ``history`` is cut to the complete days before it.
+    """
+    span = "sequence(array_min(history.read_date), array_max(history.read_date))"
+    complete = "filter(history, day -> forall(day.wh, wh -> wh IS NOT NULL))"
+    return (
+        histories.withColumn("complete", F.expr(complete))
+        .withColumn("read_date", F.expr(f"explode(array_except({span}, complete.read_date))"))
+        .selectExpr(
+            *METER_KEY,
+            "read_date",
+            "map_from_entries(history)[read_date] AS wh",
+            "filter(complete, day -> day.read_date < read_date) AS history",
+        )
+    )
+
+
 def estimate_day(targets: DataFrame) -> DataFrame:
     """Add ``estimated_wh``: 48 estimates for ``read_date`` from a ``history`` of complete days.
 

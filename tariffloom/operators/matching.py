@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tariffloom.functions import schedules
 from tariffloom.functions.classification import CONSUMPTION_GROUPS, in_groups
 from tariffloom.operators.catalog import NETWORK, RETAIL, SIDES
-from tariffloom.operators.relational import keep_where, look_up, spread
+from tariffloom.operators.relational import keep_where, look_up, never_broadcast, spread
 
 COMPONENT_PAIR = ["retail_component", "network_component"]
 _OTHER_SIDE = {RETAIL: NETWORK, NETWORK: RETAIL}
@@ -32,9 +32,7 @@ class Matcher:
 
     def matches(self, subjects: DataFrame) -> DataFrame:
         """A row per subject and pair of components of one group, with their shared ``schedule``."""
-        paired = subjects.join(self._side(RETAIL), "retail_tariff").join(
-            self._side(NETWORK), ["network_tariff", "component_group"]
-        )
+        paired = self._join_side(self._join_side(subjects, RETAIL), NETWORK, "component_group")
         shared = schedules.intersection("retail_schedule", "network_schedule")
         return spread(paired).withColumn("schedule", shared)
 
@@ -66,14 +64,17 @@ class Matcher:
         prefixed = (f"{name} AS {side}_{name}" for name in own)
         return self.components.where(F.col("side") == side).selectExpr("component_group", *prefixed)
 
+    def _join_side(self, rows: DataFrame, side: str, *keys: str) -> DataFrame:
+        return rows.join(never_broadcast(self._side(side)), [f"{side}_tariff", *keys])
+
     def _with_partners(self, subjects: DataFrame, side: str) -> DataFrame:
         """Add a side's components, and as ``<side>_partnered`` their group's hours on the other."""
         other = _OTHER_SIDE[side]
         group_key = [f"{other}_tariff", "component_group"]
         any_applies = schedules.union_all(F.collect_list(f"{other}_schedule"))
         partners = self._side(other).groupBy(*group_key).agg(any_applies.alias(f"{side}_partnered"))
-        own = subjects.join(self._side(side), f"{side}_tariff")
-        return look_up(own, partners, group_key, "left")
+        own = self._join_side(subjects, side)
+        return look_up(own, never_broadcast(partners), group_key, "left")
 
 
 def with_shared_hours(pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffloom.operators.registers import CONTRACT_DATES, METER_KEY
-from tariffloom.operators.relational import detached, look_up, spread
+from tariffloom.operators.relational import detached, look_up, never_broadcast, spread
 
 STARTERS_PER_SHARD = 1_000
 
@@ -78,11 +78,8 @@ def with_owner(readings: DataFrame, spans: DataFrame, how: str = "inner") -> Dat
 
 
 def days_with_owner(days: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
-    """:func:`with_owner` for one row per meter and day, with neither side ever broadcast.
-
-    Both grow with the meters, and the optimizer underrates rows that hold a whole day.
-    """
-    return with_owner(days.hint("merge"), spans, how)
+    """:func:`with_owner` for rows that each hold a meter's whole day."""
+    return with_owner(never_broadcast(days), spans, how)
 
 
 def contract_overlaps(registers: DataFrame, shard_size: int = STARTERS_PER_SHARD) -> DataFrame:

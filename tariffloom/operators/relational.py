@@ -47,6 +47,15 @@ def detached(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.repartition(F.xxhash64(*keys))
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have the next join of a table of long arrays shuffle both sides.
+
+    The optimizer sizes a table by its compressed files and takes an array for a single value. It
+    would broadcast such a table at dozens of times the size that it means to allow.
+    """
+    return table.hint("merge")
+
+
 def keep_where(rows: DataFrame, condition: str) -> DataFrame:
     """Filter on columns that are costly to compute.
 

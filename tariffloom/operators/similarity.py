@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tariffloom.functions import schedules
 from tariffloom.operators.catalog import NETWORK, RETAIL, TARIFF_KEY
-from tariffloom.operators.relational import look_up, spread
+from tariffloom.operators.relational import look_up, never_broadcast, spread
 from tariffloom.sources.workspace import materialize
 
 # Layers are indexed by grade: sizes within one grade differ by less than this factor.
@@ -127,10 +127,14 @@ def _score(pairs: DataFrame, retail: DataFrame, network: DataFrame) -> DataFrame
         "network_hours",
         lambda _, a, b: schedules.hour_count(schedules.intersection(a, b)),
     )
+    with_hours = (
+        pairs.select("retail_pattern", "network_pattern")
+        .distinct()
+        .join(never_broadcast(retail), "retail_pattern")
+        .join(never_broadcast(network), "network_pattern")
+    )
     return (
-        spread(pairs.select("retail_pattern", "network_pattern").distinct())
-        .join(retail, "retail_pattern")
-        .join(network, "network_pattern")
+        spread(with_hours, "retail_pattern", "network_pattern")
         .withColumn("shared", _sum_values(shared))
         .select("retail_pattern", "network_tariff", _jaccard(F.col("shared")).alias("similarity"))
     )

@@ -61,8 +61,9 @@ class PortionedRun:
     def rows_of(self, portion: int) -> DataFrame:
         """The hourly rows that belong in a portion of a run that has started."""
         matches = self.spark.read.schema(_MATCHES_SCHEMA).parquet(f"{self.output_dir}/matches")
-        share = spread(matches.where(F.col("portion") == portion))
-        return expand_hours(share, DateWindow.before_day(self.run_date)).select(*MATCHED_COLUMNS)
+        share = spread(matches.where(F.col("portion") == portion), *REGISTER_KEY)
+        in_order = share.sortWithinPartitions(*REGISTER_KEY)
+        return expand_hours(in_order, DateWindow.before_day(self.run_date)).select(*MATCHED_COLUMNS)
 
     def written(self) -> DataFrame:
         """All hourly rows in the output folder."""
@@ -78,7 +79,7 @@ class PortionedRun:
             return
         inputs = Inputs(self.spark, self.data_dir)
         matcher = inputs.matcher(DateWindow.before_day(self.run_date))
-        portion = F.pmod(F.hash(*REGISTER_KEY), F.lit(self.portions))
+        portion = F.pmod(F.xxhash64(*REGISTER_KEY), F.lit(self.portions))
         matches = matcher.matches(inputs.registers(*TARIFF_PAIR)).withColumn("portion", portion)
         matches.drop("retail_schedule", "network_schedule").write.parquet(
             f"{self.output_dir}/matches", mode="overwrite", partitionBy="portion"

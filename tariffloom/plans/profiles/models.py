@@ -1,20 +1,24 @@
 """Daily load profiles, and the encoder, segments and estimates learned from them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions.clock import PERIODS_PER_DAY
 from tariffloom.functions.energy import READING_KWH, WH_PER_KWH, to_kwh
+from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.encoder import LinearEncoder
 from tariffloom.operators.load_models import (
     cluster_shapes,
     estimate_day,
+    incomplete_days,
     mean_shapes,
     meter_histories,
 )
 from tariffloom.operators.readings import DAY_KEY, complete_days, load_profiles
 from tariffloom.operators.registers import METER_KEY
-from tariffloom.plans.inputs import Inputs
+from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from tariffloom.sources.workspace import materialize, scratch_folder
 
 
@@ -81,3 +85,24 @@ def day_load_estimates(spark: SparkSession, data_dir: str, *, fewest_days: int =
             (F.col("period.estimated_wh") / WH_PER_KWH).alias("estimated_kwh"),
         )
     )
+
+
+def gap_estimates(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Estimate the half hours that meters are missing in the past year, so they can be banded.
+
+    It covers the days from a meter's first to its last in that year, by the estimate that
+    ``day_load_estimates`` tests. A gap with no complete day before it cannot be estimated.
+    """
+    window = DateWindow.before_day(run_date)
+    in_window = F.col("read_date").between(window.first, window.last)
+    histories = meter_histories(Inputs(spark, data_dir).meter_days().where(in_window))
+    fills = F.zip_with("wh", "estimated_wh", lambda wh, estimate: F.when(wh.isNull(), estimate))
+    return (
+        estimate_day(incomplete_days(histories).where("size(history) > 0"))
+        .withColumn("fills", F.coalesce(fills, "estimated_wh"))
+        .select(*DAY_KEY, F.posexplode_outer("fills").alias("index", "fill"))
+        .where("fill IS NOT NULL")
+        .selectExpr(*DAY_KEY, "index + 1 AS period_no", f"fill / {WH_PER_KWH} AS estimated_kwh")
+    )

@@ -7,8 +7,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of Parquet holds over 100,000 readings, which is worth a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
-    # Aggregates that build arrays have many small groups; at 128 they would fall back to sorting.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 

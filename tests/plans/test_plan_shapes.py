@@ -9,6 +9,7 @@ from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.registers import TARIFF_PAIR
 from tariffloom.operators.scheduling import expand_hours
 from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
+from tariffloom.plans.mapping.components import orphan_rematch
 from tariffloom.plans.readings.quality import usage_restatements
 from tariffloom.plans.readings.usage import patch_peak_hours, register_daily_usage
 from tests.support.query_plans import assert_scalable, physical_plan
@@ -55,6 +56,11 @@ def test_matched_hours_are_neither_joined_nor_shuffled(spark, sample_dir):
     assert "RoundRobinPartitioning" in before_expansion
 
 
+def test_schedules_are_not_broadcast_however_small_their_files(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        assert "Broadcast" not in physical_plan(orphan_rematch(spark, sample_dir))
+
+
 def test_each_task_keeps_only_its_own_peak_hours(spark, sample_dir):
     plan = physical_plan(patch_peak_hours(spark, sample_dir))
     assert re.search("WindowGroupLimit .*Partial", plan)
