@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tariffloom.sources.workspace import is_local
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
@@ -13,9 +15,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have on this cluster."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """How many tasks a wide stage should have: one per shuffle partition or core, if that is more.
+
+    Spark's default of 200 partitions is meant for clusters, and a local session goes without it.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    partitions = spark.conf.get(setting, "0") if is_local(spark) else spark.conf.get(setting)
+    return max(cores, int(partitions))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
