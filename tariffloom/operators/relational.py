@@ -15,12 +15,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have: one per shuffle partition or core, if that is more.
+    """How many tasks a wide stage should have: one per shuffle partition, and at least per core.
 
     Spark's default of 200 partitions is meant for clusters, and a local session goes without it.
     """
     setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    partitions = spark.conf.get(setting, "0") if is_local(spark) else spark.conf.get(setting)
+    partitions = spark.conf.get(setting, "1") if is_local(spark) else spark.conf.get(setting)
     return max(cores, int(partitions))
 
 

@@ -81,7 +81,7 @@ def _of_side(patterns: DataFrame, side: str) -> DataFrame:
 
 
 def _likely_pairs(retail: DataFrame, network: DataFrame) -> DataFrame:
-    """One partner each with the same pattern, the same types, a same layer, and none of these."""
+    """A few partners per pattern: one that is equal, has equal types, shares a layer, and any."""
     key = F.expr("""explode(concat(
         array(xxhash64(layers), xxhash64(layers.component_l3), 0L),
         transform(layers, layer -> xxhash64(layer))))""")
