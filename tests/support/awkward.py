@@ -150,6 +150,10 @@ def _catalog(random: Random) -> dict[str, list[dict]]:
             demand = {"c3_code": "DEMAND", "kva_demand_code": kva}
             tariffs.append({"code": code, "patch_id_code": "KELDOR", **demand})
             links.append({"tariff_code": code, "tariff_component_code": "DEMAND", "tb2_code": "B1"})
+        # One load that the two sides put in different groups.
+        water = "HEATER" if side == "retail" else "PEAK"
+        tariffs.append({"code": "WATER", "patch_id_code": "KELDOR", "c1_code": water})
+        links.append({"tariff_code": "WATER", "tariff_component_code": water, "tb1_code": "B2"})
         current[f"{side}_tariffs"] = tariffs
         current[f"{side}_component_timebands"] = [*links, {"tb1_code": "B0"}]
     return {name: _in_versions(random, rows) for name, rows in current.items()}
@@ -267,6 +271,8 @@ def _contract_rows(random: Random) -> list[dict]:
         rival = row | {random.choice(["retail_tariff", "network_tariff", "rate_type"]): None}
         rows += random.choice([[row], [row], [row, row], [row, rival]])
     rows.append({"contract": "FAR", "contract_pod": "FAR", "suffix": "E1", "network_tariff": "X"})
+    water = {"retail_tariff": "WATER", "network_tariff": "WATER"}
+    rows.append({"contract": "TANK", "contract_pod": "TANK", "suffix": "E2", **water})
     row_ids = random.sample(range(-500, 500), len(rows))
     return [row | {"row_id": row_id * 2**50} for row, row_id in zip(rows, row_ids, strict=True)]
 
