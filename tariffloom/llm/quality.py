@@ -46,28 +46,19 @@ class Rules:
 
 @dataclass(frozen=True)
 class Multinomials:
-    """Feature counts of the trusted documents and of all, and the ids of the trusted ones."""
+    """How often each hashed feature occurs in the trusted documents, and in all."""
 
     trusted: np.ndarray
     raw: np.ndarray
-    trusted_ids: np.ndarray
 
-    def log_ratios(self, texts: Texts, is_trusted: np.ndarray) -> np.ndarray:
-        """Per counted text, the mean of ln(P(feature | trusted) / P(feature | raw)).
+    def log_ratios(self) -> np.ndarray:
+        """Per feature, ln(P(feature | trusted) / P(feature | raw)).
 
-        A text's own counts are left out of both sides, so that it cannot vouch for itself. Both
-        sides get the same uniform prior, worth one trusted feature per bucket.
+        Both sides get the same uniform prior, worth one trusted feature per bucket. The occurrence
+        being scored is left out of the raw count, so that a rare word is not held against a text.
         """
-        size, buckets = len(texts.offsets) - 1, len(self.raw)
-        doc, bucket = _features(texts, buckets)
-        cells, own = np.unique(doc * buckets + bucket, return_counts=True)
-        doc, bucket = np.divmod(cells, buckets)
-        length = np.bincount(doc, own, size)
-        share = (self.trusted.sum() - length * is_trusted) / np.maximum(self.raw.sum() - length, 1)
-        seen = np.maximum(self.trusted[bucket] - own * is_trusted[doc], 0)
-        expected = np.maximum(self.raw[bucket] - own, 0) * share[doc]
-        total = np.bincount(doc, own * np.log((seen + 1) / (expected + 1)), size)
-        return total / np.maximum(length, 1)
+        expected = np.maximum(self.raw - 1, 0) * (self.trusted.sum() / max(self.raw.sum(), 1))
+        return np.log((self.trusted + 1) / (expected + 1))
 
 
 def fit(
@@ -96,11 +87,11 @@ def fit(
     totals = partial.groupBy("bucket").sum("trusted", "raw").toArrow()
     counts = np.zeros((2, buckets), np.int64)
     counts[:, totals[0].to_numpy()] = totals[1].to_numpy(), totals[2].to_numpy()
-    return Multinomials(*counts, shared.value)
+    return Multinomials(*counts)
 
 
 def judge(docs: DataFrame, model: Multinomials, rules: Rules = Rules()) -> DataFrame:
-    """Each row of the fitted ``docs`` as the struct ``document``, with measures and a verdict.
+    """Each row as the struct ``document``, with its measures, ``log_ratio`` and verdict.
 
     Words are separated by ASCII white space. ``word_chars`` counts their code points,
     ``n_symbols`` the characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an
@@ -108,7 +99,7 @@ def judge(docs: DataFrame, model: Multinomials, rules: Rules = Rules()) -> DataF
     A null or empty text has zeros throughout and fails for its length. Nothing is shuffled.
     """
     rows = docs.select(*id_and_text(), F.struct("*").alias("document"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    weights = docs.sparkSession.sparkContext.broadcast(model.log_ratios())
 
     def run(batches):
         for chunk in chunks(batches):
@@ -116,8 +107,9 @@ def judge(docs: DataFrame, model: Multinomials, rules: Rules = Rules()) -> DataF
             found = _measures(texts)
             words, repeated = found["n_words"], found["n_repeat_words"]
             failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
-            is_trusted = _among(chunk["doc_id"], shared.value.trusted_ids)
-            ratio = shared.value.log_ratios(texts, is_trusted)
+            doc, bucket = _features(texts, len(weights.value))
+            features = np.maximum(np.bincount(doc, minlength=len(chunk)), 1)
+            ratio = np.bincount(doc, weights.value[bucket], len(chunk)) / features
             kept = ~failed & (ratio >= rules.min_log_ratio)
             verdict = {"base_failed": failed, "kept": kept, "log_ratio": ratio}
             yield {"document": chunk["document"]} | found | verdict
