@@ -7,7 +7,8 @@ two runs can be compared without keeping the corpus twice.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffloom.llm import byte_pairs, packing, ppm, quality
+from tariffloom.llm import byte_pairs, licences, main_text, packing, ppm, quality
+from tariffloom.llm.licence_templates import NAMES
 from tariffloom.llm.near_duplicates import Similarity, near_duplicate_groups
 from tariffloom.llm.repeated_bytes import remove_repeated_bytes
 from tariffloom.llm.repeated_words import remove_repeated_words
@@ -98,3 +99,27 @@ def repeated_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that share 85% of their shingles."""
     return near_duplicate_groups(read_table(spark, data_dir), Similarity(percent=85)).drop("digest")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    articles = main_text.extract(pages, main_text.infer_wrappers(pages))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, with the places of the three most common names as a base."""
+    docs = read_table(spark, data_dir)
+    scanned = licences.scan(docs, licences.inverse_document_frequencies(docs))
+    base = F.filter("matches", lambda match: match.template < len(NAMES))
+    return scanned.withColumn("base", base).selectExpr(
+        "doc_id",
+        "n_words",
+        "CAST(size(base) AS long) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(matches.label)), ',') AS labels",
+        "coalesce(array_max(matches.score), 0D) AS score",
+    )
