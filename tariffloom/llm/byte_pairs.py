@@ -11,13 +11,14 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffloom.llm.shards import map_batches
-from tariffloom.llm.texts import Spans, Texts, chunks, id_and_text
-from tariffloom.llm.word_cache import ENCODING_CHUNK_BYTES, WordCache
+from tariffloom.llm.texts import Spans, Texts, chunks
+from tariffloom.llm.word_cache import WordCache, in_long_tasks
 
 # Cuts a text into the pieces that are encoded separately, as in GPT-2.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,18 +49,19 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         table, splitter = PrefixTable(Vocabulary(shared.value)), regex.compile(SPLIT_PATTERN)
 
         def encode_words(words):
-            split = [splitter.findall(word.decode(errors="replace")) for word in words]
+            split = [splitter.findall(word) for word in words]
             # In sorted order, each piece reuses the table of the prefix it shares with the last.
             pieces = sorted({piece for pieces in split for piece in pieces})
             ids = {piece: table.rewrite(piece.encode()).ids() for piece in pieces}
-            return [[token for piece in pieces for token in ids[piece]] for pieces in split]
+            joined = [[token for piece in pieces for token in ids[piece]] for pieces in split]
+            return pa.array(joined, pa.list_(pa.int32()))
 
         cache = WordCache(encode_words)
-        for chunk in chunks(batches, ENCODING_CHUNK_BYTES):
+        for chunk in chunks(batches):
             texts = Texts.of(chunk["text"])
             yield {"doc_id": chunk["doc_id"], "ids": cache.encode(texts, _spaced_words(texts))}
 
-    return map_batches(docs.select(id_and_text()), run, "doc_id long, ids array<int>")
+    return map_batches(in_long_tasks(docs), run, "doc_id long, ids array<int>")
 
 
 def decode(ids: Column | str, ranks: dict[bytes, int]) -> Column:

@@ -8,6 +8,7 @@ more tightly.
 from bisect import bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from tokenizers import Tokenizer
 
 from tariffloom.llm.arrays import offsets_of, owners, ranges
 from tariffloom.llm.shards import Shards, map_batches
-from tariffloom.llm.texts import Spans, Texts, chunks, id_and_text
-from tariffloom.llm.word_cache import ENCODING_CHUNK_BYTES, WordCache
+from tariffloom.llm.texts import Spans, Texts, chunks, lists
+from tariffloom.llm.word_cache import WordCache, in_long_tasks
 from tariffloom.sources.workspace import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -38,15 +39,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     punctuation, because it is asked about each distinct word once rather than about whole texts.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    if _ids(tokenizer, ["one,  two.\n"]) != [sum(_ids(tokenizer, ["one", ",", "two", "."]), [])]:
+    if _ids(tokenizer, ["a,  b.\n"]).values != _ids(tokenizer, ["a", ",", "b", "."]).values:
         raise ValueError(f"{tokenizer_path} does not encode texts word by word.")
     caseless = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
 
     def cut(batches):
-        loaded = Tokenizer.from_str(definition.value)
-        cache = WordCache(lambda words: _ids(loaded, [w.decode(errors="replace") for w in words]))
-        for chunk in chunks(batches, ENCODING_CHUNK_BYTES):
+        cache = WordCache(partial(_ids, Tokenizer.from_str(definition.value)))
+        for chunk in chunks(batches):
             encoded = cache.encode(*_cacheable_words(Texts.of(chunk["text"]), caseless))
             bounds = encoded.offsets.to_numpy()
             ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4")
@@ -62,7 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                 "ids": Texts(ids.view(np.uint8), 4 * offsets_of(length)).to_arrow(),
             }
 
-    return map_batches(docs.select(id_and_text()), cut, PIECES)
+    return map_batches(in_long_tasks(docs), cut, PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int, pool_size: int = 20_000) -> DataFrame:
@@ -147,8 +147,15 @@ class _Stock:
         self._counts[size] += 1
 
 
-def _ids(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
-    return [word.ids for word in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+def _ids(tokenizer: Tokenizer, words: list[str], step: int = 128) -> pa.ListArray:
+    """Each word's ids. The library's batch calls would start a pool of threads in every task."""
+    ids, lengths = [], []
+    for start in range(0, len(words), step):
+        some = words[start : start + step]
+        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids += encoded.ids
+        lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
+    return lists(offsets_of(np.concatenate(lengths)), np.array(ids, np.int32))
 
 
 def _cacheable_words(texts: Texts, caseless: bool) -> tuple[Texts, Spans]:
@@ -159,6 +166,6 @@ def _cacheable_words(texts: Texts, caseless: bool) -> tuple[Texts, Spans]:
         data[words.starts] = texts.lower().data[words.starts]
         texts = Texts(data, texts.offsets)
     marks = np.flatnonzero(_PUNCTUATION[texts.data])
-    cuts = np.setdiff1d(marks[_LETTERS[texts.data[marks - 1]]], texts.offsets)
+    cuts = marks[_LETTERS[texts.data[marks - 1]] & ~np.isin(marks, texts.offsets, kind="table")]
     starts, ends = (np.insert(edges, np.searchsorted(edges, cuts), cuts) for edges in words[:2])
     return texts, Spans(starts, ends, np.searchsorted(starts, texts.offsets))

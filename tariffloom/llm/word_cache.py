@@ -1,16 +1,18 @@
-"""Token ids of texts from those of their words, each distinct word being encoded once."""
+"""Token ids of texts from those of their words, each distinct word being encoded about once."""
 
 import os
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from tariffloom.llm.texts import Spans, Texts, lists
+from tariffloom.llm.shards import Shards
+from tariffloom.llm.texts import Spans, Texts, id_and_text, lists
 
-# A cache is searched once per chunk, so chunks must be large beside it.
-CACHED_WORDS = 1 << 20
-ENCODING_CHUNK_BYTES = 4 << 20
+_TASK_BYTES = 128 << 20
+_WORDS_PER_CALL = 16_384
+_SLOTS_PER_WORD = 8
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -18,20 +20,45 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def in_long_tasks(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with small splits combined so that each task's cache pays for itself."""
+    texts = docs.select(id_and_text())
+    return texts.coalesce(Shards.of_texts(texts, _TASK_BYTES).count)
+
+
 class WordCache:
-    """Remembers the ids of the first ``size`` distinct words, which include the frequent ones."""
+    """Remembers the ids of the first ``size`` distinct words, which include the frequent ones.
+
+    Words are known by their 64-bit hashes. One whose slot is taken is encoded again when it recurs.
+    """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], size: int = CACHED_WORDS):
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], size: int = 1 << 20) -> None:
         self._encode, self._size = encode, size
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._slots = np.zeros(size * _SLOTS_PER_WORD, np.int32)
+        # Free slots point to this first entry, which is no word.
+        self._hashes, self._ids = np.zeros(1, np.uint64), pa.array([[]], pa.list_(pa.int32()))
 
     def encode(self, texts: Texts, words: Spans) -> pa.ListArray:
         """For each text, the ids of its ``words`` one after another."""
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, texts.pick(words).to_arrow()]))
-        fresh = self._encode(coded.dictionary[known:].to_pylist())
-        ids = pa.concat_arrays([self._ids, pa.array(fresh, self._ids.type)])
-        self._words, self._ids = coded.dictionary[: self._size], ids[: self._size]
-        per_word = ids.take(coded.indices[known:])
+        hashes, known = texts.hashes(words), len(self._hashes)
+        entries = self._slots[self._slot_of(hashes)]
+        missed = np.flatnonzero(self._hashes[entries] != hashes)
+        fresh, firsts, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        entries[missed] = known + which
+
+        spelled = texts.excerpts(words.starts[missed[firsts]], words.ends[missed[firsts]])
+        parts = [self._ids]
+        for start in range(0, len(spelled), _WORDS_PER_CALL):
+            some = spelled.slice(start, _WORDS_PER_CALL).to_pylist()
+            parts.append(self._encode([word.decode(errors="replace") for word in some]))
+        ids = pa.concat_arrays(parts)
+
+        if known < self._size:
+            free = np.flatnonzero(self._slots[self._slot_of(fresh)] == 0)
+            self._slots[self._slot_of(fresh[free])] = known + free
+            self._hashes, self._ids = np.concatenate([self._hashes, fresh]), ids
+        per_word = ids.take(entries)
         return lists(per_word.offsets.to_numpy()[words.offsets], per_word.values)
+
+    def _slot_of(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes % len(self._slots)).view(np.int64)

@@ -75,7 +75,10 @@ def test_ranks_must_cover_every_byte(tmp_path):
 
 
 def test_a_full_cache_still_encodes_every_word():
-    cache = WordCache(lambda words: [list(word) for word in words], size=2)
+    def spell(words):
+        return pa.array([list(word.encode()) for word in words], pa.list_(pa.int32()))
+
+    cache = WordCache(spell, size=2)
     for text in ("a b c a d", "d c e b", ""):
         texts = Texts.of(pa.array([text]))
         (ids,) = cache.encode(texts, texts.words()).to_pylist()
