@@ -1,16 +1,18 @@
-"""Models learned from meters' complete days: segments of load shape, and estimates of a day."""
+"""Models learned from meters' days: segments of load shape, and estimates of missing load."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tariffloom.functions.binding import let
 from tariffloom.functions.clock import PERIODS_PER_DAY, is_weekend
+from tariffloom.functions.energy import total
 from tariffloom.functions.vectors import distance, elementwise
+from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.registers import METER_KEY
 from tariffloom.sources.workspace import materialize
 
-MOST_SIMILAR_DAYS = 20
 FEWEST_SIMILAR_DAYS = 3
 
 
@@ -44,43 +46,62 @@ def meter_histories(days: DataFrame) -> DataFrame:
     return days.groupBy(*METER_KEY).agg(history.alias("history"))
 
 
-def incomplete_days(histories: DataFrame) -> DataFrame:
-    """A row per ``read_date`` that lacks readings, between the first and last of a ``history``.
+def period_series(histories: DataFrame) -> DataFrame:
+    """A row per ``period_index`` with its ``series``: that half hour's readings, lowest first."""
+    series = f"""transform(
+        sequence(0, {PERIODS_PER_DAY - 1}),
+        period -> sort_array(filter(
+            transform(history, day -> struct(day.wh[period] AS wh, day.read_date)),
+            reading -> reading.wh IS NOT NULL)))"""
+    return histories.selectExpr("*", f"posexplode_outer({series}) AS (period_index, series)")
 
-    ``wh`` is what the day has, if anything, and ``history`` is cut to the complete days before it.
+
+def missing_periods(histories: DataFrame, window: DateWindow) -> DataFrame:
+    """Each ``read_date`` and ``period_index`` of the window that lies in a gap between readings.
+
+    A row has the ``series`` and the ``average_wh`` of its meter's whole history.
     """
-    span = "sequence(array_min(history.read_date), array_max(history.read_date))"
-    complete = "filter(history, day -> forall(day.wh, wh -> wh IS NOT NULL))"
-    return (
-        histories.withColumn("complete", F.expr(complete))
-        .withColumn("read_date", F.expr(f"explode(array_except({span}, complete.read_date))"))
-        .selectExpr(
-            *METER_KEY,
-            "read_date",
-            "map_from_entries(history)[read_date] AS wh",
-            "filter(complete, day -> day.read_date < read_date) AS history",
-        )
+    oldest, newest = "element_at(history, -1)", "history[0]"
+    is_read = "transform({}.wh, wh -> wh IS NOT NULL)"
+    all_readings = F.array_compact(F.flatten("history.wh"))
+    bounds = {
+        "first_date": F.expr(f"{oldest}.read_date"),
+        "last_date": F.expr(f"{newest}.read_date"),
+        "unread_before": F.expr(f"array_position({is_read.format(oldest)}, true) - 1"),
+        "unread_after": F.expr(f"array_position(reverse({is_read.format(newest)}), true) - 1"),
+        "average_wh": let(all_readings, lambda wh: total(wh) / F.size(wh)),
+    }
+    first = F.expr("first_date + int(period_index < unread_before)")
+    last = F.expr(f"last_date - int(period_index >= {PERIODS_PER_DAY} - unread_after)")
+    first, last = F.greatest(first, F.lit(window.first)), F.least(last, F.lit(window.last))
+    missing = F.when(first <= last, F.array_except(F.sequence(first, last), "series.read_date"))
+    series = period_series(histories.withColumns(bounds))
+    return series.select(
+        *METER_KEY, "period_index", "series", "average_wh", F.explode(missing).alias("read_date")
     )
 
 
-def estimate_day(targets: DataFrame) -> DataFrame:
-    """Add ``estimated_wh``: 48 estimates for ``read_date`` from a ``history`` of complete days.
+def estimate() -> Column:
+    """A struct of ``wh`` for a row's ``read_date`` from its ``series``, and of its ``basis``.
 
-    Each is the median over the latest days of the same kind, weekday or weekend, since the median
-    minimises absolute error and ignores spikes. Where such days are too few, others fill in.
+    It is a median, which minimises absolute error and ignores spikes: over all earlier
+    'similar_days' (weekdays, or weekend days) if there are three, else over all 'earlier_days',
+    else over the 'later_days'. It is null for an empty series.
     """
-    weekend = is_weekend(F.col("read_date"))
-    alike = F.filter("history", lambda day: is_weekend(day["read_date"]) == weekend)
-    unlike = F.filter("history", lambda day: is_weekend(day["read_date"]) != weekend)
-    wanted = f"least(greatest(size(alike), {FEWEST_SIMILAR_DAYS}), {MOST_SIMILAR_DAYS})"
-    medians = f"""transform(
-        transform(
-            sequence(0, {PERIODS_PER_DAY - 1}),
-            period -> sort_array(transform(sample, day -> day[period]))),
-        sorted -> (sorted[int((size(sample) - 1) / 2)] + sorted[int(size(sample) / 2)]) / 2)"""
-    return (
-        targets.withColumns({"alike": alike["wh"], "unlike": unlike["wh"]})
-        .withColumn("sample", F.expr(f"slice(concat(alike, unlike), 1, {wanted})"))
-        .withColumn("estimated_wh", F.expr(medians))
-        .drop("alike", "unlike", "sample")
+
+    def median(sample: Column, fewest: int, basis: str) -> Column:
+        def middle(wh: Column) -> Column:
+            halves = (F.get(wh, F.shiftright(F.size(wh) - step, 1)) for step in (0, 1))
+            found = F.struct((sum(halves) / 2).alias("wh"), F.lit(basis).alias("basis"))
+            return F.when(F.size(wh) >= fewest, found)
+
+        return let(sample["wh"], middle)
+
+    day = F.col("read_date")
+    earlier = F.filter("series", lambda reading: reading.read_date < day)
+    alike = F.filter(earlier, lambda reading: is_weekend(reading.read_date) == is_weekend(day))
+    return F.coalesce(
+        median(alike, FEWEST_SIMILAR_DAYS, "similar_days"),
+        median(earlier, 1, "earlier_days"),
+        median(F.col("series"), 1, "later_days"),
     )

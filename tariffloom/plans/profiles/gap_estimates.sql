@@ -1,20 +1,29 @@
-WITH reporting_days AS (
-    SELECT nmi, suffix,
-           unnest(generate_series(min(m.read_date), max(m.read_date), INTERVAL 1 DAY))::DATE
-               AS read_date
-    FROM latest_readings m
-    WHERE m.read_date BETWEEN DATE '2020-07-01' AND DATE '2021-06-30' GROUP BY nmi, suffix
+WITH meters AS (
+    SELECT nmi, suffix, avg(kwh::DOUBLE) AS average_kwh,
+           unnest(generate_series(greatest(min(start_at), TIMESTAMP '2020-07-01'),
+                                  least(max(start_at), TIMESTAMP '2021-06-30 23:30:00'),
+                                  INTERVAL 30 MINUTE)) AS start_at
+    FROM latest_readings GROUP BY nmi, suffix
 ), missing AS (
-    SELECT * FROM (SELECT *, unnest(range(1, 49))::INTEGER AS period_no FROM reporting_days)
-    ANTI JOIN latest_readings USING (nmi, suffix, read_date, period_no)
-), similar_days AS (
-    SELECT m.*, day_kwh[period_no] AS kwh,
-           (isodow(m.read_date) >= 6) = (isodow(d.read_date) >= 6) AS is_alike
-    FROM missing m JOIN whole_days d USING (nmi, suffix)
-    WHERE d.read_date BETWEEN DATE '2020-07-01' AND m.read_date
-    WINDOW gap AS (PARTITION BY nmi, suffix, m.read_date, period_no)
-    QUALIFY row_number() OVER (gap ORDER BY is_alike DESC, d.read_date DESC)
-            <= least(greatest(count(*) FILTER (is_alike) OVER gap, 3), 20)
+    SELECT nmi, suffix, start_at::DATE AS read_date, average_kwh,
+           (2 * hour(start_at) + minute(start_at) // 30 + 1)::INTEGER AS period_no
+    FROM meters ANTI JOIN latest_readings USING (nmi, suffix, start_at)
+), samples AS (
+    SELECT nmi, suffix, read_date, period_no, average_kwh,
+           IF(count(*) FILTER (is_earlier AND is_alike) >= 3,
+              median(kwh) FILTER (is_earlier AND is_alike), NULL) AS similar_kwh,
+           median(kwh) FILTER (is_earlier) AS earlier_kwh, median(kwh) AS later_kwh
+    FROM (
+        SELECT m.*, r.kwh::DOUBLE AS kwh, r.read_date < m.read_date AS is_earlier,
+               (isodow(m.read_date) >= 6) = (isodow(r.read_date) >= 6) AS is_alike
+        FROM missing m LEFT JOIN latest_readings r USING (nmi, suffix, period_no)
+    )
+    GROUP BY ALL
 )
-SELECT nmi, suffix, read_date, period_no, median(kwh::DOUBLE) AS estimated_kwh
-FROM similar_days GROUP BY ALL
+SELECT nmi, suffix, read_date, period_no,
+       coalesce(similar_kwh, earlier_kwh, later_kwh, average_kwh) AS estimated_kwh,
+       CASE WHEN similar_kwh IS NOT NULL THEN 'similar_days'
+            WHEN earlier_kwh IS NOT NULL THEN 'earlier_days'
+            WHEN later_kwh IS NOT NULL THEN 'later_days'
+            ELSE 'meter_average' END AS basis
+FROM samples

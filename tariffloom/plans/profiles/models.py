@@ -11,10 +11,11 @@ from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.encoder import LinearEncoder
 from tariffloom.operators.load_models import (
     cluster_shapes,
-    estimate_day,
-    incomplete_days,
+    estimate,
     mean_shapes,
     meter_histories,
+    missing_periods,
+    period_series,
 )
 from tariffloom.operators.readings import DAY_KEY, complete_days, load_profiles
 from tariffloom.operators.registers import METER_KEY
@@ -72,37 +73,31 @@ def day_load_estimates(spark: SparkSession, data_dir: str, *, fewest_days: int =
             "slice(history, 2, size(history)) AS history",
         )
     )
-    periods = F.posexplode(F.arrays_zip("actual_wh", "baseline_wh", "estimated_wh"))
-    return (
-        estimate_day(held_out)
-        .select(*DAY_KEY, periods.alias("period_index", "period"))
-        .select(
-            *METER_KEY,
-            (F.col("period_index") + 1).alias("period_no"),
-            "read_date",
-            to_kwh(F.col("period.actual_wh"), READING_KWH).alias("actual_kwh"),
-            to_kwh(F.col("period.baseline_wh"), READING_KWH).alias("baseline_kwh"),
-            (F.col("period.estimated_wh") / WH_PER_KWH).alias("estimated_kwh"),
-        )
+    period = F.col("period_index")
+    return period_series(held_out).select(
+        *METER_KEY,
+        (period + 1).alias("period_no"),
+        "read_date",
+        to_kwh(F.get("actual_wh", period), READING_KWH).alias("actual_kwh"),
+        to_kwh(F.get("baseline_wh", period), READING_KWH).alias("baseline_kwh"),
+        (estimate()["wh"] / WH_PER_KWH).alias("estimated_kwh"),
     )
 
 
 def gap_estimates(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Estimate the half hours that meters are missing in the past year, so they can be banded.
+    """Estimate every half hour of the past year that ``reading_gaps`` finds, so it can be banded.
 
-    It covers the days from a meter's first to its last in that year, by the estimate that
-    ``day_load_estimates`` tests. A gap with no complete day before it cannot be estimated.
+    The estimate is the one that ``day_load_estimates`` tests, from all of the meter's readings of
+    that half hour. Its ``basis`` is 'similar_days', 'earlier_days' or 'later_days', or
+    'meter_average' for a half hour that the meter has never reported.
     """
-    window = DateWindow.before_day(run_date)
-    in_window = F.col("read_date").between(window.first, window.last)
-    histories = meter_histories(Inputs(spark, data_dir).meter_days().where(in_window))
-    fills = F.zip_with("wh", "estimated_wh", lambda wh, estimate: F.when(wh.isNull(), estimate))
-    return (
-        estimate_day(incomplete_days(histories).where("size(history) > 0"))
-        .withColumn("fills", F.coalesce(fills, "estimated_wh"))
-        .select(*DAY_KEY, F.posexplode_outer("fills").alias("index", "fill"))
-        .where("fill IS NOT NULL")
-        .selectExpr(*DAY_KEY, "index + 1 AS period_no", f"fill / {WH_PER_KWH} AS estimated_kwh")
+    histories = meter_histories(Inputs(spark, data_dir).meter_days())
+    gaps = missing_periods(histories, DateWindow.before_day(run_date))
+    return gaps.withColumn("estimate", estimate()).selectExpr(
+        *DAY_KEY,
+        "period_index + 1 AS period_no",
+        f"coalesce(estimate.wh, average_wh) / {WH_PER_KWH} AS estimated_kwh",
+        "coalesce(estimate.basis, 'meter_average') AS basis",
     )
