@@ -41,8 +41,8 @@ def to_registers(rows: DataFrame, *attributes: str, keep_keyless: bool = False)
     return first_per_key(needed, REGISTER_KEY, ["row_id"])
 
 
-def by_side(rows: DataFrame) -> DataFrame:
-    """A row per ``side`` on which a row names a ``tariff``."""
+def by_side(rows: DataFrame, *, keep_null: bool = False) -> DataFrame:
+    """A row per ``side`` on which a row names a ``tariff``; with ``keep_null``, per side."""
     tariffs = ", ".join(f"'{side}', {side}_tariff" for side in SIDES)
     sided = rows.selectExpr("*", f"stack({len(SIDES)}, {tariffs}) AS (side, tariff)")
-    return sided.where("tariff IS NOT NULL")
+    return sided if keep_null else sided.where("tariff IS NOT NULL")

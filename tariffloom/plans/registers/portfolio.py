@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tariffloom.functions.classification import fuel_name
+from tariffloom.functions.energy import to_kwh, total
 from tariffloom.operators.catalog import RETAIL, SIDES, TARIFF_KEY
 from tariffloom.operators.graphs import group_roots, with_root
+from tariffloom.operators.ownership import days_with_owner
 from tariffloom.operators.registers import (
     HAS_KEY,
     METER_KEY,
@@ -52,21 +54,43 @@ def patch_register_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tariff_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a meter's readings pass to a contract with another tariff.
+    """The days on which a meter's readings pass to another tariff, with the energy on each side.
 
-    They explain steps in a meter's banded energy. Times without a tariff are skipped over.
+    They explain steps in a meter's banded energy. A null tariff stands for a contract that names
+    none or, where ``contract`` is null too, for a vacancy. ``switch_date`` is the first day with
+    readings under the new tariff. The counts and kWh are those of the whole stay before and after.
     """
-    # A meter's spans do not overlap, so it has at most one a day however many contracts claim it.
-    history = Window.partitionBy(*METER_KEY, "side").orderBy("owned_from")
-    spans = by_side(Inputs(spark, data_dir).ownership(*TARIFF_PAIR))
-    return spans.select(
+    inputs = Inputs(spark, data_dir)
+    owned = days_with_owner(inputs.meter_days(), inputs.ownership(*TARIFF_PAIR), "left")
+    totals = {"readings": F.size(F.array_compact("wh")), "wh": total("wh")}
+    # A meter has one row a day and side, so the calendar bounds these windows.
+    history = Window.partitionBy(*METER_KEY, "side").orderBy("read_date")
+    is_switch = ~F.col("tariff").eqNullSafe(F.lag("tariff").over(history))
+    stays = (
+        by_side(owned.withColumns(totals), keep_null=True)
+        .withColumn("is_switch", is_switch)
+        .withColumn("stay", F.count_if("is_switch").over(history))
+        .groupBy(*METER_KEY, "side", "stay", "tariff")
+        .agg(
+            F.min("read_date").alias("read_date"),
+            F.max("read_date").alias("last_date"),
+            F.min_by("contract", "read_date").alias("contract"),
+            F.sum("readings").alias("readings"),
+            to_kwh(F.sum("wh")).alias("kwh"),
+        )
+    )
+    before = ("last_date", "readings", "kwh")
+    return stays.select(
         *METER_KEY,
         "side",
-        F.col("owned_from").alias("switch_date"),
+        F.col("read_date").alias("switch_date"),
         "contract",
         F.lag("tariff").over(history).alias("old_tariff"),
         F.col("tariff").alias("new_tariff"),
-    ).where("old_tariff != new_tariff")
+        *(F.lag(name).over(history).alias(f"{name}_before") for name in before),
+        F.col("readings").alias("readings_after"),
+        F.col("kwh").alias("kwh_after"),
+    ).where("last_date_before IS NOT NULL")
 
 
 def tariff_families(spark: SparkSession, data_dir: str) -> DataFrame:
