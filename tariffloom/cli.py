@@ -5,7 +5,12 @@ A job's keyword parameters are its options, and its docstring is its help.
 
 import inspect
 import logging
-from argparse import ArgumentParser, BooleanOptionalAction, RawDescriptionHelpFormatter
+from argparse import (
+    ArgumentParser,
+    ArgumentTypeError,
+    BooleanOptionalAction,
+    RawDescriptionHelpFormatter,
+)
 from collections.abc import Sequence
 from datetime import date
 from typing import Any, get_args, get_origin
@@ -15,6 +20,8 @@ from pyspark.sql import SparkSession
 from tariffloom.jobs import JOBS
 from tariffloom.session import tuned
 from tariffloom.sources.parquet_files import save_parquet
+from tariffloom.sources.schemas import SCHEMAS
+from tariffloom.sources.tables import INPUT_PREFIX
 
 # A scheduled run is for today, and must say where its output goes: scratch space would vanish.
 _TODAY_BY_DEFAULT = ("run_date", "as_of")
@@ -29,6 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tariffloom").setLevel(logging.INFO)
     spark = tuned(SparkSession.builder.appName(f"tariffloom {name}").getOrCreate())
+    for table, source in options.pop("sources"):
+        spark.conf.set(f"{INPUT_PREFIX}.{table}", source)
 
     result = JOBS[name](spark, data_dir, **options)
     if result_dir:
@@ -51,6 +60,15 @@ def build_parser() -> ArgumentParser:
         )
         command.add_argument("--input", required=True, help="folder of the source tables")
         command.add_argument("--result", help="folder to save the returned rows under")
+        command.add_argument(
+            "--read",
+            dest="sources",
+            action="append",
+            default=[],
+            type=_table_source,
+            metavar="TABLE=SOURCE",
+            help="take a table from parquet:PATH, csv:PATH, table:NAME or database:NAME:SQL",
+        )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag = parameter.name.removesuffix("_dir").replace("_", "-")
@@ -58,6 +76,13 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _table_source(text: str) -> tuple[str, str]:
+    table, source = text.split("=", 1)
+    if table not in SCHEMAS:
+        raise ArgumentTypeError(f"There is no source table {table!r}.")
+    return table, source
+
+
 def _settings(parameter: inspect.Parameter) -> dict[str, Any]:
     """How to parse the option for a parameter, going by its annotation and default."""
     annotation = parameter.annotation

@@ -21,9 +21,14 @@ from tariffloom.sources.workspace import is_local
 
 SETTING_PREFIX = "spark.tariffloom.source"
 EMBEDDED = "embedded"
+_EMBEDDED_URL = "jdbc:derby:memory:tariffloom;create=true"
 BATCH_ROWS = 10_000
 DEFAULT_CONNECTIONS = 8
 
+# The SQL states, with the vendor's code where a state says too little, for a missing table or
+# schema in Derby, MySQL, PostgreSQL, SQL Server, Db2 and Oracle.
+_NO_SUCH_TABLE = {"42X05", "42Y07", "42S02", "42P01", "S0002", "42704", ("42000", 942)}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -45,10 +50,16 @@ class Database:
         if "url" not in options:
             if name != EMBEDDED or not is_local(spark):
                 raise LookupError(f"Set {prefix}url to a database that all executors can reach.")
-            options["url"] = _embedded_url(spark)
+            # Derby cannot compare the large-object columns that Spark keeps text in.
+            options |= {"url": _embedded_url(spark), "pushDownPredicate": "false"}
         connections = int(options.pop("numPartitions", DEFAULT_CONNECTIONS))
         return cls(spark, options, connections)
 
+    @property
+    def is_embedded(self) -> bool:
+        """Whether this is the in-memory database, which ends with the application."""
+        return self.options["url"] == _EMBEDDED_URL
+
     def table(self, name: str) -> "DatabaseTable":
         """The table of that name, written as the database needs it. It need not exist yet."""
         return DatabaseTable(self, name)
@@ -109,8 +120,12 @@ class DatabaseTable(CheckedTable):
         with closing(self.database.connect()) as connection:
             try:
                 connection.createStatement().execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
+            except Py4JJavaError as error:
+                failure = error.java_exception
+                state, code = failure.getSQLState(), failure.getErrorCode()
+                if state in _NO_SUCH_TABLE or (state, code) in _NO_SUCH_TABLE:
+                    return False
+                raise
             return True
 
     def read(self) -> DataFrame:
@@ -139,4 +154,4 @@ class DatabaseTable(CheckedTable):
 def _embedded_url(spark: SparkSession) -> str:
     no_log_file = "java.io.OutputStream.nullOutputStream"
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", no_log_file)
-    return "jdbc:derby:memory:tariffloom;create=true"
+    return _EMBEDDED_URL

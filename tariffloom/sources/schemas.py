@@ -59,6 +59,9 @@ SCHEMAS = {
         reading_id bigint, nmi string, suffix string, read_date date, period_no int,
         kwh decimal(12,3), kvarh decimal(12,3), quality string,
         received_at timestamp_ntz, remark string""",
+    "component_rates": """
+        rate_id bigint, side string, tariff_code string, component_code string,
+        valid_from date, valid_to date, unit string, price decimal(12,5)""",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }

@@ -1,27 +1,49 @@
-"""The source tables of a run."""
+"""The source tables of a run, each with its declared schema wherever it comes from.
+
+A table is the Parquet file or folder ``<name>.parquet`` of the input folder, unless the session
+setting ``spark.tariffloom.input.<name>`` says one of:
+
+    parquet:PATH
+    csv:PATH               files with a header
+    table:NAME             a table or view of the session's catalog
+    database:SOURCE:SQL    a query on a named database; ``<setting>.split_by`` parallelises it
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tariffloom.sources.csv_files import read_csv_by_name
+from tariffloom.sources.databases import Database
 from tariffloom.sources.schemas import SCHEMAS
-from tariffloom.sources.storage import StoragePath
+
+INPUT_PREFIX = "spark.tariffloom.input"
 
 
 @dataclass(frozen=True)
 class SourceTables:
-    """A folder that holds each source table as a Parquet file or folder, ``<name>.parquet``."""
+    """The configured sources, and a ``folder`` for all others."""
 
     spark: SparkSession
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        """The named table with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-
-    def size_in_bytes(self, name: str) -> int:
-        """How much storage the named table takes."""
-        return StoragePath(self.spark, self._path(name)).size_in_bytes()
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        """The named table. Columns are found by name, and further ones are ignored."""
+        setting, schema = f"{INPUT_PREFIX}.{name}", SCHEMAS[name]
+        source = self.spark.conf.get(setting, f"parquet:{self.folder}/{name}.parquet")
+        kind, _, location = source.partition(":")
+        if kind == "parquet":
+            return self.spark.read.schema(schema).parquet(location)
+        if kind == "csv":
+            return read_csv_by_name(self.spark, location, schema)
+        if kind == "table":
+            rows = self.spark.table(location)
+        elif kind == "database":
+            database, _, sql = location.partition(":")
+            split_by = self.spark.conf.get(f"{setting}.split_by", None)
+            rows = Database.named(self.spark, database).query(sql, split_by=split_by)
+        else:
+            raise ValueError(f"{setting} must begin with parquet:, csv:, table: or database:.")
+        declared = StructType.fromDDL(schema)
+        return rows.select(*declared.names).to(declared)

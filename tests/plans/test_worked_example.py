@@ -1,11 +1,6 @@
-"""One household on a time-of-use tariff, with results that can be worked out by hand.
-
-The retail peak runs from 07:00 to 23:00 on working days, the network peak from 15:00 to 21:00 on
-every weekday, holiday or not. The tariff year has 261 weekdays, one of them a holiday.
-"""
+"""Structures and banding of one household, against results worked out by hand."""
 
 from datetime import date, datetime
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,66 +11,13 @@ from tariffloom.plans.hourly.publishing import network_hourly_structure, retail_
 from tariffloom.plans.hourly.summaries import component_intervals
 from tariffloom.plans.mapping.combined import patch_combined_structure
 from tariffloom.plans.mapping.components import component_mapping
-from tests.support.frames import CURRENT, bag, reading, write_sources
-
-THURSDAY, HOLIDAY = date(2020, 12, 24), date(2020, 12, 25)
-TIMEBANDS = {
-    "ALWAYS": ("Any", "Any", "Any", "Any", "Anyday"),
-    "DAY": ("Any", "Any", "07", "22", "Weekday"),
-    "NIGHT": ("Any", "Any", "23", "06", "Anyday"),
-    "REST": ("Any", "Any", "Any", "Any", "Weekend"),
-    "EVENING": ("Any", "Any", "15", "20", "Weekday"),
-    "SUMMER": ("12-01", "01-31", "Any", "Any", "Anyday"),
-}
-CHARGES = {
-    "retail": {"SUPPLY": ["ALWAYS"], "PEAK": ["DAY"], "OFFPEAK": ["NIGHT", "REST"]},
-    "network": {"SUPPLY": ["ALWAYS"], "PEAK": ["EVENING"], "DEMAND": ["SUMMER"]},
-}
-
-
-def slots(prefix: str, codes) -> dict[str, str]:
-    return {f"{prefix}{number}_code": code for number, code in enumerate(codes, start=1)}
+from tests.support.frames import bag, write_sources
+from tests.support.household import HOLIDAY, household_tables
 
 
 @pytest.fixture(scope="module")
 def household(spark, tmp_path_factory) -> str:
-    fields = ("date_from", "date_to", "time_from", "time_to", "weekday")
-    catalog = {
-        "patches": [{"code": "NORTH", "state_code": "VIC"}],
-        "timebands": [
-            {"code": code, **dict(zip(fields, band, strict=True))}
-            for code, band in TIMEBANDS.items()
-        ],
-        "tariff_components": [
-            {
-                "side": side,
-                "code": code,
-                "component_l1": "Fixed" if code == "SUPPLY" else "Variable",
-                "component_l3": code.title(),
-            }
-            for side, charges in CHARGES.items()
-            for code in charges
-        ],
-    }
-    for side, charges in CHARGES.items():
-        tariff = {"code": "TOU", "patch_id_code": "NORTH"} | slots("c", charges)
-        catalog[f"{side}_tariffs"] = [tariff]
-        catalog[f"{side}_component_timebands"] = [
-            {"tariff_code": "TOU", "tariff_component_code": code} | slots("tb", bands)
-            for code, bands in charges.items()
-        ]
-    register = {"row_id": 1, "contract": "HOME", "contract_pod": "SITE", "suffix": "E1"}
-    return write_sources(
-        tmp_path_factory.mktemp("household"),
-        **{name: [row | CURRENT for row in rows] for name, rows in catalog.items()},
-        calendar_holidays=[{"calendar_code": "VIC", "calendar_day": HOLIDAY}],
-        contract_registers=[register | {"retail_tariff": "TOU", "network_tariff": "TOU"}],
-        meter_readings=[
-            reading(day.day * 100 + period, read_date=day, period_no=period, kwh=Decimal("0.5"))
-            for day in (THURSDAY, HOLIDAY)
-            for period in range(1, 49)
-        ],
-    )
+    return write_sources(tmp_path_factory.mktemp("household"), **household_tables())
 
 
 def test_the_network_peak_falls_in_the_retail_peak_except_on_the_holiday(spark, household):

@@ -3,8 +3,10 @@
 from datetime import date, datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from tariffloom.plans.exchange.loads import database_register_extract
 from tariffloom.sources.databases import EMBEDDED, SETTING_PREFIX, Database
 from tariffloom.sources.reports import report_frame
 from tariffloom.sources.templates import QueryTemplate
@@ -57,3 +59,21 @@ def test_a_database_takes_the_parameters_of_a_query_as_values(spark):
     assert sorted(values(found)) == [":day", hostile]
     with pytest.raises(ValueError, match="backslashes"):
         query.for_database({"note": "x\\", "day": day, "time": time})
+
+
+def test_only_a_missing_table_counts_as_missing(spark):
+    database = Database.named(spark, EMBEDDED)
+    assert not database.table("never_made").exists()
+    with pytest.raises(Py4JJavaError, match="Syntax error"):
+        database.table("not a name").exists()
+
+
+def test_a_table_of_a_configured_source_is_replaced_only_on_request(spark, awkward_dir):
+    with settings(spark, {f"{SETTING_PREFIX}.billing.url": "jdbc:derby:memory:other;create=true"}):
+        table = Database.named(spark, "billing").table("contract_attributes")
+        table.replace(spark.range(3))
+        with pytest.raises(ValueError, match="already"):
+            database_register_extract(spark, awkward_dir, source="billing")
+        assert table.row_count() == 3
+        extract = database_register_extract(spark, awkward_dir, source="billing", replace=True)
+        assert extract.count() == table.row_count() > 3

@@ -112,10 +112,28 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "contract_registers": _contract_rows(random),
         "meter_readings": _readings(random),
         "embeddings": _vectors(random),
+        "component_rates": _rates(random),
         "documents": [{"doc_id": -index, "text": text} for index, text in enumerate(ODD_TEXTS)],
     }
 
 
+def _rates(random: Random) -> list[dict]:
+    """Mostly an open-ended rate in each unit, overlaid by others with clashing and odd dates."""
+    days = [None, date(2020, 7, 1), date(2020, 10, 4), date(2020, 12, 25), date(2021, 4, 3)]
+    prices = [None, *map(Decimal, ["0", "-0.05", "0.12345", "0.12345", "7.5", "20"])]
+    rows = [
+        {"side": side, "tariff_code": tariff, "component_code": component, "unit": unit}
+        | {"price": random.choice(prices if overlay else prices[1:])}
+        | {bound: random.choice(days) for bound in ("valid_from", "valid_to") if overlay}
+        for side in ("retail", "network", "Retail")
+        for tariff in [*_TARIFFS, *_DEMAND_TARIFFS, "TWIN", "WATER", None]
+        for component in _COMPONENT_LEVELS
+        for unit in ("day", "demand", "kWh", "kwh")
+        for overlay in random.choice([[0], [0], [0], [0, 1], [0, 1, 1], [0, 1, 0], [1, 1]])
+    ]
+    return [row | {"rate_id": index - 50} for index, row in enumerate(rows)]
+
+
 def _catalog(random: Random) -> dict[str, list[dict]]:
     fields = ("date_from", "date_to", "time_from", "time_to", "weekday")
     current = {

@@ -8,7 +8,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,5 +65,15 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def stored_rows(files: Iterable[Path]) -> int:
+    """How many rows some Parquet files hold."""
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def failing(column: str) -> Column:
+    """A column of the same type whose values cannot be computed."""
+    return F.expr(f"IF({column} IS NULL, {column}, raise_error('made to fail'))")
+
+
 def _arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
