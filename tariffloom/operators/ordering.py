@@ -10,9 +10,11 @@ from tariffloom.sources.workspace import materialize
 _BUCKETS_PER_WANTED_ROW = 100
 
 
-def thresholds_reached(value: Column, thresholds: Sequence[Column | int]) -> Column:
-    """How many thresholds a value is at or above: the number, from 0, of its range among them."""
-    return sum(((value >= threshold).cast("int") for threshold in thresholds), F.lit(0))
+def ranges_between(value: Column, thresholds: Sequence[Column | int]) -> list[Column]:
+    """Conditions, simple enough to reach a file scan, for the ranges that thresholds begin."""
+    starts = [F.lit(True), *(value >= threshold for threshold in thresholds)]
+    ends = [*(value < threshold for threshold in thresholds), F.lit(True)]
+    return [start & end for start, end in zip(starts, ends)]
 
 
 def number_rows(rows: DataFrame, key: str) -> tuple[DataFrame, int]:

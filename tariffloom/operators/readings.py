@@ -72,7 +72,22 @@ def meter_days(
     ``split_by`` names a column that cuts a day into several rows, and ``kwh`` replaces the value
     that is packed. There is no room for more: Spark compiles aggregates of up to 100 fields.
     """
-    value = to_wh(F.col("kwh") if kwh is None else kwh)
+    return _standing_values(readings, to_wh(F.col("kwh") if kwh is None else kwh), split_by)
+
+
+def demand_days(readings: DataFrame) -> DataFrame:
+    """:func:`meter_days` with ``varh`` too: the size of each reading's reactive energy, or 0."""
+    # Both fit in twelve digits, so they can share the aggregate's one value per half hour.
+    scale = f"{10**12}BD"
+    varh = F.abs(F.coalesce(to_wh(F.col("kvarh")), F.lit(0)))
+    return _standing_values(readings, to_wh(F.col("kwh")) * F.expr(scale) + varh).selectExpr(
+        *DAY_KEY,
+        f"transform(wh, pair -> pair DIV {scale}) AS wh",
+        f"transform(wh, pair -> bigint(pair % {scale})) AS varh",
+    )
+
+
+def _standing_values(readings: DataFrame, value: Column, split_by: str | None = None) -> DataFrame:
     return (
         valid_rows(readings)
         .withColumns({"value": value, "version": _version_number()})
@@ -81,14 +96,16 @@ def meter_days(
     )
 
 
-def pack_standing(standing: DataFrame) -> DataFrame:
-    """The :func:`meter_days` of readings that are resolved already, in whatever order they lie.
-
-    A meter has at most 48 such rows a day, so they can be shuffled by meter at once, and the join
-    to their owners needs no shuffle of its own.
-    """
-    by_meter = standing.withColumn("value", to_wh(F.col("kwh"))).repartition(*METER_KEY)
-    return by_meter.groupBy(*DAY_KEY).agg(per_period("max(value)").alias("wh"))
+def revised_days(valid: DataFrame) -> DataFrame:
+    """:func:`meter_days` with a ``revision`` that rises whenever a reading is added or replaced."""
+    standing = latest_versions(valid.repartition(*DAY_KEY)).withColumn("value", to_wh(F.col("kwh")))
+    revision = F.struct(
+        F.count("*").alias("readings"),
+        F.sum(_microseconds_received()).alias("times"),
+        F.sum(F.col("reading_id").cast("decimal(20,0)")).alias("ids"),
+    )
+    wh = per_period("max(value)").alias("wh")
+    return standing.groupBy(*DAY_KEY).agg(wh, revision.alias("revision"))
 
 
 def reported_periods(readings: DataFrame, *keys: str) -> DataFrame:
@@ -139,5 +156,9 @@ def _version_number() -> Column:
 
     Unlike a struct it has a fixed width, so picking the latest needs a hash table and no sort.
     """
+    return _microseconds_received() * F.expr(f"{2**64}BD") + F.col("reading_id")
+
+
+def _microseconds_received() -> Column:
     microseconds = elapsed("TIMESTAMP_NTZ '1970-01-01'", "received_at", "1 MICROSECOND")
-    return microseconds.cast("decimal(18,0)") * F.expr(f"{2**64}BD") + F.col("reading_id")
+    return microseconds.cast("decimal(18,0)")

@@ -4,19 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions import bitsets
-from tariffloom.functions.clock import hour_of_period, month_of, period_start
-from tariffloom.functions.energy import to_kwh
+from tariffloom.functions.clock import PERIODS_PER_DAY, hour_of_period, month_of, period_start
+from tariffloom.functions.energy import WH_PER_KWH, to_kwh
 from tariffloom.functions.timebands import is_holiday
 from tariffloom.operators.banding import applying_hours, band, banded_totals, metered_components
 from tariffloom.operators.catalog import NETWORK, RETAIL
-from tariffloom.operators.ownership import with_owner
-from tariffloom.operators.readings import PERIOD_KEY, VERSION_ORDER, latest_versions, valid_rows
+from tariffloom.operators.ownership import days_with_owner
+from tariffloom.operators.readings import demand_days
 from tariffloom.operators.registers import REGISTER_KEY, TARIFF_PAIR
+from tariffloom.operators.relational import keep_where
 from tariffloom.plans.inputs import Inputs
 from tariffloom.plans.registers.quality import off_default_network
 from tariffloom.sources.parquet_files import save_parquet
 from tariffloom.sources.workspace import scratch_folder
 
+_DEMAND_UNIT = "IF(kva = 'Y', 'kVA', 'kW')"
+
 
 def retail_usage_banding(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
@@ -65,22 +68,29 @@ def monthly_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     Readings are ranked by their exact squared magnitude, so rounding never decides a tie.
     """
     inputs = Inputs(spark, data_dir)
-    versions = valid_rows(inputs.readings()).select(*PERIOD_KEY, *VERSION_ORDER, "kwh", "kvarh")
     charges = inputs.charges(NETWORK, ["Demand"])
-    period_index = F.col("period_no") - 1
-    squared = F.expr("kwh * kwh + IF(unit = 'kVA', coalesce(kvarh * kvarh, 0), 0)")
-    highest_then_earliest = F.struct(
-        (-squared).alias("negated"), "read_date", period_index.alias("at")
+    days = days_with_owner(demand_days(inputs.readings()), charges)
+    reactive = "CAST(IF(unit = 'kVA', varh[at], 0) AS decimal(12,0))"
+    active = "CAST(wh[at] AS decimal(12,0))"
+    highest_then_earliest = f"""array_min(transform(periods, at -> struct(
+        -({active} * {active} + {reactive} * {reactive}) AS negated, read_date, at)))"""
+    periods = F.filter(
+        F.sequence(F.lit(0), F.lit(PERIODS_PER_DAY - 1)),
+        lambda i: F.get("wh", i).isNotNull() & bitsets.contains(F.col("hours"), hour_of_period(i)),
     )
+    applying = applying_hours(days, inputs.calendar).withColumn("unit", F.expr(_DEMAND_UNIT))
     peaks = (
-        applying_hours(with_owner(latest_versions(versions), charges), inputs.calendar)
-        .where(bitsets.contains(F.col("hours"), hour_of_period(period_index)))
-        .withColumn("unit", F.expr("IF(kva = 'Y', 'kVA', 'kW')"))
+        keep_where(applying, "hours != 0")
+        .withColumn("periods", periods)
         .groupBy(*_monthly_key(NETWORK), "unit")
-        .agg(F.count("*").alias("readings"), F.min(highest_then_earliest).alias("peak"))
+        .agg(
+            F.sum(F.size("periods")).alias("readings"),
+            F.min(F.expr(highest_then_earliest)).alias("peak"),
+        )
     )
     return (
-        peaks.withColumn("peak_demand", 2 * F.sqrt(-F.col("peak.negated")))
+        peaks.where("readings > 0")
+        .withColumn("peak_demand", 2 * F.sqrt(-F.col("peak.negated")) / WH_PER_KWH)
         .withColumn("peak_start", period_start(F.col("peak.read_date"), F.col("peak.at")))
         .drop("peak", "component_group")
     )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions.clock import period_start
-from tariffloom.operators.ordering import thresholds_reached, top_distinct
-from tariffloom.operators.ownership import with_owner
+from tariffloom.operators.ordering import ranges_between, top_distinct
+from tariffloom.operators.ownership import days_with_owner
 from tariffloom.operators.readings import (
+    DAY_KEY,
     HAS_DAY_KEY,
     HAS_PERIOD,
     PERIOD_KEY,
@@ -23,7 +24,7 @@ from tariffloom.operators.readings import (
 from tariffloom.operators.registers import METER_KEY
 from tariffloom.operators.relational import last_known_values
 from tariffloom.plans.inputs import Inputs
-from tariffloom.sources.partitioned_tables import PartitionedTable, Partitioning
+from tariffloom.sources.partitioned_tables import MONTH, Partitioning, VersionedTable
 from tariffloom.sources.reports import report_frame
 from tariffloom.sources.workspace import scratch_folder
 
@@ -40,15 +41,18 @@ def standing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     values = [name for name in STANDING_COLUMNS if name not in (*PERIOD_KEY, *VERSION_ORDER)]
     latest = F.max(F.struct(*VERSION_ORDER, *values))
-    standing = (
+    reading = F.struct("period_no", "latest.*", "versions")
+    days = (
         valid_rows(inputs.readings())
         .select(*STANDING_COLUMNS)
+        .repartition(*DAY_KEY)
         .distinct()
         .groupBy(*PERIOD_KEY)
         .agg(latest.alias("latest"), F.count("*").alias("versions"))
-        .select("*", "latest.*")
+        .groupBy(*DAY_KEY)
+        .agg(F.collect_list(reading).alias("readings"))
     )
-    owned = with_owner(standing, inputs.ownership(), "left")
+    owned = days_with_owner(days, inputs.ownership(), "left").selectExpr("*", "inline(readings)")
     return owned.select(*STANDING_COLUMNS, "versions", "contract")
 
 
@@ -81,36 +85,35 @@ def reading_correction_upsert(
     data_dir: str,
     *,
     cutoffs: Sequence[date] = (date(2021, 1, 1), date(2021, 4, 1)),
+    partition_by: str = MONTH,
+    compact: bool = True,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load the readings into a table of ``standing_readings``, in batches by day of arrival.
 
-    Each of the ``cutoffs`` begins a new batch. Returns what each batch did to the table.
+    Each of the ``cutoffs`` begins a new batch, and a batch only adds files. A new table is laid out
+    by 'month' or by 'day'. With ``compact``, the replaced versions are dropped at the end. Returns
+    what each batch did to the table.
     """
-    inputs = Inputs(spark, data_dir)
-    readings = valid_rows(inputs.readings()).select(*STANDING_COLUMNS)
-    table = PartitionedTable(
-        spark,
-        f"{output_dir or scratch_folder(spark, 'upsert')}/standing_readings",
-        readings.schema,
-        Partitioning.by_date("read_date", inputs.tables.size_in_bytes("meter_readings")),
-    )
-    starts = [F.lit(day).cast("timestamp_ntz") for day in cutoffs]
-    batch_of_row = 1 + thresholds_reached(F.col("received_at"), starts)
-    offered = _keys_per_batch(readings.withColumn("batch_no", batch_of_row))
-
-    report, before = [], table.read().count()
-    for batch_no in range(1, len(cutoffs) + 2):
-        table.merge(readings.where(batch_of_row == batch_no), latest_versions)
+    readings = valid_rows(Inputs(spark, data_dir).readings()).select(*STANDING_COLUMNS)
+    path = f"{output_dir or scratch_folder(spark, 'upsert')}/standing_readings"
+    by_date = Partitioning.by_date("read_date", partition_by)
+    table = VersionedTable(spark, path, readings.schema, by_date, latest_versions)
+    starts = [F.lit(day).cast("timestamp_ntz") for day in sorted(cutoffs)]
+
+    report, before = [], _half_hours(table.stored())
+    for batch_no, is_due in enumerate(ranges_between(F.col("received_at"), starts), start=1):
+        table.merge(readings.where(is_due))
         after, kwh = table.read().agg(F.count("*"), F.sum("kwh")).first()
         inserted = after - before
-        replaced = offered.get(batch_no, 0) - inserted
+        replaced = _half_hours(readings.where(is_due)) - inserted
         report.append((batch_no, before, inserted, replaced, after, kwh or Decimal(0)))
         before = after
+    if compact:
+        table.compact()
     return report_frame(spark, report, _UPSERT_REPORT)
 
 
-def _keys_per_batch(readings: DataFrame) -> dict[int, int]:
-    """How many distinct meter half hours each ``batch_no`` has."""
-    days = reported_periods(readings, "batch_no")
-    return dict(days.groupBy("batch_no").agg(F.sum(F.bit_count("periods"))).collect())
+def _half_hours(readings: DataFrame) -> int:
+    """How many distinct meter half hours the rows have."""
+    return reported_periods(readings).agg(F.sum(F.bit_count("periods"))).first()[0] or 0

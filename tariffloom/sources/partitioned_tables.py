@@ -1,4 +1,8 @@
-"""Parquet folders that batches are merged into, touching only the partitions a batch falls in."""
+"""Parquet folders that batches are only ever appended to.
+
+No stored file is rewritten, so a batch costs what its own rows cost, and a writer that stops at any
+point leaves every earlier row in place.
+"""
 
 import json
 from collections.abc import Callable, Collection, Sequence
@@ -8,11 +12,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tariffloom.sources.parquet_files import MAX_ROWS_PER_FILE, save_parquet
+from tariffloom.sources.parquet_files import MAX_ROWS_PER_FILE
 from tariffloom.sources.storage import StoragePath
 
-PARTITION_BYTES = 128 * 2**20
-_REWRITING = "rewriting"
+MONTH, DAY = "month", "day"
 
 
 class Partitioning(NamedTuple):
@@ -22,72 +25,57 @@ class Partitioning(NamedTuple):
     expression: str
 
     @classmethod
-    def by_date(cls, column: str, yearly_bytes: int) -> "Partitioning":
-        """By the day of a date or time column, or by its month if days would make small files."""
-        if yearly_bytes / 12 <= 8 * PARTITION_BYTES:
-            return cls(f"{column}_month", f"trunc(date({column}), 'month')")
-        return cls(f"{column}_day", f"date({column})")
+    def by_date(cls, column: str, unit: str) -> "Partitioning":
+        """By the 'month' or the 'day' of a date or time column."""
+        expressions = {MONTH: f"trunc(date({column}), 'month')", DAY: f"date({column})"}
+        if unit not in expressions:
+            raise ValueError(f"A table is partitioned by {MONTH!r} or {DAY!r}, not by {unit!r}.")
+        return cls(f"{column}_{unit}", expressions[unit])
 
     @classmethod
-    def by_hash(cls, columns: Sequence[str], expected_bytes: int) -> "Partitioning":
-        """By a hash of key columns, into as many buckets as the expected size needs."""
-        buckets = 4 + expected_bytes // PARTITION_BYTES
+    def by_hash(cls, columns: Sequence[str], buckets: int) -> "Partitioning":
+        """By a hash of key columns."""
         return cls("bucket", f"pmod(xxhash64({', '.join(columns)}), {buckets})")
 
 
 class PartitionedTable:
     """A partitioned Parquet folder with one writer at a time. It is empty until first written.
 
-    All rows that can replace each other must fall in the same partition. ``partitioning`` is for a
-    new table; one that exists keeps its own.
+    ``partitioning`` is for a new table; one that exists keeps its own.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning
     ) -> None:
         self.spark, self.path, self.schema = spark, path, schema
-        self._state = StoragePath(spark, f"{path}/_state")
-        self._backup = f"{path}/_backup/rows"
-
         layout = StoragePath(spark, f"{path}/_partitioning")
         if not layout.read_text():
             layout.write_text(json.dumps(partitioning))
         self.partitioning = Partitioning(*json.loads(layout.read_text()))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. Other partitions are not even listed."""
-        stored = self.partitions()
-        wanted = stored if partitions is None else stored.intersection(partitions)
-        folders = (f"{self.path}/{self.partitioning.name}={value}" for value in sorted(wanted))
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def folder(self) -> str:
+        """Where the partitions are."""
+        return self.path
 
-    def partitions(self) -> set[str]:
-        """The partitions that hold rows."""
-        prefix = f"{self.partitioning.name}="
-        children = StoragePath(self.spark, self.path).children()
-        return {child.removeprefix(prefix) for child in children if child.startswith(prefix)}
+    def stored(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all. Other partitions are not even listed."""
+        folder, prefix = self.folder(), f"{self.partitioning.name}="
+        wanted = (
+            f"{folder}/{child}"
+            for child in sorted(StoragePath(self.spark, folder).children())
+            if child.startswith(prefix)
+            if partitions is None or child.removeprefix(prefix) in partitions
+        )
+        return self.spark.read.schema(self.schema).parquet(*wanted)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in."""
         values = rows.selectExpr(self.partitioning.expression).distinct().toDF("value")
         return {value for (value,) in values.selectExpr("string(value)").collect()}
 
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[str]:
-        """Store what ``resolve`` makes of new and stored rows together; name the partitions hit.
-
-        If ``resolve`` is indifferent to repeats and order, so is the table. Stored rows are backed
-        up before their partitions are replaced. Should the application stop during the swap, the
-        next merge restores them first, so running the interrupted merge again loses nothing.
-        """
-        if self._state.read_text() == _REWRITING:
-            self._rewrite(self.spark.read.schema(self.schema).parquet(self._backup))
-        touched = self.partitions_of(rows)
-        if touched & self.partitions():
-            stored = save_parquet(self.read(touched), self._backup)
-            self._rewrite(resolve(stored.unionByName(rows)))
-        elif touched:
-            self.replace_partitions(resolve(rows))
-        return touched
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files."""
+        self._writer(rows).parquet(self.folder(), mode="append")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append, once each, the rows whose key is not stored. Rows with one key must be equal.
@@ -95,18 +83,8 @@ class PartitionedTable:
         Repeating an append, even one that was only partly committed, adds just what is missing.
         """
         if touched := self.partitions_of(rows):
-            unseen = rows.dropDuplicates(list(key)).join(self.read(touched), list(key), "left_anti")
-            self._writer(unseen).parquet(self.path, mode="append")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the partitions they fall in."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        self._state.write_text(_REWRITING)
-        self.replace_partitions(rows)
-        self._state.write_text("")
+            distinct = rows.dropDuplicates(list(key))
+            self.append(distinct.join(self.stored(touched), list(key), "left_anti"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gathers small partitions into few files and splits large ones over tasks."""
@@ -114,3 +92,46 @@ class PartitionedTable:
         placed = rows.select(*self.schema.names, F.expr(expression).alias(name))
         writer = placed.hint("rebalance", name).write.partitionBy(name)
         return writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+
+
+class VersionedTable(PartitionedTable):
+    """A table that stores each batch's version of a row and picks among them when it is read.
+
+    ``resolve`` reduces versions to one row per key. It must be indifferent to repeats and to order,
+    and then so is the table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partitioning: Partitioning,
+        resolve: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(spark, path, schema, partitioning)
+        self.resolve = resolve
+
+    def folder(self) -> str:
+        return f"{self.path}/generation-{self._generation()}"
+
+    def merge(self, rows: DataFrame) -> None:
+        """Upsert a batch."""
+        self.append(self.resolve(rows))
+
+    def read(self) -> DataFrame:
+        """The row that stands for each key."""
+        return self.resolve(self.stored())
+
+    def compact(self) -> None:
+        """Copy the rows that stand to a new generation, which is used only once it is complete.
+
+        Earlier generations are never read again, and may be deleted when their readers are done.
+        """
+        following = self._generation() + 1
+        self._writer(self.read()).parquet(f"{self.path}/generation-{following}", mode="overwrite")
+        StoragePath(self.spark, f"{self.path}/_complete/{following}").write_text("")
+
+    def _generation(self) -> int:
+        complete = StoragePath(self.spark, f"{self.path}/_complete").children()
+        return max(map(int, complete), default=0)

@@ -21,10 +21,6 @@ class StoragePath:
         """Whether there is anything at this path."""
         return self._files.exists(self._path)
 
-    def size_in_bytes(self) -> int:
-        """The size of the file, or of all files under the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def children(self) -> set[str]:
         """The names directly inside the folder; none if it is missing."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -48,12 +44,6 @@ class StoragePath:
         finally:
             stream.close()
 
-    def move_to(self, target: "StoragePath") -> None:
-        """Rename this path to ``target``, making the folder that holds it if need be."""
-        self._files.mkdirs(target._path.getParent())
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"Could not move {self._path} to {target._path}.")
-
     def make_temporary_folder(self) -> None:
         """Make a new folder here, to be removed when the application ends."""
         if self.exists():

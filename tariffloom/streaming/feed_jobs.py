@@ -1,14 +1,17 @@
 """The streaming jobs. Each takes a feed, which is any streaming DataFrame, and a folder."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tariffloom.functions.clock import PERIODS_PER_DAY
+from tariffloom.functions.energy import to_kwh, total
 from tariffloom.functions.vectors import elementwise
-from tariffloom.operators.banding import band, banded_totals
+from tariffloom.operators.banding import band
 from tariffloom.operators.calendar import Calendar
 from tariffloom.operators.matching import COMPONENT_PAIR, Matcher, with_shared_hours
 from tariffloom.operators.readings import (
@@ -16,35 +19,36 @@ from tariffloom.operators.readings import (
     STANDING_COLUMNS,
     VALID,
     latest_versions,
-    pack_standing,
     per_period,
     rejected_rows,
+    revised_days,
     valid_rows,
 )
 from tariffloom.operators.registers import REGISTER_KEY, TARIFF_PAIR, to_registers, with_nmi
-from tariffloom.operators.relational import first_per_key, look_up
+from tariffloom.operators.relational import first_per_key, last_per_key, look_up
 from tariffloom.sources.concurrency import run_concurrently
-from tariffloom.sources.partitioned_tables import PartitionedTable, Partitioning
+from tariffloom.sources.partitioned_tables import PartitionedTable, Partitioning, VersionedTable
 
 
 class FeedJob(ABC):
-    """A job that keeps its tables in ``folder``.
+    """A job that keeps its tables and its checkpoint in ``folder``."""
 
-    ``yearly_bytes`` is roughly how much Parquet a year of the feed makes. It decides how finely
-    new tables are partitioned.
-    """
-
-    def __init__(self, feed: DataFrame, folder: str, yearly_bytes: int) -> None:
-        self.feed, self.folder, self.yearly_bytes = feed, folder, yearly_bytes
+    def __init__(self, feed: DataFrame, folder: str) -> None:
+        self.feed, self.folder = feed, folder
+        self._versioned: list[VersionedTable] = []
 
-    def writer(self, checkpoint: str) -> DataStreamWriter:
-        """The stream, ready to be given a trigger and started. It resumes from ``checkpoint``."""
-        writer = self.feed.writeStream.option("checkpointLocation", checkpoint)
+    def writer(self) -> DataStreamWriter:
+        """The stream, ready to be given a trigger and started. It resumes where it stopped."""
+        writer = self.feed.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.foreachBatch(lambda batch, _: self.apply(batch))
 
-    def catch_up(self, checkpoint: str) -> None:
-        """Run the stream until it has taken all that has arrived."""
-        self.writer(checkpoint).trigger(availableNow=True).start().awaitTermination()
+    def catch_up(self, compact: bool = False) -> DataFrame:
+        """Run the stream until it has taken all that has arrived, and return the result."""
+        self.writer().trigger(availableNow=True).start().awaitTermination()
+        if compact:
+            for table in self._versioned:
+                table.compact()
+        return self.result()
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
@@ -54,12 +58,16 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """What the tables say now."""
 
-    def _table(self, name: str, like: DataFrame, partitioning: Partitioning) -> PartitionedTable:
-        spark = self.feed.sparkSession
-        return PartitionedTable(spark, f"{self.folder}/{name}", like.schema, partitioning)
-
-    def _by_date(self, column: str) -> Partitioning:
-        return Partitioning.by_date(column, self.yearly_bytes)
+    def _table(
+        self,
+        name: str,
+        like: DataFrame,
+        partitioning: Partitioning,
+        resolve: Callable[[DataFrame], DataFrame],
+    ) -> VersionedTable:
+        spark, path = self.feed.sparkSession, f"{self.folder}/{name}"
+        self._versioned.append(VersionedTable(spark, path, like.schema, partitioning, resolve))
+        return self._versioned[-1]
 
 
 class ReadingIngest(FeedJob):
@@ -68,11 +76,13 @@ class ReadingIngest(FeedJob):
     A resent row keeps its time of receipt, so only that time's partition can hold the original.
     """
 
-    def __init__(self, feed: DataFrame, folder: str, yearly_bytes: int) -> None:
-        super().__init__(feed, folder, yearly_bytes)
-        by_arrival = self._by_date("received_at")
-        self.valid = self._table("valid", feed, by_arrival)
-        self.quarantine = self._table("quarantine", rejected_rows(feed), by_arrival)
+    def __init__(self, feed: DataFrame, folder: str, partition_by: str) -> None:
+        super().__init__(feed, folder)
+        by_arrival = Partitioning.by_date("received_at", partition_by)
+        self.valid, self.quarantine = (
+            PartitionedTable(feed.sparkSession, f"{folder}/{name}", rows.schema, by_arrival)
+            for name, rows in (("valid", feed), ("quarantine", rejected_rows(feed)))
+        )
 
     def apply(self, batch: DataFrame) -> None:
         appends = [
@@ -82,68 +92,80 @@ class ReadingIngest(FeedJob):
         run_concurrently(batch.sparkSession, appends)
 
     def result(self) -> DataFrame:
-        valid = self.valid.read().withColumn("verdict", F.lit(VALID))
-        return valid.unionByName(self.quarantine.read())
+        valid = self.valid.stored().withColumn("verdict", F.lit(VALID))
+        return valid.unionByName(self.quarantine.stored())
 
 
 class StandingReadings(FeedJob):
     """Keeps ``standing_readings``: the latest valid reading of each meter and half hour."""
 
-    def __init__(self, feed: DataFrame, folder: str, yearly_bytes: int) -> None:
-        super().__init__(feed, folder, yearly_bytes)
-        stored = feed.select(*STANDING_COLUMNS)
-        self.standing = self._table("standing_readings", stored, self._by_date("read_date"))
+    def __init__(self, feed: DataFrame, folder: str, partition_by: str) -> None:
+        super().__init__(feed, folder)
+        stored, by_date = feed[STANDING_COLUMNS], Partitioning.by_date("read_date", partition_by)
+        self.standing = self._table("standing_readings", stored, by_date, latest_versions)
 
     def apply(self, batch: DataFrame) -> None:
-        self._upsert(batch)
+        self.standing.merge(valid_rows(batch).select(*STANDING_COLUMNS))
 
     def result(self) -> DataFrame:
         return self.standing.read()
 
-    def _upsert(self, batch: DataFrame) -> set[str]:
-        return self.standing.merge(valid_rows(batch).select(*STANDING_COLUMNS), latest_versions)
-
 
 class UsageBanding(StandingReadings):
-    """Also keeps ``daily_usage``: the standing readings' energy per retail component and day.
+    """Also keeps ``daily_usage``: each meter day's totals per retail component.
 
-    The days that a batch touches are totalled afresh, so a correction replaces what it corrects.
-    ``charges`` are ownership spans joined to their retail energy components.
+    Only the meter days that a batch touches are totalled afresh, and their new totals take the
+    place of the old. ``charges`` are ownership spans joined to their retail energy components.
     """
 
+    _CHARGE = ["retail_tariff", "retail_component", "component_group"]
+
     def __init__(
         self,
         feed: DataFrame,
         folder: str,
-        yearly_bytes: int,
+        partition_by: str,
         charges: DataFrame,
         calendar: Calendar,
     ) -> None:
-        super().__init__(feed, folder, yearly_bytes)
+        super().__init__(feed, folder, partition_by)
         self.charges, self.calendar = charges, calendar
-        self.totals = self._table("daily_usage", self._totals(feed), self.standing.partitioning)
+        like, latest = self._totals(feed), partial(last_per_key, keys=DAY_KEY, order=["revision"])
+        self.totals = self._table("daily_usage", like, self.standing.partitioning, latest)
 
     def apply(self, batch: DataFrame) -> None:
-        if touched := self._upsert(batch):
-            self.totals.replace_partitions(self._totals(self.standing.read(touched)))
+        super().apply(batch)
+        changed = valid_rows(batch).select(*DAY_KEY).distinct()
+        if touched := self.standing.partitions_of(changed):
+            readings = self.standing.stored(touched).join(changed, DAY_KEY, "left_semi")
+            self.totals.append(self._totals(readings))
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return (
+            self.totals.read()
+            .selectExpr("read_date", "inline(totals)")
+            .groupBy("retail_tariff", "retail_component", "read_date", "component_group")
+            .agg(F.sum("readings").alias("readings"), to_kwh(F.sum("wh")).alias("kwh"))
+            .where("readings > 0")
+        )
 
-    def _totals(self, standing: DataFrame) -> DataFrame:
-        key = ["retail_tariff", "retail_component", "read_date", "component_group"]
-        return banded_totals(band(pack_standing(standing), self.charges, self.calendar), key)
+    def _totals(self, readings: DataFrame) -> DataFrame:
+        banded = band(revised_days(readings), self.charges, self.calendar)
+        sums = (F.size("banded").alias("readings"), total("banded").alias("wh"))
+        totals = F.sort_array(F.collect_list(F.struct(*self._CHARGE, *sums)))
+        return banded.groupBy(*DAY_KEY, "revision").agg(totals.alias("totals"))
 
 
 class DayCompleteness(FeedJob):
     """Keeps ``meter_days``: when each half hour of a meter's day first had a valid reading."""
 
-    def __init__(self, feed: DataFrame, folder: str, yearly_bytes: int) -> None:
-        super().__init__(feed, folder, yearly_bytes)
-        self.days = self._table("meter_days", self._arrivals(feed), self._by_date("read_date"))
+    def __init__(self, feed: DataFrame, folder: str, partition_by: str) -> None:
+        super().__init__(feed, folder)
+        by_date = Partitioning.by_date("read_date", partition_by)
+        self.days = self._table("meter_days", self._arrivals(feed), by_date, self._combine)
 
     def apply(self, batch: DataFrame) -> None:
-        self.days.merge(self._arrivals(batch), self._combine)
+        self.days.append(self._arrivals(batch))
 
     def result(self) -> DataFrame:
         missing = f"filter(sequence(1, {PERIODS_PER_DAY}), p -> first_seen[p - 1] IS NULL)"
@@ -179,16 +201,15 @@ class RegisterMapping(FeedJob):
     replaces them all at once, even with none.
     """
 
-    def __init__(self, feed: DataFrame, folder: str, yearly_bytes: int, matcher: Matcher) -> None:
-        super().__init__(feed, folder, yearly_bytes)
+    def __init__(self, feed: DataFrame, folder: str, matcher: Matcher, buckets: int = 4) -> None:
+        super().__init__(feed, folder)
         self.matcher = matcher
-        by_key = Partitioning.by_hash(REGISTER_KEY, yearly_bytes)
-        self.mapping = self._table("register_mapping", self._mapped(feed), by_key)
+        by_key = Partitioning.by_hash(REGISTER_KEY, buckets)
+        first = partial(first_per_key, keys=REGISTER_KEY, order=["row_id"])
+        self.mapping = self._table("register_mapping", self._mapped(feed), by_key, first)
 
     def apply(self, batch: DataFrame) -> None:
-        self.mapping.merge(
-            self._mapped(batch), lambda rows: first_per_key(rows, REGISTER_KEY, ["row_id"])
-        )
+        self.mapping.append(self._mapped(batch))
 
     def result(self) -> DataFrame:
         matches = self.mapping.read().selectExpr("*", "inline(matches)")
@@ -202,6 +223,6 @@ class RegisterMapping(FeedJob):
         per_pair = (
             with_shared_hours(self.matcher.matches(registers.select(*TARIFF_PAIR).distinct()))
             .groupBy(*TARIFF_PAIR)
-            .agg(F.collect_list(match).alias("matches"))
+            .agg(F.sort_array(F.collect_list(match)).alias("matches"))
         )
         return look_up(registers, per_pair, TARIFF_PAIR, "left").drop(*TARIFF_PAIR)

@@ -1,76 +1,19 @@
-"""Feeding a streaming job: from a folder that files land in, or by replaying a stored table."""
+"""Feeding a streaming job from a folder that files land in."""
 
-from collections.abc import Callable
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tariffloom.operators.ordering import thresholds_reached
 from tariffloom.operators.relational import task_count
 from tariffloom.sources.schemas import SCHEMAS
-from tariffloom.sources.storage import StoragePath
-from tariffloom.sources.tables import SourceTables
-from tariffloom.sources.workspace import scratch_folder
-from tariffloom.streaming.feed_jobs import FeedJob
-
-MakeJob = Callable[[DataFrame, str, int], FeedJob]
 
-INSTALMENTS = 3
 BATCH_BYTES_PER_TASK = 512 * 2**20
-_FEWEST_ROWS_PER_FILE = 40_000
 
 # By default a stream overlooks a file that lands a week after it was written.
 _ANY_AGE = "36500d"
 
-# The column whose values tell in which order a table's rows were issued.
-_SEQUENCE_COLUMNS = {"meter_readings": "reading_id", "contract_registers": "row_id"}
-
-
-def run_feed(
-    tables: SourceTables,
-    name: str,
-    make_job: MakeJob,
-    feed_dir: str | None,
-    output_dir: str | None,
-) -> DataFrame:
-    """Bring a job's tables in ``output_dir`` up to date with the feed of a table; return them.
-
-    With a ``feed_dir``, the job takes the Parquet files that have landed there since its last run.
-    Without one, it is filled from history: the stored table is delivered in instalments. For each,
-    the stream starts, resumes from its checkpoint, catches up and stops, as under a scheduler.
-    """
-    spark = tables.spark
-    output_dir = output_dir or scratch_folder(spark, "feed")
-
-    def job_on(folder: str) -> FeedJob:
-        batch_bytes = BATCH_BYTES_PER_TASK * task_count(spark)
-        reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
-        feed = reader.schema(SCHEMAS[name]).parquet(folder)
-        return make_job(feed, output_dir, tables.size_in_bytes(name))
-
-    if feed_dir:
-        job = job_on(feed_dir)
-        job.catch_up(f"{output_dir}/checkpoint")
-        return job.result()
-
-    work = scratch_folder(spark, "replay")
-    job = job_on(f"{work}/arrived/*")
-    instalments = _cut(tables.read(name), _SEQUENCE_COLUMNS[name], f"{work}/waiting")
-    for number, instalment in enumerate(instalments):
-        instalment.move_to(StoragePath(spark, f"{work}/arrived/{number}"))
-        job.catch_up(f"{work}/checkpoint")
-    return job.result()
-
-
-def _cut(rows: DataFrame, sequence: str, folder: str) -> list[StoragePath]:
-    """Write rows as instalments of about equal size, each with enough files for all tasks."""
-    spark = rows.sparkSession
-    shares = [part / INSTALMENTS for part in range(1, INSTALMENTS)]
-    count, cuts = rows.agg(F.count("*"), F.percentile_approx(sequence, shares, 100)).first()
-    instalment = thresholds_reached(F.col(sequence), cuts or [])
 
-    rows_per_file = max(count // (INSTALMENTS * task_count(spark)), _FEWEST_ROWS_PER_FILE)
-    writer = rows.withColumn("instalment", instalment).write.partitionBy("instalment")
-    writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    written = sorted(StoragePath(spark, folder).children())
-    return [StoragePath(spark, f"{folder}/{name}") for name in written if "=" in name]
+def read_feed(spark: SparkSession, name: str, data_dir: str, feed_dir: str | None) -> DataFrame:
+    """The Parquet files in ``feed_dir`` as a stream, or else those of the table in ``data_dir``."""
+    batch_bytes = BATCH_BYTES_PER_TASK * task_count(spark)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+    # Written as a pattern, the table's path may be a single file as well as a folder.
+    return reader.schema(SCHEMAS[name]).parquet(feed_dir or f"{data_dir}/{{{name}.parquet}}")

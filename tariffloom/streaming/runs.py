@@ -1,11 +1,11 @@
 """One run of each streaming job: catch up with the feed, then return the tables as they stand.
 
-``feed_dir`` is the folder that new Parquet files land in. Without it, a job replays the stored
-table in ``data_dir``.
+``feed_dir`` is the folder that new Parquet files land in; without it, the stored table in
+``data_dir`` is the feed. ``partition_by`` lays new tables out by 'month' or, for feeds of many
+gigabytes a month, by 'day'. ``compact`` ends the run by dropping the versions that no longer stand.
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +13,8 @@ from tariffloom.operators.catalog import RETAIL
 from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.readings import PERIOD_KEY
 from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
-from tariffloom.sources.tables import SourceTables
-from tariffloom.sources.workspace import materialize
+from tariffloom.sources.partitioned_tables import MONTH
+from tariffloom.sources.workspace import materialize, scratch_folder
 from tariffloom.streaming.feed_jobs import (
     DayCompleteness,
     ReadingIngest,
@@ -22,7 +22,7 @@ from tariffloom.streaming.feed_jobs import (
     StandingReadings,
     UsageBanding,
 )
-from tariffloom.streaming.feeds import run_feed
+from tariffloom.streaming.feeds import read_feed
 
 
 def stream_reading_ingest(
@@ -31,11 +31,12 @@ def stream_reading_ingest(
     *,
     feed_dir: str | None = None,
     output_dir: str | None = None,
+    partition_by: str = MONTH,
 ) -> DataFrame:
     """Stream the readings into a table and a quarantine, dropping rows that were sent again."""
-    tables = SourceTables(spark, data_dir)
-    stored = run_feed(tables, "meter_readings", ReadingIngest, feed_dir, output_dir)
-    return stored.select("reading_id", *PERIOD_KEY, "kwh", "received_at", "verdict")
+    feed = read_feed(spark, "meter_readings", data_dir, feed_dir)
+    job = ReadingIngest(feed, output_dir or scratch_folder(spark, "feed"), partition_by)
+    return job.catch_up().select("reading_id", *PERIOD_KEY, "kwh", "received_at", "verdict")
 
 
 def stream_standing_readings(
@@ -44,10 +45,13 @@ def stream_standing_readings(
     *,
     feed_dir: str | None = None,
     output_dir: str | None = None,
+    partition_by: str = MONTH,
+    compact: bool = False,
 ) -> DataFrame:
     """Stream the readings into a table of the latest one per meter and half hour."""
-    tables = SourceTables(spark, data_dir)
-    return run_feed(tables, "meter_readings", StandingReadings, feed_dir, output_dir).drop("kvarh")
+    feed = read_feed(spark, "meter_readings", data_dir, feed_dir)
+    job = StandingReadings(feed, output_dir or scratch_folder(spark, "feed"), partition_by)
+    return job.catch_up(compact).drop("kvarh")
 
 
 def stream_day_completeness(
@@ -56,10 +60,13 @@ def stream_day_completeness(
     *,
     feed_dir: str | None = None,
     output_dir: str | None = None,
+    partition_by: str = MONTH,
+    compact: bool = False,
 ) -> DataFrame:
     """Stream the readings and track which meter days are complete, and since when."""
-    tables = SourceTables(spark, data_dir)
-    return run_feed(tables, "meter_readings", DayCompleteness, feed_dir, output_dir)
+    feed = read_feed(spark, "meter_readings", data_dir, feed_dir)
+    job = DayCompleteness(feed, output_dir or scratch_folder(spark, "feed"), partition_by)
+    return job.catch_up(compact)
 
 
 def stream_usage_banding(
@@ -68,12 +75,15 @@ def stream_usage_banding(
     *,
     feed_dir: str | None = None,
     output_dir: str | None = None,
+    partition_by: str = MONTH,
+    compact: bool = False,
 ) -> DataFrame:
     """Stream the readings into daily totals per retail tariff and component."""
-    inputs = Inputs(spark, data_dir)
+    feed = read_feed(spark, "meter_readings", data_dir, feed_dir)
+    inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "feed")
     charges = materialize(inputs.charges(RETAIL), "charges")
-    job = partial(UsageBanding, charges=charges, calendar=inputs.calendar)
-    return run_feed(inputs.tables, "meter_readings", job, feed_dir, output_dir)
+    job = UsageBanding(feed, output_dir, partition_by, charges, inputs.calendar)
+    return job.catch_up(compact)
 
 
 def stream_register_mapping(
@@ -83,8 +93,10 @@ def stream_register_mapping(
     run_date: date = DEFAULT_RUN_DATE,
     feed_dir: str | None = None,
     output_dir: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Stream the contract rows into a mapping of each register's retail to network components."""
-    inputs = Inputs(spark, data_dir)
-    job = partial(RegisterMapping, matcher=inputs.matcher(DateWindow.before_day(run_date)))
-    return run_feed(inputs.tables, "contract_registers", job, feed_dir, output_dir)
+    feed = read_feed(spark, "contract_registers", data_dir, feed_dir)
+    matcher = Inputs(spark, data_dir).matcher(DateWindow.before_day(run_date))
+    job = RegisterMapping(feed, output_dir or scratch_folder(spark, "feed"), matcher)
+    return job.catch_up(compact)

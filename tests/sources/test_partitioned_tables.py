@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 
 from tariffloom.operators.relational import last_per_key
-from tariffloom.sources.partitioned_tables import PartitionedTable, Partitioning
+from tariffloom.sources.partitioned_tables import Partitioning, VersionedTable
 from tariffloom.sources.reports import report_frame
-from tests.support.frames import bag, data_files
+from tariffloom.sources.storage import StoragePath
+from tests.support.frames import bag, data_files, failing, stored_rows
 
 JANUARY, FEBRUARY = date(2021, 1, 15), date(2021, 2, 15)
 STORED = [("a", JANUARY, 1), ("a", FEBRUARY, 1), ("b", FEBRUARY, 5)]
@@ -23,43 +24,57 @@ def latest(rows):
     return last_per_key(rows, ["key", "day"], ["version"])
 
 
+def opened(spark, folder, unit) -> VersionedTable:
+    schema = versions(spark, []).schema
+    return VersionedTable(spark, str(folder), schema, Partitioning.by_date("day", unit), latest)
+
+
 @pytest.fixture
-def table(spark, tmp_path) -> PartitionedTable:
-    rows = versions(spark, STORED)
-    filled = PartitionedTable(spark, str(tmp_path), rows.schema, Partitioning.by_date("day", 0))
-    filled.merge(rows, latest)
+def table(spark, tmp_path) -> VersionedTable:
+    filled = opened(spark, tmp_path, "month")
+    filled.merge(versions(spark, STORED))
     return filled
 
 
-def test_a_merge_leaves_other_partitions_alone(spark, table, tmp_path):
-    january_files = data_files(tmp_path / "day_month=2021-01-01")
-    assert table.merge(versions(spark, BATCH), latest) == {"2021-02-01"}
-    assert bag(spark.read.parquet(table.path).drop("day_month")) == MERGED
-    assert data_files(tmp_path / "day_month=2021-01-01") == january_files != set()
+def test_a_merge_writes_its_own_rows_and_no_others(spark, table, tmp_path):
+    before = data_files(tmp_path)
+    table.merge(versions(spark, BATCH))
+    assert bag(table.read()) == MERGED
+    assert before < data_files(tmp_path)
+    assert stored_rows(data_files(tmp_path) - before) == len(BATCH)
+
 
+def test_a_merge_that_fails_loses_nothing(spark, table):
+    with pytest.raises(Exception, match="made to fail"):
+        table.merge(versions(spark, BATCH).withColumn("version", failing("version")))
+    assert bag(table.read()) == dict.fromkeys(STORED, 1)
 
-def test_a_merge_that_dies_during_the_swap_loses_nothing(spark, table, monkeypatch):
-    def lose_february(rows):
-        rows.limit(0).write.parquet(f"{table.path}/day_month=2021-02-01", mode="overwrite")
+
+def test_compaction_takes_effect_only_when_complete(spark, table, monkeypatch):
+    def half_then_stop(record, _):
+        table.read().limit(1).write.parquet(f"{table.path}/generation-1", mode="overwrite")
         raise InterruptedError
 
+    table.merge(versions(spark, BATCH))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(table, "replace_partitions", lose_february)
-        table.merge(versions(spark, BATCH), latest)
-    assert table.read().count() == 1
-
-    table.merge(versions(spark, BATCH), latest)
+        patched.setattr(StoragePath, "write_text", half_then_stop)
+        table.compact()
     assert bag(table.read()) == MERGED
 
+    table.compact()
+    assert bag(table.read()) == bag(spark.read.parquet(table.folder()).drop("day_month")) == MERGED
+
 
 def test_an_append_adds_only_what_is_missing(spark, table):
     added = ("c", FEBRUARY, 1)
     table.append_new(versions(spark, [added, added, STORED[1]]), ["key", "day"])
-    assert bag(table.read()) == dict.fromkeys([*STORED, added], 1)
+    assert bag(table.stored()) == dict.fromkeys([*STORED, added], 1)
 
 
-def test_a_table_keeps_its_partitioning_as_it_grows(spark, table):
-    by_day = Partitioning.by_date("day", 2**40)
-    reopened = PartitionedTable(spark, table.path, table.schema, by_day)
-    assert reopened.partitioning == table.partitioning != by_day
-    assert reopened.read().count() == len(STORED)
+def test_a_table_keeps_the_layout_it_was_made_with(spark, tmp_path):
+    opened(spark, tmp_path, "day").merge(versions(spark, STORED))
+    reopened = opened(spark, tmp_path, "month")
+    reopened.merge(versions(spark, BATCH))
+    folders = {file.parent.name for file in data_files(tmp_path)}
+    assert folders == {"day_day=2021-01-15", "day_day=2021-02-15"}
+    assert bag(reopened.read()) == MERGED

@@ -1,16 +1,18 @@
 """Streaming results depend neither on how the feed is cut nor on where a run stops."""
 
 import os
+from datetime import datetime
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tariffloom.plans.inputs import Inputs
 from tariffloom.specifications import specification
 from tariffloom.streaming import feed_jobs, runs
 from tests.support.comparison import assert_same_rows
-from tests.support.frames import write_source
+from tests.support.frames import data_files, reading, stored_rows, write_source
 
 
 @pytest.mark.parametrize(
@@ -45,3 +47,30 @@ def test_a_shuffled_feed_with_a_crash_and_an_old_file(
     os.utime(tmp_path / "feed" / "old.parquet", (10**9, 10**9))
     result = run(spark, awkward_dir, **folders)
     assert_same_rows(result, specification(run.__name__), awkward_dir)
+
+
+def test_a_feed_needs_no_stored_table_and_can_be_laid_out_by_day(spark, tmp_path):
+    folders = {"feed_dir": f"{tmp_path}/feed", "output_dir": f"{tmp_path}/tables"}
+    for number in (1, 2):
+        write_source(tmp_path / "feed" / f"{number}.parquet", "meter_readings", [reading(number)])
+        result = runs.stream_standing_readings(
+            spark, f"{tmp_path}/nothing", partition_by="day", compact=number == 2, **folders
+        )
+    assert [row.reading_id for row in result.collect()] == [2]
+    assert [file.split("/")[-2] for file in result.inputFiles()] == ["read_date_day=2021-03-01"]
+
+
+def test_one_late_reading_writes_one_reading_and_one_total(spark, sample_dir, tmp_path):
+    inputs = Inputs(spark, sample_dir)
+    folders = {"feed_dir": f"{tmp_path}/feed", "output_dir": f"{tmp_path}/tables"}
+    inputs.readings().write.parquet(folders["feed_dir"])
+    runs.stream_usage_banding(spark, sample_dir, **folders)
+    before = data_files(tmp_path / "tables")
+
+    day = inputs.banded_days("retail").select("nmi", "suffix", "read_date").first().asDict()
+    late = reading(10**15, received_at=datetime(2030, 1, 1), **day)
+    write_source(tmp_path / "feed" / "late.parquet", "meter_readings", [late])
+    runs.stream_usage_banding(spark, sample_dir, **folders)
+
+    after = data_files(tmp_path / "tables")
+    assert before < after and stored_rows(after - before) == 2
