@@ -1,9 +1,8 @@
 """Matching retail to network components of the same group, hour by hour.
 
-Matching intersects two schedules in one row, so no hourly row is ever joined or shuffled. The
-*subjects* of a match are any rows with a ``retail_tariff`` and a ``network_tariff``: registers,
-or the distinct pairs of tariffs among them. A tariff has at most ten components, which bounds the
-rows per subject.
+Matching intersects two schedules in one row, so no hourly row is ever joined or shuffled. It is
+done once for each pair of a ``retail_tariff`` and a ``network_tariff``, and the results are then
+handed to the registers on that pair. A tariff has at most ten components, which bounds their rows.
 """
 
 from dataclasses import dataclass
@@ -14,10 +13,11 @@ from pyspark.sql import functions as F
 from tariffloom.functions import schedules
 from tariffloom.functions.classification import CONSUMPTION_GROUPS, in_groups
 from tariffloom.operators.catalog import NETWORK, RETAIL, SIDES
-from tariffloom.operators.relational import keep_where, look_up, never_broadcast, spread
+from tariffloom.operators.registers import TARIFF_PAIR
+from tariffloom.operators.relational import fan_out, keep_where, look_up, never_broadcast, spread
 
 COMPONENT_PAIR = ["retail_component", "network_component"]
-_OTHER_SIDE = {RETAIL: NETWORK, NETWORK: RETAIL}
+OTHER_SIDE = {RETAIL: NETWORK, NETWORK: RETAIL}
 
 
 @dataclass(frozen=True)
@@ -30,28 +30,28 @@ class Matcher:
 
     components: DataFrame
 
-    def matches(self, subjects: DataFrame) -> DataFrame:
-        """A row per subject and pair of components of one group, with their shared ``schedule``."""
-        paired = self._join_side(self._join_side(subjects, RETAIL), NETWORK, "component_group")
+    def matches(self, pairs: DataFrame) -> DataFrame:
+        """A row per tariff pair and two components of a group, with their shared ``schedule``."""
+        paired = self._join_side(self._join_side(pairs, RETAIL), NETWORK, "component_group")
         shared = schedules.intersection("retail_schedule", "network_schedule")
         return spread(paired).withColumn("schedule", shared)
 
-    def orphans(self, subjects: DataFrame, side: str) -> DataFrame:
-        """A row per subject and component of ``side``, with the ``schedule`` it has no partner in.
+    def orphans(self, pairs: DataFrame, side: str) -> DataFrame:
+        """A row per pair and component of ``side``, with the ``schedule`` it has no partner in.
 
-        If the subject's other tariff is null or unknown, those are all of the component's hours.
+        If the pair's other tariff is null or unknown, those are all of the component's hours.
         """
         alone = schedules.difference(f"{side}_schedule", f"{side}_partnered")
-        return spread(self._with_partners(subjects, side)).withColumn("schedule", alone)
+        return spread(self._with_partners(pairs, side)).withColumn("schedule", alone)
 
-    def rematched_orphans(self, subjects: DataFrame) -> DataFrame:
+    def rematched_orphans(self, pairs: DataFrame) -> DataFrame:
         """Pair usage orphans of one side with controlled-load orphans of the other.
 
         Adds ``retail_group``, ``network_group`` and the ``schedule`` in which both lack a partner
         of their own group.
         """
         consumption = self.components.where(in_groups(CONSUMPTION_GROUPS))
-        rows = subjects
+        rows = pairs
         for side in SIDES:
             rows = Matcher(consumption)._with_partners(rows, side)
             rows = rows.withColumnRenamed("component_group", f"{side}_group")
@@ -67,16 +67,28 @@ class Matcher:
     def _join_side(self, rows: DataFrame, side: str, *keys: str) -> DataFrame:
         return rows.join(never_broadcast(self._side(side)), [f"{side}_tariff", *keys])
 
-    def _with_partners(self, subjects: DataFrame, side: str) -> DataFrame:
+    def _with_partners(self, pairs: DataFrame, side: str) -> DataFrame:
         """Add a side's components, and as ``<side>_partnered`` their group's hours on the other."""
-        other = _OTHER_SIDE[side]
+        other = OTHER_SIDE[side]
         group_key = [f"{other}_tariff", "component_group"]
         any_applies = schedules.union_all(F.collect_list(f"{other}_schedule"))
         partners = self._side(other).groupBy(*group_key).agg(any_applies.alias(f"{side}_partnered"))
-        own = self._join_side(subjects, side)
+        own = self._join_side(pairs, side)
         return look_up(own, never_broadcast(partners), group_key, "left")
 
 
+def tariff_pairs(registers: DataFrame) -> DataFrame:
+    """The pairs of tariffs that registers are on, null and unknown ones included."""
+    return registers.select(*TARIFF_PAIR).distinct()
+
+
+def per_register(registers: DataFrame, found: DataFrame) -> DataFrame:
+    """Give each register the matches or orphans of its tariffs whose ``schedule`` has any hours."""
+    working = [f"{side}_{name}" for side in SIDES for name in ("schedule", "partnered")]
+    with_hours = keep_where(found.drop(*working), "array_max(schedule) > 0")
+    return fan_out(registers, with_hours, TARIFF_PAIR)
+
+
 def with_shared_hours(pairs: DataFrame) -> DataFrame:
     """Count each pair's ``shared_hours`` and keep the pairs that have any."""
     counted = pairs.withColumn("shared_hours", schedules.hour_count("schedule"))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from tariffloom.sources.workspace import is_local
 
+_SALTS_PER_TASK = 8
+# One task makes all copies of a key's rows, so their number is bounded on any cluster.
+_MOST_SALTS = 4096
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
@@ -43,6 +47,22 @@ def look_up(
     return rows.join(detached(table, keys), list(keys), how)
 
 
+def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join, with null equal to null, for a ``table`` that multiplies or widens the rows.
+
+    Adaptive execution judges skew by a join's input, and would leave all the output of a popular
+    key to one task. So rows are salted, the table's rows are copied to the salts that their key
+    really has, and the join runs in as many tasks as the steps that follow it need.
+    """
+    salts = min(_SALTS_PER_TASK * task_count(rows.sparkSession), _MOST_SALTS)
+    key = F.struct(*keys).alias("_key")
+    salted = rows.select("*", key, F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).alias("_salt"))
+    keyed = table.select(key, *table.drop(*keys).columns)
+    copies = salted.select("_key", "_salt").distinct().join(never_broadcast(keyed), "_key")
+    left, right = (spread(side, "_key", "_salt") for side in (salted, copies))
+    return left.join(never_broadcast(right), ["_key", "_salt"]).drop("_key", "_salt")
+
+
 def detached(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put a shuffle between the steps that compute a table and a join on its ``keys``.
 

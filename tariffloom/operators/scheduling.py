@@ -15,7 +15,7 @@ from tariffloom.functions.timebands import band_rule, hours_by_day
 from tariffloom.operators.calendar import Calendar, each_hour
 from tariffloom.operators.catalog import COMPONENT_KEY, Catalog
 from tariffloom.operators.date_windows import DateWindow
-from tariffloom.operators.relational import spread
+from tariffloom.operators.relational import fan_out, spread
 
 
 def located_components(catalog: Catalog) -> DataFrame:
@@ -91,19 +91,36 @@ def fold_hours(hourly: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def pack_hours(structure: DataFrame) -> DataFrame:
+    """Fold an hourly structure to one row per component, with ``days`` of (cal_date, hours)."""
+    component = structure.drop("cal_date", "cal_hour").columns
+    days = F.sort_array(F.collect_list(F.struct("cal_date", "hours"))).alias("days")
+    return fold_hours(structure, *component).groupBy(*component).agg(days)
+
+
 def join_hourly(registers: DataFrame, structure: DataFrame, tariff: str) -> DataFrame:
     """Pair each register with all rows of an expanded hourly structure that have its ``tariff``.
 
-    A direct join would make one task produce every hour of every register on a popular tariff. So
-    each component's year is packed into one row for the join and unpacked after it.
+    Each component's year is packed into one row for the join, and unpacked after it.
     """
-    component = [name for name in structure.columns if name not in ("cal_date", "cal_hour")]
-    days = F.sort_array(F.collect_list(F.struct("cal_date", "hours"))).alias("days")
-    packed = fold_hours(structure, *component).groupBy(*component).agg(days)
-    pairs = spread(registers.join(packed, tariff))
+    pairs = fan_out(registers.dropna(subset=tariff), pack_hours(structure), [tariff])
     return split_hours(pairs.select("*", F.inline("days")).drop("days"))
 
 
+def contract_months(rows: DataFrame, window: DateWindow) -> DataFrame:
+    """A row per ``cal_month``, with ``schedule`` cut to the month's days within the contract."""
+    under_contract = """slice(
+        schedule,
+        month_offset + datediff(first_day, month_first) + 1,
+        greatest(datediff(last_day, first_day) + 1, 0))"""
+    return (
+        rows.select("*", F.inline(window.month_spans()))
+        .withColumn("first_day", F.greatest("month_first", "contract_start_date"))
+        .withColumn("last_day", F.least("month_last", "contract_end_date"))
+        .withColumn("schedule", F.expr(under_contract))
+    )
+
+
 def to_intervals(components: DataFrame, window: DateWindow) -> DataFrame:
     """A row per component and unbroken run of hours, from ``start_at`` to ``end_at``.
 

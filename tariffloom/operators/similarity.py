@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffloom.functions import schedules
+from tariffloom.functions.energy import total
 from tariffloom.operators.catalog import NETWORK, RETAIL, TARIFF_KEY
-from tariffloom.operators.relational import look_up, never_broadcast, spread
+from tariffloom.operators.relational import fan_out, look_up, never_broadcast, spread
 from tariffloom.sources.workspace import materialize
 
 # Layers are indexed by grade: sizes within one grade differ by less than this factor.
 _GRADE_RATIO = 1.1
+_INDEX_KEY = ["patch", "component_l3", "grade"]
 
 
 def closest_patterns(components: DataFrame, tolerance: float) -> DataFrame:
@@ -97,16 +99,26 @@ def _likely_pairs(retail: DataFrame, network: DataFrame) -> DataFrame:
 def _pairs_that_may_clear_bar(retail: DataFrame, network: DataFrame) -> DataFrame:
     """All pairs whose layer sizes allow a similarity above the retail pattern's ``bar``.
 
-    Such a pair has a charge type whose two sizes are in a ratio above the bar, which limits the
-    grades to look in.
+    The smallest layers, up to a quarter of the bar's share of the pattern, are assumed to match in
+    full and are not probed. A pair then needs one of the other layers to have its two sizes in a
+    certain ratio, which limits the grades to look in.
     """
-    size, bar = F.col("size"), F.col("bar")
-    grades = F.sequence(_grade(size * bar), _grade(size / F.greatest(bar, F.lit(1e-5))))
+    size, bar, ratio = F.col("size"), F.col("bar"), F.col("ratio")
+    sizes, whole = F.map_values("retail_sizes"), _sum_values("retail_sizes")
+
+    def up_to(limit: Column) -> Column:
+        return total(F.filter(sizes, lambda other: other <= limit))
+
+    skippable = F.filter(F.transform(sizes, up_to), lambda hours: 4 * hours <= bar * whole)
+    skipped = F.coalesce(F.array_max(skippable), F.lit(0))
+    grades = F.sequence(_grade(size * ratio), _grade(size / F.greatest(ratio, F.lit(1e-5))))
     probes = (
         retail.where(bar < 1)
-        .selectExpr("patch", "retail_pattern", "retail_sizes", "bar")
+        .withColumn("ratio", bar - (1 - bar) * skipped / (whole - skipped))
         .selectExpr("*", "explode(retail_sizes) AS (component_l3, size)")
+        .where(up_to(size) > skipped)
         .withColumn("grade", F.explode(grades))
+        .selectExpr(*_INDEX_KEY, "retail_pattern", "bar", "map_entries(retail_sizes) AS sizes")
     )
     index = (
         network.selectExpr("patch", "network_pattern", "network_sizes")
@@ -116,7 +128,8 @@ def _pairs_that_may_clear_bar(retail: DataFrame, network: DataFrame) -> DataFram
     smaller_sizes = F.map_zip_with(
         "retail_sizes", "network_sizes", lambda _, a, b: F.when(a < b, a).when(a >= b, b)
     )
-    pairs = spread(probes, "retail_pattern").join(index, ["patch", "component_l3", "grade"])
+    pairs = fan_out(probes, index, _INDEX_KEY)
+    pairs = pairs.withColumn("retail_sizes", F.map_from_entries("sizes"))
     return pairs.where(_jaccard(_sum_values(smaller_sizes)) > bar)
 
 

@@ -11,8 +11,8 @@ from tariffloom.functions.clock import elapsed
 from tariffloom.operators.catalog import COMPONENT_KEY, TARIFF_KEY
 from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.registers import CONTRACT_DATES, REGISTER_KEY, TARIFF_PAIR, by_side
-from tariffloom.operators.relational import look_up, spread
-from tariffloom.operators.scheduling import expand_days, split_hours, to_intervals
+from tariffloom.operators.relational import fan_out, look_up
+from tariffloom.operators.scheduling import contract_months, expand_days, split_hours, to_intervals
 from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from tariffloom.sources.workspace import materialize
 
@@ -88,16 +88,8 @@ def contract_component_hours(
     inputs, window = Inputs(spark, data_dir), DateWindow.before_day(run_date)
     components = inputs.schedules(window).select(*COMPONENT_KEY, "component_group", "schedule")
     registers = by_side(inputs.registers(*TARIFF_PAIR, *CONTRACT_DATES))
-    under_contract = """slice(
-        schedule,
-        month_offset + datediff(first_day, month_first) + 1,
-        greatest(datediff(last_day, first_day) + 1, 0))"""
     return (
-        spread(look_up(registers, components, TARIFF_KEY))
-        .select("*", F.inline(window.month_spans()))
-        .withColumn("first_day", F.greatest("month_first", "contract_start_date"))
-        .withColumn("last_day", F.least("month_last", "contract_end_date"))
-        .withColumn("schedule", F.expr(under_contract))
+        contract_months(fan_out(registers, components, TARIFF_KEY), window)
         .select(
             *REGISTER_KEY,
             "side",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tariffloom.functions.clock import month_of
 from tariffloom.operators.date_windows import DateWindow
-from tariffloom.operators.matching import COMPONENT_PAIR
+from tariffloom.operators.matching import COMPONENT_PAIR, per_register, tariff_pairs
 from tariffloom.operators.registers import REGISTER_KEY, TARIFF_PAIR
 from tariffloom.operators.relational import spread
 from tariffloom.operators.scheduling import expand_hours, fold_hours
@@ -79,8 +79,9 @@ class PortionedRun:
         inputs = Inputs(self.spark, self.data_dir)
         matcher = inputs.matcher(DateWindow.before_day(self.run_date))
         portion = F.pmod(F.xxhash64(*REGISTER_KEY), F.lit(self.portions))
-        matches = matcher.matches(inputs.registers(*TARIFF_PAIR)).withColumn("portion", portion)
-        matches.drop("retail_schedule", "network_schedule").write.parquet(
+        registers = inputs.registers(*TARIFF_PAIR)
+        matches = per_register(registers, matcher.matches(tariff_pairs(registers)))
+        matches.withColumn("portion", portion).write.parquet(
             f"{self.output_dir}/matches", mode="overwrite", partitionBy="portion"
         )
         record.write_text(settings)

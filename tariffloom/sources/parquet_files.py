@@ -3,12 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
 MAX_ROWS_PER_FILE = 50_000_000
+MONTH_COLUMN = "month_start"
 
-# An hourly file holds whole years of arbitrary components, so the minima and maxima of its
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 16
+
+# An hourly file holds a whole month of arbitrary components, so the minima and maxima of its
 # columns would rule nothing out for a reader. Collecting them takes a sixth of the writer's time.
 _WITHOUT_STATISTICS = {
     "parquet.column.statistics.enabled": "false",
@@ -16,14 +21,25 @@ _WITHOUT_STATISTICS = {
 }
 
 
-def save_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
+def save_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of an earlier run's and return them as stored."""
     logger.info("Writing %s", path)
-    writer = rows.write.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **options)
-    writer.parquet(path, mode="overwrite")
+    rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def save_hourly(rows: DataFrame, path: str) -> DataFrame:
-    """Like :func:`save_parquet`, for rows that were just expanded to the hours of a year."""
-    return save_parquet(rows, path, **_WITHOUT_STATISTICS)
+    """Like :func:`save_parquet`, in one partition per ``month_start`` of the rows' ``cal_date``.
+
+    Unless the session has its own limit, tasks are allowed an open file for each month of a year.
+    Spark would otherwise sort the hourly rows before it wrote them.
+    """
+    logger.info("Writing %s", path)
+    spark = rows.sparkSession
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    writer = rows.withColumn(MONTH_COLUMN, F.trunc("cal_date", "month")).write
+    writer = writer.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_WITHOUT_STATISTICS)
+    writer = writer.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=MONTH_COLUMN)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

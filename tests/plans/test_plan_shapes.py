@@ -3,15 +3,23 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tariffloom.operators.catalog import RETAIL
 from tariffloom.operators.date_windows import DateWindow
+from tariffloom.operators.matching import per_register, tariff_pairs, with_shared_hours
+from tariffloom.operators.ordering import ranges_between
 from tariffloom.operators.registers import TARIFF_PAIR
 from tariffloom.operators.scheduling import expand_hours
+from tariffloom.plans.banding.totals import monthly_peak_demand
 from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from tariffloom.plans.mapping.components import orphan_rematch
 from tariffloom.plans.readings.quality import usage_restatements
+from tariffloom.plans.readings.series import standing_readings
 from tariffloom.plans.readings.usage import patch_peak_hours, register_daily_usage
+from tariffloom.sources.reports import report_frame
+from tariffloom.sources.workspace import materialize
+from tests.support.frames import bag
 from tests.support.query_plans import assert_scalable, physical_plan
 from tests.support.sessions import settings
 
@@ -48,12 +56,43 @@ def test_readings_are_packed_in_compiled_code_before_any_shuffle(spark, sample_d
 
 def test_matched_hours_are_neither_joined_nor_shuffled(spark, sample_dir):
     inputs, window = Inputs(spark, sample_dir), DateWindow.before_day(DEFAULT_RUN_DATE)
-    hourly = expand_hours(inputs.matcher(window).matches(inputs.registers(*TARIFF_PAIR)), window)
+    registers = inputs.registers(*TARIFF_PAIR)
+    matches = inputs.matcher(window).matches(tariff_pairs(registers))
+    hourly = expand_hours(per_register(registers, matches), window)
     assert_scalable(hourly)
 
     after_expansion, before_expansion = physical_plan(hourly).split("posexplode")
     assert not re.search("Exchange|Join|Sort", after_expansion)
-    assert "RoundRobinPartitioning" in before_expansion
+    assert re.search(r"SortMergeJoin \[_key#\d+, _salt#", before_expansion)
+
+
+def test_a_third_of_the_registers_on_one_tariff_leave_the_join_balanced(spark, sample_dir):
+    inputs, tasks = Inputs(spark, sample_dir), 16
+    matcher = inputs.matcher(DateWindow.before_day(DEFAULT_RUN_DATE))
+    matches = materialize(matcher.matches(tariff_pairs(inputs.contract_rows())), "matches")
+    pairs = sorted(tariff_pairs(with_shared_hours(matches)).collect())
+    rows = [(number, *pairs[number % len(pairs) if number % 3 else 0]) for number in range(9000)]
+    registers = report_frame(spark, rows, "id int, retail_tariff string, network_tariff string")
+
+    with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        joined = per_register(registers, matches)
+        assert "Exchange" not in physical_plan(joined).split("SortMergeJoin")[0]
+        sizes = bag(joined.select(F.spark_partition_id())).values()
+    assert len(sizes) >= tasks and max(sizes) < 1.5 * sum(sizes) / len(sizes)
+
+
+@pytest.mark.parametrize(("job", "allowed"), [(standing_readings, 1), (monthly_peak_demand, 0)])
+def test_unpacked_readings_are_shuffled_at_most_once(spark, sample_dir, job, allowed):
+    plan = physical_plan(job(spark, sample_dir), "formatted")
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and sum("period_no" in columns for columns in shuffled) == allowed
+
+
+def test_the_bounds_of_a_batch_reach_the_scan(spark, sample_dir):
+    starts = [F.lit(f"2021-0{month}-01").cast("timestamp_ntz") for month in (1, 4)]
+    middle = ranges_between(F.col("received_at"), starts)[1]
+    plan = physical_plan(Inputs(spark, sample_dir).readings().where(middle), "formatted")
+    assert "GreaterThanOrEqual(received_at" in plan and "LessThan(received_at" in plan
 
 
 def test_schedules_are_not_broadcast_however_small_their_files(spark, sample_dir):

@@ -10,7 +10,11 @@ from tariffloom.plans.hourly.maintenance import (
     hourly_structure_roll_forward,
     hourly_structure_version_merge,
 )
-from tariffloom.plans.hourly.publishing import network_hourly_structure, retail_hourly_structure
+from tariffloom.plans.hourly.publishing import (
+    month_end_structure_run,
+    network_hourly_structure,
+    retail_hourly_structure,
+)
 from tariffloom.plans.mapping.combined import combined_with_orphans
 from tariffloom.plans.mapping.portions import PortionedRun, combined_structure_resume
 from tariffloom.plans.readings.quality import reading_validation
@@ -20,6 +24,7 @@ from tariffloom.sources.workspace import scratch_table
 from tariffloom.specifications import specification, with_terms
 from tests.support.comparison import assert_same_rows
 from tests.support.frames import data_files
+from tests.support.query_plans import physical_plan
 
 STORED_COLUMNS = ["side", "tariff", "component", "component_group", "cal_date", "cal_hour"]
 
@@ -95,7 +100,8 @@ def test_replaying_batches_leaves_the_standing_readings(spark, awkward_dir, tmp_
     replayed = reading_correction_upsert(spark, awkward_dir, output_dir=str(tmp_path))
     assert replayed.agg(F.sum("rows_inserted"), F.count_distinct("kwh_after")).first() == (0, 1)
 
-    stored = spark.read.parquet(f"{tmp_path}/standing_readings").select("reading_id", "kwh")
+    compacted = max((tmp_path / "standing_readings").glob("generation-*"))
+    stored = spark.read.parquet(str(compacted)).select("reading_id", "kwh")
     standing = with_terms("SELECT reading_id, kwh FROM latest_readings")
     assert_same_rows(stored, standing, awkward_dir)
 
@@ -108,7 +114,8 @@ def test_orphans_lack_the_other_side_and_a_rerun_replaces_them(spark, awkward_di
     for side, other in (("retail", "network"), ("network", "retail")):
         for name in (f"{side}_usage_cl", f"{side}_other"):
             columns = spark.read.parquet(f"{tmp_path}/{name}").columns
-            assert f"{side}_component" in columns
+            assert {f"{side}_component", f"{side}_component_l3", f"{side}_kva"} < set(columns)
+            assert {f"{side}_tariff_type", "patch", "contract_start_date"} < set(columns)
             assert not [column for column in columns if other in column]
 
 
@@ -116,3 +123,13 @@ def test_the_quarantine_holds_whole_rows_with_their_verdict(spark, awkward_dir,
     reading_validation(spark, awkward_dir, output_dir=str(tmp_path))
     rejected = with_terms("SELECT * FROM judged_readings WHERE verdict != 'valid'")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), rejected, awkward_dir)
+
+
+def test_hourly_tables_are_read_by_month_and_keep_no_stale_one(spark, awkward_dir, tmp_path):
+    for run_date in (date(2021, 3, 1), date(2021, 6, 1)):
+        month_end_structure_run(spark, awkward_dir, run_date=run_date, output_dir=str(tmp_path))
+    months = sorted({file.parent.name for file in data_files(tmp_path)})
+    assert (months[0], len(months)) == ("month_start=2020-07-01", 12)
+
+    march = spark.read.parquet(f"{tmp_path}/retail_hourly").where("month_start = '2021-03-01'")
+    assert "PartitionFilters: [isnotnull(month_start" in physical_plan(march, "formatted")

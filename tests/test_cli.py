@@ -23,6 +23,8 @@ def test_options_take_the_types_of_the_parameters():
     assert parse("closest_network_tariff --input in --tolerance 0.5")["tolerance"] == 0.5
     older_rule = parse("retail_hourly_structure --input in --output out --no-wrap-seasons")
     assert older_rule["wrap_seasons"] is False
+    configured = parse("orphan_review --input in --read patches=table:catalog.patches")
+    assert configured["sources"] == [("patches", "table:catalog.patches")]
 
 
 @pytest.mark.parametrize("job", ["combined_hourly_structure", "hourly_structure_roll_forward"])
@@ -52,7 +54,7 @@ def test_the_main_run_writes_all_four_outputs(spark, awkward_dir, tmp_path):
     registers = spark.read.parquet(f"{tmp_path}/registers").drop("row_id")
     assert_same_rows(registers, specification("register_extract"), awkward_dir)
     for side in ("retail", "network"):
-        hourly = spark.read.parquet(f"{tmp_path}/{side}_hourly")
+        hourly = spark.read.parquet(f"{tmp_path}/{side}_hourly").drop("month_start")
         assert_same_rows(hourly, specification(f"{side}_hourly_structure"), awkward_dir)
         details = {f"{side}_component_l1", f"{side}_tariff_type", f"{side}_kva", "patch"}
         assert details <= set(spark.read.parquet(f"{tmp_path}/combined").columns)
