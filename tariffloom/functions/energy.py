@@ -42,3 +42,9 @@ def within_hours(day: Column, hours: Column) -> Column:
         )
 
     return let(hours, keep)
+
+
+def demand_watts(in_kva: Column) -> Column:
+    """The demand in each half hour of a row's ``wh`` and ``varh``: watts, or whole volt-amperes."""
+    apparent = F.zip_with("wh", "varh", lambda wh, varh: F.floor(2 * F.hypot(wh, varh) + 0.5))
+    return F.when(in_kva, apparent).otherwise(F.transform("wh", lambda wh: 2 * wh))

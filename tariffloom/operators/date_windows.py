@@ -55,6 +55,10 @@ class DateWindow:
         """The 365 days that end on ``day``."""
         return cls(day - 364 * _DAY, day, keeps_leap_day=True)
 
+    def with_leap_day(self) -> "DateWindow":
+        """The same window with every one of its days, as bills need it."""
+        return DateWindow(self.first, self.last, keeps_leap_day=True)
+
     def days(self) -> list[date]:
         """The window's days, oldest first."""
         span = (self.first + offset * _DAY for offset in range((self.last - self.first).days + 1))

@@ -4,6 +4,8 @@ Of the registers whose contract dates include a day, the one that started last o
 readings of that day; on equal starts, the one with the lowest ``row_id``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,20 +50,37 @@ def ownership_spans(registers: DataFrame, *, keep_vacant: bool = False) -> DataF
     Settling overlaps here, among the registers, lets readings find their owner in a plain join
     that neither multiplies them nor needs ranking afterwards.
     """
-    ordering = (*METER_KEY, *CONTRACT_DATES, "row_id")
-    owner = F.struct(*(name for name in registers.columns if name not in ordering))
-    by_precedence = F.struct("first_day", F.bitwise_not("row_id"), "last_day", "owner")
+    spans = winning_spans(registers, METER_KEY, *CONTRACT_DATES, "row_id", keep_vacant=keep_vacant)
+    return spans.withColumnsRenamed(dict(zip(CONTRACT_DATES, ("owned_from", "owned_to"))))
+
+
+def winning_spans(
+    rows: DataFrame,
+    key: Sequence[str],
+    start: str,
+    end: str,
+    rank: str,
+    *,
+    keep_vacant: bool = False,
+) -> DataFrame:
+    """Cut dated rows down to the spans in which they hold for their key, and drop their ``rank``.
+
+    Of the rows that include a day, that with the latest ``start`` holds, then the lowest rank.
+    """
+    owner = F.struct(*rows.drop(*key, start, end, rank).columns)
+    dated = _with_day_numbers(rows, start, end).withColumn("owner", owner)
+    by_precedence = F.struct("first_day", F.bitwise_not(rank), "last_day", "owner")
     claims = F.collect_list(F.when(F.expr("first_day <= last_day"), by_precedence))
     spans = (
-        _contenders(_with_day_numbers(registers).withColumn("owner", owner))
-        .groupBy(*METER_KEY)
+        _contenders(dated, key, rank)
+        .groupBy(*key)
         .agg(F.sort_array(claims).alias("claims"))
-        .selectExpr(*METER_KEY, f"inline({_TIMELINE})")
+        .selectExpr(*key, f"inline({_TIMELINE})")
     )
     return (spans if keep_vacant else spans.where("owner IS NOT NULL")).select(
-        *METER_KEY,
-        _as_date(F.col("first_day")).alias("owned_from"),
-        _as_date(F.col("last_day")).alias("owned_to"),
+        *key,
+        _as_date(F.col("first_day")).alias(start),
+        _as_date(F.col("last_day")).alias(end),
         "owner.*",
     )
 
@@ -89,7 +108,7 @@ def contract_overlaps(registers: DataFrame, shard_size: int = STARTERS_PER_SHARD
     to the start days within its own dates, and meets only contracts that it does overlap. A start
     day with more than ``shard_size`` contracts is split, to share its pairs among tasks.
     """
-    running = _with_day_numbers(registers).where("first_day <= last_day")
+    running = _with_day_numbers(registers, *CONTRACT_DATES).where("first_day <= last_day")
     start_days = (
         running.groupBy(*METER_KEY, F.col("first_day").alias("start_day"))
         .agg(F.ceil(F.count("*") / shard_size).cast("int").alias("shards"))
@@ -125,31 +144,31 @@ def contract_overlaps(registers: DataFrame, shard_size: int = STARTERS_PER_SHARD
     )
 
 
-def _contenders(claims: DataFrame) -> DataFrame:
-    """Drop the claims that can never win a day, so the calendar bounds how many a meter keeps.
+def _contenders(claims: DataFrame, key: Sequence[str], rank: str) -> DataFrame:
+    """Drop the claims that can never win a day, so the calendar bounds how many a key keeps.
 
-    Of claims with equal dates only the lowest ``row_id`` can win, and of claims with an equal
-    start only those that outlast all lower ones.
+    Of claims with equal dates only the lowest rank can win, and of claims with an equal start only
+    those that outlast all lower ones.
     """
-    lower_ids = (
-        Window.partitionBy(*METER_KEY, "first_day")
-        .orderBy("row_id")
+    lower_ranks = (
+        Window.partitionBy(*key, "first_day")
+        .orderBy(rank)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        claims.groupBy(*METER_KEY, "first_day", "last_day")
-        .agg(F.min("row_id").alias("row_id"), F.min_by("owner", "row_id").alias("owner"))
-        .repartition(*METER_KEY)
-        .withColumn("taken_until", F.max("last_day").over(lower_ids))
+        claims.groupBy(*key, "first_day", "last_day")
+        .agg(F.min(rank).alias(rank), F.min_by("owner", rank).alias("owner"))
+        .repartition(*key)
+        .withColumn("taken_until", F.max("last_day").over(lower_ranks))
         .where("taken_until IS NULL OR last_day > taken_until")
     )
 
 
-def _with_day_numbers(registers: DataFrame) -> DataFrame:
-    return registers.selectExpr(
+def _with_day_numbers(rows: DataFrame, start: str, end: str) -> DataFrame:
+    return rows.selectExpr(
         "*",
-        f"coalesce(unix_date(contract_start_date), {_OPEN_START}) AS first_day",
-        f"coalesce(unix_date(contract_end_date), {_OPEN_END}) AS last_day",
+        f"coalesce(unix_date({start}), {_OPEN_START}) AS first_day",
+        f"coalesce(unix_date({end}), {_OPEN_END}) AS last_day",
     )
 
 

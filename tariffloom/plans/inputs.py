@@ -48,9 +48,14 @@ class Inputs:
         components = component_bands(replace(self.catalog, version=version, sides=sides or SIDES))
         return add_schedule(spread(components, *TARIFF_KEY), self.calendar, window)
 
-    def days_in_use(self, side: str, window: DateWindow) -> DataFrame:
-        """A row per component and day with its ``hours``, for the tariffs that contracts name."""
-        in_use = self.contract_rows().selectExpr(f"{side}_tariff AS tariff").distinct()
+    def days_in_use(
+        self, side: str, window: DateWindow, users: DataFrame | None = None
+    ) -> DataFrame:
+        """A row per component and day with its ``hours``, for the tariffs that ``users`` name.
+
+        By default those are all contract rows.
+        """
+        in_use = (users or self.contract_rows()).selectExpr(f"{side}_tariff AS tariff").distinct()
         components = component_bands(self.catalog.only(side)).join(in_use, "tariff", "left_semi")
         return name_for_side(component_days(components, self.calendar, window), side)
 
