@@ -110,8 +110,10 @@ class Pattern:
 
     def is_template_text(self) -> bool:
         """Whether this slot goes on showing the same few texts while the articles change."""
-        per_page = self.instances / self.pages
-        return len(self.texts) < _TEXTS and len(self.texts) <= per_page - 1 + len(self.articles) / 3
+        texts, articles = len(self.texts), len(self.articles)
+        if articles < 3 or texts >= min(articles, _TEXTS):
+            return False
+        return texts <= self.instances / self.pages - 1 + articles / 3
 
     def walk(self) -> Iterator["Pattern"]:
         """This pattern and all inside it."""
