@@ -24,6 +24,7 @@ _HOSTS_PER_TASK = 256
 _MERGE_FAN_IN = 64
 _BYLINE_CHARACTERS = 40
 _NEVER_RECORDS = PROSE | TABLE_PARTS
+_NEVER_BYLINES = _NEVER_RECORDS - {"p"}
 
 
 def infer_wrappers(pages: DataFrame, max_parts: int = 1000) -> DataFrame:
@@ -108,32 +109,47 @@ class _Part:
         parts = [_Part(child, matching.get(child.label), path) for child in own.children]
         self.parts = [part for part in parts if part.weight]
         self.repeats = self.known.instances > self.known.pages
-        self.has_byline = self.tag not in HEADINGS and any(part.has_byline for part in parts)
-        self.slots = sum(part.slots for part in parts)
         if own.opening.frame and not self._wraps_article():
+            # A header's title is the article's if it lies within that, or changes between pages.
             in_article = "article" in above or "main" in above
-            self.parts = [part for part in self.parts if in_article and part.tag == "h1"]
+            titles = (part for part in self.parts if part.tag == "h1")
+            self.parts = [title for title in titles if in_article or title.varies]
         self.has_title = self.tag == "h1" or any(part.has_title for part in self.parts)
-        self.weight = sum(part.weight for part in self.parts)
+
         if own.opening == SLOT:
             self.weight, self.slots = self._slot_weight(above), 1
+            self.varies = len(self.known.texts) > 1
             self.has_byline = self.known.characters < _BYLINE_CHARACTERS * self.known.instances
-
-        # Comments and teasers are repeated records with a short field, such as a name or a date.
-        is_record = own.repeated or self.known.repeated
-        is_record &= self.slots > 1 and self.has_byline and self.tag not in _NEVER_RECORDS
-        body = [part for part in self.parts if part.tag not in HEADINGS]
-        only_records = bool(body) and all(part.is_listing for part in body)
-        self.is_listing = (is_record or only_records) and not self.has_title
+        else:
+            self.weight = sum(part.weight for part in self.parts)
+            self.slots = sum(part.slots for part in parts)
+            self.varies = any(part.varies for part in parts)
+            self.has_byline = self.tag not in _NEVER_BYLINES and any(p.has_byline for p in parts)
+        is_records = self._is_record(above) or self._has_only_records()
+        self.is_listing = is_records and not self.has_title
 
     def _slot_weight(self, above: tuple[str, ...]) -> float:
-        slot = self.known
-        is_title = above[-1] == "h1" and "article" in above
-        is_link = slot.linked > 0.8 * slot.characters and above[-1] != "p"
-        if not is_title and (is_link or slot.is_template_text()):
+        slot, holder, in_article = self.known, above[-1], "article" in above
+        may_be_link = holder in ("p", "h1") or in_article and holder in _NEVER_RECORDS
+        is_link = slot.linked > 0.8 * slot.characters and not may_be_link
+        if is_link or slot.is_template_text() and not (in_article and holder in HEADINGS):
             return 0
         return max(slot.characters - slot.linked, 1) / slot.pages
 
+    def _is_record(self, above: tuple[str, ...]) -> bool:
+        """Comments and teasers repeat and have a short field, such as a name or a date.
+
+        Inside an ``article`` element, only a nested article is taken for one.
+        """
+        if "article" in above:
+            return self.tag == "article"
+        is_repeated = self.own.repeated or self.known.repeated
+        return is_repeated and self.slots > 1 and self.has_byline and self.tag not in _NEVER_RECORDS
+
+    def _has_only_records(self) -> bool:
+        body = [part for part in self.parts if part.tag not in HEADINGS]
+        return bool(body) and all(part.is_listing for part in body)
+
     def _wraps_article(self) -> bool:
         """Some sites put the whole page into a form, or into a block named after its sidebar."""
         tags = {part.tag for part in self.walk()}
