@@ -21,6 +21,20 @@ ESTIMATING_JOBS = {
 EXACT_JOBS = sorted(JOBS.keys() - ESTIMATING_JOBS)
 
 
+@pytest.fixture
+def scalable_writes(spark, monkeypatch):
+    """Check the plan of everything that a job writes, and not just that of its result."""
+    frame = type(spark.range(0))
+    writer = frame.write.fget
+
+    def checked_writer(rows):
+        assert_scalable(rows)
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(checked_writer))
+
+
+@pytest.mark.usefixtures("scalable_writes")
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_the_sample_tables(spark, sample_dir, name):
     result = JOBS[name](spark, sample_dir)
@@ -39,6 +53,9 @@ def test_on_awkward_tables(spark, awkward_dir, name):
         "contract_site_groups",
         "hourly_structure_version_merge",
         "load_shape_clusters",
+        "month_end_structure_run",
+        "monthly_charge_run",
+        "split_structure_run",
         "stream_standing_readings",
         "vector_encoder",
     ],
