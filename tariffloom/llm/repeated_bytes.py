@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tariffloom.llm.arrays import changes, mix, owners, ranges, run_offsets, window_hashes
+from tariffloom.llm.arrays import changes, mix, ranges, run_offsets, window_hashes
 from tariffloom.llm.shards import (
     TALLIES,
     Columns,
@@ -68,7 +68,7 @@ def remove_repeated_bytes(
     """
     if length < 8:
         raise ValueError("Strings must have at least 8 bytes.")
-    others = [F.struct(*docs.drop("doc_id", "text")).alias("others")] if carry else []
+    others = [F.expr("struct(* EXCEPT (doc_id, text)) AS others")] if carry else []
     rows = docs.select(*id_and_text(), *others)
     shards = Shards.of_texts(rows, shard_bytes)
     buckets, indexes = -(-shards.count // 8), shards.count * _INDEXES_PER_SHARD

@@ -1,5 +1,6 @@
 """Each stage's decisions reach the next, and the columns survive."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -39,3 +40,12 @@ def test_planted_cases_go_in_their_stage(spark, tmp_path):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("extra", [[], ["NULL AS void", "map('a', 1) AS `a.b`", "2 AS identity"]])
+def test_every_stage_takes_null_texts_and_any_further_columns(spark, sample_dir, extra):
+    docs = frame(spark, [(1, prose(1, 80)), (2, None), (None, "")])
+    docs = docs.selectExpr(*extra, "int(doc_id) AS doc_id", "text")
+    results = [stage(spark, docs, sample_dir) for _, stage in corpus_pipeline.STAGES]
+    assert [len(result.collect()) for result in results] == [1, 3, 3, 3]
+    assert all(result.dtypes == docs.dtypes for result in results[:-1])
