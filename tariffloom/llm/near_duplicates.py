@@ -49,6 +49,10 @@ from tariffloom.operators.graphs import group_roots, with_root
 from tariffloom.operators.relational import look_up, never_broadcast, spread
 from tariffloom.sources.workspace import materialize
 
+_POSTED = """
+    digest string, doc_id long, n_shingles long, collisions double, prefix array<long>,
+    sketch array<short>
+"""
 _SIGNATURES_PER_SHARD = 16_384
 _MATRIX_CELLS = 1 << 22
 
@@ -184,11 +188,11 @@ def _prefixes(signatures: Shards, similarity: Similarity) -> DataFrame:
         prefix = lists(offsets_of(shared.sum(axis=1)), np.take_along_axis(pairs, rarest, 1)[shared])
         sketch = lists(np.arange(len(pairs) + 1) * size, pairs.astype(np.int16).ravel())
         rows = rows.append_column("prefix", prefix).append_column("sketch", sketch)
+        rows = rows.append_column("collisions", pa.array(frequency.sum(axis=1)))
         rows = rows.filter(shared.any(axis=1))
         return dict(zip(rows.column_names, rows.columns))
 
-    schema = "digest string, doc_id long, n_shingles long, prefix array<long>, sketch array<short>"
-    return signatures.map_with(repeated_keys(signatures.map(count, TALLIES)), choose, schema)
+    return signatures.map_with(repeated_keys(signatures.map(count, TALLIES)), choose, _POSTED)
 
 
 def _texts_of(posted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -221,15 +225,18 @@ def _linked_roots(posted: DataFrame, texts: DataFrame, similarity: Similarity) -
 
 
 def _cell_members(posted: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send all texts of a posting list to the cell of the one that shares the most postings."""
+    """Send all texts of a posting list to the cell of the one with the most collisions.
+
+    Among edited copies that is the original, which links to more of them than any copy does.
+    """
     by_length = F.col("n_shingles") / similarity.block_shingles
     # The share of a block that a text takes; a decimal, so that sums do not depend on their order.
     load = F.greatest(F.lit(1 / similarity.block_texts), by_length).cast("decimal(20, 10)")
-    postings = posted.withColumn("load", load).selectExpr(
-        "digest", "load", "size(prefix) AS shared", "explode(prefix) AS pair"
-    )
+    pair = F.explode("prefix").alias("pair")
+    postings = posted.select("digest", "collisions", load.alias("load"), pair)
     leaders = postings.groupBy("pair").agg(
-        F.max(F.struct("shared", "digest"))["digest"].alias("cell"), F.count("*").alias("texts")
+        F.max(F.struct("collisions", "digest"))["digest"].alias("cell"),
+        F.count("*").alias("texts"),
     )
     led = look_up(postings, leaders.where("texts > 1"), ["pair"])
     return led.select("cell", "digest", "load").distinct()

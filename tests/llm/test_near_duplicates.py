@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from tariffloom.llm import near_duplicates
 from tariffloom.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import ascii_lower, frame, odd_rows, prose, unordered, words_of
 
@@ -70,3 +71,21 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_threshold_rises_with_the_similarity():
     assert [Similarity(percent).threshold for percent in (80, 85, 100)] == [34, 39, 64]
+
+
+def test_copies_that_resemble_only_their_original_meet_one_block_each(spark, monkeypatch):
+    rng, original = random.Random(7), prose(3, 150).split()
+    rows = [(600, " ".join(original))]
+    for i in range(600):
+        places = rng.sample(range(150), 2)
+        rows.append((i, " ".join(f"w{i}" if n in places else w for n, w in enumerate(original))))
+    tiled, tiles_across_blocks = [], near_duplicates._tiles_across_blocks
+
+    def watched(*arguments):
+        tiled.append(tiles_across_blocks(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(near_duplicates, "_tiles_across_blocks", watched)
+    found = near_duplicate_groups(frame(spark, rows), Similarity(85, block_texts=32))
+    assert {row.component_id for row in found.collect()} == {0}
+    assert [tiles.count() for tiles in tiled] == [0]
