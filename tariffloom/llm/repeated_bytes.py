@@ -50,6 +50,8 @@ _RANGES = "address long, sender long, starts array<long>, ends array<long>"
 
 # Excerpts overlap, and a text that is all repeats sends about four times its bytes.
 _INDEXES_PER_SHARD = 8
+# Written out one by one, the windows of a part take many times the bytes of its excerpts.
+_SLICES_PER_PART = 32
 
 
 def remove_repeated_bytes(
@@ -151,7 +153,7 @@ def _index(address: int, excerpts: pa.Table, length: int) -> Iterator[Columns]:
         source, places = excerpt[chosen], positions[chosen]
         content = window_hashes(mix(lanes(distinct.data)[:-8].copy()), length, 8)[places]
         anchors = excerpts["anchor"].to_numpy()[source] % (1 << 40)
-        slices = anchors + content.view(np.int64) % parts[source]
+        slices = anchors + content.view(np.int64) % (_SLICES_PER_PART * parts[source])
         sent = parcels(slices, address, homes=homes[source], starts=starts[chosen], windows=places)
         strings = np.lib.stride_tricks.sliding_window_view(distinct.data, length)
         data = strings[sent["windows"].values.to_numpy()].ravel()
