@@ -29,10 +29,11 @@ _ITEMS |= {"th": ("td", "th"), "tr": ("td", "th", "tr")}
 
 # Words by which a class, id or role says that an element is no part of the article.
 _FRAME_WORDS = _names(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies discussion footer header masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "share sharing sidebar social sponsor sponsored subscribe toolbar widget"
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright disclaimer discussion "
+    "foot footer header login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo related replies reply responses share sharing side sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget"
 )
 
 DEEPEST = 60

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -96,7 +97,9 @@ def remove_repeated_bytes(
         }
 
     def index(address, batches):
-        return _index(address, pa.Table.from_batches(batches), length)
+        shard = _IndexShard(address, pa.Table.from_batches(batches), length)
+        yield shard.repeated_ranges()
+        yield from shard.sorted_runs()
 
     def merge(address, batches):
         return _merge(address, batches, length)
@@ -113,52 +116,73 @@ def remove_repeated_bytes(
     return shards.map_with(repeated, cut, schema)
 
 
+def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    return window_hashes(mix(lanes(data)[:-8].copy()), length, 8)
+
+
 def _runs(texts: Texts, length: int) -> Runs:
     seed_length = max(8, length // 3)
-    eights = mix(lanes(texts.data)[:-8].copy())
-    return winnow(window_hashes(eights, seed_length, 8), texts.offsets, length, seed_length)
-
-
-def _index(address: int, excerpts: pa.Table, length: int) -> Iterator[Columns]:
-    """The ranges that repeat within an index shard, then the runs of its split anchors."""
-    coded = pc.dictionary_encode(excerpts["bytes"].combine_chunks())
-    distinct, which = Texts.of(coded.dictionary), coded.indices.to_numpy()
-    order = suffix_array(distinct.data, length)
-    rank = np.empty(len(order), np.int32)
-    rank[order] = np.cumsum(common_prefixes(distinct.data, order, length) < length)
-
-    # Equal excerpts are indexed once, but the windows of each of them count.
-    windows = np.diff(distinct.offsets)[which] - length + 1
-    excerpt = np.repeat(np.arange(len(which)), windows)
-    positions = ranges(distinct.offsets[which], windows)
-    starts = ranges(excerpts["start"].to_numpy(), windows)
-    homes, ranks = excerpts["home"].to_numpy(), rank[positions]
-    repeated = np.bincount(ranks)[ranks] > 1
-
-    edges = run_offsets(changes(excerpt) | changes(repeated))
-    firsts, lasts = edges[:-1][repeated[edges[:-1]]], edges[1:][repeated[edges[:-1]]] - 1
-    settled = parcels(
-        np.full(len(firsts), -1 - address),
-        address,
-        homes=homes[excerpt[firsts]],
-        starts=starts[firsts],
-        ends=starts[lasts] + length,
-    )
-    yield settled | {"windows": pa.nulls(len(settled["address"]))}
-
-    parts = excerpts["parts"].to_numpy()
-    split = np.flatnonzero((parts > 1)[excerpt])
-    if len(split):
-        chosen = split[np.unique(ranks[split], return_index=True)[1]]
-        source, places = excerpt[chosen], positions[chosen]
-        content = window_hashes(mix(lanes(distinct.data)[:-8].copy()), length, 8)[places]
-        anchors = excerpts["anchor"].to_numpy()[source] % (1 << 40)
-        slices = anchors + content.view(np.int64) % (_SLICES_PER_PART * parts[source])
-        sent = parcels(slices, address, homes=homes[source], starts=starts[chosen], windows=places)
-        strings = np.lib.stride_tricks.sliding_window_view(distinct.data, length)
-        data = strings[sent["windows"].values.to_numpy()].ravel()
-        bounds = length * sent["windows"].offsets.to_numpy().astype(np.int64)
-        yield sent | {"ends": pa.nulls(len(bounds) - 1), "windows": Texts(data, bounds).to_arrow()}
+    return winnow(_string_hashes(texts.data, seed_length), texts.offsets, length, seed_length)
+
+
+class _IndexShard:
+    """Every window of some excerpts, ranked so that equal windows have equal ranks.
+
+    Equal excerpts go into the suffix array once, but the windows of each of them count.
+    """
+
+    def __init__(self, number: int, excerpts: pa.Table, length: int) -> None:
+        self.number, self.excerpts, self.length = number, excerpts, length
+        coded = pc.dictionary_encode(excerpts["bytes"].combine_chunks())
+        (self.data, offsets), which = Texts.of(coded.dictionary), coded.indices.to_numpy()
+        order = suffix_array(self.data, length)
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.cumsum(common_prefixes(self.data, order, length) < length)
+
+        # Per window: its excerpt, and where it starts in this shard and in the one it came from.
+        windows = np.diff(offsets)[which] - length + 1
+        self.excerpt = np.repeat(np.arange(len(which)), windows)
+        self.places = ranges(offsets[which], windows)
+        self.starts = ranges(excerpts["start"].to_numpy(), windows)
+        self.ranks = rank[self.places]
+
+    def repeated_ranges(self) -> Columns:
+        """What repeats within this shard. Its negative address says that it needs no merging."""
+        repeated = np.bincount(self.ranks)[self.ranks] > 1
+        edges = run_offsets(changes(self.excerpt) | changes(repeated))
+        wanted = repeated[edges[:-1]]
+        firsts, lasts = edges[:-1][wanted], edges[1:][wanted] - 1
+        sent = parcels(
+            np.full(len(firsts), -1 - self.number),
+            self.number,
+            homes=self._of_excerpt("home", firsts),
+            starts=self.starts[firsts],
+            ends=self.starts[lasts] + self.length,
+        )
+        return sent | {"windows": pa.nulls(len(sent["address"]))}
+
+    def sorted_runs(self) -> Iterator[Columns]:
+        """The distinct windows of split anchors, in suffix order within each slice."""
+        split = np.flatnonzero((self.excerpts["parts"].to_numpy() > 1)[self.excerpt])
+        if not len(split):
+            return
+        chosen = split[np.unique(self.ranks[split], return_index=True)[1]]
+        content = _string_hashes(self.data, self.length)[self.places[chosen]].view(np.int64)
+        slices = content % (_SLICES_PER_PART * self._of_excerpt("parts", chosen))
+        sent = parcels(
+            self._of_excerpt("anchor", chosen) % (1 << 40) + slices,
+            self.number,
+            homes=self._of_excerpt("home", chosen),
+            starts=self.starts[chosen],
+            places=self.places[chosen],
+        )
+        strings = sliding_window_view(self.data, self.length)[sent["places"].values.to_numpy()]
+        bounds = self.length * sent["places"].offsets.to_numpy().astype(np.int64)
+        windows = Texts(strings.ravel(), bounds).to_arrow()
+        yield sent | {"ends": pa.nulls(len(windows)), "windows": windows}
+
+    def _of_excerpt(self, column: str, windows: np.ndarray) -> np.ndarray:
+        return self.excerpts[column].to_numpy()[self.excerpt[windows]]
 
 
 def _merge(address: int, batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Columns]:
