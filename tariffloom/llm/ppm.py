@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tariffloom.llm.arrays import Tally, changes, owners, run_offsets, values_at
 from tariffloom.llm.shards import REQUESTS, Lookup, Shards, answers, consult, map_batches, parcels
 from tariffloom.llm.texts import Texts, chunks, id_and_text, lanes
+from tariffloom.operators.relational import task_count
 from tariffloom.sources.workspace import materialize
 
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, n_bytes long"
@@ -87,7 +88,8 @@ def score(docs: DataFrame, model: LanguageModel, shard_bytes: int = 32 << 20) ->
     empty text is its end alone. An untrained model finds every byte equally likely.
     """
     shards = Shards.of_texts(docs.select(id_and_text()), shard_bytes)
-    order, pairs, buckets = model.order, model.pairs, shards.count
+    order, pairs = model.order, model.pairs
+    buckets = max(shards.count, 4 * task_count(docs.sparkSession))
     log_total = math.log10(model.tokens + model.distinct_tokens + 1)
     # A common branch gets a fixed share of all requests, so more shards need more copies of it.
     copies = -(-shards.count // _SHARDS_PER_TRIE_COPY)
