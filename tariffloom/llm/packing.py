@@ -14,13 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tariffloom.llm.arrays import offsets_of, owners, ranges
 from tariffloom.llm.shards import Shards, map_batches
 from tariffloom.llm.texts import Spans, Texts, chunks, lists
 from tariffloom.llm.word_cache import WordCache, in_long_tasks
+from tariffloom.operators.relational import never_broadcast
 from tariffloom.sources.workspace import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -72,10 +72,11 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 20_000) -> DataFrame
     pool has the corpus's mix of lengths, so this costs about half a sequence per pool. Ties go by
     id. Other columns are carried along; earlier placements are replaced.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
-    pools = max(1, -(-pieces.count() // pool_size))
-    keys = ("length", "doc_id", "piece")
-    rows = pieces.select(*keys, F.struct("*").alias("row"))
+    keys, unplaced = ("length", "doc_id", "piece"), pieces.drop("sequence_id", "offset")
+    # Once stored, these numbers outlast any retry. Only they and the keys go to the pools.
+    number = F.monotonically_increasing_id().alias("number")
+    stored = materialize(unplaced.select(number, *keys, F.struct("*").alias("row")), "pieces")
+    pools = max(1, -(-stored.count() // pool_size))
 
     def place(pool, members):
         lengths = members["length"].to_pylist()
@@ -87,13 +88,14 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 20_000) -> DataFrame
         sequence, before = owners(bounds), offsets_of(slots)
         slot = np.argsort(slots, kind="stable")
         return {
-            "row": members["row"],
+            "number": members["number"],
             "sequence_id": sequence[slot] * pools + pool,
             "offset": (before[:-1] - before[bounds[sequence]])[slot],
         }
 
-    schema = StructType([rows.schema["row"], *StructType.fromDDL("sequence_id long, offset long")])
-    return Shards(rows, pools, keys).map(place, schema).select("row.*", "sequence_id", "offset")
+    schema = "number long, sequence_id long, offset long"
+    places = Shards(stored.drop("row"), pools, keys).map(place, schema)
+    return stored.join(never_broadcast(places), "number").select("row.*", "sequence_id", "offset")
 
 
 def best_two_fit(lengths: list[int], capacity: int) -> Iterator[list[int]]:
