@@ -46,7 +46,7 @@ from tariffloom.llm.shards import (
 )
 from tariffloom.llm.texts import Texts, chunks, id_and_text, lists
 from tariffloom.operators.graphs import group_roots, with_root
-from tariffloom.operators.relational import look_up, never_broadcast, spread
+from tariffloom.operators.relational import fan_out, look_up, never_broadcast, spread
 from tariffloom.sources.workspace import materialize
 
 _POSTED = """
@@ -256,15 +256,18 @@ def _tiles_across_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
     Texts are dealt anew: the ``loose`` blocks come first, then the ``linked`` ones.
     """
     rooted = with_root(members.withColumn("node", F.col("digest")), roots).drop("node")
-    leaders = rooted.where("digest = cell").select("cell", F.col("root").alias("leading_root"))
-    marked = look_up(rooted, leaders, ["cell"]).selectExpr("*", "root != leading_root AS is_loose")
-    counts = marked.groupBy("cell").agg(
-        F.expr("CAST(ceil(sum(IF(is_loose, load, 0))) AS long) AS loose"),
-        F.expr("CAST(ceil(sum(IF(is_loose, 0, load))) AS long) AS linked"),
+    components = rooted.groupBy("cell", "root").agg(
+        F.sum("load").alias("load"), F.expr("bool_or(digest = cell) AS leads")
     )
+    cells = components.groupBy("cell").agg(
+        F.max_by("root", "leads").alias("leading_root"),
+        F.expr("CAST(ceil(sum(IF(leads, 0, load))) AS long) AS loose"),
+        F.expr("CAST(ceil(sum(IF(leads, load, 0))) AS long) AS linked"),
+    )
+    tiles = fan_out(rooted, cells.where("loose > 0"), ["cell"])
+    tiles = tiles.withColumn("is_loose", F.col("root") != F.col("leading_root"))
     block = F.when(F.col("is_loose"), _block("loose")).otherwise(F.col("loose") + _block("linked"))
     met = F.expr("explode(sequence(0L, IF(is_loose, loose + linked, loose) - 1)) AS met")
-    tiles = look_up(marked, counts.where("loose > 0"), ["cell"])
     return tiles.select("cell", "digest", block.alias("block"), met).selectExpr(
         "cell",
         "digest",
