@@ -1,12 +1,14 @@
 """Token ids of texts from those of their words, each distinct word being encoded about once."""
 
 import os
+from array import array
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tariffloom.llm.arrays import offsets_of, ranges
 from tariffloom.llm.shards import Shards
 from tariffloom.llm.texts import Spans, Texts, id_and_text, lists
 
@@ -35,30 +37,36 @@ class WordCache:
     def __init__(self, encode: Callable[[list[str]], pa.ListArray], size: int = 1 << 20) -> None:
         self._encode, self._size = encode, size
         self._slots = np.zeros(size * _SLOTS_PER_WORD, np.int32)
-        # Free slots point to this first entry, which is no word.
-        self._hashes, self._ids = np.zeros(1, np.uint64), pa.array([[]], pa.list_(pa.int32()))
+        # These grow in place. Free slots point to their first entry, which is no word.
+        self._hashes, self._offsets, self._ids = array("Q", [0]), array("q", [0, 0]), array("i")
 
     def encode(self, texts: Texts, words: Spans) -> pa.ListArray:
         """For each text, the ids of its ``words`` one after another."""
         hashes, known = texts.hashes(words), len(self._hashes)
         entries = self._slots[self._slot_of(hashes)]
-        missed = np.flatnonzero(self._hashes[entries] != hashes)
+        missed = np.flatnonzero(np.asarray(self._hashes)[entries] != hashes)
         fresh, firsts, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
         entries[missed] = known + which
+        self._append(texts.excerpts(words.starts[missed[firsts]], words.ends[missed[firsts]]))
 
-        spelled = texts.excerpts(words.starts[missed[firsts]], words.ends[missed[firsts]])
-        parts = [self._ids]
-        for start in range(0, len(spelled), _WORDS_PER_CALL):
-            some = spelled.slice(start, _WORDS_PER_CALL).to_pylist()
-            parts.append(self._encode([word.decode(errors="replace") for word in some]))
-        ids = pa.concat_arrays(parts)
-
+        starts = np.asarray(self._offsets)[entries]
+        lengths = np.asarray(self._offsets)[entries + 1] - starts
+        ids = np.asarray(self._ids)[ranges(starts, lengths)]
         if known < self._size:
             free = np.flatnonzero(self._slots[self._slot_of(fresh)] == 0)
             self._slots[self._slot_of(fresh[free])] = known + free
-            self._hashes, self._ids = np.concatenate([self._hashes, fresh]), ids
-        per_word = ids.take(entries)
-        return lists(per_word.offsets.to_numpy()[words.offsets], per_word.values)
+            self._hashes.frombytes(fresh.tobytes())
+        else:
+            del self._ids[self._offsets[known] :], self._offsets[known + 1 :]
+        return lists(offsets_of(lengths)[words.offsets], ids)
+
+    def _append(self, words: pa.BinaryArray) -> None:
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(start, _WORDS_PER_CALL).to_pylist()
+            encoded = self._encode([word.decode(errors="replace") for word in some])
+            ends = len(self._ids) + encoded.offsets.to_numpy()[1:].astype(np.int64)
+            self._offsets.frombytes(ends.tobytes())
+            self._ids.frombytes(encoded.values.to_numpy().tobytes())
 
     def _slot_of(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes % len(self._slots)).view(np.int64)
