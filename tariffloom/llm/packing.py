@@ -76,7 +76,8 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 20_000) -> DataFrame
     # Once stored, these numbers outlast any retry. Only they and the keys go to the pools.
     number = F.monotonically_increasing_id().alias("number")
     stored = materialize(unplaced.select(number, *keys, F.struct("*").alias("row")), "pieces")
-    pools = max(1, -(-stored.count() // pool_size))
+    shards = Shards.holding(stored.drop("row"), keys, F.lit(1), pool_size)
+    pools = shards.count
 
     def place(pool, members):
         lengths = members["length"].to_pylist()
@@ -93,8 +94,7 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 20_000) -> DataFrame
             "offset": (before[:-1] - before[bounds[sequence]])[slot],
         }
 
-    schema = "number long, sequence_id long, offset long"
-    places = Shards(stored.drop("row"), pools, keys).map(place, schema)
+    places = shards.map(place, "number long, sequence_id long, offset long")
     return stored.join(never_broadcast(places), "number").select("row.*", "sequence_id", "offset")
 
 

@@ -13,13 +13,14 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tariffloom.llm.arrays import Tally, changes, run_offsets, sort_with_order, values_at
 from tariffloom.llm.texts import lists
+from tariffloom.sources.workspace import materialize
 
 Rows = pa.Table | pa.RecordBatch
 Columns = dict[str, np.ndarray | pa.Array | pa.ChunkedArray | list]
@@ -29,6 +30,9 @@ TALLIES = "address long, sender long, keys array<long>, counts array<long>"
 REQUESTS = "address long, sender long, keys array<long>"
 REPLIES = "address long, sender long, keys array<long>, answers array<double>"
 
+# What a row takes beside its text, so that empty texts fill shards too.
+_ROW_BYTES = 16
+
 
 @dataclass(frozen=True)
 class Shards:
@@ -45,8 +49,25 @@ class Shards:
     @classmethod
     def of_texts(cls, docs: DataFrame, shard_bytes: int) -> "Shards":
         """Shards with about ``shard_bytes`` of text, or smaller ones if cores would stay idle."""
-        total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        return cls(docs, shard_count(docs, total, shard_bytes))
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        return cls.holding(docs, cls.keys, F.octet_length("text") + _ROW_BYTES, shard_bytes, cores)
+
+    @classmethod
+    def holding(
+        cls, rows: DataFrame, keys: Sequence[str], size: Column, per_shard: int, at_least: int = 1
+    ) -> "Shards":
+        """Shards in each of which the ``size`` of the rows adds up to about ``per_shard``.
+
+        No hash can part rows with equal keys. If the repeats of one would overfill a shard, all
+        rows get a serial number as a last key, and are stored so that it outlasts any retry.
+        """
+        alike = rows.groupBy(F.xxhash64(*keys))
+        sizes = alike.agg(F.sum(size).alias("total"), (F.sum(size) - F.max(size)).alias("repeats"))
+        total, repeats = sizes.selectExpr("nvl(sum(total), 0)", "nvl(max(repeats), 0)").first()
+        if repeats > per_shard:
+            numbered = rows.withColumn("serial", F.monotonically_increasing_id())
+            rows, keys = materialize(numbered, "numbered"), (*keys, "serial")
+        return cls(rows, max(at_least, -(-total // per_shard)), keys)
 
     def map(self, step: Callable[[int, pa.Table], Columns], schema: str | StructType) -> DataFrame:
         """Apply ``step`` to the number and rows of each shard."""

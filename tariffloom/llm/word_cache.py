@@ -7,9 +7,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tariffloom.llm.arrays import offsets_of, ranges
-from tariffloom.llm.shards import Shards
+from tariffloom.llm.shards import shard_count
 from tariffloom.llm.texts import Spans, Texts, id_and_text, lists
 
 _TASK_BYTES = 128 << 20
@@ -25,7 +26,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def in_long_tasks(docs: DataFrame) -> DataFrame:
     """Ids and texts, with small splits combined so that each task's cache pays for itself."""
     texts = docs.select(id_and_text())
-    return texts.coalesce(Shards.of_texts(texts, _TASK_BYTES).count)
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return texts.coalesce(shard_count(texts, total, _TASK_BYTES))
 
 
 class WordCache:
