@@ -12,9 +12,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tariffloom.llm.shards import map_batches
 from tariffloom.llm.texts import Spans, Texts, chunks
@@ -46,17 +47,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
-        table, splitter = PrefixTable(Vocabulary(shared.value)), regex.compile(SPLIT_PATTERN)
-
-        def encode_words(words):
-            split = [splitter.findall(word) for word in words]
-            # In sorted order, each piece reuses the table of the prefix it shares with the last.
-            pieces = sorted({piece for pieces in split for piece in pieces})
-            ids = {piece: table.rewrite(piece.encode()).ids() for piece in pieces}
-            joined = [[token for piece in pieces for token in ids[piece]] for pieces in split]
-            return pa.array(joined, pa.list_(pa.int32()))
-
-        cache = WordCache(encode_words)
+        cache = WordCache(_WordEncoder(shared.value))
         for chunk in chunks(batches):
             texts = Texts.of(chunk["text"])
             yield {"doc_id": chunk["doc_id"], "ids": cache.encode(texts, _spaced_words(texts))}
@@ -197,6 +188,35 @@ class PrefixTable:
                     break
 
 
+class _WordEncoder:
+    """Splits words by the pattern and reads the ids of their pieces from one prefix table.
+
+    The pattern runs in the ``tokenizers`` library, which has the same letters and digits as
+    ``tiktoken``. The ``regex`` module follows a later Unicode version and would cut elsewhere.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._table = PrefixTable(Vocabulary(ranks))
+        self._splitter = Split(Regex(SPLIT_PATTERN), "isolated")
+
+    def __call__(self, words: list[str]) -> pa.ListArray:
+        split = list(map(self._pieces, words))
+        # In sorted order, each piece reuses the table of the prefix it shares with the last.
+        pieces = sorted({piece for pieces in split for piece in pieces})
+        ids = {piece: self._table.rewrite(piece.encode()).ids() for piece in pieces}
+        joined = [[token for piece in pieces for token in ids[piece]] for pieces in split]
+        return pa.array(joined, pa.list_(pa.int32()))
+
+    def _pieces(self, word: str) -> list[str]:
+        """Most words are letters with at most one mark after them, and need no search."""
+        bare = word.removeprefix(" ")
+        if bare.isalpha():
+            return [word]
+        if bare[:-1].isalpha() and bare[-1] in ".,;:!?":
+            return [word[:-1], word[-1]]
+        return [piece for piece, _ in self._splitter.pre_tokenize_str(word)]
+
+
 def _spaced_words(texts: Texts) -> Spans:
     """Cut before each space that leads a word, where the split pattern is sure to cut as well."""
     cuts = np.zeros(len(texts.data) + 1, bool)

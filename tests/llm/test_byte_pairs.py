@@ -44,6 +44,16 @@ def test_texts_encode_as_the_library_does_and_decode_again(spark, vocabulary):
     )
 
 
+def test_every_character_is_of_the_kind_that_the_library_takes_it_for(spark, vocabulary):
+    # An apostrophe begins a piece after a letter or digit, and joins anything else.
+    codes = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]
+    words = [f" {chr(code)}'s" for code in codes]
+    rows = [(i, "".join(words[i : i + 4096])) for i in range(0, len(words), 4096)]
+    found = dict(byte_pairs.encode(frame(spark, rows), vocabulary.ranks).collect())
+    expected = library(vocabulary, byte_pairs.SPLIT_PATTERN).encode_ordinary
+    assert [i for i, text in rows if found[i] != expected(text)] == []
+
+
 def test_an_empty_table_and_an_unknown_id(spark, vocabulary):
     assert byte_pairs.encode(frame(spark, []), vocabulary.ranks).count() == 0
     unknown = spark.range(1).selectExpr("array(int(id) + 99999) AS ids")
