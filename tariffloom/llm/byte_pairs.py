@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
+from tariffloom.llm.arrays import offsets_of
 from tariffloom.llm.shards import map_batches
-from tariffloom.llm.texts import Spans, Texts, chunks
+from tariffloom.llm.texts import Spans, Texts, chunks, id_and_text
 from tariffloom.llm.word_cache import WordCache, in_long_tasks
 
+ENCODINGS = "doc_id long, ids array<int>"
+
 # Cuts a text into the pieces that are encoded separately, as in GPT-2.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -52,7 +55,29 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             texts = Texts.of(chunk["text"])
             yield {"doc_id": chunk["doc_id"], "ids": cache.encode(texts, _spaced_words(texts))}
 
-    return map_batches(in_long_tasks(docs), run, "doc_id long, ids array<int>")
+    return map_batches(in_long_tasks(docs), run, ENCODINGS)
+
+
+def apply_edits(edits: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``doc_id`` and the ``ids`` that :func:`encode` would give each text after an edit.
+
+    A row has the ``ids`` that a text was encoded to, and the ``text`` that replaces its code points
+    from ``start`` up to ``end``. Only the words that the edit touches are encoded again. A null
+    ``start`` appends, an ``end`` that is null or too early inserts, and places outside the text
+    move to its edge. Null ids and a null text count as empty.
+    """
+    shared = edits.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches):
+        editor = _Editor(shared.value)
+        for batch in batches:
+            places = zip(*(batch[name].to_pylist() for name in ("start", "end", "text")))
+            edited = [editor.edit(ids.as_py(), *edit) for ids, edit in zip(batch["ids"], places)]
+            yield {"doc_id": batch["doc_id"], "ids": edited}
+
+    places = (F.col(name).cast("long") for name in ("start", "end"))
+    ids = F.expr("CAST(coalesce(ids, array()) AS array<int>) AS ids")
+    return map_batches(edits.select(*id_and_text(), ids, *places), run, ENCODINGS)
 
 
 def decode(ids: Column | str, ranks: dict[bytes, int]) -> Column:
@@ -217,6 +242,30 @@ class _WordEncoder:
         return [piece for piece, _ in self._splitter.pre_tokenize_str(word)]
 
 
+class _Editor:
+    """Splices the ids of an edit's surroundings into a text's ids."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._encoder = _WordEncoder(ranks)
+        self._spellings = {rank: token for token, rank in ranks.items()}
+
+    def edit(self, ids: list[int], start: int | None, end: int | None, new: str) -> np.ndarray:
+        tokens = [self._spellings[token] for token in ids]
+        data = b"".join(tokens)
+        text = data.decode()
+        start = len(text) if start is None else max(start, 0)
+        start, end = (len(text[:place].encode()) for place in (start, max(start, end or 0)))
+
+        # A cut still holds if the edit spares its space and the byte after that.
+        cuts = _spaced_words(Texts.of(pa.array([data]))).starts[1:]
+        first = cuts[cuts + 2 <= start].max(initial=0)
+        last = cuts[cuts >= end].min(initial=len(data))
+        touched = data[first:start].decode() + new + data[end:last].decode()
+        before, after = np.searchsorted(offsets_of(list(map(len, tokens))), [first, last])
+        spliced = ids[:before] + self._encoder([touched])[0].as_py() + ids[after:]
+        return np.array(spliced, np.int32)
+
+
 def _spaced_words(texts: Texts) -> Spans:
     """Cut before each space that leads a word, where the split pattern is sure to cut as well."""
     cuts = np.zeros(len(texts.data) + 1, bool)

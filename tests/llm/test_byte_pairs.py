@@ -1,6 +1,7 @@
 """Byte-pair encoding agrees with the tiktoken library and decodes to the text."""
 
 import base64
+import random
 
 import pyarrow as pa
 import pytest
@@ -13,9 +14,10 @@ from tariffloom.llm.byte_pairs import PrefixTable, Vocabulary
 from tariffloom.llm.queries import BYTE_PAIR_RANKS
 from tariffloom.llm.texts import Texts
 from tariffloom.llm.word_cache import WordCache, tokenizer_file
-from tests.llm.corpora import frame, odd_rows, unordered
+from tests.llm.corpora import frame, odd_rows, prose, unordered
 
 PIECES = st.text("aaeethn é漢-0", max_size=120)
+EDITS = "doc_id long, ids array<int>, start int, end int, text string"
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +80,41 @@ def test_editing_is_exact(vocabulary, unsplit, head, old, new, tail):
     assert table.ids() == unsplit.encode_ordinary(head + new + 5 * tail)
 
 
+def test_edited_ids_are_those_of_the_edited_text(spark, vocabulary):
+    rng, encode = random.Random(3), library(vocabulary, byte_pairs.SPLIT_PATTERN).encode_ordinary
+    parts = [" ", " ", "  ", "\n", "\xa0", "the", "re", "'", "s", "é", "漢", "😀", "12", "."]
+
+    def jumble(most):
+        return "".join(rng.choices(parts, k=rng.randrange(most)))
+
+    rows, expected = [], {}
+    for i, text in enumerate([prose(1, 30_000), *(jumble(25) for _ in range(3000))]):
+        start, new = rng.randint(0, len(text)), jumble(4)
+        end = start + rng.randrange(6)
+        rows.append((i, encode(text), start, end, new))
+        expected[i] = encode(text[:start] + new + text[end:])
+    edits = spark.createDataFrame(rows, EDITS).coalesce(2)
+    assert dict(byte_pairs.apply_edits(edits, vocabulary.ranks).collect()) == expected
+
+
+def test_edits_with_nulls_and_places_outside_the_text(spark, vocabulary):
+    encode = library(vocabulary, byte_pairs.SPLIT_PATTERN).encode_ordinary
+    old = encode("one two")
+    cases = [
+        ((old, None, None, "fold"), "one twofold"),
+        ((old, 3, None, "s"), "ones two"),
+        ((old, 3, 1, "s"), "ones two"),
+        ((old, -4, 4, None), "two"),
+        ((old, 50, 60, "!"), "one two!"),
+        ((None, 0, 5, "new"), "new"),
+        ((None, None, None, None), ""),
+    ]
+    edits = spark.createDataFrame([(None, *edit) for edit, _ in cases], EDITS).coalesce(1)
+    found = byte_pairs.apply_edits(edits, vocabulary.ranks).collect()
+    assert list(map(tuple, found)) == [(None, encode(text)) for _, text in cases]
+    assert byte_pairs.apply_edits(edits.limit(0), vocabulary.ranks).count() == 0
+
+
 def test_ranks_must_cover_every_byte(tmp_path):
     (tmp_path / "ranks").write_bytes(base64.b64encode(b"a") + b" 0\n")
     with pytest.raises(ValueError, match="some byte"):
