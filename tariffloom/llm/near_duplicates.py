@@ -11,7 +11,9 @@ shingles, so similar texts reach a number of collisions that others rarely do.
    once rather than once per list. Cells are cut into blocks of bounded size.
 4. The retained candidates are confirmed on their full shingle sets. Tasks return spanning links
    only, never all pairs, and connected components join them up.
-5. Texts that their own block did not link to the cell's leader meet the other blocks as well.
+5. Texts that their own block did not link to the cell's leader meet the other blocks as well. The
+   shingles that such a text shares with no other limit how long its partners can be, so filled-in
+   copies of a form, which are all alike but not alike enough, are not compared at all.
 """
 
 import math
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from tariffloom.llm.arrays import (
     GOLDEN,
     changes,
+    count_per_part,
     mix,
     offsets_of,
     owners,
@@ -54,6 +57,7 @@ _POSTED = """
     sketch array<short>
 """
 _SIGNATURES_PER_SHARD = 16_384
+_SHARD_BYTES = 4 << 20
 _MATRIX_CELLS = 1 << 22
 
 
@@ -73,6 +77,10 @@ class Similarity:
     block_texts: int = 512
     block_shingles: int = 500_000
 
+    def __post_init__(self) -> None:
+        if not 0 < self.percent <= 100:
+            raise ValueError("The similarity must be from 1 to 100 percent.")
+
     @property
     def threshold(self) -> int:
         """The number of collisions that a candidate pair must reach."""
@@ -209,19 +217,22 @@ def _linked_roots(posted: DataFrame, texts: DataFrame, similarity: Similarity) -
     leads = F.col("digest") == F.col("cell")
 
     def links(tiles):
-        tiles = tiles.select("digest", "side", F.xxhash64("cell", "low", "high").alias("tile"))
+        tiles = tiles.select("digest", "side", F.xxhash64("cell", "one", "other").alias("tile"))
         candidates = _candidate_groups(tiles.join(never_broadcast(posted), "digest"), similarity)
         return _confirmed_links(candidates.join(never_broadcast(texts), "digest"), similarity)
 
-    blocks = look_up(members, _block_counts(members, "blocks"), ["cell"])
-    own = F.when(leads, F.expr("sequence(0L, blocks - 1)")).otherwise(F.array(_block("blocks")))
-    within = blocks.withColumn("low", F.explode(own)).selectExpr("*", "low AS high", "0 AS side")
+    counts = members.groupBy("cell").agg(F.ceil(F.sum("load")).cast("long").alias("blocks"))
+    blocks, block = look_up(members, counts, ["cell"]), F.expr("pmod(xxhash64(digest), blocks)")
+    own = F.when(leads, F.expr("sequence(0L, blocks - 1)")).otherwise(F.array(block))
+    within = blocks.withColumn("one", F.explode(own)).selectExpr("*", "one AS other", "0 AS side")
     roots = group_roots(links(within))
 
-    divided = materialize(blocks.where("blocks > 1").drop("blocks"), "divided-cells")
-    if divided.isEmpty():
+    unsettled = materialize(_unsettled_cells(blocks.where("blocks > 1"), roots), "unsettled-cells")
+    if unsettled.isEmpty():
         return roots
-    return group_roots(roots.union(links(_tiles_across_blocks(divided, roots))))
+    limits = _partner_limits(texts.join(unsettled, "digest", "semi"), similarity)
+    members = materialize(look_up(unsettled, limits, ["digest"]), "partner-limits")
+    return group_roots(roots.union(links(_tiles_across_blocks(members))))
 
 
 def _cell_members(posted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -242,39 +253,72 @@ def _cell_members(posted: DataFrame, similarity: Similarity) -> DataFrame:
     return led.select("cell", "digest", "load").distinct()
 
 
-def _block_counts(members: DataFrame, name: str) -> DataFrame:
-    return members.groupBy("cell").agg(F.ceil(F.sum("load")).cast("long").alias(name))
+def _unsettled_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """All members of the cells in which some are ``loose``: not yet linked with the leader."""
+    rooted = with_root(members.withColumn("node", F.col("digest")), roots)
+    cells = rooted.groupBy("cell").agg(
+        F.expr("max(IF(digest = cell, root, NULL)) AS leading_root"),
+        F.expr("min(root) != max(root) AS unsettled"),
+    )
+    unsettled = look_up(rooted, cells.where("unsettled"), ["cell"])
+    return unsettled.selectExpr("cell", "digest", "load", "root != leading_root AS loose")
+
+
+def _partner_limits(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's ``n_shingles``, and as ``partner_limit`` the most that a linked one can have.
+
+    Sets of sizes a and b with c common shingles link if c * (100 + percent) >= percent * (a + b),
+    and c is at most the number of shingles that the first shares with any other of ``texts``.
+    """
+    width, percent = similarity.width, similarity.percent
+    shards = Shards.holding(texts, ["digest"], F.octet_length("text"), _SHARD_BYTES)
+    buckets = shards.count
+
+    def count(shard, rows):
+        return tallies(shard, buckets, _shingle_sets(Texts.of(rows["text"]), width)[0])
 
+    def bound(_, rows, replies):
+        shingles, offsets = _shingle_sets(Texts.of(rows["text"]), width)
+        sizes, shared = np.diff(offsets), count_per_part(answers(replies)(shingles) > 0, offsets)
+        limits = shared * (100 + percent) // percent - sizes
+        return {"digest": rows["digest"], "n_shingles": sizes, "partner_limit": limits}
 
-def _block(count: str) -> Column:
-    return F.pmod(F.xxhash64("digest"), F.col(count))
+    schema = "digest string, n_shingles long, partner_limit long"
+    return shards.map_with(repeated_keys(shards.map(count, TALLIES)), bound, schema)
 
 
-def _tiles_across_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pair up the blocks of a cell, except those whose texts are all linked with its leader.
+def _tiles_across_blocks(members: DataFrame) -> DataFrame:
+    """Let each loose text of a cell meet all texts there that are within its ``partner_limit``.
 
-    Texts are dealt anew: the ``loose`` blocks come first, then the ``linked`` ones.
+    Loose texts (side 1) queue by falling limit, and all texts (side -1) by rising size. Both
+    queues are cut into blocks, so those that a text must meet are the first of the other queue.
     """
-    rooted = with_root(members.withColumn("node", F.col("digest")), roots).drop("node")
-    components = rooted.groupBy("cell", "root").agg(
-        F.sum("load").alias("load"), F.expr("bool_or(digest = cell) AS leads")
+    sided = members.withColumn("side", F.expr("explode(IF(loose, array(1, -1), array(-1)))"))
+    queued = sided.selectExpr(
+        "cell", "digest", "load", "side", "IF(side = 1, partner_limit, n_shingles) AS size"
+    )
+    sizes = queued.groupBy("cell", "size").agg(
+        F.expr("sum(IF(side = 1, load, 0)) AS seekers"),
+        F.expr("sum(IF(side = -1, load, 0)) AS partners"),
+    )
+    queues = sizes.selectExpr(
+        "*",
+        "sum(seekers) OVER (PARTITION BY cell ORDER BY size DESC) AS seekers_end",
+        "sum(partners) OVER (PARTITION BY cell ORDER BY size) AS partners_end",
     )
-    cells = components.groupBy("cell").agg(
-        F.max_by("root", "leads").alias("leading_root"),
-        F.expr("CAST(ceil(sum(IF(leads, 0, load))) AS long) AS loose"),
-        F.expr("CAST(ceil(sum(IF(leads, load, 0))) AS long) AS linked"),
+    placed = fan_out(queued, queues, ["cell", "size"]).selectExpr(
+        "*",
+        "IF(side = 1, seekers_end, partners_end) AS own_end",
+        "bigint(ceil(IF(side = 1, partners_end, seekers_end))) AS blocks_to_meet",
+        "IF(side = 1, seekers, partners) * pmod(xxhash64(digest), 1000000) / 1000000D AS lead",
     )
-    tiles = fan_out(rooted, cells.where("loose > 0"), ["cell"])
-    tiles = tiles.withColumn("is_loose", F.col("root") != F.col("leading_root"))
-    block = F.when(F.col("is_loose"), _block("loose")).otherwise(F.col("loose") + _block("linked"))
-    met = F.expr("explode(sequence(0L, IF(is_loose, loose + linked, loose) - 1)) AS met")
-    return tiles.select("cell", "digest", block.alias("block"), met).selectExpr(
-        "cell",
-        "digest",
-        "least(block, met) AS low",
-        "greatest(block, met) AS high",
-        "CAST(sign(block - met) AS int) AS side",
+    meetings = placed.where("blocks_to_meet > 0").selectExpr(
+        "*",
+        "bigint(least(floor(own_end - lead), ceil(own_end) - 1)) AS block",
+        "explode(sequence(0L, blocks_to_meet - 1)) AS met",
     )
+    tile = ["IF(side = 1, block, met) AS one", "IF(side = 1, met, block) AS other"]
+    return meetings.selectExpr("cell", "digest", "side", *tile)
 
 
 def _overlaps(size: int, holders: np.ndarray, items: np.ndarray) -> np.ndarray:

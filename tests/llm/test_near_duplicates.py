@@ -1,6 +1,7 @@
 """Near-duplicate groups agree with comparing all pairs."""
 
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -73,19 +74,62 @@ def test_the_threshold_rises_with_the_similarity():
     assert [Similarity(percent).threshold for percent in (80, 85, 100)] == [34, 39, 64]
 
 
-def test_copies_that_resemble_only_their_original_meet_one_block_each(spark, monkeypatch):
-    rng, original = random.Random(7), prose(3, 150).split()
-    rows = [(600, " ".join(original))]
-    for i in range(600):
-        places = rng.sample(range(150), 2)
-        rows.append((i, " ".join(f"w{i}" if n in places else w for n, w in enumerate(original))))
-    tiled, tiles_across_blocks = [], near_duplicates._tiles_across_blocks
+def test_a_similarity_of_nothing_is_refused():
+    with pytest.raises(ValueError, match="1 to 100"):
+        Similarity(0)
+
 
-    def watched(*arguments):
-        tiled.append(tiles_across_blocks(*arguments))
-        return tiled[-1]
+@pytest.fixture
+def tiled(monkeypatch):
+    """The tiles in which texts meet those of other blocks."""
+    made, tiles_across_blocks = [], near_duplicates._tiles_across_blocks
+
+    def watched(members):
+        made.append(tiles_across_blocks(members))
+        return made[-1]
 
     monkeypatch.setattr(near_duplicates, "_tiles_across_blocks", watched)
+    return made
+
+
+def filled_in(form, mark, places):
+    return " ".join(f"w{mark}" if n in places else word for n, word in enumerate(form))
+
+
+def test_copies_that_resemble_only_their_original_meet_one_block_each(spark, tiled):
+    rng, original = random.Random(7), prose(3, 150).split()
+    rows = [(i, filled_in(original, i, rng.sample(range(150), 2))) for i in range(600)]
+    rows.append((600, " ".join(original)))
     found = near_duplicate_groups(frame(spark, rows), Similarity(85, block_texts=32))
     assert {row.component_id for row in found.collect()} == {0}
-    assert [tiles.count() for tiles in tiled] == [0]
+    assert tiled == []
+
+
+def test_a_crowd_just_short_of_the_bound_is_not_compared_and_loses_no_link(spark, tiled):
+    rng, form = random.Random(8), prose(4, 150).split()
+    fields = [rng.sample(range(5, 145, 6), 3) for _ in range(600)]
+    texts = [filled_in(form, i, places) for i, places in enumerate(fields)]
+    texts += [" ".join(form), " ".join(form[:135]), texts[0] + " more", texts[1].split(" ", 9)[9]]
+    rows = list(enumerate(texts))
+    found = near_duplicate_groups(frame(spark, rows), Similarity(85, block_texts=16))
+    assert unordered(found.drop("digest").collect()) == unordered(groups_by_brute_force(rows, 85))
+    (tiles,) = tiled
+    assert tiles.count() < 3 * tiles.select("cell", "digest").distinct().count()
+
+
+def test_tiles_are_small_and_hold_every_pair_within_the_limit(spark):
+    rng = random.Random(9)
+    rows = [
+        (f"cell {i % 2}", str(i), rng.random() < 0.6, rng.randrange(40, 48), rng.randrange(36, 50))
+        for i in range(400)
+    ]
+    schema = "cell string, digest string, loose boolean, n_shingles long, partner_limit long"
+    members = spark.createDataFrame(rows, schema).selectExpr("*", "0.1 AS load")
+    tiles, sizes = defaultdict(set), Counter()
+    for cell, digest, side, *tile in near_duplicates._tiles_across_blocks(members).collect():
+        tiles[digest, side].add((cell, *tile))
+        sizes[(cell, *tile)] += 1
+    assert max(sizes.values()) <= 40
+    for cell, digest, loose, _, limit in rows:
+        partners = [row[1] for row in rows if loose and row[0] == cell and row[3] <= limit]
+        assert all(tiles[digest, 1] & tiles[partner, -1] for partner in partners)
