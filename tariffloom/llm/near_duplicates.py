@@ -59,6 +59,8 @@ _POSTED = """
 _SIGNATURES_PER_SHARD = 16_384
 _SHARD_BYTES = 4 << 20
 _MATRIX_CELLS = 1 << 22
+# A cell is summed and joined in this many parts, so a window over it has at most as many rows.
+_CELL_SALTS = 128
 
 
 @dataclass(frozen=True)
@@ -214,6 +216,7 @@ def _texts_of(posted: DataFrame, texts: DataFrame) -> DataFrame:
 def _linked_roots(posted: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked digest as ``node``, with the ``root`` of its component."""
     members = materialize(_cell_members(posted, similarity), "cells")
+    blocks = materialize(_with_block_counts(members), "blocks")
     leads = F.col("digest") == F.col("cell")
 
     def links(tiles):
@@ -221,8 +224,7 @@ def _linked_roots(posted: DataFrame, texts: DataFrame, similarity: Similarity) -
         candidates = _candidate_groups(tiles.join(never_broadcast(posted), "digest"), similarity)
         return _confirmed_links(candidates.join(never_broadcast(texts), "digest"), similarity)
 
-    counts = members.groupBy("cell").agg(F.ceil(F.sum("load")).cast("long").alias("blocks"))
-    blocks, block = look_up(members, counts, ["cell"]), F.expr("pmod(xxhash64(digest), blocks)")
+    block = F.expr("pmod(xxhash64(digest), blocks)")
     own = F.when(leads, F.expr("sequence(0L, blocks - 1)")).otherwise(F.array(block))
     within = blocks.withColumn("one", F.explode(own)).selectExpr("*", "one AS other", "0 AS side")
     roots = group_roots(links(within))
@@ -253,14 +255,31 @@ def _cell_members(posted: DataFrame, similarity: Similarity) -> DataFrame:
     return led.select("cell", "digest", "load").distinct()
 
 
+def _with_block_counts(members: DataFrame) -> DataFrame:
+    """Give each member a ``salt``, and the number of ``blocks`` that its cell is cut into."""
+    salted = members.withColumn("salt", F.pmod(F.xxhash64("digest"), F.lit(_CELL_SALTS)))
+    parts = salted.groupBy("cell", "salt").agg(F.sum("load").alias("load"))
+    counts = parts.selectExpr(
+        "cell", "salt", "bigint(ceil(sum(load) OVER (PARTITION BY cell))) AS blocks"
+    )
+    return look_up(salted, counts, ["cell", "salt"])
+
+
 def _unsettled_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
     """All members of the cells in which some are ``loose``: not yet linked with the leader."""
     rooted = with_root(members.withColumn("node", F.col("digest")), roots)
-    cells = rooted.groupBy("cell").agg(
+    parts = rooted.groupBy("cell", "salt").agg(
         F.expr("max(IF(digest = cell, root, NULL)) AS leading_root"),
-        F.expr("min(root) != max(root) AS unsettled"),
+        F.min("root").alias("low"),
+        F.max("root").alias("high"),
+    )
+    cells = parts.selectExpr(
+        "cell",
+        "salt",
+        "max(leading_root) OVER (PARTITION BY cell) AS leading_root",
+        "min(low) OVER (PARTITION BY cell) != max(high) OVER (PARTITION BY cell) AS unsettled",
     )
-    unsettled = look_up(rooted, cells.where("unsettled"), ["cell"])
+    unsettled = look_up(rooted, cells.where("unsettled"), ["cell", "salt"])
     return unsettled.selectExpr("cell", "digest", "load", "root != leading_root AS loose")
 
 
