@@ -27,6 +27,8 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 _PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))
 _LETTERS = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
+# The first UTF-8 bytes of the combining accents, U+0300 to U+036F.
+_BEGINS_ACCENT = np.isin(np.arange(256), [0xCC, 0xCD])
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -161,11 +163,16 @@ def _ids(tokenizer: Tokenizer, words: list[str], step: int = 128) -> pa.ListArra
 
 
 def _cacheable_words(texts: Texts, caseless: bool) -> tuple[Texts, Spans]:
-    """Words without what only multiplies their spellings: punctuation and a capital initial."""
+    """Words without what only multiplies their spellings: punctuation and a capital initial.
+
+    A capital stays before a combining accent, since some accents compose with the small letter
+    only, and the tokenizer composes before it changes case.
+    """
     words = texts.words()
     if caseless:
         data = texts.data.copy()
-        data[words.starts] = texts.lower().data[words.starts]
+        initials = words.starts[~_BEGINS_ACCENT[data.take(words.starts + 1, mode="clip")]]
+        data[initials] = texts.lower().data[initials]
         texts = Texts(data, texts.offsets)
     marks = np.flatnonzero(_PUNCTUATION[texts.data])
     cuts = marks[_LETTERS[texts.data[marks - 1]] & ~np.isin(marks, texts.offsets, kind="table")]

@@ -19,6 +19,7 @@ def test_pieces_and_their_places(spark):
     path, capacity = tokenizer_file(PACKING_TOKENIZER), 128
     rows = [(i, prose(i, i)) for i in range(70)] + odd_rows()
     rows += [(70, "a " * 127), (71, "a " * 128), (72, "end"), (73, ". <|ENDOFTEXT|> x.$ y.'s É")]
+    rows += [(74, "H\u0331a J\u030ca T\u0308a T\u0344a W\u030aa Y\u030aa A\u030aa J")]
     tokenizer, expected = Tokenizer.from_file(path), []
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
