@@ -133,9 +133,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = near_duplicate_groups(docs, similarity).where("kept")
     rows = docs.select(*id_and_text(), F.struct("*").alias("row"))
     rows = rows.select(_identity(F.md5("text")), "row")
-    staying = rows.join(kept.select(_identity(F.col("digest"))), "identity", "semi")
-    chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-    return staying.groupBy("identity").agg(chosen).select("row.*")
+    # Aggregated before the join, a row's repeats are combined by the tasks that read them.
+    once = rows.groupBy("identity").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return once.join(kept.select(_identity(F.col("digest"))), "identity", "semi").select("row.*")
 
 
 def _identity(digest: Column) -> Column:
@@ -206,11 +206,16 @@ def _prefixes(signatures: Shards, similarity: Similarity) -> DataFrame:
 
 
 def _texts_of(posted: DataFrame, texts: DataFrame) -> DataFrame:
-    """One text per posted digest. Matching the id too spreads its exact copies over all tasks."""
+    """One text per posted digest.
+
+    Matching the id too spreads a text's exact copies over all tasks, and repeats with the same id
+    are combined before they are shuffled.
+    """
     digest = F.col("digest")
     named = texts.withColumn("digest", F.md5("text")).select(_identity(digest), "digest", "text")
-    wanted = named.join(posted.select(_identity(digest)), "identity", "semi")
-    return materialize(wanted.dropDuplicates(["identity"]).drop("identity"), "candidate-texts")
+    once = named.dropDuplicates(["identity"])
+    wanted = once.join(posted.select(_identity(digest)), "identity", "semi")
+    return materialize(wanted.drop("identity"), "candidate-texts")
 
 
 def _linked_roots(posted: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

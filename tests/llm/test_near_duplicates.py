@@ -9,6 +9,8 @@ import pytest
 from tariffloom.llm import near_duplicates
 from tariffloom.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import ascii_lower, frame, odd_rows, prose, unordered, words_of
+from tests.support.query_plans import physical_plan
+from tests.support.sessions import settings
 
 
 def groups_by_brute_force(rows, percent):
@@ -66,6 +68,16 @@ def test_the_bound_itself_links_and_one_row_of_a_group_stays(spark):
     assert unordered(kept.select("doc_id", "text").collect()) == unordered(expected)
 
 
+def test_the_repeats_of_a_row_are_combined_before_they_are_shuffled(spark):
+    distinct = [(i, prose(i, 40)) for i in range(20)]
+    docs = frame(spark, distinct + distinct[:1] * 10)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs).select("doc_id", "text")
+        plan = physical_plan(kept)
+        assert unordered(kept.collect()) == unordered(distinct)
+    assert plan.index("LeftSemi") < plan.index("Exchange") < plan.index("partial_min_by")
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(frame(spark, [])).count() == 0
 
