@@ -6,7 +6,10 @@ with the replies in a later step. Keys with one sender and address share a row,
 nothing is broadcast, and however frequent a key is, it costs one entry per shard.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -74,7 +77,8 @@ class Shards:
         order, types = [(key, "ascending") for key in self.keys], _arrow_schema(schema)
 
         def run(key, rows):
-            return pa.table(step(key[0].as_py(), rows.sort_by(order)), types)
+            with _releasing_memory():
+                return pa.table(step(key[0].as_py(), rows.sort_by(order)), types)
 
         return self._grouped().applyInArrow(run, schema)
 
@@ -88,7 +92,8 @@ class Shards:
         order, types = [(key, "ascending") for key in self.keys], _arrow_schema(schema)
 
         def run(key, rows, received):
-            return pa.table(step(key[0].as_py(), rows.sort_by(order), received), types)
+            with _releasing_memory():
+                return pa.table(step(key[0].as_py(), rows.sort_by(order), received), types)
 
         return self._grouped().cogroup(mail.groupBy("address")).applyInArrow(run, schema)
 
@@ -111,8 +116,9 @@ def map_batches(
     types = _arrow_schema(schema)
 
     def run(batches):
-        for columns in step(batches):
-            yield from pa.table(columns, types).to_batches()
+        with _releasing_memory():
+            for columns in step(batches):
+                yield from pa.table(columns, types).to_batches()
 
     return rows.mapInArrow(run, schema)
 
@@ -211,5 +217,18 @@ def _reply(mail: DataFrame, reader: Callable[[int, np.ndarray, np.ndarray], Look
     return stream_groups(mail, "address", serve, REPLIES, order=["asks"])
 
 
+@contextmanager
+def _releasing_memory() -> Iterator[None]:
+    """Afterwards, hand the memory that Arrow and the C library have freed back to the system.
+
+    Spark keeps Python workers between tasks, several per core where steps are chained. Each would
+    otherwise go on holding as much as its largest step needed.
+    """
+    yield
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _arrow_schema(schema: str | StructType) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
