@@ -4,12 +4,23 @@ Where an operator returns texts or token ids, its report here has their digests
 two runs can be compared without keeping the corpus twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffloom.llm import byte_pairs, licences, main_text, packing, ppm, quality
+from tariffloom.llm import (
+    byte_pairs,
+    licences,
+    main_text,
+    manifest,
+    packing,
+    personal_data,
+    ppm,
+    quality,
+    spelling,
+)
 from tariffloom.llm.licence_templates import NAMES
 from tariffloom.llm.near_duplicates import Similarity, near_duplicate_groups
+from tariffloom.llm.recognizers import RECOGNIZERS
 from tariffloom.llm.repeated_bytes import remove_repeated_bytes
 from tariffloom.llm.repeated_words import remove_repeated_words
 from tariffloom.llm.word_cache import tokenizer_file
@@ -123,3 +134,54 @@ def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(sort_array(array_distinct(matches.label)), ',') AS labels",
         "coalesce(array_max(matches.score), 0D) AS score",
     )
+
+
+def manifest_audit(docs: DataFrame, presented_text: str) -> DataFrame:
+    """Build the documents' manifest, and hold against it each row with another column as its text.
+
+    A row is ``verified`` if that text, the row's other fields and its proof lead to the root.
+    """
+    fields = [presented_text if name == "text" else name for name in manifest.FIELDS]
+    built = manifest.Manifest.build(docs, note=manifest.leaf(fields))
+    siblings = F.transform("proof", lambda step: F.concat(step.before, step.after))
+    return built.verify(built.entries, "note").select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf in the corpus's manifest, and the proof that ties it to the root."""
+    proven = manifest.Manifest.build(read_table(spark, data_dir)).prove()
+    return proven.select("doc_id", "source", "leaf", "subroot", "root", "proof")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the four base kinds."""
+
+    def listed(spans: str) -> Column:
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
+
+    counts = (
+        F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}")
+        for kind in (recognizer.kind for recognizer in RECOGNIZERS if recognizer.base)
+    )
+    found = personal_data.find(read_table(spark, data_dir))
+    return found.withColumn("base", F.filter("spans", lambda span: span.base)).select(
+        "doc_id",
+        *counts,
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's words, each with the more common spelling that it is a variant of."""
+    runs = spelling.word_runs(read_table(spark, data_dir))
+    return spelling.group_variants(spelling.count_words(runs))

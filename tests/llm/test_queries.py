@@ -13,14 +13,17 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from tariffloom.llm import byte_pairs, licences, queries
+from tariffloom.llm import byte_pairs, licences, manifest, queries
 from tariffloom.llm.__main__ import main
 from tariffloom.llm.word_cache import tokenizer_file
 from tests.llm.corpora import ascii_lower, unordered, words_of
+from tests.llm.test_manifest import leaf_of, proofs_by_brute_force
 from tests.llm.test_near_duplicates import groups_by_brute_force
+from tests.llm.test_personal_data import BASE_RULES, base_spans_by_brute_force
 from tests.llm.test_ppm import tokens_of
 from tests.llm.test_quality import measures_by_brute_force
 from tests.llm.test_repeats import removed_by_brute_force
+from tests.llm.test_spelling import frequent, runs_of, variants_by_brute_force
 from tests.support.query_plans import assert_scalable, physical_plan
 
 
@@ -139,3 +142,25 @@ def test_licence_report(spark, sample_dir, report, texts):
         assert row.score == bool(row.labels)
     plan = physical_plan(queries.licence_report(spark, sample_dir))
     assert not re.search("Exchange|Python|Arrow", plan)
+
+
+def test_manifest_proofs(report, sample_dir):
+    table = pq.read_table(f"{sample_dir}/documents.parquet", columns=list(manifest.FIELDS))
+    expected = proofs_by_brute_force([tuple(row.values()) for row in table.to_pylist()])
+    found = [(*row[:5], list(map(tuple, row.proof))) for row in report(queries.manifest_proofs)]
+    assert unordered(found) == unordered((*row[:2], leaf_of(row), *rest) for row, *rest in expected)
+
+
+def test_personal_data_report(report, texts):
+    rows = report(queries.personal_data_report)
+    assert sorted(row.doc_id for row in rows) == sorted(texts) and any(row.spans for row in rows)
+    for row in rows:
+        base = base_spans_by_brute_force(texts[row.doc_id])
+        kinds, listed = Counter(span[0] for span in base), [":".join(map(str, s)) for s in base]
+        assert row[1:6] == (*(kinds[kind] for kind in BASE_RULES), digest(",".join(listed)))
+        assert [span for span in row.spans.split(",") if span in listed] == listed
+
+
+def test_spelling_variants(report, texts):
+    counts = frequent(run for text in texts.values() for run in runs_of(text))
+    assert unordered(report(queries.spelling_variants)) == unordered(variants_by_brute_force(counts))
