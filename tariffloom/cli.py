@@ -35,7 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tariffloom").setLevel(logging.INFO)
-    spark = tuned(SparkSession.builder.appName(f"tariffloom {name}").getOrCreate())
+    builder = SparkSession.builder.appName(f"tariffloom {name}")
+    spark = tuned(builder.config("spark.scheduler.mode", "FAIR").getOrCreate())
     for table, source in options.pop("sources"):
         spark.conf.set(f"{INPUT_PREFIX}.{table}", source)
 
@@ -67,7 +68,8 @@ def build_parser() -> ArgumentParser:
             default=[],
             type=_table_source,
             metavar="TABLE=SOURCE",
-            help="take a table from parquet:PATH, csv:PATH, table:NAME or database:NAME:SQL",
+            help="take a table from parquet:PATH, csv:PATH, csv-lines:PATH, csv-lenient:PATH,"
+            " table:NAME or database:NAME:SQL",
         )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

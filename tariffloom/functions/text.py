@@ -2,11 +2,30 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _TIMESTAMP_PATTERN = (
     r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{3})?\z"
 )
 
+_ISO_DATE = r"[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}"
+_ISO_TIME = rf"{_ISO_DATE}([ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]+)?)?)?"
+_ISO_FORMS = {
+    T.DateType(): rf"\A{_ISO_DATE}\z",
+    T.TimestampNTZType(): rf"\A{_ISO_TIME}\z",
+    T.TimestampType(): rf"\A{_ISO_TIME}(Z|[+-][0-9:]+)?\z",
+}
+
+
+def parse_as(text: Column, data_type: T.DataType) -> Column:
+    """Text as a value of any simple type, or null if it is none.
+
+    Dates and times must be whole and in ISO form. A cast alone would read a cut-off '2021-03' as
+    the first of March.
+    """
+    value = text.try_cast(data_type)
+    return F.when(text.rlike(_ISO_FORMS[data_type]), value) if data_type in _ISO_FORMS else value
+
 
 def parse_flag(text: Column) -> Column:
     """True for '1', 'true', 'y' and 'yes' in any ASCII case; false for all else, null included."""

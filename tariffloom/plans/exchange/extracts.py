@@ -41,16 +41,19 @@ def parallel_source_extracts(
     data_dir: str,
     *,
     workers: int = DEFAULT_WORKERS,
+    deadline: float | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Snapshot the sources of a structure run, several at a time, and report on each.
 
-    The output folder can serve as the input folder of later jobs.
+    An extract that takes over ``deadline`` seconds is cancelled, and reported as failed. The output
+    folder can serve as the input folder of later jobs.
     """
     if output_dir and StoragePath(spark, output_dir) == StoragePath(spark, data_dir):
         raise ValueError("A snapshot cannot be saved over the tables that it is taken from.")
     extracts = structure_sources(Inputs(spark, data_dir))
-    return run_extracts(spark, extracts, output_dir or scratch_folder(spark, "extracts"), workers)
+    output_dir = output_dir or scratch_folder(spark, "extracts")
+    return run_extracts(spark, extracts, output_dir, workers, deadline)
 
 
 def templated_reading_extract(

@@ -28,7 +28,8 @@ from tariffloom.operators.registers import CONTRACT_DATES, REGISTER_KEY, TARIFF_
 from tariffloom.operators.relational import fan_out, look_up, spread
 from tariffloom.operators.scheduling import add_schedule, contract_months
 from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
-from tariffloom.sources.parquet_files import save_parquet
+from tariffloom.sources.parquet_files import PARQUET
+from tariffloom.sources.publication import Publication
 from tariffloom.sources.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -68,17 +69,18 @@ def monthly_charge_run(
             cost(per_day, F.col("price_sum")).cast(MONEY).alias("amount"),
         )
     )
-    charges = save_parquet(daily.unionByName(energy), f"{output_dir}/charges")
-
-    unpriced = charges.where("unpriced_days > 0").groupBy(*COMPONENT_KEY, "unit")
-    report = unpriced.agg(
-        F.sum("unpriced_days").alias("register_days"),
-        F.min("cal_month").alias("first_month"),
-        F.max("cal_month").alias("last_month"),
-    )
-    if count := save_parquet(report, f"{output_dir}/unpriced").count():
+    with Publication(spark, output_dir) as outputs:
+        outputs.save("charges", daily.unionByName(energy), PARQUET)
+        unpriced = outputs["charges"].where("unpriced_days > 0").groupBy(*COMPONENT_KEY, "unit")
+        report = unpriced.agg(
+            F.sum("unpriced_days").alias("register_days"),
+            F.min("cal_month").alias("first_month"),
+            F.max("cal_month").alias("last_month"),
+        )
+        outputs.save("unpriced", report, PARQUET)
+    if count := outputs["unpriced"].count():
         logger.warning("%d components have unpriced days; see %s/unpriced.", count, output_dir)
-    return charges
+    return outputs["charges"]
 
 
 def component_margins(spark: SparkSession, data_dir: str) -> DataFrame:

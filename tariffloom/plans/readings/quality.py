@@ -1,7 +1,5 @@
 """Readings that are invalid, missing or late."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,8 @@ from tariffloom.operators.readings import (
 from tariffloom.operators.registers import METER_KEY
 from tariffloom.operators.relational import stack
 from tariffloom.plans.inputs import Inputs
-from tariffloom.sources.concurrency import run_concurrently
-from tariffloom.sources.parquet_files import save_parquet
+from tariffloom.sources.parquet_files import PARQUET
+from tariffloom.sources.publication import Publication
 from tariffloom.sources.workspace import scratch_folder
 
 
@@ -31,14 +29,11 @@ def reading_validation(
     ``row_count`` includes rows that were sent again, and ``readings`` does not.
     """
     readings = Inputs(spark, data_dir).readings()
-    output_dir = output_dir or scratch_folder(spark, "reading-validation")
-    writes = [
-        partial(save_parquet, valid_rows(readings), f"{output_dir}/valid"),
-        partial(save_parquet, rejected_rows(readings), f"{output_dir}/quarantine"),
-    ]
-    valid, quarantine = run_concurrently(spark, writes)
+    parts = {"valid": valid_rows(readings), "quarantine": rejected_rows(readings)}
+    with Publication(spark, output_dir or scratch_folder(spark, "reading-validation")) as outputs:
+        outputs.save_all(parts, PARQUET)
     return (
-        stack([valid.withColumn("verdict", F.lit(VALID)), quarantine])
+        stack([outputs["valid"].withColumn("verdict", F.lit(VALID)), outputs["quarantine"]])
         .groupBy(F.to_date("received_at").alias("received_date"), "verdict")
         .agg(F.count("*").alias("row_count"), F.count_distinct("reading_id").alias("readings"))
     )

@@ -1,7 +1,5 @@
 """Faults in the contract attributes that would distort a match or a bill."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +8,8 @@ from tariffloom.operators.ownership import contract_overlaps
 from tariffloom.operators.registers import CONTRACT_DATES, HAS_KEY, REGISTER_KEY, TARIFF_PAIR
 from tariffloom.operators.relational import stack
 from tariffloom.plans.inputs import Inputs
-from tariffloom.sources.concurrency import run_concurrently
-from tariffloom.sources.parquet_files import save_parquet
+from tariffloom.sources.parquet_files import PARQUET
+from tariffloom.sources.publication import Publication
 from tariffloom.sources.workspace import materialize, scratch_folder
 
 _VERDICT = f"""
@@ -35,7 +33,6 @@ def register_validation(
     'unknown_network', 'patch_mismatch' or 'ok'.
     """
     inputs = Inputs(spark, data_dir)
-    output_dir = output_dir or scratch_folder(spark, "register-validation")
     rows = inputs.contract_rows()
     first_rows = inputs.registers().selectExpr("row_id", "true AS is_first")
     checked = rows.join(first_rows, "row_id", "left")
@@ -43,11 +40,11 @@ def register_validation(
         checked = checked.join(_known_tariffs(inputs.catalog, side), f"{side}_tariff", "left")
     judged = materialize(checked.selectExpr(*rows.columns, f"{_VERDICT} AS verdict"), "verdicts")
 
-    writes = [
-        partial(save_parquet, judged.where("verdict = 'ok'"), f"{output_dir}/accepted"),
-        partial(save_parquet, judged.where("verdict != 'ok'"), f"{output_dir}/quarantine"),
-    ]
-    return stack(run_concurrently(spark, writes)).select("row_id", *REGISTER_KEY, "verdict")
+    is_ok = F.col("verdict") == "ok"
+    parts = {"accepted": judged.where(is_ok), "quarantine": judged.where(~is_ok)}
+    with Publication(spark, output_dir or scratch_folder(spark, "register-validation")) as outputs:
+        outputs.save_all(parts, PARQUET)
+    return stack(outputs[name] for name in parts).select("row_id", *REGISTER_KEY, "verdict")
 
 
 def register_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tariffloom.sources.csv_files import read_csv
+from tariffloom.sources.csv_lines import CsvLines, LineCounts
+from tariffloom.sources.parquet_files import save_parquet
 
 _TYPE_FAMILIES = {
     "number": (T.NumericType,),
@@ -85,10 +87,28 @@ class CheckedTable(ABC):
         self._insert(conform(rows, self.read().schema))
         return True
 
-    def load_csv(self, path: str, *, header: bool = False) -> None:
-        """Append CSV files, read with the table's own schema. A malformed row stops the load."""
+    def load_csv(self, path: str, *, header: bool = False, one_line_records: bool = False) -> None:
+        """Append CSV files, read with the table's own schema. A malformed row stops the load.
+
+        Files that are declared to hold ``one_line_records`` are read in pieces, however large.
+        """
+        spark, schema = self.read().sparkSession, self.read().schema
+        if one_line_records:
+            self._insert(CsvLines(spark, path, schema, header=header).rows())
+        else:
+            self._insert(read_csv(spark, path, schema, header=header))
+
+    def load_damaged_csv(self, path: str, quarantine: str, *, header: bool = False) -> LineCounts:
+        """Append what can be read of files with one record per line, and account for every line.
+
+        Unreadable values become null. Malformed lines are saved at ``quarantine`` first, so a load
+        that cannot keep them adds nothing.
+        """
         stored = self.read()
-        self._insert(read_csv(stored.sparkSession, path, stored.schema, header=header))
+        return CsvLines(stored.sparkSession, path, stored.schema, header=header).load(
+            keep=lambda rows: self._insert(rows.select(*stored.columns)),
+            quarantine=lambda lines: save_parquet(lines, quarantine),
+        )
 
     def apply(self, statement: str | Callable[[], object]) -> RowCounts:
         """Run SQL text, or a function, that changes the table, and count its rows around that."""

@@ -1,7 +1,9 @@
 """Running independent Spark actions side by side."""
 
+import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from threading import Thread
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,6 +11,9 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_CANCEL_EVERY_SECONDS = 0.2
+_GRACE_SECONDS = 2
+
 
 def run_concurrently(
     spark: SparkSession, actions: Sequence[Callable[[], Result]], workers: int | None = None
@@ -18,6 +23,44 @@ def run_concurrently(
     One action's tasks fill the cluster while another plans or commits. The threads inherit the
     caller's job group and tags, so cancelling the caller cancels them too.
     """
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def run_in_pool(
+    spark: SparkSession, action: Callable[[], Result], pool: str, deadline: float | None = None
+) -> Result:
+    """Run an action in a scheduler pool, and raise ``TimeoutError`` after ``deadline`` seconds.
+
+    Where ``spark.scheduler.mode`` is FAIR, pools share the cores equally, so an action with many
+    tasks cannot make the others wait. At the deadline the action's jobs are cancelled by their tag,
+    and so are any that it starts later. One that hangs outside Spark is left behind.
+    """
+    context, tag = spark.sparkContext, f"tariffloom-{uuid.uuid4().hex}"
+    outcome: Future[Result] = Future()
+
+    def work() -> None:
+        context.setLocalProperty("spark.scheduler.pool", pool)
+        context.setInterruptOnCancel(True)
+        context.addJobTag(tag)
+        try:
+            outcome.set_result(action())
+        except BaseException as error:
+            outcome.set_exception(error)
+
+    def keep_cancelling() -> None:
+        while worker.is_alive() and context._jsc:
+            context.cancelJobsWithTag(tag)
+            worker.join(_CANCEL_EVERY_SECONDS)
+
+    worker = Thread(target=inheritable_thread_target(spark)(work), daemon=True)
+    worker.start()
+    worker.join(deadline)
+    if outcome.done():
+        return outcome.result()
+    Thread(target=keep_cancelling, daemon=True).start()
+    worker.join(_GRACE_SECONDS)
+    raise TimeoutError(f"Cancelled after {deadline} seconds.")

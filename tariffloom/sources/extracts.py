@@ -5,9 +5,12 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tariffloom.sources.concurrency import run_concurrently
-from tariffloom.sources.parquet_files import save_parquet
+from tariffloom.sources.concurrency import run_concurrently, run_in_pool
+from tariffloom.sources.metrics import counting
+from tariffloom.sources.parquet_files import PARQUET
+from tariffloom.sources.publication import Publication
 from tariffloom.sources.reports import report_frame
 
 logger = logging.getLogger(__name__)
@@ -22,16 +25,25 @@ def run_extracts(
     extracts: Mapping[str, Extract],
     output_dir: str,
     workers: int = DEFAULT_WORKERS,
+    deadline: float | None = None,
 ) -> DataFrame:
     """Save each extract as ``<name>.parquet`` and report its rows, or the error that stopped it.
 
-    At most ``workers`` run at a time; lower it to spare a database that several of them read.
+    At most ``workers`` run at a time; lower it to spare a database that several of them read. Each
+    has a scheduler pool of its own, and is cancelled ``deadline`` seconds after it began. One that
+    fails or is cancelled leaves its earlier snapshot in place.
     """
 
+    def write(name: str, outputs: Publication) -> int:
+        rows, counts = counting(extracts[name](), written=F.lit(True))
+        outputs.save(f"{name}.parquet", rows, PARQUET)
+        return counts()["written"]
+
     def save(name: str) -> tuple[str, str, int | None, str | None]:
         try:
-            saved = save_parquet(extracts[name](), f"{output_dir}/{name}.parquet")
-            return name, "ok", saved.count(), None
+            with Publication(spark, output_dir) as outputs:
+                row_count = run_in_pool(spark, partial(write, name, outputs), name, deadline)
+            return name, "ok", row_count, None
         except Exception as error:
             logger.warning("Extract %s failed: %s", name, error)
             return name, "failed", None, f"{type(error).__name__}: {error}"

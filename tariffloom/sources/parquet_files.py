@@ -1,11 +1,10 @@
 """Parquet outputs."""
 
-import logging
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-logger = logging.getLogger(__name__)
+from tariffloom.sources.publication import FileFormat, publish
 
 MAX_ROWS_PER_FILE = 50_000_000
 MONTH_COLUMN = "month_start"
@@ -22,24 +21,39 @@ _WITHOUT_STATISTICS = {
 
 
 def save_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` in place of an earlier run's and return them as stored."""
-    logger.info("Writing %s", path)
-    rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Replace an earlier run's output by ``rows``, unless that fails, and return them as stored."""
+    return publish(rows, path, PARQUET)
 
 
 def save_hourly(rows: DataFrame, path: str) -> DataFrame:
-    """Like :func:`save_parquet`, in one partition per ``month_start`` of the rows' ``cal_date``.
+    """Like :func:`save_parquet`, in one partition per ``month_start`` of the rows' ``cal_date``."""
+    return publish(rows, path, HOURLY)
+
+
+def _write(rows: DataFrame, path: str) -> None:
+    rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(path)
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
+def _write_by_month(rows: DataFrame, path: str) -> None:
+    """Unless the session has its own limit, tasks are allowed an open file for each month.
 
-    Unless the session has its own limit, tasks are allowed an open file for each month of a year.
     Spark would otherwise sort the hourly rows before it wrote them.
     """
-    logger.info("Writing %s", path)
     spark = rows.sparkSession
     if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
         spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
     writer = rows.withColumn(MONTH_COLUMN, F.trunc("cal_date", "month")).write
     writer = writer.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_WITHOUT_STATISTICS)
-    writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=MONTH_COLUMN)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    writer.parquet(path, partitionBy=MONTH_COLUMN)
+
+
+def _read_by_month(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return _read(spark, path, schema).select(*schema.names)
+
+
+PARQUET = FileFormat(_write, _read)
+HOURLY = FileFormat(_write_by_month, _read_by_month)

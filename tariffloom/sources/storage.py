@@ -3,6 +3,8 @@
 They go through the session's Hadoop configuration, so they work wherever Spark can write.
 """
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -10,9 +12,19 @@ class StoragePath:
     """A file or folder on the cluster's storage."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        path = self._hadoop.Path(location)
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(path)
+        self._is_own = False
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> "StoragePath":
+        child = copy(self)
+        child._path, child._is_own = self._hadoop.Path(self._path, name), False
+        return child
 
     def __eq__(self, other: object) -> bool:
         return isinstance(other, StoragePath) and self._path.equals(other._path)
@@ -21,9 +33,10 @@ class StoragePath:
         """Whether there is anything at this path."""
         return self._files.exists(self._path)
 
-    def children(self) -> set[str]:
-        """The names directly inside the folder; none if it is missing."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
+    def children(self, pattern: str = "*") -> set[str]:
+        """The names directly inside the folder that fit a pattern; none if it is missing."""
+        fitting = self._hadoop.GlobFilter(pattern)
+        entries = self._files.listStatus(self._path, fitting) if self.exists() else []
         return {entry.getPath().getName() for entry in entries}
 
     def read_text(self) -> str | None:
@@ -44,9 +57,28 @@ class StoragePath:
         finally:
             stream.close()
 
-    def make_temporary_folder(self) -> None:
-        """Make a new folder here, to be removed when the application ends."""
+    def move_to(self, target: "StoragePath") -> None:
+        """Rename this file or folder. Nothing may be at the target yet."""
+        if target.exists():
+            raise FileExistsError(f"{target} exists already.")
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"{self} could not be renamed to {target}.")
+
+    def make_folder(self) -> None:
+        """Make a new folder here."""
         if self.exists():
-            raise FileExistsError(f"{self._path} exists already.")
+            raise FileExistsError(f"{self} exists already.")
         self._files.mkdirs(self._path)
+        self._is_own = True
+
+    def make_temporary_folder(self) -> None:
+        """Make a new folder here, to be removed when the application ends."""
+        self.make_folder()
         self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder that this very object made. No other path can be removed."""
+        if not self._is_own:
+            raise PermissionError(f"{self} was not made here, and is left alone.")
+        self._files.delete(self._path, True)

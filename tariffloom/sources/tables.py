@@ -4,7 +4,9 @@ A table is the Parquet file or folder ``<name>.parquet`` of the input folder, un
 setting ``spark.tariffloom.input.<name>`` says one of:
 
     parquet:PATH
-    csv:PATH               files with a header
+    csv:PATH               files with a header, each read by one task
+    csv-lines:PATH         the same with one record per line, so that tasks share a large file
+    csv-lenient:PATH       like csv-lines, with null for every value that cannot be read
     table:NAME             a table or view of the session's catalog
     database:SOURCE:SQL    a query on a named database; ``<setting>.split_by`` parallelises it
 """
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tariffloom.sources.csv_files import read_csv_by_name
+from tariffloom.sources.csv_lines import CsvLines
 from tariffloom.sources.databases import Database
 from tariffloom.sources.schemas import SCHEMAS
 
@@ -37,6 +40,8 @@ class SourceTables:
             return self.spark.read.schema(schema).parquet(location)
         if kind == "csv":
             return read_csv_by_name(self.spark, location, schema)
+        if kind in ("csv-lines", "csv-lenient"):
+            return CsvLines(self.spark, location, schema).rows(lenient=kind == "csv-lenient")
         if kind == "table":
             rows = self.spark.table(location)
         elif kind == "database":
@@ -44,6 +49,6 @@ class SourceTables:
             split_by = self.spark.conf.get(f"{setting}.split_by", None)
             rows = Database.named(self.spark, database).query(sql, split_by=split_by)
         else:
-            raise ValueError(f"{setting} must begin with parquet:, csv:, table: or database:.")
+            raise ValueError(f"{setting} names {kind!r}, which is no kind of source.")
         declared = StructType.fromDDL(schema)
         return rows.select(*declared.names).to(declared)

@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tariffloom.sources.parquet_files import save_parquet
+from tariffloom.sources.parquet_files import PARQUET
 from tariffloom.sources.storage import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -52,4 +52,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Besides cutting the lineage, this gives the optimizer their size to choose joins by.
     """
-    return save_parquet(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    PARQUET.write(rows, path)
+    return PARQUET.read(rows.sparkSession, path, rows.schema)

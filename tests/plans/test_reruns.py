@@ -45,7 +45,7 @@ def test_the_csv_files_hold_the_structure_of_the_latest_run(spark, awkward_dir,
     job(spark, awkward_dir, run_date=date(2020, 7, 1), output_dir=str(tmp_path))
     schema = job(spark, awkward_dir, output_dir=str(tmp_path)).schema
 
-    (folder,) = tmp_path.iterdir()
+    (folder,) = tmp_path.glob("*_hourly")
     assert_same_rows(read_csv(spark, str(folder), schema), specification(job.__name__), awkward_dir)
 
 

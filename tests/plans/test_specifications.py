@@ -18,7 +18,9 @@ ESTIMATING_JOBS = {
     "load_shape_clusters",
     "vector_encoder",
 }
-EXACT_JOBS = sorted(JOBS.keys() - ESTIMATING_JOBS)
+# This one reads a CSV file and none of the tables; test_csv_lines gives it such files.
+FILE_JOBS = {"damaged_csv_load"}
+EXACT_JOBS = sorted(JOBS.keys() - ESTIMATING_JOBS - FILE_JOBS)
 
 
 @pytest.fixture

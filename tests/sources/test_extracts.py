@@ -1,7 +1,8 @@
 """Concurrent extracts and query files."""
 
+import time
 from datetime import date
-from threading import Barrier
+from threading import Barrier, Event
 
 import pytest
 
@@ -9,7 +10,7 @@ from tariffloom.plans.exchange.extracts import parallel_source_extracts
 from tariffloom.sources.extracts import run_extracts
 from tariffloom.sources.reports import report_frame
 from tariffloom.sources.templates import QueryTemplate
-from tests.support.frames import bag, values
+from tests.support.frames import bag, data_files, stored_rows, values
 
 
 @pytest.mark.parametrize("workers", [1, 4])
@@ -40,6 +41,49 @@ def test_extracts_run_at_the_same_time(spark, tmp_path):
     assert values(report.select("status")) == ["ok"] * 3
 
 
+def test_rows_are_counted_by_the_job_that_writes_them(spark, tmp_path):
+    context = spark.sparkContext
+    context.setJobGroup("counted extract", "")
+    try:
+        extracts = {"odd": lambda: spark.range(0, 9999, 1, 5).where("id % 2 = 1")}
+        report = run_extracts(spark, extracts, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("counted extract")) == 1
+    assert values(report.select("row_count")) == [stored_rows(data_files(tmp_path))] == [4999]
+
+
+def test_stalled_extracts_are_cancelled_and_hold_up_no_other(spark, tmp_path):
+    tracker, released = spark.sparkContext.statusTracker(), Event()
+    run_extracts(spark, dict.fromkeys(["slow", "hung"], lambda: spark.range(3)), str(tmp_path))
+    earlier = data_files(tmp_path)
+
+    def slow():
+        tasks = 600 * spark.sparkContext.defaultParallelism
+        pause = "reflect('java.lang.Thread', 'sleep', 100L) AS pause"
+        return spark.range(0, tasks, 1, tasks).selectExpr(pause)
+
+    def hung():
+        released.wait(60)
+        raise ConnectionError
+
+    def quick():
+        while not tracker.getActiveJobsIds():
+            time.sleep(0.05)
+        return spark.range(7)
+
+    extracts = {"slow": slow, "hung": hung, "quick": quick}
+    report = run_extracts(spark, extracts, str(tmp_path), deadline=6)
+    released.set()
+    assert report.collect() == [
+        ("slow", "failed", None, "TimeoutError: Cancelled after 6 seconds."),
+        ("hung", "failed", None, "TimeoutError: Cancelled after 6 seconds."),
+        ("quick", "ok", 7, None),
+    ]
+    assert not tracker.getActiveJobsIds()
+    assert data_files(tmp_path / "slow.parquet") | data_files(tmp_path / "hung.parquet") == earlier
+
+
 def test_a_snapshot_is_never_saved_over_its_sources(spark, awkward_dir):
     with pytest.raises(ValueError, match="cannot be saved over"):
         parallel_source_extracts(spark, awkward_dir, output_dir=f"file://{awkward_dir}/")

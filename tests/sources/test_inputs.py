@@ -10,7 +10,7 @@ from tariffloom.cli import main
 from tariffloom.plans.exchange.loads import bulk_csv_load
 from tariffloom.plans.mapping.combined import combined_hourly_structure
 from tariffloom.plans.mapping.components import component_mapping
-from tariffloom.sources.csv_files import write_csv
+from tariffloom.sources.csv_files import save_csv
 from tariffloom.sources.databases import EMBEDDED, Database
 from tariffloom.sources.stored_tables import StoredTable
 from tariffloom.sources.tables import INPUT_PREFIX, SourceTables
@@ -34,7 +34,7 @@ def test_a_job_takes_each_table_from_its_own_source(spark, tmp_path):
     whole = SourceTables(spark, write_sources(tmp_path / "whole", **rows))
     tariffs = StoredTable(spark, scratch_table(spark, "tariffs"))
     tariffs.create_from(whole.read("retail_tariffs").selectExpr("1 AS unrelated", "*"))
-    write_csv(whole.read("calendar_holidays"), f"{tmp_path}/holidays")
+    save_csv(whole.read("calendar_holidays"), f"{tmp_path}/holidays")
     Database.named(spark, EMBEDDED).table("areas").replace(whole.read("patches"))
     sources = {
         "retail_tariffs": f"table:{tariffs.name}",
@@ -54,8 +54,9 @@ def test_an_unknown_kind_of_source_is_refused(spark):
         SourceTables(spark, "anywhere").read("patches")
 
 
-def test_stage_two_runs_alone_on_files_from_elsewhere(spark, tmp_path):
-    code = ' 007,"é"\n'
+@pytest.mark.parametrize(("end", "flags"), [("\n", []), (" ", ["--one-line-records"])])
+def test_stage_two_runs_alone_on_files_from_elsewhere(spark, tmp_path, end, flags):
+    code = f' 007,"é"{end}'
     details = dict.fromkeys(["component_l1", "component_l2", "component_l3", "kva", "note"])
     register = dict.fromkeys(["class_code", "patch", "contract_start_date", "contract_end_date"])
     register |= {"contract": "C", "nmi": "0012", "suffix": "E1", "retail_tariff": code}
@@ -71,7 +72,7 @@ def test_stage_two_runs_alone_on_files_from_elsewhere(spark, tmp_path):
     for name, rows in files.items():
         options += [f"--{name}-csv", write_foreign_csv(tmp_path / f"{name}.csv", rows)]
 
-    main(["split_structure_run", "--input", f"{tmp_path}/nothing", *options])
+    main(["split_structure_run", "--input", f"{tmp_path}/nothing", *options, *flags])
 
     first, last = (datetime(2024, 2, 29, hour) for hour in (7, 8))
     assert bag(spark.read.parquet(f"{tmp_path}/out/split_structure_run")) == {

@@ -61,8 +61,8 @@ def bag(rows: DataFrame) -> Counter:
 
 
 def data_files(folder: Path) -> set[Path]:
-    """The data files under a folder. Their names are new with every write."""
-    return set(folder.rglob("part-*"))
+    """The data files under a folder, but for replaced ones. Names are new with every write."""
+    return set(folder.rglob("part-*")) - set(folder.rglob("_earlier-*/**/part-*"))
 
 
 def stored_rows(files: Iterable[Path]) -> int:

@@ -16,6 +16,7 @@ def local_session(folder: Path) -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.scheduler.mode": "FAIR",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "Australia/Melbourne",
         "spark.sql.shuffle.partitions": "8",
