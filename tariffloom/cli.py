@@ -18,6 +18,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import SparkSession
 
 from tariffloom.jobs import JOBS
+from tariffloom.operators.meter_store import STORE_SETTING
 from tariffloom.session import tuned
 from tariffloom.sources.parquet_files import save_parquet
 from tariffloom.sources.schemas import SCHEMAS
@@ -25,7 +26,7 @@ from tariffloom.sources.tables import INPUT_PREFIX
 
 # A scheduled run is for today, and must say where its output goes: scratch space would vanish.
 _TODAY_BY_DEFAULT = ("run_date", "as_of")
-_DESTINATIONS = ("output_dir", "table")
+_DESTINATIONS = ("output_dir", "table", "database")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = tuned(builder.config("spark.scheduler.mode", "FAIR").getOrCreate())
     for table, source in options.pop("sources"):
         spark.conf.set(f"{INPUT_PREFIX}.{table}", source)
+    if store := options.pop("meter_store"):
+        spark.conf.set(STORE_SETTING, store)
 
     result = JOBS[name](spark, data_dir, **options)
     if result_dir:
@@ -69,7 +72,12 @@ def build_parser() -> ArgumentParser:
             type=_table_source,
             metavar="TABLE=SOURCE",
             help="take a table from parquet:PATH, csv:PATH, csv-lines:PATH, csv-lenient:PATH,"
-            " table:NAME or database:NAME:SQL",
+            " snapshot:PATH, table:NAME or database:NAME:SQL",
+        )
+        command.add_argument(
+            "--meter-store",
+            metavar="DATABASE",
+            help="take meter days from where meter_day_store put them, and not from raw readings",
         )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

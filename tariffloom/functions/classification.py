@@ -18,6 +18,9 @@ HOLIDAY_CALENDARS = (*JURISDICTIONS, NATIONAL_MARKET, NO_HOLIDAYS)
 
 ELECTRICITY_FUEL_CODE = "01"
 
+# Tariff types whose components carry no share of the fixed cost.
+TYPES_WITHOUT_FIXED_COST = ("Solar", "Gas")
+
 
 def component_group(level_1: Column, level_3: Column, tariff_type: Column | None = None) -> Column:
     """The group within which retail and network components are matched.

@@ -87,25 +87,29 @@ def demand_days(readings: DataFrame) -> DataFrame:
     )
 
 
-def _standing_values(readings: DataFrame, value: Column, split_by: str | None = None) -> DataFrame:
+def revised_days(readings: DataFrame) -> DataFrame:
+    """:func:`meter_days` with a ``revision``, which rises with every valid row of the day."""
+    return _standing_values(readings, to_wh(F.col("kwh")), revision=F.count("*"))
+
+
+def detailed_days(readings: DataFrame) -> DataFrame:
+    """A row per meter and day, with the standing ``kwh``, ``kvarh`` and ``quality`` by period."""
+    values = ["kwh", "kvarh", "quality"]
+    latest = per_period(f"max(struct({', '.join(VERSION_ORDER + values)}))").alias("latest")
+    days = valid_rows(readings).groupBy(*DAY_KEY).agg(latest)
+    return days.select(*DAY_KEY, *(f"latest.{name}" for name in values))
+
+
+def _standing_values(
+    readings: DataFrame, value: Column, split_by: str | None = None, **others: Column
+) -> DataFrame:
+    aggregates = {"wh": per_period("max_by(value, version)"), **others}
     return (
         valid_rows(readings)
         .withColumns({"value": value, "version": _version_number()})
         .groupBy([*DAY_KEY, split_by] if split_by else DAY_KEY)
-        .agg(per_period("max_by(value, version)").alias("wh"))
-    )
-
-
-def revised_days(valid: DataFrame) -> DataFrame:
-    """:func:`meter_days` with a ``revision`` that rises whenever a reading is added or replaced."""
-    standing = latest_versions(valid.repartition(*DAY_KEY)).withColumn("value", to_wh(F.col("kwh")))
-    revision = F.struct(
-        F.count("*").alias("readings"),
-        F.sum(_microseconds_received()).alias("times"),
-        F.sum(F.col("reading_id").cast("decimal(20,0)")).alias("ids"),
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     )
-    wh = per_period("max(value)").alias("wh")
-    return standing.groupBy(*DAY_KEY).agg(wh, revision.alias("revision"))
 
 
 def reported_periods(readings: DataFrame, *keys: str) -> DataFrame:

@@ -9,14 +9,14 @@ from tariffloom.functions.energy import WH_PER_KWH, to_kwh
 from tariffloom.functions.timebands import is_holiday
 from tariffloom.operators.banding import applying_hours, band, banded_totals, metered_components
 from tariffloom.operators.catalog import NETWORK, RETAIL
+from tariffloom.operators.key_filters import might_be_among
 from tariffloom.operators.ownership import days_with_owner
-from tariffloom.operators.readings import demand_days
-from tariffloom.operators.registers import REGISTER_KEY, TARIFF_PAIR
+from tariffloom.operators.registers import METER_KEY, REGISTER_KEY, TARIFF_PAIR
 from tariffloom.operators.relational import keep_where
 from tariffloom.plans.inputs import Inputs
 from tariffloom.plans.registers.quality import off_default_network
 from tariffloom.sources.parquet_files import save_parquet
-from tariffloom.sources.workspace import scratch_folder
+from tariffloom.sources.workspace import materialize, scratch_folder
 
 _DEMAND_UNIT = "IF(kva = 'Y', 'kVA', 'kW')"
 
@@ -65,11 +65,13 @@ def default_network_rebanding(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each register's highest half-hourly demand per month within its network demand windows.
 
-    Readings are ranked by their exact squared magnitude, so rounding never decides a tie.
+    Readings are ranked by their exact squared magnitude, so rounding never decides a tie. Few
+    meters have a demand charge, and a Bloom filter drops the others' readings as they are scanned.
     """
     inputs = Inputs(spark, data_dir)
-    charges = inputs.charges(NETWORK, ["Demand"])
-    days = days_with_owner(demand_days(inputs.readings()), charges)
+    charges = materialize(inputs.charges(NETWORK, ["Demand"]), "charges")
+    is_charged = might_be_among(charges.select(*METER_KEY))
+    days = days_with_owner(inputs.demand_days().where(is_charged), charges)
     reactive = "CAST(IF(unit = 'kVA', varh[at], 0) AS decimal(12,0))"
     active = "CAST(wh[at] AS decimal(12,0))"
     highest_then_earliest = f"""array_min(transform(periods, at -> struct(

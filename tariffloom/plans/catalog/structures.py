@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tariffloom.functions.classification import component_group, is_supply_charge
+from tariffloom.functions.classification import (
+    TYPES_WITHOUT_FIXED_COST,
+    component_group,
+    is_supply_charge,
+)
 from tariffloom.operators.catalog import (
     LEVELS,
     NETWORK,
@@ -20,8 +24,7 @@ _STRUCTURE_ATTRIBUTES = {
     NETWORK: ["patch", "kva", "holiday_as_weekend", "tariff_type AS network_type"],
 }
 
-# Tariff types that carry no share of the fixed cost, and types that are regulated as themselves.
-_TYPES_WITHOUT_FIXED_COST = ("Solar", "Gas")
+# Tariff types that are regulated as themselves.
 _REGULATED_TYPES = ("Primary Elec", "Solar")
 
 
@@ -66,7 +69,7 @@ def retail_tariff_construct(spark: SparkSession, data_dir: str) -> DataFrame:
     ten_slots = Window.partitionBy("tariff")
     has_supply_charge = F.bool_or(is_supply_charge(F.col("component_l3"))).over(ten_slots)
     tariff_type = F.col("tariff_type")
-    needs_no_share = has_supply_charge | tariff_type.isin(*_TYPES_WITHOUT_FIXED_COST)
+    needs_no_share = has_supply_charge | tariff_type.isin(*TYPES_WITHOUT_FIXED_COST)
     share = F.when(needs_no_share, None).otherwise(1 / F.count("*").over(ten_slots))
     regulated_type = (
         F.when(tariff_type.isin(*_REGULATED_TYPES), tariff_type)

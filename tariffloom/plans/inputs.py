@@ -19,8 +19,9 @@ from tariffloom.operators.catalog import (
 )
 from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.matching import Matcher
+from tariffloom.operators.meter_store import STORE_SETTING, MeterStore
 from tariffloom.operators.ownership import days_with_owner, ownership_spans
-from tariffloom.operators.readings import meter_days
+from tariffloom.operators.readings import demand_days, meter_days
 from tariffloom.operators.registers import CONTRACT_DATES, to_registers, with_nmi
 from tariffloom.operators.relational import spread
 from tariffloom.operators.scheduling import add_schedule, component_bands, component_days
@@ -39,6 +40,8 @@ class Inputs:
         self.tables = SourceTables(spark, data_dir)
         self.catalog = Catalog(self.tables)
         self.calendar = Calendar(self.tables, wrap_seasons=wrap_seasons)
+        database = spark.conf.get(STORE_SETTING, None)
+        self._store = MeterStore(spark, database) if database else None
 
     def schedules(self, window: DateWindow, *sides: str, version: str = ACTIVE) -> DataFrame:
         """Every component that can apply, with its ``schedule``; of both sides if none is given.
@@ -82,9 +85,15 @@ class Inputs:
         return self.tables.read("meter_readings")
 
     def meter_days(self) -> DataFrame:
-        """The standing readings, packed to one row per meter and day."""
+        """The standing readings as a row per meter and day; from the meter store, if one is set."""
+        if self._store:
+            return self._store.demand_days().drop("varh")
         return meter_days(self.readings())
 
+    def demand_days(self) -> DataFrame:
+        """The same with reactive energy. A filter on meter or day reaches the scan either way."""
+        return self._store.demand_days() if self._store else demand_days(self.readings())
+
     def owned_days(self, *attributes: str) -> DataFrame:
         """The meter days that have an owner, with its contract and named attributes."""
         return days_with_owner(self.meter_days(), self.ownership(*attributes))

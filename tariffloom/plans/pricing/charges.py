@@ -23,7 +23,6 @@ from tariffloom.operators.pricing import (
     price_on,
     priced_components,
 )
-from tariffloom.operators.readings import demand_days
 from tariffloom.operators.registers import CONTRACT_DATES, REGISTER_KEY, TARIFF_PAIR, by_side
 from tariffloom.operators.relational import fan_out, look_up, spread
 from tariffloom.operators.scheduling import add_schedule, contract_months
@@ -126,11 +125,11 @@ def _metered_months(inputs: Inputs, components: DataFrame, window: DateWindow) -
     """Per month with readings: the charge of an energy component, or the peak of a demand one."""
     metered = components.where(F.col("unit") != PER_DAY)
     charges = look_up(by_side(inputs.ownership(*TARIFF_PAIR)), metered, TARIFF_KEY)
-    readings = inputs.readings().where(F.col("read_date").between(window.first, window.last))
+    days = inputs.demand_days().where(F.col("read_date").between(window.first, window.last))
     demands = within_hours(demand_watts(F.col("kva") == "Y"), F.col("hours"))
     has_readings = F.size("banded") > 0
     return (
-        band(demand_days(readings), charges, inputs.calendar)
+        band(days, charges, inputs.calendar)
         .withColumn("cal_month", month_of("read_date"))
         .withColumn("price", price_on(F.col("read_date")))
         .withColumn("day_wh", F.when(has_readings, total("banded")))

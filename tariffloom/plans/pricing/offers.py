@@ -24,7 +24,6 @@ from tariffloom.operators.pricing import (
     price_on,
     priced_components,
 )
-from tariffloom.operators.readings import demand_days
 from tariffloom.operators.registers import REGISTER_KEY
 from tariffloom.operators.relational import fan_out, look_up, spread
 from tariffloom.operators.scheduling import add_schedule
@@ -109,7 +108,7 @@ def _monthly_loads(inputs: Inputs, tariffs: DataFrame, window: DateWindow) -> Da
 
     own = tariffs.selectExpr("tariff AS retail_tariff", "market", "plan AS own_plan")
     owners = look_up(inputs.ownership("retail_tariff"), own, ["retail_tariff"])
-    readings = inputs.readings().where(F.col("read_date").between(window.first, window.last))
+    days = inputs.demand_days().where(F.col("read_date").between(window.first, window.last))
     read = "transform(wh, (value, i) -> IF(value IS NULL, 0, shiftleft(1, shiftright(i, 1))))"
     day = F.expr(f"""struct(
         read_date,
@@ -118,7 +117,7 @@ def _monthly_loads(inputs: Inputs, tariffs: DataFrame, window: DateWindow) -> Da
         {by_hour("wh", "2 * greatest({}, {})")} AS hour_watts,
         {by_hour("volt_amperes", "greatest({}, {})")} AS hour_volt_amperes)""")
     return (
-        days_with_owner(demand_days(readings), owners)
+        days_with_owner(days, owners)
         .withColumn("volt_amperes", demand_watts(F.lit(True)))
         .groupBy(*_CUSTOMER, "market", "own_plan", month_of("read_date").alias("cal_month"))
         .agg(F.sort_array(F.collect_list(day)).alias("days"))

@@ -68,10 +68,16 @@ class PartitionedTable:
         )
         return self.spark.read.schema(self.schema).parquet(*wanted)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` fall in."""
-        values = rows.selectExpr(self.partitioning.expression).distinct().toDF("value")
-        return {value for (value,) in values.selectExpr("string(value)").collect()}
+    def stored_around(self, rows: DataFrame, column: str) -> DataFrame | None:
+        """The stored rows that could equal one of ``rows`` in a column; None if there are no rows.
+
+        These lie in the same partitions, and within the rows' range of the column. The range reaches
+        the scan, which skips every row group and page outside it.
+        """
+        partition = F.expr(self.partitioning.expression).cast("string")
+        summary = F.collect_set(partition), F.min(column), F.max(column)
+        touched, lowest, highest = rows.agg(*summary).first()
+        return self.stored(touched).where(F.col(column).between(lowest, highest)) if touched else None
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
@@ -82,16 +88,16 @@ class PartitionedTable:
 
         Repeating an append, even one that was only partly committed, adds just what is missing.
         """
-        if touched := self.partitions_of(rows):
-            distinct = rows.dropDuplicates(list(key))
-            self.append(distinct.join(self.stored(touched), list(key), "left_anti"))
+        if nearby := self.stored_around(rows, key[0]):
+            new = rows.dropDuplicates(list(key)).join(nearby, list(key), "left_anti")
+            self._writer(new, key[0]).parquet(self.folder(), mode="append")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, *order: str) -> DataFrameWriter:
         """Rebalancing gathers small partitions into few files and splits large ones over tasks."""
         name, expression = self.partitioning
         placed = rows.select(*self.schema.names, F.expr(expression).alias(name))
-        writer = placed.hint("rebalance", name).write.partitionBy(name)
-        return writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer = placed.hint("rebalance", name).sortWithinPartitions(name, *order).write
+        return writer.partitionBy(name).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
 
 
 class VersionedTable(PartitionedTable):

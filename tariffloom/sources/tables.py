@@ -7,6 +7,7 @@ setting ``spark.tariffloom.input.<name>`` says one of:
     csv:PATH               files with a header, each read by one task
     csv-lines:PATH         the same with one record per line, so that tasks share a large file
     csv-lenient:PATH       like csv-lines, with null for every value that cannot be read
+    snapshot:PATH          the latest version of a table that statements maintain
     table:NAME             a table or view of the session's catalog
     database:SOURCE:SQL    a query on a named database; ``<setting>.split_by`` parallelises it
 """
@@ -20,6 +21,7 @@ from tariffloom.sources.csv_files import read_csv_by_name
 from tariffloom.sources.csv_lines import CsvLines
 from tariffloom.sources.databases import Database
 from tariffloom.sources.schemas import SCHEMAS
+from tariffloom.sources.snapshot_tables import SnapshotTable
 
 INPUT_PREFIX = "spark.tariffloom.input"
 
@@ -44,6 +46,8 @@ class SourceTables:
             return CsvLines(self.spark, location, schema).rows(lenient=kind == "csv-lenient")
         if kind == "table":
             rows = self.spark.table(location)
+        elif kind == "snapshot":
+            rows = SnapshotTable(self.spark, location).read()
         elif kind == "database":
             database, _, sql = location.partition(":")
             split_by = self.spark.conf.get(f"{setting}.split_by", None)

@@ -39,12 +39,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def scratch_table(spark: SparkSession, label: str) -> str:
-    """The name for a new catalog table, in a database of its own inside a scratch folder."""
+def scratch_database(spark: SparkSession, label: str) -> str:
+    """Make a new database of the session's catalog inside a scratch folder, and return its name."""
     database = f"tariffloom_scratch_{uuid.uuid4().hex}"
     location = scratch_folder(spark, label)
     spark.sql(f"CREATE DATABASE {database} LOCATION :location", {"location": location})
-    return f"{database}.{label}"
+    return database
+
+
+def scratch_table(spark: SparkSession, label: str) -> str:
+    """The name for a new catalog table, in a scratch database of its own."""
+    return f"{scratch_database(spark, label)}.{label}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

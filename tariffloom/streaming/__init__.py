@@ -1,7 +1,7 @@
 """Jobs that keep tables current as readings and contract rows arrive.
 
-A correction may come months late and must still count, so there is no watermark. Keeping every
-key in a state store would then hold the whole history on the executors. Instead the stored table
-is the state: each batch is merged into just the partitions it touches, by a rule that ignores
-order and repeats. A batch that is run again after a failure therefore changes nothing.
+A correction may come months late and must still count, so there is no watermark. Where a batch can
+be stored without looking back, it is, and versions are resolved by a rule that ignores order and
+repeats. Banding needs a day's other readings, and keeps them in Spark's state store. Either way, a
+batch that is run again after a failure changes nothing.
 """

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tariffloom.functions.clock import PERIODS_PER_DAY
 from tariffloom.functions.energy import to_kwh, total
@@ -25,26 +25,48 @@ from tariffloom.operators.readings import (
     valid_rows,
 )
 from tariffloom.operators.registers import REGISTER_KEY, TARIFF_PAIR, to_registers, with_nmi
-from tariffloom.operators.relational import first_per_key, last_per_key, look_up
+from tariffloom.operators.relational import first_per_key, last_per_key, look_up, task_count
+from tariffloom.session import settings
 from tariffloom.sources.concurrency import run_concurrently
 from tariffloom.sources.partitioned_tables import PartitionedTable, Partitioning, VersionedTable
 
+# State lies in RocksDB on the executors' disks, and a batch adds only its changes to the checkpoint.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class FeedJob(ABC):
     """A job that keeps its tables and its checkpoint in ``folder``."""
 
+    _CHECKPOINT = "checkpoint"
+
     def __init__(self, feed: DataFrame, folder: str) -> None:
         self.feed, self.folder = feed, folder
         self._versioned: list[VersionedTable] = []
 
-    def writer(self) -> DataStreamWriter:
-        """The stream, ready to be given a trigger and started. It resumes where it stopped."""
-        writer = self.feed.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.foreachBatch(lambda batch, _: self.apply(batch))
+    def stream(self) -> DataFrame:
+        """The rows that batches are cut from; those of a stateful job only where they changed."""
+        return self.feed
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Resume the stream where it stopped, with a trigger such as ``processingTime``.
+
+        A new checkpoint fixes the kind of state store and the number of its partitions for good.
+        """
+        spark = self.feed.sparkSession
+        writer = self.stream().writeStream.outputMode("update").trigger(**trigger)
+        writer = writer.option("checkpointLocation", f"{self.folder}/{self._CHECKPOINT}")
+        state = {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
+        with settings(spark, {**state, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+            return writer.foreachBatch(lambda batch, _: self.apply(batch)).start()
 
     def catch_up(self, compact: bool = False) -> DataFrame:
         """Run the stream until it has taken all that has arrived, and return the result."""
-        self.writer().trigger(availableNow=True).start().awaitTermination()
+        self.start(availableNow=True).awaitTermination()
         if compact:
             for table in self._versioned:
                 table.compact()
@@ -52,7 +74,7 @@ class FeedJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
-        """Bring the tables up to date with a batch of the feed."""
+        """Bring the tables up to date with a batch of the stream."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -111,13 +133,16 @@ class StandingReadings(FeedJob):
         return self.standing.read()
 
 
-class UsageBanding(StandingReadings):
-    """Also keeps ``daily_usage``: each meter day's totals per retail component.
+class UsageBanding(FeedJob):
+    """Keeps ``day_totals``: each meter day's totals per retail component.
 
-    Only the meter days that a batch touches are totalled afresh, and their new totals take the
-    place of the old. ``charges`` are ownership spans joined to their retail energy components.
+    Each meter day is a key of Spark's state store, with the value and version that stand in its 48
+    half hours. A batch updates just the days that it has a reading for. Those are joined to the
+    static ``charges``, which are ownership spans with their retail energy components, and their new
+    totals take the place of the old. No stored reading or total is ever read for that.
     """
 
+    _CHECKPOINT = "state"
     _CHARGE = ["retail_tariff", "retail_component", "component_group"]
 
     def __init__(
@@ -128,17 +153,19 @@ class UsageBanding(StandingReadings):
         charges: DataFrame,
         calendar: Calendar,
     ) -> None:
-        super().__init__(feed, folder, partition_by)
+        super().__init__(feed, folder)
         self.charges, self.calendar = charges, calendar
-        like, latest = self._totals(feed), partial(last_per_key, keys=DAY_KEY, order=["revision"])
-        self.totals = self._table("daily_usage", like, self.standing.partitioning, latest)
+        by_date = Partitioning.by_date("read_date", partition_by)
+        latest = partial(last_per_key, keys=DAY_KEY, order=["revision"])
+        self.totals = self._table("day_totals", self._per_day(self.stream()), by_date, latest)
+
+    def stream(self) -> DataFrame:
+        banded = band(revised_days(self.feed), self.charges, self.calendar)
+        sums = (F.size("banded").alias("readings"), total("banded").alias("wh"))
+        return banded.select(*DAY_KEY, "revision", F.struct(*self._CHARGE, *sums).alias("charge"))
 
     def apply(self, batch: DataFrame) -> None:
-        super().apply(batch)
-        changed = valid_rows(batch).select(*DAY_KEY).distinct()
-        if touched := self.standing.partitions_of(changed):
-            readings = self.standing.stored(touched).join(changed, DAY_KEY, "left_semi")
-            self.totals.append(self._totals(readings))
+        self.totals.append(self._per_day(batch))
 
     def result(self) -> DataFrame:
         return (
@@ -149,11 +176,10 @@ class UsageBanding(StandingReadings):
             .where("readings > 0")
         )
 
-    def _totals(self, readings: DataFrame) -> DataFrame:
-        banded = band(revised_days(readings), self.charges, self.calendar)
-        sums = (F.size("banded").alias("readings"), total("banded").alias("wh"))
-        totals = F.sort_array(F.collect_list(F.struct(*self._CHARGE, *sums)))
-        return banded.groupBy(*DAY_KEY, "revision").agg(totals.alias("totals"))
+    @staticmethod
+    def _per_day(charged: DataFrame) -> DataFrame:
+        totals = F.sort_array(F.collect_list("charge")).alias("totals")
+        return charged.groupBy(*DAY_KEY, "revision").agg(totals)
 
 
 class DayCompleteness(FeedJob):

@@ -5,9 +5,9 @@ from random import Random
 import pytest
 
 from tariffloom.operators.ordering import number_rows, top_distinct
+from tariffloom.session import settings
 from tariffloom.sources.reports import report_frame
 from tests.support.frames import bag
-from tests.support.sessions import settings
 
 
 def test_rows_are_numbered_without_gaps_across_ranges(spark):

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tariffloom.operators.relational import first_per_key, last_known_values, look_up, spread
+from tariffloom.session import settings
 from tariffloom.sources.reports import report_frame
 from tests.support.frames import bag, values
-from tests.support.sessions import settings
 
 ROWS = 90_000
 

@@ -17,11 +17,11 @@ from tariffloom.plans.mapping.components import orphan_rematch
 from tariffloom.plans.readings.quality import usage_restatements
 from tariffloom.plans.readings.series import standing_readings
 from tariffloom.plans.readings.usage import patch_peak_hours, register_daily_usage
+from tariffloom.session import settings
 from tariffloom.sources.reports import report_frame
 from tariffloom.sources.workspace import materialize
 from tests.support.frames import bag
 from tests.support.query_plans import assert_scalable, physical_plan
-from tests.support.sessions import settings
 
 
 @pytest.fixture(autouse=True)

@@ -52,13 +52,18 @@ def test_on_awkward_tables(spark, awkward_dir, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "billing_cycles",
         "contract_site_groups",
         "hourly_structure_version_merge",
         "load_shape_clusters",
+        "meter_day_store",
         "month_end_structure_run",
         "monthly_charge_run",
+        "monthly_peak_demand",
+        "reading_history_maintenance",
         "split_structure_run",
         "stream_standing_readings",
+        "stream_usage_banding",
         "vector_encoder",
     ],
 )

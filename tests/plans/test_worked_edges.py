@@ -6,6 +6,8 @@ from decimal import Decimal
 import pytest
 
 from tariffloom.jobs import JOBS
+from tariffloom.session import settings
+from tariffloom.sources.tables import INPUT_PREFIX
 from tests.support.frames import CURRENT, reading, write_sources
 from tests.support.household import HOLIDAY, THURSDAY, household_tables, register
 
@@ -239,3 +241,130 @@ def test_each_reason_for_an_orphan(run, tables):
         "no_patch",
     ]
     assert ("0", "PEAK", "other_hours", 260 * 10) in found
+
+
+def test_an_interrupted_contract_has_two_spans_and_a_beaten_one_none(run, tables):
+    one_day = {"contract_start_date": HOLIDAY, "contract_end_date": HOLIDAY}
+    tables["contract_registers"] += [register(n, contract=f"C{n}", **one_day) for n in (2, 3)]
+    tables["meter_readings"] += metered((1, date(2021, 1, 1), 1, "2")) * 2
+    assert run("meter_day_store", "contract span_start span_end days complete_days kwh") == [
+        ("C2", HOLIDAY, HOLIDAY, 1, 1, 24),
+        ("HOME", None, THURSDAY, 1, 1, 24),
+        ("HOME", date(2020, 12, 26), None, 1, 0, 2),
+    ]
+
+
+def test_a_holiday_moves_every_later_billing_day(run, tables):
+    dates = {"contract_start_date": date(2020, 11, 25), "contract_end_date": date(2020, 12, 28)}
+    tables["contract_registers"] = [
+        register(1, state="VIC", **dates),
+        register(2, contract="STATELESS", **dates),
+    ]
+    assert run("billing_cycles", "contract cycle_no cycle_end billing_day readings kwh") == [
+        ("HOME", 1, date(2020, 12, 27), date(2020, 12, 28), 96, 48),
+        ("HOME", 2, date(2020, 12, 28), date(2021, 1, 28), 0, 0),
+        ("STATELESS", 1, THURSDAY, HOLIDAY, 0, 0),
+        ("STATELESS", 2, date(2020, 12, 28), date(2021, 1, 25), 0, 0),
+    ]
+
+
+def test_fixed_costs_go_to_supply_charges_or_to_all_slots_or_to_nobody(run, tables):
+    tables["tariff_components"][0]["component_l3"] = "Daily Supply Charge"
+    slots = {"c1_code": "PEAK", "c2_code": "OFFPEAK", "c4_code": "PEAK", "c5_code": "UNKNOWN"}
+    tables["retail_tariffs"] += [
+        {"code": code, "retail_tariff_type_code": kind} | slots | CURRENT
+        for code, kind in (("BARE", None), ("SUN", "Solar"))
+    ]
+    tables["contract_registers"] = [
+        register(number, contract=tariff, retail_tariff=tariff, contract_start_date=HOLIDAY)
+        for number, tariff in enumerate(["TOU", "BARE", "SUN"])
+    ]
+    tables["component_rates"] = [rate(1, "network", "SUPPLY", "day", "2", None, date(2020, 12, 27))]
+    assert run("fixed_cost_allocation", "contract cal_month retail_component basis amount") == [
+        ("BARE", "2020-12", "OFFPEAK", "split", 2),
+        ("BARE", "2020-12", "PEAK", "split", 4),
+        ("SUN", "2020-12", None, "unallocated", 6),
+        ("TOU", "2020-12", "SUPPLY", "supply_charge", 6),
+    ]
+
+
+def test_a_repaired_date_is_purged_only_by_a_later_statement(spark, run, tables, tmp_path):
+    october, moment, end = datetime(2020, 10, 1), timedelta(microseconds=1), date(2020, 9, 29)
+    tables["contract_registers"] = [register(1, contract_end_date=end)]
+    tables["meter_readings"] = [
+        *metered((1, None, 1, "-1"), received_at=october - moment),
+        *metered((2, None, 1, "-2"), received_at=october),
+        *metered((3, None, 1, "4"), received_at=datetime(2020, 7, 1), nmi="OTHER"),
+    ]
+    columns = "statement_no cal_month rows_before rows_affected rows_after kwh_after"
+    assert run("reading_history_maintenance", columns, output_dir=str(tmp_path)) == [
+        (1, "none", 3, 0, 3, 1),
+        (2, "none", 3, 1, 3, 3),
+        (3, "2020-06", 0, 0, 1, 4),
+        (3, "2020-09", 0, 0, 1, -1),
+        (3, "none", 3, 2, 1, 0),
+        (4, "2020-06", 1, 0, 1, 4),
+        (4, "2020-09", 1, 1, 0, 0),
+        (4, "none", 1, 0, 1, 0),
+    ]
+    history = {f"{INPUT_PREFIX}.meter_readings": f"snapshot:{tmp_path}/reading_history"}
+    with settings(spark, history):
+        assert run("newest_readings_preview", "reading_id kwh") == [(2, None), (3, 4)]
+
+
+def test_statements_on_no_rows_count_zero(run, tables):
+    tables["contract_registers"] = []
+    assert run("register_update_counts", "*") == [(number, 0, 0, 0) for number in (1, 2, 3)]
+
+
+@pytest.mark.parametrize(("flag", "totals"), [(None, (24, 12, 6)), ("YES", (12, 6, 0))])
+def test_a_network_peak_applies_on_a_holiday_unless_the_flag_is_set(run, tables, flag, totals):
+    tables["network_tariffs"][0]["netw_holiday_as_weekend"] = flag
+    assert run("network_usage_banding", "readings kwh holiday_kwh") == [totals]
+
+
+def test_both_contract_dates_count_and_a_null_tariff_loses_only_its_side(run, tables):
+    tables["contract_registers"] = [
+        register(1, network_tariff=None, contract_start_date=THURSDAY, contract_end_date=HOLIDAY),
+        register(2, contract="BACKWARDS", contract_start_date=HOLIDAY, contract_end_date=THURSDAY),
+    ]
+    assert run("contract_component_hours", "contract side component days hours") == [
+        ("HOME", "retail", "OFFPEAK", 2, 8 + 24),
+        ("HOME", "retail", "PEAK", 1, 16),
+        ("HOME", "retail", "SUPPLY", 2, 48),
+    ]
+
+
+def test_a_controlled_network_load_is_rematched_with_retail_usage(run, tables):
+    tables["network_tariffs"][0]["netw_tariff_structure_code"] = "Controlled Load"
+    tables["contract_registers"] += [register(2, suffix="E2"), register(3, suffix="E2")]
+    summer_peak = 43 * 16
+    assert run("orphan_rematch", "retail_component network_component registers shared_hours") == [
+        ("OFFPEAK", "DEMAND", 2, 62 * 24 - summer_peak),
+        ("OFFPEAK", "PEAK", 2, 6),
+        ("PEAK", "DEMAND", 2, summer_peak),
+        ("PEAK", "PEAK", 2, 260 * 6),
+    ]
+
+
+def test_a_tariff_that_the_draft_lacks_loses_every_hour(run, tables):
+    tables["contract_registers"] = []
+    lost = 8760 + 261 * 6 + 62 * 24
+    assert run("draft_version_impact", "*") == [("TOU", 8760, datetime(2020, 7, 1), 0, lost, 0)]
+
+
+def test_nights_of_rest_days_overlap_and_a_repeated_link_doubles_everything(run, tables):
+    tables["network_component_timebands"] += tables["network_component_timebands"][-1:]
+    rest_days, summer = 104 + 1, 62 * 24
+    columns = "component hours overlap_hours surplus_rows max_cover first_overlap"
+    assert run("timeband_overlaps", columns) == [
+        ("DEMAND", summer, summer, summer, 2, datetime(2020, 12, 1)),
+        ("OFFPEAK", 8760 - 260 * 16, rest_days * 8, rest_days * 8, 2, datetime(2020, 7, 4)),
+    ]
+
+
+def test_overlapping_bands_of_one_component_cover_an_hour_once(run):
+    assert run("usage_hour_coverage", "*") == [
+        ("network", "TOU", 8760 - 261 * 6, 261 * 6, 0, datetime(2020, 7, 1)),
+        ("retail", "TOU", 0, 8760, 0, None),
+    ]

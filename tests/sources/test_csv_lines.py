@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tariffloom.cli import main
 from tariffloom.plans.exchange.loads import bulk_csv_load, damaged_csv_load
+from tariffloom.session import settings
 from tariffloom.sources.csv_files import read_csv_by_name, save_csv
 from tariffloom.sources.csv_lines import CsvLines
 from tariffloom.sources.reports import report_frame
 from tariffloom.sources.tables import INPUT_PREFIX, SourceTables
 from tests.support.frames import bag, values
 from tests.support.query_plans import physical_plan
-from tests.support.sessions import settings
 
 SMALL_PIECES = {"spark.sql.files.maxPartitionBytes": "2999", "spark.sql.files.openCostInBytes": "0"}
 HEADER = "reading_id,nmi,suffix,read_date,period_no,kwh,kvarh,quality,received_at,remark"

@@ -7,11 +7,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tariffloom.plans.exchange.loads import database_register_extract
+from tariffloom.session import settings
 from tariffloom.sources.databases import EMBEDDED, SETTING_PREFIX, Database
 from tariffloom.sources.reports import report_frame
 from tariffloom.sources.templates import QueryTemplate
 from tests.support.frames import bag, values
-from tests.support.sessions import settings
 
 
 def test_a_source_comes_from_the_settings_and_hides_its_password(spark):

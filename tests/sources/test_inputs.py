@@ -10,6 +10,7 @@ from tariffloom.cli import main
 from tariffloom.plans.exchange.loads import bulk_csv_load
 from tariffloom.plans.mapping.combined import combined_hourly_structure
 from tariffloom.plans.mapping.components import component_mapping
+from tariffloom.session import settings
 from tariffloom.sources.csv_files import save_csv
 from tariffloom.sources.databases import EMBEDDED, Database
 from tariffloom.sources.stored_tables import StoredTable
@@ -17,7 +18,6 @@ from tariffloom.sources.tables import INPUT_PREFIX, SourceTables
 from tariffloom.sources.workspace import scratch_table
 from tests.support.frames import bag, data_files, failing, values, write_sources
 from tests.support.household import household_tables
-from tests.support.sessions import settings
 
 
 def write_foreign_csv(path, rows):

@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from tariffloom.operators.relational import last_per_key
-from tariffloom.sources.partitioned_tables import Partitioning, VersionedTable
+from tariffloom.sources.partitioned_tables import PartitionedTable, Partitioning, VersionedTable
 from tariffloom.sources.reports import report_frame
 from tariffloom.sources.storage import StoragePath
 from tests.support.frames import bag, data_files, failing, stored_rows
+from tests.support.query_plans import scanned_rows
 
 JANUARY, FEBRUARY = date(2021, 1, 15), date(2021, 2, 15)
 STORED = [("a", JANUARY, 1), ("a", FEBRUARY, 1), ("b", FEBRUARY, 5)]
@@ -71,6 +72,17 @@ def test_an_append_adds_only_what_is_missing(spark, table):
     assert bag(table.stored()) == dict.fromkeys([*STORED, added], 1)
 
 
+def test_one_late_row_is_looked_up_without_reading_its_month(spark, tmp_path):
+    month = spark.range(200_000).selectExpr("id * 7919 % 200000 * 2 id", f"DATE '{JANUARY}' day")
+    table = PartitionedTable(spark, str(tmp_path), month.schema, Partitioning.by_date("day", "month"))
+    table.append_new(month, ["id"])
+
+    resent, late = (report_frame(spark, [(no, JANUARY)], "id long, day date") for no in (8, 10**6))
+    assert table.stored_around(resent, "id").count() == 1
+    assert scanned_rows(table.stored_around(resent, "id")) <= 20_000
+    assert scanned_rows(table.stored_around(late, "id")) == 0
+
+
 def test_a_table_keeps_the_layout_it_was_made_with(spark, tmp_path):
     opened(spark, tmp_path, "day").merge(versions(spark, STORED))
     reopened = opened(spark, tmp_path, "month")

@@ -2,17 +2,18 @@
 
 import os
 from datetime import datetime
+from decimal import Decimal
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tariffloom.plans.inputs import Inputs
 from tariffloom.specifications import specification
 from tariffloom.streaming import feed_jobs, runs
 from tests.support.comparison import assert_same_rows
-from tests.support.frames import data_files, reading, stored_rows, write_source
+from tests.support.frames import bag, data_files, reading, stored_rows, write_source, write_sources
+from tests.support.household import HOLIDAY, THURSDAY, household_tables
 
 
 @pytest.mark.parametrize(
@@ -60,17 +61,38 @@ def test_a_feed_needs_no_stored_table_and_can_be_laid_out_by_day(spark, tmp_path
     assert [file.split("/")[-2] for file in result.inputFiles()] == ["read_date_day=2021-03-01"]
 
 
-def test_one_late_reading_writes_one_reading_and_one_total(spark, sample_dir, tmp_path):
-    inputs = Inputs(spark, sample_dir)
+def test_one_late_reading_is_banded_from_its_days_state_alone(spark, tmp_path, monkeypatch):
+    tables = household_tables()
+    data_dir = write_sources(tmp_path / "in", **tables | {"meter_readings": []})
     folders = {"feed_dir": f"{tmp_path}/feed", "output_dir": f"{tmp_path}/tables"}
-    inputs.readings().write.parquet(folders["feed_dir"])
-    runs.stream_usage_banding(spark, sample_dir, **folders)
-    before = data_files(tmp_path / "tables")
+    first = tmp_path / "feed" / "first.parquet"
+    write_source(first, "meter_readings", tables["meter_readings"])
+    runs.stream_usage_banding(spark, data_dir, **folders)
 
-    day = inputs.banded_days("retail").select("nmi", "suffix", "read_date").first().asDict()
-    late = reading(10**15, received_at=datetime(2030, 1, 1), **day)
+    # While the late reading is taken in, no earlier reading or total can be read.
+    earlier = {file: file.read_bytes() for file in (first, *data_files(tmp_path / "tables"))}
+    for file in earlier:
+        file.write_bytes(b"unreadable")
+    late = reading(1, read_date=THURSDAY, kwh=Decimal(9), received_at=datetime(2030, 1, 1))
     write_source(tmp_path / "feed" / "late.parquet", "meter_readings", [late])
-    runs.stream_usage_banding(spark, sample_dir, **folders)
+    start, started = feed_jobs.UsageBanding.start, {}
 
-    after = data_files(tmp_path / "tables")
-    assert before < after and stored_rows(after - before) == 2
+    def recorded_start(job, **trigger):
+        return started.setdefault(job, start(job, **trigger))
+
+    monkeypatch.setattr(feed_jobs.UsageBanding, "start", recorded_start)
+    runs.stream_usage_banding(spark, data_dir, **folders)
+    for file, content in earlier.items():
+        file.write_bytes(content)
+
+    ((job, query),) = started.items()
+    (progress,) = query.recentProgress
+    (state,) = progress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated, state.numRowsDroppedByWatermark) == (2, 1, 0)
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert stored_rows(data_files(tmp_path / "tables") - earlier.keys()) == 1
+    assert bag(job.result().select("retail_component", "read_date", "readings", "kwh")) == {
+        ("PEAK", THURSDAY, 32, 16): 1,
+        ("OFFPEAK", THURSDAY, 16, Decimal("7.5") + 9): 1,
+        ("OFFPEAK", HOLIDAY, 48, 24): 1,
+    }

@@ -16,6 +16,13 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows come out of the files when a frame without shuffles is computed."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """Assert that a frame's plan has none of the steps that cannot scale."""
     plan = physical_plan(rows)
