@@ -2,6 +2,8 @@
 
 import html
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,17 +28,28 @@ _UNSHOWN = _CODE | _names(
 )
 _ITEMS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th")}
 _ITEMS |= {"th": ("td", "th"), "tr": ("td", "th", "tr")}
+_PHRASES = _names("a b em font i ins label small span strong")
+_SHAPED_BY_CONTENT = _names("div section table td tr")
 
-# Words by which a class, id or role says that an element is no part of the article.
+# The roles of elements that are no part of an article.
+_FRAME_ROLES = _names("banner complementary contentinfo dialog menu navigation search")
+
+# A class or id hints at the frame if it ends in one of the first words, perhaps followed by some of
+# the second, as "cookie-notice" and "ad-slot" do. Not so after one of the third: "no-sidebar".
 _FRAME_WORDS = _names(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright disclaimer discussion "
-    "foot footer header login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply responses share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget"
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies copyright disclaimer foot footer header login logo masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
+    "replies reply responses share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget"
 )
-
-DEEPEST = 60
+_LAYOUT_WORDS = _names(
+    "area articles bar block body bottom box buttons column container content form inline inner "
+    "item left link links list panel post posts right section slot text thread top unit wrap wrapper"
+)
+_QUALIFIERS = _names("category has hide no show tag topic with without")
+# The header of one of these is a part of it.
+_TEXT_WORDS = _names("article entry post section story table")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -49,11 +62,16 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Open(NamedTuple):
-    """The start of a block element. ``frame`` says that its markup sets it apart from articles."""
+    """The start of a block element.
+
+    ``frame`` says that its tag, role or style sets it apart from articles, and ``hint`` is the word
+    by which its class or id suggests so.
+    """
 
     tag: str
     name: str = ""
     frame: bool = False
+    hint: str = ""
 
 
 class Text(NamedTuple):
@@ -64,15 +82,57 @@ class Text(NamedTuple):
 
 
 CLOSE = None
+SLOT = Open("#text")
+
+
+class Node:
+    """An element or a text. It is number ``start`` of its page, and holds those before ``end``."""
+
+    __slots__ = ("opening", "label", "parent", "children", "text", "linked", "start", "end")
+
+    def __init__(self, opening: Open, parent: int, start: int, text: str = "", linked: int = 0):
+        self.opening, self.label = opening, (*opening, 0)
+        self.parent, self.start, self.end = parent, start, start + 1
+        self.text, self.linked = text, linked
+        self.children: list[Node] = []
+
+
+def page_tree(page: str) -> list[Node]:
+    """The root, the texts and the elements that hold any, in the order of the page.
+
+    The ``label`` of a container without a name tells it from its siblings by how it begins.
+    """
+    nodes = [Node(Open("html"), 0, 0)]
+    opened = nodes[:]
+    for token in tokens(page):
+        parent = opened[-1]
+        if type(token) is Text:
+            nodes.append(Node(SLOT, parent.start, len(nodes), *token))
+            parent.children.append(nodes[-1])
+        elif token is not CLOSE:
+            nodes.append(Node(token, parent.start, len(nodes)))
+            opened.append(nodes[-1])
+        elif (closed := opened.pop()).children:
+            closed.end = len(nodes)
+            opened[-1].children.append(closed)
+            if not closed.opening.name and closed.opening.tag in _SHAPED_BY_CONTENT:
+                tag, *_, shape = closed.children[0].label
+                closed.label = (*closed.opening, zlib.crc32(tag.encode(), shape))
+        else:
+            nodes.pop()
+    nodes[0].end = len(nodes)
+    return nodes
 
 
 def tokens(page: str) -> Iterator[Open | Text | None]:
     """The tokens of any string. End tags that are missing are supplied, and stray ones dropped.
 
-    One line break is white space, and two end a block. Elements nested deeper than ``DEEPEST``
-    still separate blocks, but give no tokens.
+    One line break is white space, and two end a block. A phrase that is hidden or marked as frame,
+    such as an advert within a sentence, is left out, unless it is a part of quoted code.
     """
-    stack, pieces, linked, in_link, previous = [], [], 0, False, ""
+    stack, depths, pieces, linked, in_link, previous = [], Counter(), [], 0, False, ""
+    # The tag of the phrase being left out, how often it is open, and the depth of its block.
+    omitted, omitted_open, omitted_depth = "", 0, 0
 
     def flush():
         nonlocal linked
@@ -82,37 +142,45 @@ def tokens(page: str) -> Iterator[Open | Text | None]:
         pieces.clear()
         linked = 0
 
-    def close_to(depth):
-        while len(stack) > depth:
-            stack.pop()
-            if len(stack) < DEEPEST:
-                yield CLOSE
+    def close():
+        nonlocal omitted_open
+        depths[stack.pop()] -= 1
+        omitted_open *= len(stack) >= omitted_depth
 
     for text, closing, tag, attributes in _tags(page):
         follows_break, previous = previous == "br" and not text.strip(), tag
-        if text:
+        if text and not omitted_open:
             pieces.append(html.unescape(text))
             linked += in_link * len(pieces[-1].strip())
         if tag == "a":
             in_link = not closing and "href" in attributes.lower()
+        if tag in _PHRASES:
+            if omitted_open:
+                omitted_open += (tag == omitted) * (-1 if closing else 1)
+            elif attributes and _is_omitted(tag, attributes, depths["pre"] or depths["code"]):
+                omitted, omitted_open, omitted_depth = tag, 1, len(stack)
+        elif tag == "code":
+            depths[tag] = not closing
         elif tag == "br" and not follows_break:
             pieces.append(" ")
         elif tag in ("br", "hr", "body"):
             yield from flush()
+        elif tag in _BLOCKS and closing:
+            yield from flush()
+            in_link, still_open = False, depths[tag] - 1
+            while 0 <= still_open < depths[tag]:
+                close()
+                yield CLOSE
         elif tag in _BLOCKS:
             yield from flush()
-            if closing:
-                in_link = False
-                if tag in stack[-DEEPEST:]:
-                    yield from close_to(len(stack) - 1 - stack[: -DEEPEST - 1 : -1].index(tag))
-                continue
             while stack and (stack[-1] == "p" or stack[-1] in _ITEMS.get(tag, HEADINGS)):
-                yield from close_to(len(stack) - 1)
-            if len(stack) < DEEPEST:
-                yield _opening(tag, attributes)
+                close()
+                yield CLOSE
+            yield _opening(tag, attributes)
             stack.append(tag)
+            depths[tag] += 1
     yield from flush()
-    yield from close_to(0)
+    yield from [CLOSE] * len(stack)
 
 
 def _tags(page: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -121,30 +189,41 @@ def _tags(page: str) -> Iterator[tuple[str, bool, str, str]]:
     while found := _MARKUP.search(page, position):
         closing, tag, attributes = found.groups("")
         text, tag, position = page[position : found.start()], tag.lower(), found.end()
-        skipped = tag in _UNSHOWN or tag not in _BLOCKS and _is_inline_frame(tag, attributes)
-        if skipped and not closing and not attributes.endswith("/") and tag not in never_closed:
+        is_open = not closing and not attributes.endswith("/")
+        if tag in _UNSHOWN and is_open and tag not in never_closed:
             end = re.compile(rf"</{re.escape(tag)}(?:\s[^>]*)?>", re.I).search(page, position)
             if end or tag in _CODE:
                 position, tag = end.end() if end else len(page), ""
             else:
                 never_closed.add(tag)
-        yield text, bool(closing), tag, attributes
+        yield text, bool(closing), tag, "" if closing else attributes
     yield page[position:], False, "", ""
 
 
-def _is_inline_frame(tag: str, attributes: str) -> bool:
-    return tag in ("span", "ins", "small") and _opening(tag, attributes).frame
+def _is_omitted(tag: str, attributes: str, in_code: bool) -> bool:
+    _, _, is_frame, hint = _opening(tag, attributes)
+    is_marked = bool(hint) and not in_code and tag in ("ins", "small", "span")
+    return (is_frame or is_marked) and not attributes.endswith("/")
 
 
 def _opening(tag: str, attributes: str) -> Open:
-    """An element is known by its first class, or else its id, without the digits that vary."""
+    """An element is named by its first class, and a box without one by its id, less any digits."""
     if not attributes:
         return Open(tag, "", tag in _FRAME)
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    names = values.get("class", "").split()
-    if tag not in HEADINGS:
-        names += values.get("id", "").split()
-    words = set(map(str.lower, _NAME_WORD.findall(" ".join([*names, values.get("role", "")]))))
+    classes, ids = (values.get(key, "").split() for key in ("class", "id"))
+    names = classes if tag in PROSE or tag == "section" else classes + ids
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    name = "-".join(_NAME_WORD.findall(names[0]))[:40] if names else ""
-    return Open(tag, name, tag in _FRAME or hidden or not words.isdisjoint(_FRAME_WORDS))
+    return Open(
+        tag,
+        "-".join(_NAME_WORD.findall(names[0])) if names else "",
+        tag in _FRAME or hidden or values.get("role", "").lower() in _FRAME_ROLES,
+        "" if tag in HEADINGS else next(filter(None, map(_hint, classes + ids)), ""),
+    )
+
+
+def _hint(name: str) -> str:
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    head = next((word for word in reversed(words) if word not in _LAYOUT_WORDS), "")
+    heads_text = head == "header" and not _TEXT_WORDS.isdisjoint(words)
+    return head if head in _FRAME_WORDS and _QUALIFIERS.isdisjoint(words) and not heads_text else ""

@@ -1,64 +1,70 @@
 """Extract the articles of web pages through wrappers that are learned per host.
 
-Every page takes part in its host's wrapper. Tasks align the pages they read, and their partial
-wrappers are merged in two steps, so a host with a third of all pages is no bottleneck. A wrapper
-then tells which slots hold template text or links, and how much prose the others usually hold.
+Every page takes part in its host's wrapper. Tasks align the pages they read, an aggregate counts
+what each part of a host has shown, and the partial wrappers are merged in two steps, so a host with
+a third of all pages is no bottleneck. Each page is then matched against its host's wrapper.
 """
 
-from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffloom.llm.html_tokens import HEADINGS, PROSE, TABLE_PARTS
-from tariffloom.llm.shards import Columns, map_batches, stream_groups
+from tariffloom.llm.articles import article
+from tariffloom.llm.shards import map_batches, stream_groups
 from tariffloom.llm.texts import chunks
-from tariffloom.llm.wrappers import SLOT, Pattern
-from tariffloom.operators.relational import never_broadcast, task_count
+from tariffloom.llm.wrappers import Pattern
+from tariffloom.operators.relational import look_up, never_broadcast, stack, task_count
+from tariffloom.sources.workspace import materialize
 
+_PARTIAL_WRAPPERS = """
+    host string, pages long, wrapper string,
+    parts array<struct<part: long, part_pages: long, texts: array<int>, articles: array<int>>>"""
 _WRAPPERS = "host string, pages long, expression string, wrapper string"
 
-_HOSTS_PER_TASK = 256
+_BYTES_PER_ALIGNMENT = 8 << 20
 _MERGE_FAN_IN = 64
-_BYLINE_CHARACTERS = 40
-_NEVER_RECORDS = PROSE | TABLE_PARTS
-_NEVER_BYLINES = _NEVER_RECORDS - {"p"}
 
 
-def infer_wrappers(pages: DataFrame, max_parts: int = 1000) -> DataFrame:
+def infer_wrappers(pages: DataFrame, rarest_share: float = 0.001) -> DataFrame:
     """One row per ``host``: its number of ``pages``, its ``wrapper`` and that as an ``expression``.
 
-    A wrapper keeps its ``max_parts`` most frequent elements and slots. What it forgets is not lost:
-    such parts of a page are judged on that page alone, as are pages without a host.
+    Markup that less than ``rarest_share`` of a host's pages have is no part of its template, and
+    becomes a slot. So a wrapper grows with the size of the pages, and not with their number. What
+    falls into such a slot is judged on its page alone, as are pages without a host.
     """
 
     def learn(batches):
-        wrappers: dict[str, Pattern] = {}
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, _BYTES_PER_ALIGNMENT):
+            wrappers: dict[str, Pattern] = {}
             for host, page in zip(chunk["host"].to_pylist(), _pages_in(chunk)):
                 pattern = Pattern.of_page(page)
                 wrappers[host] = wrappers[host].absorb(pattern) if host in wrappers else pattern
-            for host in chunk["host"].unique().to_pylist():
-                wrappers[host].bounded(max_parts)
-            if len(wrappers) >= _HOSTS_PER_TASK:
-                yield _wrapper_rows(wrappers)
-                wrappers = {}
-        yield _wrapper_rows(wrappers)
+            yield {
+                "host": list(wrappers),
+                "pages": [wrapper.pages for wrapper in wrappers.values()],
+                "wrapper": [wrapper.to_json() for wrapper in wrappers.values()],
+                "parts": [
+                    [(key, part.pages, part.texts, part.articles) for key, part in wrapper.walk()]
+                    for wrapper in wrappers.values()
+                ],
+            }
 
     def merge(key, batches):
-        stored = (wrapper for batch in batches for wrapper in batch["wrapper"].to_pylist())
-        parts = map(Pattern.from_json, stored)
-        merged = reduce(lambda whole, part: whole.absorb(part).bounded(max_parts), parts)
-        yield _wrapper_rows({key.partition("/")[0]: merged})
+        rows = (row for batch in batches for row in batch.to_pylist())
+        census = {part: tuple(variety) for part, variety in next(rows)["census"]}
+        parts = (Pattern.from_json(row["wrapper"]).settle(census) for row in rows)
+        whole = reduce(Pattern.absorb, parts)
+        row = key.partition("/")[0], whole.pages, whole.expression(), whole.to_json()
+        yield {name: [x] for name, x in zip(("host", "pages", "expression", "wrapper"), row)}
 
     hosted = pages.select(_host(), _html()).where("host != '' AND text != ''")
-    wrappers = map_batches(hosted, learn, _WRAPPERS)
+    wrappers = materialize(map_batches(hosted, learn, _PARTIAL_WRAPPERS), "partial-wrappers")
+    census = materialize(_census(wrappers, rarest_share), "census")
     for fan_in in (_MERGE_FAN_IN, 1):
-        key = F.concat_ws("/", "host", F.pmod(F.xxhash64("wrapper"), F.lit(fan_in))).alias("key")
-        keyed = wrappers.select(key, "wrapper").repartition("key")
-        wrappers = stream_groups(keyed, "key", merge, _WRAPPERS, order=["wrapper"])
+        shares = _dealt(wrappers.select("host", "wrapper"), F.xxhash64("wrapper"), fan_in, census)
+        wrappers = stream_groups(shares, "key", merge, _WRAPPERS, order=["wrapper"])
     return wrappers
 
 
@@ -66,127 +72,48 @@ def extract(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Per row: ``page_id``, ``url`` and the article's ``text``, which is empty if there is none.
 
     Blocks have their character references decoded and their white space collapsed, and are joined
-    by blank lines. Null HTML counts as empty; broken or cut-off HTML is read as far as it goes.
+    by blank lines. Null HTML counts as empty; broken or cut-off HTML is read as far as it goes, at
+    any length and depth. A repeated row is extracted each time.
     """
 
-    def run(batches):
-        parsed = lru_cache(_HOSTS_PER_TASK)(Pattern.from_json)
-        for chunk in chunks(batches):
-            known = (stored and parsed(stored) for stored in chunk["wrapper"].to_pylist())
-            texts = list(map(article, _pages_in(chunk), known))
-            yield {"page_id": chunk["page_id"], "url": chunk["url"], "text": texts}
+    def run(_, batches):
+        wrapper = None
+        for batch in batches:
+            for stored in batch["wrapper"].drop_null().to_pylist():
+                wrapper = Pattern.from_json(stored)
+            for chunk in chunks([batch.filter(batch["text"].is_valid())]):
+                texts = [article(page, wrapper) for page in _pages_in(chunk)]
+                yield {"page_id": chunk["page_id"], "url": chunk["url"], "text": texts}
 
-    # A host's pages are spread over all tasks, and its wrapper is sent only where some of them go.
-    salt = F.pmod(F.xxhash64("page_id", "url"), F.lit(8 * task_count(pages.sparkSession)))
     identity = (F.col("page_id").cast("long"), F.col("url").cast("string"))
-    rows = pages.select(*identity, _html(), _host(), salt.alias("salt"))
-    needed = rows.select("host", "salt").distinct()
-    copies = needed.join(never_broadcast(wrappers.select("host", "wrapper")), "host")
-    joined = rows.join(never_broadcast(copies), ["host", "salt"], "left")
-    return map_batches(joined, run, "page_id long, url string, text string")
-
-
-def article(page: str, wrapper: Pattern | None) -> str:
-    """The main text of one page."""
-    root = _Part(Pattern.of_page(page, with_blocks=True), wrapper)
-    body = root.article_body()
-    blocks = sorted(body.blocks())
-    if blocks and not body.has_title:
-        before = [title for title in root.titles() if title < blocks[0]]
-        blocks[:0] = sorted(before)[-1:]
-    return "\n\n".join(text for _, text in blocks)
-
-
-class _Part:
-    """A part of one page, judged by what the wrapper knows of the same part of all pages.
-
-    ``weight`` is the prose that it holds on an average page, in characters.
-    """
-
-    def __init__(self, own: Pattern, known: Pattern | None, above: tuple[str, ...] = ()) -> None:
-        self.own, self.known, self.tag = own, known or own, own.opening.tag
-        matching, path = {child.label: child for child in self.known.children}, (*above, self.tag)
-        parts = [_Part(child, matching.get(child.label), path) for child in own.children]
-        self.parts = [part for part in parts if part.weight]
-        self.repeats = self.known.instances > self.known.pages
-        if own.opening.frame and not self._wraps_article():
-            # A header's title is the article's if it lies within that, or changes between pages.
-            in_article = "article" in above or "main" in above
-            titles = (part for part in self.parts if part.tag == "h1")
-            self.parts = [title for title in titles if in_article or title.varies]
-        self.has_title = self.tag == "h1" or any(part.has_title for part in self.parts)
-
-        if own.opening == SLOT:
-            self.weight, self.slots = self._slot_weight(above), 1
-            self.varies = len(self.known.texts) > 1
-            self.has_byline = self.known.characters < _BYLINE_CHARACTERS * self.known.instances
-        else:
-            self.weight = sum(part.weight for part in self.parts)
-            self.slots = sum(part.slots for part in parts)
-            self.varies = any(part.varies for part in parts)
-            self.has_byline = self.tag not in _NEVER_BYLINES and any(p.has_byline for p in parts)
-        is_records = self._is_record(above) or self._has_only_records()
-        self.is_listing = is_records and not self.has_title
-
-    def _slot_weight(self, above: tuple[str, ...]) -> float:
-        slot, holder, in_article = self.known, above[-1], "article" in above
-        may_be_link = holder in ("p", "h1") or in_article and holder in _NEVER_RECORDS
-        is_link = slot.linked > 0.8 * slot.characters and not may_be_link
-        if is_link or slot.is_template_text() and not (in_article and holder in HEADINGS):
-            return 0
-        return max(slot.characters - slot.linked, 1) / slot.pages
-
-    def _is_record(self, above: tuple[str, ...]) -> bool:
-        """Comments and teasers repeat and have a short field, such as a name or a date.
-
-        Inside an ``article`` element, only a nested article is taken for one.
-        """
-        if "article" in above:
-            return self.tag == "article"
-        is_repeated = self.own.repeated or self.known.repeated
-        return is_repeated and self.slots > 1 and self.has_byline and self.tag not in _NEVER_RECORDS
-
-    def _has_only_records(self) -> bool:
-        body = [part for part in self.parts if part.tag not in HEADINGS]
-        return bool(body) and all(part.is_listing for part in body)
-
-    def _wraps_article(self) -> bool:
-        """Some sites put the whole page into a form, or into a block named after its sidebar."""
-        tags = {part.tag for part in self.walk()}
-        return self.tag in ("article", "div", "form", "main", "section") and (
-            "main" in tags or {"h1", "p"} <= tags and "header" not in self.own.opening.name
-        )
-
-    def walk(self) -> Iterator["_Part"]:
-        yield self
-        for part in self.parts:
-            yield from part.walk()
-
-    def article_body(self) -> "_Part":
-        """The ``article`` element, or else the smallest container of most of the prose."""
-        marked = [part for part in self.walk() if part.tag == "article" and not part.is_listing]
-        best = max(marked, key=lambda part: (part.has_title, part.weight), default=None)
-        if best and (best.has_title or 4 * best.weight > self.weight):
-            return best
-        parts = [part for part in self.parts if not part.is_listing]
-        best = max(parts, key=lambda part: part.weight * (1 + 2 * part.has_title), default=None)
-        if not best or best.repeats or best.tag in PROSE or not best.parts:
-            return self
-        beside = sum(part.weight for part in parts if part.tag in PROSE - {"h1"} or not part.parts)
-        total = sum(part.weight for part in parts)
-        dominant = best.weight * (2 + 2 * best.has_title) > total
-        return best.article_body() if dominant and (best.has_title or 10 * beside < total) else self
-
-    def blocks(self) -> Iterator[tuple[int, str]]:
-        """The numbered texts, without the listings that follow the prose."""
-        yield from self.own.blocks
-        prose = [i for i, part in enumerate(self.parts) if part.tag != "h1" and not part.is_listing]
-        for i, part in enumerate(self.parts):
-            if not (part.is_listing and prose and i > prose[-1]):
-                yield from part.blocks()
-
-    def titles(self) -> Iterator[tuple[int, str]]:
-        return (block for part in self.walk() if part.tag == "h1" for block in part.blocks())
+    rows, salts = pages.select(*identity, _html(), _host()), 8 * task_count(pages.sparkSession)
+    shares = _dealt(rows, F.xxhash64("page_id", "url"), salts, wrappers.select("host", "wrapper"))
+    return stream_groups(shares, "key", run, "page_id long, url string, text string", ["follows"])
+
+
+def _census(partial_wrappers: DataFrame, rarest_share: float) -> DataFrame:
+    """Per host, a map from the parts of its template to their distinct texts and articles."""
+    sightings = partial_wrappers.selectExpr("host", "inline(parts)").selectExpr(
+        "host", "part", "part_pages", "posexplode_outer(arrays_zip(texts, articles))"
+    )
+    parts = sightings.groupBy("host", "part").agg(
+        F.expr("sum(part_pages) FILTER (WHERE nvl(pos, 0) = 0) AS part_pages"),
+        F.array(*map(F.approx_count_distinct, ("col.texts", "col.articles"))).alias("variety"),
+    )
+    hosts = partial_wrappers.groupBy("host").agg(F.sum("pages").alias("pages"))
+    return (
+        look_up(parts, hosts, ["host"])
+        .where(F.col("part_pages") >= rarest_share * F.col("pages"))
+        .groupBy("host")
+        .agg(F.map_from_entries(F.collect_list(F.struct("part", "variety"))).alias("census"))
+    )
+
+
+def _dealt(rows: DataFrame, draw: Column, salts: int, per_host: DataFrame) -> DataFrame:
+    """Deal each host's rows into shares with a ``key``, each led by the host's row of ``per_host``."""
+    keyed = rows.withColumn("key", F.concat_ws("/", "host", F.pmod(draw, F.lit(salts))))
+    leaders = keyed.select("host", "key").distinct().join(never_broadcast(per_host), "host")
+    return stack([leaders, keyed.withColumn("follows", F.lit(True))]).drop("host").repartition("key")
 
 
 def _host() -> Column:
@@ -200,12 +127,3 @@ def _html() -> Column:
 
 def _pages_in(chunk: pa.RecordBatch) -> list[str]:
     return [page.decode(errors="replace") for page in chunk["text"].cast(pa.binary()).to_pylist()]
-
-
-def _wrapper_rows(wrappers: dict[str, Pattern]) -> Columns:
-    return {
-        "host": list(wrappers),
-        "pages": [wrapper.pages for wrapper in wrappers.values()],
-        "expression": [wrapper.expression() for wrapper in wrappers.values()],
-        "wrapper": [wrapper.to_json() for wrapper in wrappers.values()],
-    }

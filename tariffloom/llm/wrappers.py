@@ -3,32 +3,33 @@
 This follows RoadRunner (Crescenzi, Mecca and Merialdo, 2001). One page is a first wrapper, and
 aligning it with the next generalises it: texts that differ become slots, a tag that comes again
 opens a repeated group, and a tag that one side lacks becomes optional. Two wrappers align in the
-same way, which lets tasks learn parts of a site and merge them.
+same way, which lets tasks learn parts of a site and merge them. Nothing here recurses, so pages may
+nest to any depth.
 """
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from itertools import pairwise
 
-from tariffloom.llm.html_tokens import Open, Text, tokens
+from tariffloom.llm.html_tokens import SLOT, Node, Open, page_tree
 
-SLOT = Open("#text")
-
-# A slot remembers this many of its distinct texts, and of the distinct articles it was seen with.
-_TEXTS, _ARTICLES = 16, 48
-_SHAPED_BY_CONTENT = ("div", "section", "table", "td", "tr")
+# The slot that takes the markup which is too rare to belong to the template.
+ANYTHING = Open("#any")
 
 
 class Pattern:
     """An element or a text slot, with what has been seen in it.
 
     Siblings have different labels. ``groups`` holds pairs of labels that lie in one repeated group.
+    A slot has the digests of the ``texts`` and ``articles`` that this process saw it with, and as
+    its ``variety`` the numbers of both on the whole site, once those are known.
     """
 
-    def __init__(self, opening: Open, shape: str = "") -> None:
-        self.opening, self.shape, self.label = opening, shape, (*opening, shape)
+    def __init__(self, label: tuple) -> None:
+        self.label = label
         self.children: list[Pattern] = []
         self.groups: set[tuple[tuple, tuple]] = set()
         self.optional = self.repeated = False
@@ -36,162 +37,190 @@ class Pattern:
         self.characters = self.linked = 0
         self.texts: set[int] = set()
         self.articles: set[int] = set()
-        self.blocks: list[tuple[int, str]] = []
+        self.variety = (0, 0)
 
     @classmethod
-    def of_page(cls, page: str, with_blocks: bool = False) -> "Pattern":
-        """The wrapper of a single page; if asked, with the numbered texts in their slots."""
-        stream = list(tokens(page))
-        longest = max((token.text for token in stream if type(token) is Text), key=len, default="")
-        article, opened = _digest(longest), [(Open("html"), [])]
-        for number, token in enumerate(stream):
-            if type(token) is Open:
-                opened.append((token, []))
-                continue
-            if type(token) is Text:
-                child = cls(SLOT)
-                child.characters, child.linked = len(token.text), token.linked
-                child.texts, child.articles = {_digest(token.text)}, {article}
-                child.blocks = [(number, token.text)] * with_blocks
+    def of_page(cls, page: str | list[Node]) -> "Pattern":
+        """The wrapper of a single page. Its longest text stands for its article."""
+        nodes = page_tree(page) if isinstance(page, str) else page
+        article, built = _digest(max((node.text for node in nodes), key=len)), []
+        for node in reversed(nodes):
+            part = cls(node.label)
+            if node.text:
+                part.characters, part.linked = len(node.text), node.linked
+                part.texts, part.articles = {_digest(node.text)}, {article}
             else:
-                child = cls._element(*opened.pop())
-            if child.children or child.characters:
-                opened[-1][1].append(child)
-        return cls._element(*opened.pop())
-
-    @classmethod
-    def _element(cls, opening: Open, children: list["Pattern"]) -> "Pattern":
-        """A container without a name is told from its siblings by how it begins."""
-        shaped = children and not opening.name and opening.tag in _SHAPED_BY_CONTENT
-        element = cls(opening, f"{children[0].opening.tag} {children[0].shape}" if shaped else "")
-        element._fold(children, same_page=True)
-        return element
+                for first, again in part._fold([built.pop() for _ in node.children]):
+                    first.absorb(again, same_page=True)
+            built.append(part)
+        return built.pop()
 
     def absorb(self, other: "Pattern", same_page: bool = False) -> "Pattern":
         """Generalise this pattern to match all that ``other`` does, which is used up."""
-        self.optional |= other.optional
-        self.repeated |= other.repeated
-        self.groups |= other.groups
-        self.pages += 0 if same_page else other.pages
-        self.instances += other.instances
-        if self.opening == SLOT:
-            self.characters += other.characters
-            self.linked += other.linked
-            self.texts = _smallest(self.texts | other.texts, _TEXTS)
-            self.articles = _smallest(self.articles | other.articles, _ARTICLES)
-            self.blocks += other.blocks
-            return self
-
-        ours, theirs, aligned = self.children, other.children, []
-        for kind, i, i_end, j, j_end in _alignment(ours, theirs):
+        pairs = [(self, other)]
+        while pairs:
+            ours, theirs = pairs.pop()
+            ours.optional |= theirs.optional
+            ours.repeated |= theirs.repeated
+            ours.pages += 0 if same_page else theirs.pages
+            ours.instances += theirs.instances
+            if ours.characters:
+                ours.characters += theirs.characters
+                ours.linked += theirs.linked
+                ours.texts |= theirs.texts
+                ours.articles |= theirs.articles
+            else:
+                ours.groups |= theirs.groups
+                pairs += ours._align(theirs.children)
+        return self
+
+    def _align(self, theirs: list["Pattern"]) -> list[tuple["Pattern", "Pattern"]]:
+        """Take in another list of children, and return the pairs that have yet to be merged."""
+        ours, aligned, pairs = self.children, [], []
+        a, b = [child.label for child in ours], [child.label for child in theirs]
+        if a == b:
+            return list(zip(ours, theirs))
+        for kind, i, i_end, j, j_end in SequenceMatcher(None, a, b, autojunk=False).get_opcodes():
+            aligned += ours[i:i_end]
             if kind == "equal":
-                aligned += [a.absorb(b, same_page) for a, b in zip(ours[i:i_end], theirs[j:j_end])]
+                pairs += zip(ours[i:i_end], theirs[j:j_end])
                 continue
+            aligned += theirs[j:j_end]
             for mismatch in ours[i:i_end] + theirs[j:j_end]:
                 mismatch.optional = True
-                aligned.append(mismatch)
-        self._fold(aligned, same_page)
-        return self
+        return pairs + self._fold(aligned)
 
-    def _fold(self, children: list["Pattern"], same_page: bool) -> None:
-        """Make the children's labels distinct, by turning every return into a repetition."""
+    def _fold(self, children: list["Pattern"]) -> list[tuple["Pattern", "Pattern"]]:
+        """Keep the first child of each label, and turn every return into a repetition of it."""
         first: dict[tuple, Pattern] = {}
-        for child in children:
-            if first.setdefault(child.label, child) is not child:
-                first[child.label].absorb(child, same_page)
+        returns = [child for child in children if first.setdefault(child.label, child) is not child]
         self.children = list(first.values())
-        if len(first) == len(children):
-            return
-        place = {label: i for i, label in enumerate(first)}
-        steps = list(pairwise(child.label for child in children))
-        self.groups |= {(b, a) for a, b in steps if place[b] < place[a]}
-        for a, b in steps:
-            first[a].repeated |= a == b
+        if returns:
+            place = {label: i for i, label in enumerate(first)}
+            for a, b in set(pairwise(child.label for child in children)):
+                first[a].repeated |= a == b
+                if place[b] < place[a]:
+                    self.groups.add((b, a))
+        return [(first[child.label], child) for child in returns]
+
+    def factors(self) -> list[list["Pattern"]]:
+        """The children in the expression's sequence: each alone, or in its repeated group."""
+        joined = {i for first, last in self._group_places() for i in range(first + 1, last + 1)}
+        factors = []
+        for place, child in enumerate(self.children):
+            if place not in joined:
+                factors.append([])
+            factors[-1].append(child)
+        return factors
+
+    def match(self, nodes: list[Node]) -> list[tuple["Pattern", list["Pattern"]] | None]:
+        """For each node of a page, the part that it matches and that part's factor; else None.
+
+        Since siblings' labels differ, one token always decides the way through the expression.
+        """
+        matches = [(self, [self])] + [None] * (len(nodes) - 1)
+        choices: dict[Pattern, dict] = {}
+        for node in nodes:
+            if node.children and matches[node.start]:
+                part, _ = matches[node.start]
+                if part not in choices:
+                    members = ((child, factor) for factor in part.factors() for child in factor)
+                    choices[part] = {child.label: (child, factor) for child, factor in members}
+                for child in node.children:
+                    matches[child.start] = choices[part].get(child.label)
+        return matches
+
+    def varies(self) -> bool:
+        """Whether this slot has shown different texts on different pages."""
+        return self.pages > 1 and self._variety()[0] > 1 and not self.is_template_text()
 
     def is_template_text(self) -> bool:
-        """Whether this slot goes on showing the same few texts while the articles change."""
-        texts, articles = len(self.texts), len(self.articles)
-        if articles < 3 or texts >= min(articles, _TEXTS):
-            return False
-        return texts <= self.instances / self.pages - 1 + articles / 3
-
-    def walk(self) -> Iterator["Pattern"]:
-        """This pattern and all inside it."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
-
-    def bounded(self, size: int) -> "Pattern":
-        """Forget the rarest parts until at most ``size`` are left."""
-        pages = sorted((part.pages for part in self.walk()), reverse=True)
-        if len(pages) > size:
-            for part in self.walk():
-                part.children = [child for child in part.children if child.pages > pages[size]]
-                labels = {child.label for child in part.children}
-                part.groups = {pair for pair in part.groups if labels.issuperset(pair)}
+        """Whether this slot goes on showing the same texts while the articles change."""
+        texts, articles = self._variety()
+        per_page = self.instances / self.pages
+        return articles >= 3 and texts < articles and texts <= per_page - 1 + articles / 3
+
+    def _variety(self) -> tuple[int, int]:
+        return max(self.variety, (len(self.texts), len(self.articles)))
+
+    def walk(self) -> Iterator[tuple[int, "Pattern"]]:
+        """This pattern and all inside it, in order, each with a key for the path to it."""
+        ahead = [(0, self)]
+        while ahead:
+            key, part = ahead.pop()
+            yield key, part
+            ahead += ((_path_key(key, child.label), child) for child in reversed(part.children))
+
+    def settle(self, census: Mapping[int, tuple[int, int]]) -> "Pattern":
+        """Take each part's variety from a census of the template, and fold the rest into slots."""
+        for key, part in self.walk():
+            part.variety = census.get(key, (0, 0))
+            rare = {c.label for c in part.children if _path_key(key, c.label) not in census}
+            if rare:
+                slot = Pattern((*ANYTHING, 0))
+                slot.optional = slot.repeated = True
+                renamed = dict.fromkeys(rare, slot.label)
+                part.groups = {(renamed.get(a, a), renamed.get(b, b)) for a, b in part.groups}
+                part._fold([slot if child.label in rare else child for child in part.children])
         return self
 
     def expression(self) -> str:
-        """The wrapper as a regular expression over ``<tag.name>``, ``</tag>`` and ``#text``."""
-        body = "#text"
-        if self.opening != SLOT:
-            tag, name, _ = self.opening
-            body = f"<{tag}{'.' * bool(name)}{name}>{''.join(self._child_expressions())}</{tag}>"
+        """The wrapper as a regular expression over ``<tag.name>``, ``</tag>``, ``#text``, ``#any``.
+
+        Overlapping groups are one, and a round of a group may leave out any member.
+        """
+        pieces, ahead = [], [self]
+        while ahead:
+            item = ahead.pop()
+            if isinstance(item, str):
+                pieces.append(item)
+            else:
+                ahead += reversed(item._spelling())
+        return "".join(pieces)
+
+    def _spelling(self) -> list["str | Pattern"]:
+        tag, name, *_ = self.label
+        body = [tag]
+        if tag not in (SLOT.tag, ANYTHING.tag):
+            body = [f"<{tag}{'.' * bool(name)}{name}>"]
+            for factor in self.factors():
+                rounds = [piece for member in factor for piece in ("(", member, ")?")]
+                body += ["(", *rounds, ")+"] if len(factor) > 1 else factor
+            body.append(f"</{tag}>")
         times = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({body}){times}" if times else body
-
-    def _child_expressions(self) -> Iterator[str]:
-        """Overlapping groups are one, and a round of a group may leave out any member."""
-        joined = {i for first, last in self._group_places() for i in range(first, last)}
-        members = []
-        for i, child in enumerate(self.children):
-            members.append(child.expression())
-            if i not in joined:
-                rounds = "".join(f"({member})?" for member in members)
-                yield f"({rounds})+" if len(members) > 1 else members[0]
-                members = []
+        return ["(", *body, f"){times}"] if times else body
 
     def _group_places(self) -> list[tuple[int, int]]:
         place = {child.label: i for i, child in enumerate(self.children)}
         return sorted({tuple(sorted((place[a], place[b]))) for a, b in self.groups})
 
     def to_json(self) -> str:
-        """All that was learned, as text to store."""
-        return json.dumps(self._state(), separators=(",", ":"))
+        """All that was learned, as text to store: a list of the parts in order."""
+        states = [
+            [part.label, len(part.children), part._group_places(), part._variety()]
+            + [part.optional, part.repeated, part.pages, part.instances, part.characters, part.linked]
+            for _, part in self.walk()
+        ]
+        return json.dumps(states, separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> "Pattern":
         """The inverse of :meth:`to_json`."""
-        return cls._restored(*json.loads(text))
-
-    def _state(self) -> list:
-        counts = [self.pages, self.instances, self.characters, self.linked]
-        seen = [sorted(self.texts), sorted(self.articles)]
-        children = [child._state() for child in self.children]
-        flags = [self.optional, self.repeated]
-        return [self.label, flags, counts, seen, self._group_places(), children]
-
-    @classmethod
-    def _restored(cls, label, flags, counts, seen, groups, children) -> "Pattern":
-        part = cls(Open(*label[:-1]), label[-1])
-        part.optional, part.repeated = flags
-        part.pages, part.instances, part.characters, part.linked = counts
-        part.texts, part.articles = map(set, seen)
-        part.children = [cls._restored(*child) for child in children]
-        part.groups = {(part.children[a].label, part.children[b].label) for a, b in groups}
-        return part
-
-
-def _alignment(ours: list[Pattern], theirs: list[Pattern]) -> list[tuple[str, int, int, int, int]]:
-    a, b = [child.label for child in ours], [child.label for child in theirs]
-    if a == b:
-        return [("equal", 0, len(a), 0, len(b))]
-    return SequenceMatcher(None, a, b, autojunk=False).get_opcodes()
+        built = []
+        for label, size, groups, variety, *counts in reversed(json.loads(text)):
+            part = cls(tuple(label))
+            part.optional, part.repeated, part.pages, part.instances = counts[:4]
+            part.characters, part.linked = counts[4:]
+            part.children, part.variety = [built.pop() for _ in range(size)], tuple(variety)
+            part.groups = {(part.children[a].label, part.children[b].label) for a, b in groups}
+            built.append(part)
+        return built.pop()
 
 
 def _digest(text: str) -> int:
-    return zlib.crc32(text.encode())
+    return zlib.crc32(text.encode()) - 2**31
 
 
-def _smallest(digests: set[int], size: int) -> set[int]:
-    return digests if len(digests) <= size else set(sorted(digests)[:size])
+def _path_key(parent: int, label: tuple) -> int:
+    digest = blake2b(repr((parent, label)).encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
