@@ -4,122 +4,196 @@ The method is seed and extend. Winnowing picks short seeds such that equal passa
 occurrences of a seed are brought together with the words around them, and matches are extended
 in both directions, word by word. Those that reach the threshold are merged into maximal repeats.
 
-A seed can be too common to gather, or recur within one stretch of periodic text. There the seed is
-lengthened to the whole window, which leaves nothing to extend: a count of its hash decides.
+A seed has one part for every so many occurrences, and each part is extended in a task of its own.
+To find matches between parts, each also passes on its distinct windows around the seed. Those are
+dealt by their content, so that equal ones meet, and are extended in the same way.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tariffloom.llm.arrays import changes, offsets_of, ranges, sort_with_order, window_hashes
+from tariffloom.llm.arrays import (
+    changes,
+    mix,
+    offsets_of,
+    ranges,
+    run_offsets,
+    sort_with_order,
+    window_hashes,
+)
 from tariffloom.llm.shards import (
     TALLIES,
     Columns,
     Shards,
     answers,
     contents,
+    map_batches,
     parcels,
     repeated_keys,
     stream_groups,
     tallies,
 )
 from tariffloom.llm.texts import Spans, Texts, id_and_text, lists, ngrams
-from tariffloom.llm.winnowing import winnow
+from tariffloom.llm.winnowing import Runs, winnow
 
 REMOVALS = """
     doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>,
     text string
 """
-_OCCURRENCES = "address long, home long, start long, lead long, excerpt binary"
-_MATCHES = "address long, sender long, starts array<long>, ends array<long>"
+_EXCERPT = "home long, starts array<long>, lead long, excerpt binary"
+_OCCURRENCES = f"address long, {_EXCERPT}, parts long"
+# Either a window for the other parts of its seed, or else matches on their way home.
+_FINDINGS = f"address long, {_EXCERPT}, ends array<long>"
+_MATCHES = "address long, starts array<long>, ends array<long>"
 
 # Excerpts overlap, and a text that is all repeats sends about four times its bytes.
 _JOINS_PER_SHARD = 2
 
 
 def remove_repeated_words(
-    docs: DataFrame, length: int = 35, shard_bytes: int = 4 << 20, crowd: int = 1024
+    docs: DataFrame, length: int = 35, shard_bytes: int = 4 << 20, seeds_per_part: int = 1024
 ) -> DataFrame:
     """Per row, the words covered by ``length`` consecutive words that also start anywhere else.
 
     Words are separated by ASCII white space and compared unchanged. All occurrences go, including
     those within one text and those of a repeated row. ``spans`` are the maximal removed runs, in
-    words, and ``text`` is the remaining words joined by spaces. A null text has no words. Seeds
-    with more than ``crowd`` occurrences are lengthened; that never changes the result.
+    words, and ``text`` is the remaining words joined by spaces. A null text has no words. A text
+    is held whole by one task. The two sizes bound a task's work, and never change the result.
     """
     shards = Shards.of_texts(docs.select(id_and_text()), shard_bytes)
     buckets, joins = -(-shards.count // 8), shards.count * _JOINS_PER_SHARD
     seed_length = -(-length // 3)
 
     def count_seeds(shard, rows):
-        runs = _Seeded(rows, length, seed_length).runs
-        return tallies(shard, buckets, runs.anchors, 1 + crowd * runs.periodic)
+        return tallies(shard, buckets, _Seeded(rows, length, seed_length).runs.anchors)
 
     def send_occurrences(shard, rows, replies):
-        seeded = _Seeded(rows, length, seed_length)
-        counts = answers(replies)(seeded.runs.anchors)
-        runs, words = seeded.runs.where((counts > 0) & (counts <= crowd)), seeded.words
+        seeded, counts = _Seeded(rows, length, seed_length), answers(replies)
+        runs, starts = seeded.distinct(seeded.runs.where(counts(seeded.runs.anchors) > 0))
+        parts = -(-counts(runs.anchors).astype(np.int64) // seeds_per_part)
+        part = mix((runs.starts + (shard << 32)).view(np.uint64)).view(np.int64) % parts
         # Where a window has its seed twice, all its copies agree on the last one.
         backwards = np.arange(length - seed_length, -1, -1)
         is_seed = seeded.seeds[runs.starts[:, None] + backwards] == runs.anchors[:, None]
-        last_words = runs.starts + runs.windows + length - 2
+        words, last_words = seeded.words, runs.starts + runs.windows + length - 2
         return {
-            "address": runs.anchors.view(np.int64) % joins,
-            "home": np.full(len(runs.starts), shard),
-            "start": runs.starts,
+            "address": (runs.anchors.view(np.int64) % joins + part) % joins,
+            "home": np.full(len(parts), shard),
+            "starts": starts,
             "lead": backwards[is_seed.argmax(axis=1)],
             "excerpt": seeded.texts.excerpts(words.starts[runs.starts], words.ends[last_words]),
+            "parts": parts,
         }
 
-    def count_crowded_windows(shard, rows, replies):
-        seeded = _Seeded(rows, length, seed_length)
-        runs = seeded.runs.where(answers(replies)(seeded.runs.anchors) > crowd)
-        windows = window_hashes(seeded.hashes, length)[ranges(runs.starts, runs.windows)]
-        return tallies(shard, buckets, windows)
+    def join_within_parts(_, batches):
+        occurrences = pa.Table.from_batches(batches)
+        matches = _matches(occurrences, length, seed_length)
+        yield matches | dict.fromkeys(["home", "lead", "excerpt"], pa.nulls(len(matches["address"])))
+        yield _distinct_windows(occurrences.filter(pc.field("parts") > 1), length)
 
-    def join(address, batches):
-        yield _matches(address, pa.Table.from_batches(batches), length, seed_length)
+    def join_across_parts(batches):
+        return _matches_of_neighbours(batches, length, seed_length)
 
     def cut(_, rows, mail):
-        return {"doc_id": rows["doc_id"]} | _cut(Texts.of(rows["text"]), mail, length)
+        return {"doc_id": rows["doc_id"]} | _cut(Texts.of(rows["text"]), mail)
 
     seed_counts = repeated_keys(shards.map(count_seeds, TALLIES))
-    occurrences = shards.map_with(seed_counts, send_occurrences, _OCCURRENCES)
-    matches = stream_groups(occurrences.repartition("address"), "address", join, _MATCHES)
-    windows = repeated_keys(shards.map_with(seed_counts, count_crowded_windows, TALLIES))
-    return shards.map_with(matches.unionByName(windows, allowMissingColumns=True), cut, REMOVALS)
+    occurrences = shards.map_with(seed_counts, send_occurrences, _OCCURRENCES).repartition("address")
+    findings = stream_groups(occurrences, "address", join_within_parts, _FINDINGS)
+    by_content = findings.repartition("address").sortWithinPartitions("address")
+    return shards.map_with(map_batches(by_content, join_across_parts, _MATCHES), cut, REMOVALS)
 
 
 class _Seeded:
     """A shard's words, their hashes, the hashes of all seeds, and the runs that winnowing picks."""
 
     def __init__(self, rows: pa.Table, length: int, seed_length: int) -> None:
-        self.texts = Texts.of(rows["text"])
+        self.length, self.texts = length, Texts.of(rows["text"])
         self.words = self.texts.words()
         self.hashes = self.texts.hashes(self.words)
         self.seeds = window_hashes(self.hashes, seed_length)
-        self.runs = winnow(self.seeds, self.words.offsets, length, seed_length)
-
-
-def _matches(address: int, occurrences: pa.Table, length: int, seed_length: int) -> Columns:
+        runs = winnow(self.seeds, self.words.offsets, length, seed_length)
+        self.runs = self._cut_at_returns(runs, length - seed_length)
+
+    def _cut_at_returns(self, runs: Runs, last_seed: int) -> Runs:
+        """In periodic text, begin a new run wherever the anchor enters the window once more."""
+        periodic = runs.where(runs.periodic)
+        later = ranges(periodic.starts + 1, periodic.windows - 1)
+        returns = self.seeds[later + last_seed] == np.repeat(periodic.anchors, periodic.windows - 1)
+        starts = np.sort(np.concatenate([runs.starts, later[returns]]))
+        whole = runs.where(np.searchsorted(runs.starts, starts, side="right") - 1)
+        ends = whole.starts + whole.windows
+        ends[:-1] = np.minimum(ends[:-1], starts[1:])
+        return whole._replace(starts=starts, windows=ends - starts)
+
+    def distinct(self, runs: Runs) -> tuple[Runs, pa.ListArray]:
+        """One of each set of runs with the same words, and where all of that set start."""
+        windows = window_hashes(self.hashes, self.length)
+        content = mix(windows[runs.starts] + runs.windows.view(np.uint64))
+        content += windows[runs.starts + runs.windows - 1]
+        order = np.argsort(content, kind="stable")
+        offsets = run_offsets(changes(content[order]))
+        return runs.where(order[offsets[:-1]]), lists(offsets, runs.starts[order])
+
+
+def _matches(occurrences: pa.Table, length: int, seed_length: int) -> Columns:
     """Extend the occurrences of some seeds, and address the long matches to their homes."""
     excerpts = Texts.of(occurrences["excerpt"])
     words = excerpts.words()
     numbers = pc.dictionary_encode(excerpts.pick(words).to_arrow()).indices.to_numpy() + 1
+    # An excerpt that stands for several occurrences takes part twice, and so meets its like.
+    copies = pc.list_value_length(occurrences["starts"]).to_numpy()
+    rows = np.append(np.arange(len(copies)), np.flatnonzero(copies > 1))
     lead = occurrences["lead"].to_numpy()
-    first, end = words.offsets[:-1, None], words.offsets[1:, None]
+    first, end = words.offsets[rows, None], words.offsets[rows + 1, None]
 
     def around(steps):
-        places = first + lead[:, None] + steps
+        places = first + lead[rows, None] + steps
         return numbers.take(places, mode="clip") * ((places >= first) & (places < end))
 
     left, right = extend(around(-1 - np.arange(length - seed_length)), around(np.arange(length)))
-    long = np.flatnonzero(right)
-    seeds = (occurrences["start"].to_numpy() + lead)[long]
+    row = np.repeat(np.arange(len(copies)), copies)
+    seeds = (contents(occurrences, "starts") + lead[row])[right[row] > 0]
+    long = row[right[row] > 0]
     homes = occurrences["home"].to_numpy()[long]
-    return parcels(homes, address, starts=seeds - left[long], ends=seeds + right[long])
+    return parcels(homes, 0, starts=seeds - left[long], ends=seeds + right[long])
+
+
+def _distinct_windows(occurrences: pa.Table, length: int) -> Columns:
+    """Each window once, addressed by its hash. Any that comes twice here is matched already."""
+    excerpts = Texts.of(occurrences["excerpt"])
+    words = excerpts.words()
+    places, hashes = ngrams(excerpts.hashes(words), words.offsets, length)
+    hashes, firsts = np.unique(hashes, return_index=True)
+    places = places[firsts]
+    row = np.searchsorted(words.offsets, places, side="right") - 1
+    shift = places - words.offsets[row]
+    starts = pc.list_element(occurrences["starts"], 0).to_numpy()[row] + shift
+    return {
+        "address": hashes.view(np.int64),
+        "home": occurrences["home"].take(row),
+        "starts": lists(np.arange(len(row) + 1), starts),
+        "lead": occurrences["lead"].to_numpy()[row] - shift,
+        "excerpt": excerpts.excerpts(words.starts[places], words.ends[places + length - 1]),
+        "ends": pa.nulls(len(row)),
+    }
+
+
+def _matches_of_neighbours(
+    findings: Iterator[pa.RecordBatch], length: int, seed_length: int
+) -> Iterator[Columns]:
+    """Equal windows follow each other, so a batch needs only the last one of the batch before."""
+    previous = []
+    for batch in findings:
+        settled, windows = batch.filter(batch["ends"].is_valid()), batch.filter(batch["ends"].is_null())
+        yield {name: settled[name] for name in ("address", "starts", "ends")}
+        if windows.num_rows:
+            yield _matches(pa.Table.from_batches([*previous, windows]), length, seed_length)
+            previous = [windows[-1:]]
 
 
 def extend(before: np.ndarray, onward: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,14 +238,9 @@ def extend(before: np.ndarray, onward: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return left, right
 
 
-def _cut(texts: Texts, mail: pa.Table, length: int) -> Columns:
+def _cut(texts: Texts, mail: pa.Table) -> Columns:
     words = texts.words()
-    positions, windows = ngrams(texts.hashes(words), words.offsets, length)
-    counted = pc.is_in(pa.array(windows.view(np.int64)), pa.array(contents(mail, "keys")))
-    positions = positions[counted.to_numpy(zero_copy_only=False)]
-    starts = np.concatenate([contents(mail, "starts"), positions])
-    ends = np.concatenate([contents(mail, "ends"), positions + length])
-    removed = Spans.covering(starts, ends, words.offsets)
+    removed = Spans.covering(contents(mail, "starts"), contents(mail, "ends"), words.offsets)
 
     stays = ~removed.mask(len(words.starts))
     offsets = offsets_of(np.diff(words.offsets) - removed.totals())

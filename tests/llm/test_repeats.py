@@ -45,6 +45,14 @@ def planted_rows():
     return rows + odd_rows()
 
 
+def crowded_rows():
+    """Passages with as many copies as one part takes, one more and far more; and periodic texts."""
+    passages = {count: prose(count, 36) for count in (1024, 1025, 20_000)}
+    texts = [f"{n // 2} {passage} {n % 999}" for count, passage in passages.items() for n in range(count)]
+    texts += [f"{prose(period, period)} " * times for period in range(1, 40) for times in (2, 60)]
+    return list(enumerate([*texts, "x " * 35, "y " * 36, "z " * 50_000]))
+
+
 def few_symbol_rows(symbols, size):
     """Texts in which short repeats overlap in every way."""
     rng = random.Random(2)
@@ -84,12 +92,14 @@ def test_the_text_keeps_no_part_of_a_character_and_other_columns_are_carried(spa
     ("rows", "length", "settings"),
     [
         (planted_rows(), 35, {}),
-        (planted_rows(), 35, {"shard_bytes": 20_000, "crowd": 4}),
-        (few_symbol_rows(["a ", "b ", "c\n", "d\t", "e "], 150), 6, {"crowd": 10**6}),
+        (planted_rows(), 35, {"shard_bytes": 20_000, "seeds_per_part": 4}),
+        (few_symbol_rows(["a ", "b ", "c\n", "d\t", "e "], 150), 6, {}),
+        (few_symbol_rows(["a ", "b "], 150), 12, {"seeds_per_part": 7}),
+        (crowded_rows(), 35, {"shard_bytes": 200_000}),
         ([(1, "short"), (2, None)], 35, {}),
         ([], 35, {}),
     ],
-    ids=["planted", "crowded seeds", "five words", "no window", "empty"],
+    ids=["planted", "crowded seeds", "five words", "two words", "crowds", "no window", "empty"],
 )
 def test_repeated_words(spark, rows, length, settings):
     plain = removed_by_brute_force([tuple(words_of(text)) for _, text in rows], length)
