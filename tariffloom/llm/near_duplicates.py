@@ -11,9 +11,10 @@ shingles, so similar texts reach a number of collisions that others rarely do.
    once rather than once per list. Cells are cut into blocks of bounded size.
 4. The retained candidates are confirmed on their full shingle sets. Tasks return spanning links
    only, never all pairs, and connected components join them up.
-5. Texts that their own block did not link to the cell's leader meet the other blocks as well. The
-   shingles that such a text shares with no other limit how long its partners can be, so filled-in
-   copies of a form, which are all alike but not alike enough, are not compared at all.
+5. Texts that their own block did not link to the cell's leader must meet the other blocks as well.
+   To that end a crowd is dealt anew, by the rarest shingles that its texts share. The rank of such
+   a shingle limits how long a partner can be (Xiao et al., 2008). So filled-in copies of a form,
+   which are all alike but not alike enough, meet only where they share an entry.
 """
 
 import math
@@ -28,7 +29,6 @@ from pyspark.sql import functions as F
 from tariffloom.llm.arrays import (
     GOLDEN,
     changes,
-    count_per_part,
     mix,
     offsets_of,
     owners,
@@ -237,8 +237,9 @@ def _linked_roots(posted: DataFrame, texts: DataFrame, similarity: Similarity) -
     unsettled = materialize(_unsettled_cells(blocks.where("blocks > 1"), roots), "unsettled-cells")
     if unsettled.isEmpty():
         return roots
-    limits = _partner_limits(texts.join(unsettled, "digest", "semi"), similarity)
-    members = materialize(look_up(unsettled, limits, ["digest"]), "partner-limits")
+    crowd = unsettled.groupBy("digest").agg(F.bool_or("loose").alias("loose"))
+    postings = materialize(_rare_shingles(texts.join(crowd, "digest"), similarity), "rare-shingles")
+    members = materialize(_shingle_cells(postings, similarity), "shingle-cells")
     return group_roots(roots.union(links(_tiles_across_blocks(members))))
 
 
@@ -247,11 +248,8 @@ def _cell_members(posted: DataFrame, similarity: Similarity) -> DataFrame:
 
     Among edited copies that is the original, which links to more of them than any copy does.
     """
-    by_length = F.col("n_shingles") / similarity.block_shingles
-    # The share of a block that a text takes; a decimal, so that sums do not depend on their order.
-    load = F.greatest(F.lit(1 / similarity.block_texts), by_length).cast("decimal(20, 10)")
     pair = F.explode("prefix").alias("pair")
-    postings = posted.select("digest", "collisions", load.alias("load"), pair)
+    postings = posted.select("digest", "collisions", _load(similarity), pair)
     leaders = postings.groupBy("pair").agg(
         F.max(F.struct("collisions", "digest"))["digest"].alias("cell"),
         F.count("*").alias("texts"),
@@ -260,6 +258,13 @@ def _cell_members(posted: DataFrame, similarity: Similarity) -> DataFrame:
     return led.select("cell", "digest", "load").distinct()
 
 
+def _load(similarity: Similarity) -> Column:
+    """The share of a block that a text takes; a decimal, so that sums do not depend on their order."""
+    by_length = F.col("n_shingles") / similarity.block_shingles
+    load = F.greatest(F.lit(1 / similarity.block_texts), by_length)
+    return load.cast("decimal(20, 10)").alias("load")
+
+
 def _with_block_counts(members: DataFrame) -> DataFrame:
     """Give each member a ``salt``, and the number of ``blocks`` that its cell is cut into."""
     salted = members.withColumn("salt", F.pmod(F.xxhash64("digest"), F.lit(_CELL_SALTS)))
@@ -285,14 +290,15 @@ def _unsettled_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
         "min(low) OVER (PARTITION BY cell) != max(high) OVER (PARTITION BY cell) AS unsettled",
     )
     unsettled = look_up(rooted, cells.where("unsettled"), ["cell", "salt"])
-    return unsettled.selectExpr("cell", "digest", "load", "root != leading_root AS loose")
+    return unsettled.selectExpr("cell", "digest", "root != leading_root AS loose")
 
 
-def _partner_limits(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's ``n_shingles``, and as ``partner_limit`` the most that a linked one can have.
+def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``shingles`` that can be the rarest which a text shares with a linked one, with ``limits``.
 
-    Sets of sizes a and b with c common shingles link if c * (100 + percent) >= percent * (a + b),
-    and c is at most the number of shingles that the first shares with any other of ``texts``.
+    Sets of sizes a and b with c common shingles link if c * (100 + percent) >= percent * (a + b).
+    With shingles ordered from rare to common, c is at most the number from the first common one on.
+    That gives each shingle a limit for b, and only a short prefix has one that any partner meets.
     """
     width, percent = similarity.width, similarity.percent
     shards = Shards.holding(texts, ["digest"], F.octet_length("text"), _SHARD_BYTES)
@@ -301,14 +307,47 @@ def _partner_limits(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def count(shard, rows):
         return tallies(shard, buckets, _shingle_sets(Texts.of(rows["text"]), width)[0])
 
-    def bound(_, rows, replies):
+    def choose(_, rows, replies):
         shingles, offsets = _shingle_sets(Texts.of(rows["text"]), width)
-        sizes, shared = np.diff(offsets), count_per_part(answers(replies)(shingles) > 0, offsets)
-        limits = shared * (100 + percent) // percent - sizes
-        return {"digest": rows["digest"], "n_shingles": sizes, "partner_limit": limits}
-
-    schema = "digest string, n_shingles long, partner_limit long"
-    return shards.map_with(repeated_keys(shards.map(count, TALLIES)), bound, schema)
+        frequency, text, sizes = answers(replies)(shingles), owners(offsets), np.diff(offsets)
+        order = np.lexsort((frequency, text))
+        remaining = offsets[text + 1] - np.arange(len(text))
+        limits = remaining * (100 + percent) // percent - sizes[text]
+        posted = np.flatnonzero((frequency[order] > 0) & (100 * limits >= percent * sizes[text]))
+        bounds = np.searchsorted(posted, offsets)
+        return {
+            "digest": rows["digest"],
+            "loose": rows["loose"],
+            "n_shingles": sizes,
+            "shingles": lists(bounds, shingles[order[posted]].view(np.int64)),
+            "limits": lists(bounds, limits[posted]),
+        }
+
+    schema = "digest string, loose boolean, n_shingles long, shingles array<long>, limits array<long>"
+    return shards.map_with(repeated_keys(shards.map(count, TALLIES)), choose, schema)
+
+
+def _shingle_cells(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge into cells, by their leaders, the lists of shingles in which a loose text can link."""
+    postings = texts.selectExpr(
+        "digest",
+        "loose",
+        "n_shingles",
+        "size(shingles) AS posted",
+        "inline(arrays_zip(shingles, limits)) AS (shingle, partner_limit)",
+    )
+    leaders = postings.groupBy("shingle").agg(
+        F.max(F.struct("posted", "digest"))["digest"].alias("cell"),
+        F.min("n_shingles").alias("shortest"),
+        F.expr("count(*) > 1 AND max(partner_limit) FILTER (WHERE loose) >= min(n_shingles) AS open"),
+    )
+    return (
+        look_up(postings, leaders.where("open"), ["shingle"])
+        .where("partner_limit >= shortest")
+        .groupBy("cell", "digest", "loose", "n_shingles")
+        .agg(F.max("partner_limit").alias("partner_limit"))
+        .select("*", _load(similarity))
+    )
 
 
 def _tiles_across_blocks(members: DataFrame) -> DataFrame:

@@ -129,6 +129,19 @@ def test_a_crowd_just_short_of_the_bound_is_not_compared_and_loses_no_link(spark
     assert tiles.count() < 3 * tiles.select("cell", "digest").distinct().count()
 
 
+def test_forms_with_recurring_entries_meet_only_where_they_share_one(spark, tiled):
+    rng, form, fields = random.Random(10), prose(5, 150).split(), range(20, 140, 30)
+
+    def entry(place):
+        return f"entry{rng.randrange(120)}" if place in fields else form[place]
+
+    rows = [(i, " ".join(map(entry, range(150)))) for i in range(900)]
+    found = near_duplicate_groups(frame(spark, rows), Similarity(85, block_texts=32))
+    assert unordered(found.drop("digest").collect()) == unordered(groups_by_brute_force(rows, 85))
+    (tiles,) = tiled
+    assert tiles.count() < 8 * len(rows)
+
+
 def test_tiles_are_small_and_hold_every_pair_within_the_limit(spark):
     rng = random.Random(9)
     rows = [
