@@ -24,25 +24,33 @@ NAMES = (
     Template.phrase("apache-2", "Apache License, Version 2"),
     Template.phrase("cc-by-nc", "CC BY-NC"),
 )
-FURTHER_NAMES = (
-    Template.phrase("agpl", "GNU Affero General Public License"),
-    Template.phrase("all-rights-reserved", "All rights reserved"),
-    Template.phrase("apache-2", "SPDX-License-Identifier: Apache-2.0"),
-    Template.phrase("bsd", "SPDX-License-Identifier: BSD"),
-    Template.phrase("cc-by", "CC BY 4.0"),
-    Template.phrase("cc-by", "Creative Commons Attribution 4.0"),
-    Template.phrase("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template.phrase("cc-by-nd", "CC BY-ND"),
-    Template.phrase("cc-by-sa", "CC BY-SA"),
-    Template.phrase("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    Template.phrase("cc0", "CC0 1.0"),
-    Template.phrase("gpl-2", "GNU General Public License, version 2"),
-    Template.phrase("gpl-2", "SPDX-License-Identifier: GPL-2.0"),
-    Template.phrase("gpl-3", "GNU General Public License, version 3"),
-    Template.phrase("gpl-3", "SPDX-License-Identifier: GPL-3.0"),
-    Template.phrase("lgpl", "GNU Lesser General Public License"),
-    Template.phrase("mit", "SPDX-License-Identifier: MIT"),
-    Template.phrase("mpl-2", "Mozilla Public License Version 2.0"),
+_FURTHER_NAMES = {
+    "agpl": ("AGPLv3", "AGPL-3.0", "GNU Affero General Public License"),
+    "all-rights-reserved": ("All rights reserved",),
+    "apache-2": ("Apache 2.0 license", "Apache License 2.0", "SPDX-License-Identifier: Apache-2.0"),
+    "bsd": ("BSD 2-Clause", "BSD 3-Clause", "BSD License", "SPDX-License-Identifier: BSD"),
+    "cc-by": tuple(
+        f"{name} {version}"
+        for name in ("CC BY", "Creative Commons Attribution")
+        for version in ("2.0", "2.5", "3.0", "4.0")
+    ),
+    "cc-by-nc": ("Creative Commons Attribution-NonCommercial",),
+    "cc-by-nc-nd": ("CC BY-NC-ND", "NonCommercial-NoDerivatives", "NonCommercial-NoDerivs"),
+    "cc-by-nc-sa": ("CC BY-NC-SA", "NonCommercial-ShareAlike"),
+    "cc-by-nd": ("CC BY-ND", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "cc0": ("CC0 1.0",),
+    "epl": ("Eclipse Public License",),
+    "gfdl": ("GNU Free Documentation License",),
+    "gpl-2": ("GPLv2", "GPL v2", "GPL-2.0", "GNU General Public License, version 2"),
+    "gpl-3": ("GPLv3", "GPL v3", "GPL-3.0", "GNU General Public License, version 3"),
+    "isc": ("ISC License",),
+    "lgpl": ("LGPLv2", "LGPLv3", "LGPL-2.1", "LGPL-3.0", "GNU Lesser General Public License"),
+    "mit": ("MIT Licence", "MIT License", "SPDX-License-Identifier: MIT"),
+    "mpl-2": ("MPL-2.0", "Mozilla Public License Version 2.0"),
+}
+FURTHER_NAMES = tuple(
+    Template.phrase(label, name) for label, names in _FURTHER_NAMES.items() for name in names
 )
 
 # The sentences with which the licences' own texts and standard notices begin.
@@ -85,6 +93,21 @@ GRANTS = (
         "This is free and unencumbered software released into the public domain",
         ("unencumbered", "public domain"),
     ),
+    Template(
+        "zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event "
+        "will the authors be held liable for any damages arising from the use of this software. "
+        "Permission is granted to anyone to use this software for any purpose, including "
+        "commercial applications, and to alter it and redistribute it freely",
+        ("permission is granted to anyone", "redistribute it freely"),
+    ),
+    Template(
+        "fsf-permissive",
+        "Copying and distribution of this file, with or without modification, are permitted in any "
+        "medium without royalty provided the copyright notice and this notice are preserved. This "
+        "file is offered as-is, without any warranty",
+        ("are permitted in any medium", "without royalty"),
+    ),
 )
 
 TEMPLATES = NAMES + FURTHER_NAMES + GRANTS

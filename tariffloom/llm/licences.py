@@ -110,10 +110,11 @@ def _postings(templates: Sequence[Template], idf: Mapping[str, float]) -> dict[s
     postings = defaultdict(list)
     for number, template in enumerate(templates):
         words = _words_of(template.text)
-        if len(words) < 2:
-            raise ValueError(f"The template for {template.label} needs at least two words.")
+        if not words:
+            raise ValueError(f"The template for {template.label} has no words.")
         rarest = sorted(range(len(words)), key=lambda place: -idf[words[place]])
-        for place in rarest[: 2 + 2 * _slack(template)]:
+        # A name of one word casts both votes itself.
+        for place in rarest[: 2 + 2 * _slack(template)] if len(words) > 1 else rarest * 2:
             postings[words[place]].append(str(number - place * len(templates)))
     return postings
 
@@ -130,4 +131,4 @@ def _wording(template: Template, number: int) -> str:
         'number', {number}, 'label', string(X'{template.label.encode().hex()}'),
         'length', {len(words)}, 'slack', {_slack(template)},
         'keys', {phrases(map(_words_of, template.key_phrases))},
-        'pairs', {phrases(pairwise(words))})"""
+        'pairs', {phrases(pairwise(words) if len(words) > 1 else [words])})"""

@@ -1,7 +1,9 @@
 """The licence scan finds what a search at every word finds, and edited grants too."""
 
+import math
 import random
 import re
+from itertools import pairwise
 
 from tariffloom.llm import licences
 from tariffloom.llm.licence_templates import GRANTS, TEMPLATES
@@ -52,5 +54,47 @@ def test_grants_may_be_edited_but_not_in_their_key_phrases(spark):
     assert 0.8 <= found[1].matches[0].score < 1
 
 
+def test_everyday_names_are_labelled(spark):
+    expected = {
+        "MIT License": {"mit"},
+        "an Apache 2.0 license": {"apache-2"},
+        "GPLv3": {"gpl-3"},
+        "(CC BY 3.0)": {"cc-by"},
+        "CC BY-NC-SA 4.0": {"cc-by-nc", "cc-by-nc-sa"},
+        "CC BY-NC-ND": {"cc-by-nc", "cc-by-nc-nd"},
+        "MIT has a license for Apache 2.4": set(),
+    }
+    found = scanned(spark, list(enumerate(expected))).orderBy("doc_id").collect()
+    assert [{match.label for match in row.matches} for row in found] == list(expected.values())
+
+
+def test_edited_grants_score_as_in_a_search_at_every_word(spark):
+    rng, rows = random.Random(4), []
+    for template in GRANTS * 8:
+        edits = [([word], ["other"], [word, "more"], []) for word in words_of(template.text)]
+        words = [word for choices in edits for word in rng.choices(choices, [50, 2, 1, 1])[0]]
+        rows.append((len(rows), f"{prose(len(rows), 20)} {' '.join(words)} {prose(1, 20)}"))
+
+    def best_score(words, template):
+        own = words_of(template.text)
+        slack, pairs, scores = math.ceil(len(own) / 5), set(pairwise(own)), [0]
+        for start in range(len(words)):
+            near = words[start : start + len(own) + 2 * slack]
+            text = f" {' '.join(near)} "
+            if all(f" {' '.join(words_of(key))} " in text for key in template.key_phrases):
+                scores.append(len(pairs & set(pairwise(near))) / len(pairs))
+        return max(scores)
+
+    scores = {(i, t): best_score(words_of(text), t) for i, text in rows for t in GRANTS}
+    expected = {key: score for key, score in scores.items() if score >= 0.8}
+    found = {
+        (row.doc_id, TEMPLATES[match.template]): match.score
+        for row in scanned(spark, rows).collect()
+        for match in sorted(row.matches, key=lambda match: match.score)
+        if TEMPLATES[match.template] in GRANTS
+    }
+    assert found == expected and sum(score < 1 for score in expected.values()) > 15
+
+
 def test_an_empty_table(spark):
     assert scanned(spark, []).count() == 0
