@@ -87,7 +87,9 @@ def winning_spans(
 
 def with_owner(readings: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows that have a meter and a ``read_date`` to the spans that hold that day."""
-    owners = detached(spans, METER_KEY).withColumnsRenamed({k: f"owned_{k}" for k in METER_KEY})
+    # A stream with state runs without adaptive execution, and would gain nothing by the shuffle.
+    owners = spans if readings.isStreaming else detached(spans, METER_KEY)
+    owners = owners.withColumnsRenamed({name: f"owned_{name}" for name in METER_KEY})
     is_owned = F.expr("""
         nmi = owned_nmi AND suffix = owned_suffix
         AND (owned_from IS NULL OR owned_from <= read_date)

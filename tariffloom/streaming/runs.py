@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tariffloom.operators.catalog import RETAIL
 from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.readings import PERIOD_KEY
+from tariffloom.operators.registers import METER_KEY
+from tariffloom.operators.relational import task_count
 from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
+from tariffloom.sources.bucketed_tables import BucketedTables
 from tariffloom.sources.partitioned_tables import MONTH
-from tariffloom.sources.workspace import materialize, scratch_folder
+from tariffloom.sources.workspace import scratch_database, scratch_folder
 from tariffloom.streaming.feed_jobs import (
     DayCompleteness,
     ReadingIngest,
@@ -78,11 +81,17 @@ def stream_usage_banding(
     partition_by: str = MONTH,
     compact: bool = False,
 ) -> DataFrame:
-    """Stream the readings into daily totals per retail tariff and component."""
+    """Stream the readings into daily totals per retail tariff and component.
+
+    Every meter day is kept as state, so a correction of any age revises its day without a scan of
+    earlier readings. The tariffs are bucketed by meter once, and no batch shuffles them.
+    """
     feed = read_feed(spark, "meter_readings", data_dir, feed_dir)
     inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "feed")
-    charges = materialize(inputs.charges(RETAIL), "charges")
-    job = UsageBanding(feed, output_dir, partition_by, charges, inputs.calendar)
+    database = scratch_database(spark, "charges")
+    charges = BucketedTables(spark, database, METER_KEY, {"charges": "owned_from"})
+    charges.replace([inputs.charges(RETAIL)], task_count(spark))
+    job = UsageBanding(feed, output_dir, partition_by, *charges.read(), inputs.calendar)
     return job.catch_up(compact)
 
 

@@ -61,7 +61,7 @@ def test_a_feed_needs_no_stored_table_and_can_be_laid_out_by_day(spark, tmp_path
     assert [file.split("/")[-2] for file in result.inputFiles()] == ["read_date_day=2021-03-01"]
 
 
-def test_one_late_reading_is_banded_from_its_days_state_alone(spark, tmp_path, monkeypatch):
+def test_one_late_reading_is_banded_from_its_days_state_alone(spark, tmp_path, monkeypatch, capsys):
     tables = household_tables()
     data_dir = write_sources(tmp_path / "in", **tables | {"meter_readings": []})
     folders = {"feed_dir": f"{tmp_path}/feed", "output_dir": f"{tmp_path}/tables"}
@@ -90,6 +90,9 @@ def test_one_late_reading_is_banded_from_its_days_state_alone(spark, tmp_path, m
     (state,) = progress.stateOperators
     assert (state.numRowsTotal, state.numRowsUpdated, state.numRowsDroppedByWatermark) == (2, 1, 0)
     assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and "Exchange hashpartitioning(owned_nmi" not in plan
     assert stored_rows(data_files(tmp_path / "tables") - earlier.keys()) == 1
     assert bag(job.result().select("retail_component", "read_date", "readings", "kwh")) == {
         ("PEAK", THURSDAY, 32, 16): 1,
