@@ -31,7 +31,16 @@ def article(page: str, wrapper: Pattern | None) -> str:
 
 
 class _Element:
-    """A node of the page, with its ``part`` of the wrapper and the ``factor`` that this is in."""
+    """A node of the page, with its ``part`` of the wrapper and the ``factor`` that this is in.
+
+    Measuring gives it, leaving out whatever inside it ``is_apart`` from the text:
+
+    ``prose``, ``sentences``  its characters of prose, and its number of long blocks
+    ``rank``                  the level of its highest heading
+    ``first``, ``last``       its outermost texts
+    ``is_flow``               whether it is running text, such as a paragraph or list, and no box
+    ``has_paragraphs``        whether the wrapper has a repeated group of running text in it
+    """
 
     def __init__(
         self, node: Node, parent: "_Element | None", part: Pattern, factor: list[Pattern]
@@ -76,9 +85,8 @@ class _Element:
         self.rank = min((child.rank for child in kept), default=_NO_HEADING)
         self.is_links = all(child.is_links for child in children)
         has_rounds = bool(self.part.groups) or any(child.repeats for child in kept)
-        self.has_paragraphs = any(
-            child.has_paragraphs or has_rounds and child.is_flow and child.sentences for child in kept
-        )
+        has_own = has_rounds and any(child.is_flow and child.sentences for child in kept)
+        self.has_paragraphs = has_own or any(child.has_paragraphs for child in kept)
         # A table is part of the text if each cell is one block; else it lays out the page.
         is_cell = self.tag in ("td", "th")
         is_data = self.first is self.last if is_cell else all(child.is_flow for child in children)
@@ -94,7 +102,8 @@ class _Element:
         may_link = holder.tag == "p" or holder.tag == "h1" and (self.article or slot.varies())
         self.is_links = slot.linked > 0.8 * slot.characters and not may_link
         self.is_template = slot.is_template_text() and not is_plain
-        self.prose = 0 if self.is_links or self.is_template else max(len(self.text) - self.linked, 1)
+        is_prose = not (self.is_links or self.is_template)
+        self.prose = max(len(self.text) - self.linked, 1) if is_prose else 0
         self.sentences = int(self.prose >= _SENTENCE_CHARACTERS and not is_heading)
         self.rank = int(holder.tag[1]) if is_heading else _NO_HEADING
         self.first = self.last = self
@@ -132,17 +141,17 @@ class _Element:
         self.is_listing = len(others) < len(kept) and all(is_caption) and self.rank > 1
 
     def has_field(self) -> bool:
-        """Whether this box opens or closes with a short block, and is no section under a heading."""
+        """Whether this box opens or closes with a short block, and is no headed section."""
         if self.tag in PROSE | TABLE_PARTS or self.first.rank <= 3 and not self.first.is_links:
             return False
         elsewhere = TABLE_PARTS | {"dd", "dt", "figcaption", "li", "pre", "summary"}
         if self.tag == "li":
             elsewhere |= {"p"}
-        return any(
-            (len(slot.text) < _FIELD_CHARACTERS or slot.is_links) and slot.parent.tag not in elsewhere
-            for slot in (self.first, self.last)
-            if slot is self.first or slot.parent.part is not self.first.parent.part
-        )
+        # A short last paragraph is no field if the box begins with a paragraph of the same kind.
+        ends_alike = self.last.parent.part is self.first.parent.part
+        edges = [self.first] if ends_alike else [self.first, self.last]
+        short = (slot for slot in edges if len(slot.text) < _FIELD_CHARACTERS or slot.is_links)
+        return any(slot.parent.tag not in elsewhere for slot in short)
 
 
 def _matched(nodes: list[Node], wrapper: Pattern | None) -> list[_Element]:
@@ -185,7 +194,7 @@ def _body(root: _Element, shown: list[_Element]) -> _Element:
         return any(child.tag not in HEADINGS for child in flow), weight
 
     def heaviest(may_hold: Callable[[_Element], bool]) -> _Element:
-        return max(root.walk(lambda element: not element.is_flow and may_hold(element)), key=own_prose)
+        return max(root.walk(lambda box: not box.is_flow and may_hold(box)), key=own_prose)
 
     def is_usual(element: _Element) -> bool:
         on_every_page = element.part.pages > 2 and not element.part.optional
@@ -257,7 +266,8 @@ def _blocks(
             return is_section and is_inner and element.sentences > 0 and not element.is_frame
         if element.is_listing:
             is_reply = element.part.optional or element.last.article is not element.parent.article
-            is_subsection = element.parent is body and element.repeats and element.rank < _NO_HEADING
+            is_headed = element.rank < _NO_HEADING
+            is_subsection = element.parent is body and element.repeats and is_headed
             return is_inner or bool(element.parent.article or is_subsection) and not is_reply
         if element.prose or element.parent.is_flow or element.parent.tag in ("dd", "dt", "li"):
             return True

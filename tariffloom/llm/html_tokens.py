@@ -45,7 +45,8 @@ _FRAME_WORDS = _names(
 )
 _LAYOUT_WORDS = _names(
     "area articles bar block body bottom box buttons column container content form inline inner "
-    "item left link links list panel post posts right section slot text thread top unit wrap wrapper"
+    "item left link links list panel post posts right section slot text thread top unit "
+    "wrap wrapper"
 )
 _QUALIFIERS = _names("category has hide no show tag topic with without")
 # The header of one of these is a part of it.

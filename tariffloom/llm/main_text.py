@@ -110,10 +110,11 @@ def _census(partial_wrappers: DataFrame, rarest_share: float) -> DataFrame:
 
 
 def _dealt(rows: DataFrame, draw: Column, salts: int, per_host: DataFrame) -> DataFrame:
-    """Deal each host's rows into shares with a ``key``, each led by the host's row of ``per_host``."""
+    """Deal each host's rows into shares with a ``key``, each led by its row of ``per_host``."""
     keyed = rows.withColumn("key", F.concat_ws("/", "host", F.pmod(draw, F.lit(salts))))
     leaders = keyed.select("host", "key").distinct().join(never_broadcast(per_host), "host")
-    return stack([leaders, keyed.withColumn("follows", F.lit(True))]).drop("host").repartition("key")
+    shares = stack([leaders, keyed.withColumn("follows", F.lit(True))])
+    return shares.drop("host").repartition("key")
 
 
 def _host() -> Column:

@@ -79,7 +79,7 @@ class Forest:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forest":
         """The trees that :meth:`grow` left in a folder."""
-        numbers = range(len(StoragePath(spark, f"{folder}/log").children()))
+        numbers = range(len(StoragePath(spark, f"{folder}/log").children("tier-*")))
         tiers = [spark.read.parquet(f"{folder}/log/tier-{number}") for number in numbers]
         return cls(spark.read.parquet(f"{folder}/entries"), tiers)
 
@@ -184,7 +184,7 @@ def _numbered(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each leaf's ``index`` in its tree and the tree's ``size``, with many tasks for one tree.
 
     Tasks number stretches of the sorted leaves, and only the stretches' lengths meet in a window.
-    The first serial number lets a stretch end among equal rows. Both are stored, to outlast retries.
+    A serial number lets a stretch end among equal rows. Numbers are stored, to outlast retries.
     """
     serial, keys = F.monotonically_increasing_id(), ["tree", *order, "serial"]
     distinct = materialize(leaves.withColumn("serial", serial), "leaves")

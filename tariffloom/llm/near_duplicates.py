@@ -56,6 +56,9 @@ _POSTED = """
     digest string, doc_id long, n_shingles long, collisions double, prefix array<long>,
     sketch array<short>
 """
+_RARE_SHINGLES = """
+    digest string, loose boolean, n_shingles long, shingles array<long>, limits array<long>
+"""
 _SIGNATURES_PER_SHARD = 16_384
 _SHARD_BYTES = 4 << 20
 _MATRIX_CELLS = 1 << 22
@@ -259,7 +262,7 @@ def _cell_members(posted: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _load(similarity: Similarity) -> Column:
-    """The share of a block that a text takes; a decimal, so that sums do not depend on their order."""
+    """The share of a block that a text takes; a decimal, so that no sum depends on order."""
     by_length = F.col("n_shingles") / similarity.block_shingles
     load = F.greatest(F.lit(1 / similarity.block_texts), by_length)
     return load.cast("decimal(20, 10)").alias("load")
@@ -294,7 +297,7 @@ def _unsettled_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``shingles`` that can be the rarest which a text shares with a linked one, with ``limits``.
+    """The ``shingles`` that can be the rarest one a text shares with a partner, with ``limits``.
 
     Sets of sizes a and b with c common shingles link if c * (100 + percent) >= percent * (a + b).
     With shingles ordered from rare to common, c is at most the number from the first common one on.
@@ -323,8 +326,7 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "limits": lists(bounds, limits[posted]),
         }
 
-    schema = "digest string, loose boolean, n_shingles long, shingles array<long>, limits array<long>"
-    return shards.map_with(repeated_keys(shards.map(count, TALLIES)), choose, schema)
+    return shards.map_with(repeated_keys(shards.map(count, TALLIES)), choose, _RARE_SHINGLES)
 
 
 def _shingle_cells(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -339,10 +341,11 @@ def _shingle_cells(texts: DataFrame, similarity: Similarity) -> DataFrame:
     leaders = postings.groupBy("shingle").agg(
         F.max(F.struct("posted", "digest"))["digest"].alias("cell"),
         F.min("n_shingles").alias("shortest"),
-        F.expr("count(*) > 1 AND max(partner_limit) FILTER (WHERE loose) >= min(n_shingles) AS open"),
+        F.count("*").alias("texts"),
+        F.expr("max(partner_limit) FILTER (WHERE loose) AS reach"),
     )
     return (
-        look_up(postings, leaders.where("open"), ["shingle"])
+        look_up(postings, leaders.where("texts > 1 AND reach >= shortest"), ["shingle"])
         .where("partner_limit >= shortest")
         .groupBy("cell", "digest", "loose", "n_shingles")
         .agg(F.max("partner_limit").alias("partner_limit"))

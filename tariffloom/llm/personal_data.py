@@ -99,7 +99,8 @@ def _confirmed_spans(text: str, recognizer: Recognizer) -> Iterator[Span]:
     for start, end in _proposals(text, recognizer):
         if recognizer.confirm(text[start:end]):
             score = recognizer.score + _context_score(text, start, end, recognizer.cues)
-            yield Span(recognizer.kind, start, end, round(min(max(score, 0), 1), 2), recognizer.base)
+            score = round(min(max(score, 0), 1), 2)
+            yield Span(recognizer.kind, start, end, score, recognizer.base)
 
 
 def _proposals(text: str, recognizer: Recognizer) -> Iterator[tuple[int, int]]:

@@ -23,8 +23,8 @@ class Recognizer(NamedTuple):
     spans are reported whatever their score. A text is searched only if it holds the ``trigger``,
     a quick pattern in RE2 syntax that every confirmed span must contain.
 
-    With ``lead``, a match also takes the run of those characters before it, and needs one. A pattern
-    that began with that run would take quadratic time on long words.
+    With ``lead``, a match also takes the run of those characters before it, and needs one. A
+    pattern that began with that run would take quadratic time on long words.
     """
 
     kind: str
@@ -40,7 +40,9 @@ class Recognizer(NamedTuple):
 # Words that announce each kind of data in English, French, German and Spanish.
 _EMAIL = _words("contact contacto correo courriel email kontakt mail mailto write")
 _IP = _words("address adresse client dirección host ip ipv login server")
-_CARD = _words("amex card carte credit cvc cvv debit exp expiry kreditkarte mastercard tarjeta visa")
+_CARD = _words(
+    "amex card carte credit cvc cvv debit exp expiry kreditkarte mastercard tarjeta visa"
+)
 _PHONE = _words("call cell fax handy mobile móvil phone tel telefon telephone teléfono téléphone")
 _ACCOUNT = _words("account banco bank banque compte cuenta iban konto transfer")
 _IDENTITY = _words("dni identidad insee nif nir security social sociale ssn tax taxpayer tfn")

@@ -92,7 +92,8 @@ def remove_repeated_words(
     def join_within_parts(_, batches):
         occurrences = pa.Table.from_batches(batches)
         matches = _matches(occurrences, length, seed_length)
-        yield matches | dict.fromkeys(["home", "lead", "excerpt"], pa.nulls(len(matches["address"])))
+        nothing = pa.nulls(len(matches["address"]))
+        yield matches | dict.fromkeys(["home", "lead", "excerpt"], nothing)
         yield _distinct_windows(occurrences.filter(pc.field("parts") > 1), length)
 
     def join_across_parts(batches):
@@ -102,8 +103,9 @@ def remove_repeated_words(
         return {"doc_id": rows["doc_id"]} | _cut(Texts.of(rows["text"]), mail)
 
     seed_counts = repeated_keys(shards.map(count_seeds, TALLIES))
-    occurrences = shards.map_with(seed_counts, send_occurrences, _OCCURRENCES).repartition("address")
-    findings = stream_groups(occurrences, "address", join_within_parts, _FINDINGS)
+    occurrences = shards.map_with(seed_counts, send_occurrences, _OCCURRENCES)
+    by_part = occurrences.repartition("address")
+    findings = stream_groups(by_part, "address", join_within_parts, _FINDINGS)
     by_content = findings.repartition("address").sortWithinPartitions("address")
     return shards.map_with(map_batches(by_content, join_across_parts, _MATCHES), cut, REMOVALS)
 
@@ -189,7 +191,8 @@ def _matches_of_neighbours(
     """Equal windows follow each other, so a batch needs only the last one of the batch before."""
     previous = []
     for batch in findings:
-        settled, windows = batch.filter(batch["ends"].is_valid()), batch.filter(batch["ends"].is_null())
+        is_match = batch["ends"].is_valid()
+        settled, windows = batch.filter(is_match), batch.filter(pc.invert(is_match))
         yield {name: settled[name] for name in ("address", "starts", "ends")}
         if windows.num_rows:
             yield _matches(pa.Table.from_batches([*previous, windows]), length, seed_length)

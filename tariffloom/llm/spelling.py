@@ -25,7 +25,7 @@ from tariffloom.operators.relational import look_up, stack
 from tariffloom.sources.workspace import materialize
 
 # The ASCII letters, and the accented part of Latin-1.
-LETTERS = r"[A-Za-zÀ-ÿ]"
+LETTERS = "[A-Za-zÀ-ÿ]"
 SHORTEST_WORD = 6
 CELL_WORDS = 2048
 
@@ -54,7 +54,9 @@ def count_words(runs: DataFrame, shortest: int = SHORTEST_WORD, rarest: int = 5)
     return counts.where((F.length("word") >= shortest) & (F.col("n") >= rarest))
 
 
-def group_variants(vocabulary: DataFrame, ratio: int = 5, cell_words: int = CELL_WORDS) -> DataFrame:
+def group_variants(
+    vocabulary: DataFrame, ratio: int = 5, cell_words: int = CELL_WORDS
+) -> DataFrame:
     """Each distinct ``word`` and its ``n``, with its ``form``, ``root``, ``n_near`` and ``form_n``.
 
     Words are near if one code point is inserted, deleted or replaced. A word's form is its most
@@ -102,7 +104,8 @@ def near_pairs(vocabulary: DataFrame, cell_words: int = CELL_WORDS) -> DataFrame
 
 def _cells(vocabulary: DataFrame, cell_words: int) -> DataFrame:
     """Enter each word among those of its own ``length``, and as a ``longer`` one among the next."""
-    entries = vocabulary.selectExpr("word", "n", "explode(array(false, true)) AS longer").selectExpr(
+    roles = vocabulary.selectExpr("word", "n", "explode(array(false, true)) AS longer")
+    entries = roles.selectExpr(
         "*", "length(word) - int(longer) AS length", "0 AS gap_start", "length + 1 AS gap_end"
     )
     settled = []
@@ -144,15 +147,16 @@ def _search_cells(rows: pa.Table, length: int) -> Columns:
     letters = letters.reshape(-1, length + 1)
 
     cell_starts = np.flatnonzero(changes(cells))
+    index_starts = cell_starts[changes(cell_starts // _WORDS_PER_INDEX)]
     found = [np.empty((2, 0), np.int64)]
-    for start, end in pairwise([*cell_starts[changes(cell_starts // _WORDS_PER_INDEX)], len(cells)]):
+    for start, end in pairwise([*index_starts, len(cells)]):
         indexed = start + np.flatnonzero(~longer[start:end])
         index = PositionIndex(letters[indexed, :length], len(alphabet))
         queries, hits = index.near(letters[start:end], longer[start:end])
         found.append(np.stack([start + queries, indexed[hits]]))
     word, other = np.hstack(found)
 
-    # A pair can meet in several cells. It is reported by the one whose gap holds its first mismatch.
+    # A pair can meet in several cells. The one whose gap holds its first mismatch reports it.
     agree = letters[word, :length] == letters[other, :length]
     mismatch = np.logical_and.accumulate(agree, axis=1).sum(axis=1)
     own = (cells[word] == cells[other]) & (longer[word] | (word < other))

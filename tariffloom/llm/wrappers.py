@@ -198,7 +198,8 @@ class Pattern:
         """All that was learned, as text to store: a list of the parts in order."""
         states = [
             [part.label, len(part.children), part._group_places(), part._variety()]
-            + [part.optional, part.repeated, part.pages, part.instances, part.characters, part.linked]
+            + [part.optional, part.repeated, part.pages, part.instances]
+            + [part.characters, part.linked]
             for _, part in self.walk()
         ]
         return json.dumps(states, separators=(",", ":"))

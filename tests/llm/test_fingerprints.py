@@ -1,12 +1,39 @@
 """Fingerprints collide as often as the generalised Jaccard similarity says."""
 
+import math
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tariffloom.llm.fingerprints import SAMPLE_DIGITS, fingerprints, likeness
-from tests.llm.corpora import frame, odd_rows, unordered, words_of
+from tests.llm.corpora import frame, odd_rows, prose, unordered, words_of
+
+
+def sample_by_plain_python(text: str | None, k: int) -> str:
+    def gamma_quantile(tail):
+        low, high = 0, 40
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (middle, high) if (1 + middle) * math.exp(-middle) > tail else (low, middle)
+        return low
+
+    def ranked(word, weight):
+        term = xxh64_intdigest(word.encode(), 42)
+        bits = xxh64_intdigest((term ^ k).to_bytes(8, "little"), 42)
+        first, second, third, b = (((bits >> 12 * n & 4095) + 0.5) / 4096 for n in range(4))
+        r = -math.log(first * second)
+        t = math.floor(math.log(weight) / r + b)
+        return math.log(gamma_quantile(third)) - r * (t - b + 1), f"{(term ^ t) % 2**24:06x}"
+
+    return min(ranked(*entry) for entry in Counter(words_of(text) or [""]).items())[1]
+
+
+def test_samples_equal_plain_python(spark):
+    rows = odd_rows()[:-1] + [(i, prose(i, 20 * i)) for i in range(10)]
+    expected = [(i, "".join(sample_by_plain_python(text, k) for k in range(8))) for i, text in rows]
+    assert unordered(fingerprints(frame(spark, rows), samples=8).collect()) == unordered(expected)
 
 
 def test_the_collision_rate_is_the_weighted_similarity(spark):

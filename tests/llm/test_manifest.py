@@ -83,7 +83,7 @@ def documents(spark, rows):
 
 def mixed_rows() -> list[tuple]:
     """Sources of sizes around the powers of three, and odd rows in one without a name."""
-    sizes = {"": 1, "-": 2, "a": 3, "B": 4, "é": 9, "￿": 10, "😀": 28, "hot": 250}
+    sizes = {"": 1, "-": 2, "a": 3, "B": 4, "é": 9, "\uffff": 10, "😀": 28, "hot": 250}
     ids = count(1000, -7)
     rows = [(i := next(ids), s, "en", 9, prose(i, 9)) for s in sizes for _ in range(sizes[s])]
     rows += [(doc_id, None, None, text and len(text), text) for doc_id, text in odd_rows() if text]

@@ -109,7 +109,7 @@ def test_clean_and_odd_texts_are_left_alone(spark):
     assert redact(frame(spark, [])).collect() == []
 
     not_utf8 = spark.sql("SELECT 1 AS doc_id, string(X'FF' || binary(' a@b.c')) AS text")
-    assert redact(not_utf8).first().text == "� [EMAIL]"
+    assert redact(not_utf8).first().text == "\ufffd [EMAIL]"
 
 
 @pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "+1(", "@a.b", "a:"])

@@ -1,10 +1,17 @@
 """The measures of quality agree with plain counting, and the score tells junk from prose."""
 
+import math
 import re
+import string
 from collections import Counter
+from itertools import pairwise
+
+import pyarrow as pa
+import pytest
 
 from tariffloom.llm import quality
 from tariffloom.llm.queries import read_table, trusted_documents
+from tariffloom.llm.texts import Texts
 from tests.llm.corpora import frame, odd_rows, prose, unordered, words_of
 
 
@@ -38,6 +45,36 @@ def test_measures_and_the_verdict_without_trusted_documents(spark):
         assert (row.kept, row.log_ratio) == (not row.base_failed, 0)
 
 
+def test_log_ratios_and_verdicts_equal_plain_counting(spark):
+    rows = odd_rows() + [(i, prose(i, 80)) for i in range(150)]
+    rows += [(200 + i, "!! ".join(prose(200 + i, 80).upper().split())) for i in range(50)]
+    buckets, marks = 512, re.escape(string.punctuation)
+
+    def ngrams(text):
+        tokens = re.findall(f"[{marks}]+|[^{marks}{string.whitespace}]+", text or "")
+        return tokens + [" ".join(pair) for pair in pairwise(tokens)]
+
+    # Only the hash is the library's: the last feature of a text of one n-gram is that n-gram.
+    known = sorted({ngram for _, text in rows for ngram in ngrams(text)})
+    numbers, hashes = quality._features(Texts.of(pa.array(known)), buckets)
+    bucket = {known[number]: value for number, value in zip(numbers, hashes)}
+    features = {row: [bucket[ngram] for ngram in ngrams(row[1])] for row in rows}
+    raw = Counter(feature for row in rows for feature in features[row])
+    trusted = Counter(feature for row in rows if row[0] in range(100) for feature in features[row])
+    scale = trusted.total() / raw.total()
+
+    docs = frame(spark, rows)
+    model = quality.fit(docs, spark.range(100).toDF("doc_id"), buckets)
+    found = quality.judge(docs, model).collect()
+    for row in found:
+        own = features[row.document[:2]]
+        logs = (math.log((trusted[f] + 1) / ((raw[f] - 1) * scale + 1)) for f in own)
+        ratio = sum(logs) / max(len(own), 1)
+        assert row.log_ratio == pytest.approx(ratio)
+        assert row.kept == (not row.base_failed and ratio >= -0.5)
+    assert {row.kept for row in found if not row.base_failed} == {True, False}
+
+
 def test_held_out_labels_are_predicted(spark, larger_sample_dir):
     docs = read_table(spark, larger_sample_dir)
     model = quality.fit(docs, trusted_documents(spark, larger_sample_dir).where("doc_id % 2 = 0"))

@@ -163,4 +163,4 @@ def test_personal_data_report(report, texts):
 
 def test_spelling_variants(report, texts):
     counts = frequent(run for text in texts.values() for run in runs_of(text))
-    assert unordered(report(queries.spelling_variants)) == unordered(variants_by_brute_force(counts))
+    assert sorted(report(queries.spelling_variants)) == sorted(variants_by_brute_force(counts))

@@ -48,7 +48,7 @@ def planted_rows():
 def crowded_rows():
     """Passages with as many copies as one part takes, one more and far more; and periodic texts."""
     passages = {count: prose(count, 36) for count in (1024, 1025, 20_000)}
-    texts = [f"{n // 2} {passage} {n % 999}" for count, passage in passages.items() for n in range(count)]
+    texts = [f"{n // 2} {passages[count]} {n % 999}" for count in passages for n in range(count)]
     texts += [f"{prose(period, period)} " * times for period in range(1, 40) for times in (2, 60)]
     return list(enumerate([*texts, "x " * 35, "y " * 36, "z " * 50_000]))
 
