@@ -1,8 +1,8 @@
 """Billing cycles, whose dates each depend on the one before.
 
-A cycle is billed a month after its start, or on the next working day, and there the next one starts.
-So moves accumulate, and no formula gives a later cycle. But a chain depends only on its first day
-and its state's holidays: the calendar bounds the number of chains, however many registers share them.
+A cycle is billed a month after its start, or on the next working day, and there the next one
+starts. So moves accumulate, and no formula gives a later cycle. But a chain depends only on its
+first day and its state's holidays, so the calendar bounds the number of chains.
 """
 
 from datetime import date
@@ -27,7 +27,7 @@ def with_cycles(
     """Join rows with a ``state``, ``first_start`` and ``last_day`` to runs of their billing days.
 
     Each run has ``billing_days``, which begins with the start of its first cycle, and the number of
-    ``cycles_before`` it. Cycles start no later than ``horizon`` and ``last_day``, unless that is null.
+    ``cycles_before`` it. Cycles start no later than ``horizon`` and any ``last_day``.
     """
     chained = rows.withColumns(
         {
@@ -74,7 +74,7 @@ def _chains(starts: DataFrame, horizon: date, per_level: int) -> DataFrame:
 
 
 def _holiday_moves(calendar: Calendar) -> DataFrame:
-    """Per ``holiday_calendar``, a map of ``moves`` from weekday holidays to the next working day."""
+    """Per ``holiday_calendar``, the ``moves`` from weekday holidays to the next working day."""
     latest_first = Window.partitionBy("state").orderBy(F.desc("cal_date"))
     next_weekday = F.expr(_skip_weekend("cal_date + 1"))
     is_open = ~next_weekday.eqNullSafe(F.lag("cal_date").over(latest_first))

@@ -41,7 +41,8 @@ def billing_cycles(
         F.col("contract_end_date").alias("last_day"),
     )
     # A register's days are one array, so cycles are unfolded after the last shuffle.
-    day = F.struct("read_date", F.size(F.array_compact("wh")).alias("count"), total("wh").alias("wh"))
+    count = F.size(F.array_compact("wh"))
+    day = F.struct("read_date", count.alias("count"), total("wh").alias("wh"))
     metered = inputs.owned_days().groupBy(*REGISTER_KEY).agg(F.collect_list(day).alias("days"))
     runs = with_cycles(registers, inputs.calendar, horizon)
     within = "nvl(filter(days, day -> day.read_date BETWEEN cycle_start AND cycle_end), array())"
@@ -106,7 +107,7 @@ def _daily_fixed_prices(inputs: Inputs, window: DateWindow) -> DataFrame:
 
 
 def _receiving_slots(catalog: Catalog) -> DataFrame:
-    """Per retail tariff that has any, the components of its receiving ``slots``, and the ``basis``."""
+    """Per retail tariff with receiving ``slots``, their components and the ``basis``."""
     supply_charge = F.when(is_supply_charge(F.col("component_l3")), F.col("component"))
     is_exempt = F.col("tariff_type").isin(*TYPES_WITHOUT_FIXED_COST).eqNullSafe(True)
     slots = catalog.only(RETAIL).tariff_components().groupBy("tariff", "tariff_type")

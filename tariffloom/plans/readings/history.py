@@ -76,7 +76,7 @@ def maintenance_statements(inputs: Inputs, keep_from: date, quarter: date) -> li
 
 
 def monthly_counts(history: SnapshotTable, changes: Sequence[Change]) -> DataFrame:
-    """Per statement and month, the rows before and after it, those it affected, and ``kwh_after``."""
+    """Per statement and month, the rows before, affected and after, and ``kwh_after``."""
     counts = history.report(changes, kwh=F.col("kwh"))
     return counts.withColumn("kwh_after", F.col("kwh_after").cast(TOTAL_KWH))
 

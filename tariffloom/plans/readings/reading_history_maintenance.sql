@@ -14,7 +14,8 @@ WITH first AS (
         WHERE r.nmi = m.nmi AND r.suffix = m.suffix
           AND m.read_date <= r.contract_end_date AND r.contract_end_date < DATE '2020-10-01'
     ) AS selected)
-    FROM (SELECT * REPLACE (IF(selected, received_at::DATE - 1, read_date) AS read_date) FROM third) m
+    FROM (SELECT * REPLACE (IF(selected, received_at::DATE - 1, read_date) AS read_date)
+          FROM third) m
 ), states AS (
     SELECT 1 AS next_no, * FROM first UNION ALL SELECT 2, * FROM second
     UNION ALL SELECT 3, * FROM third UNION ALL SELECT 4, * FROM fourth

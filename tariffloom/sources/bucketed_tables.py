@@ -34,7 +34,7 @@ class BucketedTables:
         """Give each table its new content; if any of that fails, all stay as they were.
 
         The rows go to a new folder of the database, and only then are the tables pointed at it. The
-        earlier folder is left for its owner to delete. Tables that exist keep their own ``buckets``.
+        earlier folder is left for its owner to delete. Tables that exist keep their ``buckets``.
         """
         self._sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", self.database)
         known = (name for name in self.order if self.spark.catalog.tableExists(self._table(name)))

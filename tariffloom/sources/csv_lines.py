@@ -2,8 +2,8 @@
 
 Where a quoted field may hold a line break, no reader can start in the middle of a file, and each
 file is one task. With this declaration any line feed ends a record, so a single file of any size is
-read in byte ranges of ``spark.sql.files.maxPartitionBytes``. The declaration is checked: a record
-that goes on in the next line leaves a quote open.
+read in byte ranges of ``spark.sql.files.maxPartitionBytes``, unless a codec such as gzip forbids
+that. The declaration is checked: a record that goes on in the next line leaves a quote open.
 
 A line is *malformed* if its quotes do not close or it has the wrong number of fields. A value is
 *unreadable* if its field has text that is not of the column's type.

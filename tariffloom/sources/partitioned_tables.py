@@ -71,13 +71,15 @@ class PartitionedTable:
     def stored_around(self, rows: DataFrame, column: str) -> DataFrame | None:
         """The stored rows that could equal one of ``rows`` in a column; None if there are no rows.
 
-        These lie in the same partitions, and within the rows' range of the column. The range reaches
-        the scan, which skips every row group and page outside it.
+        These lie in the same partitions, and within the rows' range of the column. The range
+        reaches the scan, which skips every row group and page outside it.
         """
         partition = F.expr(self.partitioning.expression).cast("string")
         summary = F.collect_set(partition), F.min(column), F.max(column)
         touched, lowest, highest = rows.agg(*summary).first()
-        return self.stored(touched).where(F.col(column).between(lowest, highest)) if touched else None
+        if not touched:
+            return None
+        return self.stored(touched).where(F.col(column).between(lowest, highest))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""

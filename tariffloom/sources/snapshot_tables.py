@@ -32,7 +32,7 @@ class ConflictError(RuntimeError):
 
 
 class Snapshot(NamedTuple):
-    """The table as of one ``version``. Version 0, without files, is the table before it was made."""
+    """The table as of one ``version``. Before it is made, that is 0 and has no files."""
 
     version: int
     schema: StructType
@@ -65,8 +65,8 @@ class SnapshotTable:
         if text is None:
             raise FileNotFoundError(f"{self._folder} holds no table of version {version}.")
         stored = json.loads(text)
-        schema, layout = StructType.fromJson(stored["schema"]), Partitioning(*stored["partitioning"])
-        return Snapshot(version, schema, layout, frozenset(stored["files"]))
+        schema, files = StructType.fromJson(stored["schema"]), frozenset(stored["files"])
+        return Snapshot(version, schema, Partitioning(*stored["partitioning"]), files)
 
     def read(
         self, version: int | None = None, partitions: Collection[str] | None = None
@@ -99,15 +99,15 @@ class SnapshotTable:
         return self._replace(before, affected, rows.withColumn(name, F.expr(expression)))
 
     def report(self, changes: Sequence[Change], **totals: Column) -> DataFrame:
-        """Per change, numbered from 1, and partition with rows on either side of it, what is stored.
+        """What is stored, per change (from 1) and partition with rows on either side of it.
 
         That is ``rows_before``, ``rows_affected`` and ``rows_after``, and as ``<name>_after`` the
         sum of each of the ``totals``. Every file is read once, however many snapshots have it.
         """
         _, schema, (partition, _), _ = changes[0].after
         roles = [
-            (number, _partition(file), file, file in old.files, file in new.files, hits.get(file, 0))
-            for number, (old, new, hits) in enumerate(changes, start=1)
+            (no, _partition(file), file, file in old.files, file in new.files, hits.get(file, 0))
+            for no, (old, new, hits) in enumerate(changes, start=1)
             for file in old.files | new.files
         ]
         columns = f"statement_no int, {partition} string, file string, old boolean, new boolean"

@@ -81,5 +81,6 @@ class Update(Statement):
         else:
             marked = self._join(rows, "left")
         new = {name: value.cast(rows.schema[name].dataType) for name, value in self.values.items()}
-        changed = {name: F.when(F.col("_selected"), new[name]).otherwise(F.col(name)) for name in new}
+        is_selected = F.col("_selected")
+        changed = {name: F.when(is_selected, new[name]).otherwise(F.col(name)) for name in new}
         return marked.withColumns(changed).select(*rows.columns)

@@ -30,7 +30,7 @@ from tariffloom.session import settings
 from tariffloom.sources.concurrency import run_concurrently
 from tariffloom.sources.partitioned_tables import PartitionedTable, Partitioning, VersionedTable
 
-# State lies in RocksDB on the executors' disks, and a batch adds only its changes to the checkpoint.
+# State lies in RocksDB on the executors' disks. A batch adds only its changes to the checkpoint.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

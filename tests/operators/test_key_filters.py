@@ -11,17 +11,28 @@ from tests.support.query_plans import physical_plan
 
 @pytest.mark.parametrize(
     ("wanted", "max_bytes", "most_bytes", "most_strangers"),
-    [(0, 2**23, 8, 0), (1, 2**23, 8, 0.01), (20_000, 2**23, 2**16, 0.01), (20_000, 9000, 9000, 0.3)],
+    [
+        (0, 2**23, 8, 0),
+        (1, 2**23, 8, 0.01),
+        (20_000, 2**23, 2**16, 0.01),
+        (20_000, 9000, 9000, 0.3),
+    ],
 )
 def test_every_key_passes_and_few_others(
     spark, monkeypatch, wanted, max_bytes, most_bytes, most_strangers
 ):
-    meters = spark.range(100_000).selectExpr("id", "string(id DIV 2) nmi", "nullif(id % 2, 0) suffix")
+    meters = spark.range(100_000).selectExpr(
+        f"id < {wanted} AS is_key", "string(id DIV 2) AS nmi", "nullif(id % 2, 0) AS suffix"
+    )
     create, shipped = spark.createDataFrame, []
-    monkeypatch.setattr(spark, "createDataFrame", lambda words: shipped.append(words) or create(words))
 
-    passing = meters.where(might_be_among(meters.where(f"id < {wanted}").drop("id"), max_bytes))
-    keys, strangers = passing.selectExpr(f"count_if(id < {wanted})", f"count_if(id >= {wanted})").first()
+    def ship(words):
+        shipped.append(words)
+        return create(words)
+
+    monkeypatch.setattr(spark, "createDataFrame", ship)
+    passing = meters.where(might_be_among(meters.where("is_key").drop("is_key"), max_bytes))
+    keys, strangers = passing.selectExpr("count_if(is_key)", "count_if(NOT is_key)").first()
     assert keys == wanted and strangers <= most_strangers * (100_000 - wanted)
     assert 8 * len(shipped[0]["words"][0]) <= most_bytes
 

@@ -91,5 +91,6 @@ def test_a_rerun_replaces_both_tables_or_neither(spark, monkeypatch):
 
     tables.replace([rows(5), rows(6)], buckets=7)
     first, second = tables.read()
-    assert stored() == [{(5,): 4}, {(6,): 4}] and first.join(second.hint("merge"), "id").count() == 4
+    assert stored() == [{(5,): 4}, {(6,): 4}]
+    assert first.join(second.hint("merge"), "id").count() == 4
     assert {table.name for table in spark.catalog.listTables(tables.database)} == order.keys()

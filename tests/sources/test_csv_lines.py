@@ -21,7 +21,7 @@ SMALL_PIECES = {"spark.sql.files.maxPartitionBytes": "2999", "spark.sql.files.op
 HEADER = "reading_id,nmi,suffix,read_date,period_no,kwh,kvarh,quality,received_at,remark"
 
 
-def line(reading_id: int, day="2021-03-01", kwh="0.5", time="2020-10-04 02:30:00.000001", remark=""):
+def line(reading_id, day="2021-03-01", kwh="0.5", time="2020-10-04 02:30:00.000001", remark=""):
     return f"{reading_id},0012,E1,{day},1,{kwh},,A,{time},{remark}"
 
 
@@ -31,8 +31,9 @@ def written(path, *lines: str | bytes, end: bytes = b"\n") -> str:
 
 
 def test_many_tasks_share_one_file_and_read_what_one_task_does(spark, tmp_path):
-    texts = ["".join(run) for n in range(4) for run in product('",\\\r #\0﻿￿é', repeat=n)]
-    rows = report_frame(spark, [(t, None, t) for t in [*texts, "NULL"]], "a string, b int, c string")
+    texts = ["".join(run) for n in range(4) for run in product('",\\\r #\0\ufeff\uffffé', repeat=n)]
+    schema = "first string, middle int, last string"
+    rows = report_frame(spark, [(text, None, text) for text in [*texts, "NULL"]], schema)
     save_csv(rows.coalesce(1), f"{tmp_path}/one")
 
     def tasks(frame) -> int:
@@ -40,7 +41,7 @@ def test_many_tasks_share_one_file_and_read_what_one_task_does(spark, tmp_path):
 
     with settings(spark, SMALL_PIECES):
         whole, split = (
-            read_csv_by_name(spark, f"{tmp_path}/one", rows.schema.toDDL(), one_line_records=declared)
+            read_csv_by_name(spark, f"{tmp_path}/one", schema, one_line_records=declared)
             for declared in (False, True)
         )
         assert bag(split) == bag(whole) == bag(rows)
@@ -57,7 +58,7 @@ def test_a_broken_promise_is_refused_though_both_halves_look_whole(spark, tmp_pa
 
 def test_columns_are_found_by_name_and_headers_must_agree(spark, tmp_path):
     header = '"Note",other,ID'
-    written(tmp_path / "a.csv", "﻿" + header, '5" pipe,x,1', header, "id,note,2", end=b"\r\n")
+    written(tmp_path / "a.csv", "\ufeff" + header, '5" pipe,x,1', header, "id,note,2", end=b"\r\n")
     schema = "id int, note string"
     with pytest.raises(ValueError, match="lacks day"):
         CsvLines(spark, str(tmp_path), f"{schema}, day date")
@@ -90,7 +91,7 @@ def test_every_line_of_a_damaged_file_is_accounted_for(spark, tmp_path):
         line(6, kwh="1000000000"): ["kwh"],
         line(7).encode() + b"\xc3(": ["remark"],
     }
-    intact = [line(number, remark='" a,""b"" �"') for number in range(8, 400)]
+    intact = [line(number, remark='" a,""b"" \ufffd"') for number in range(8, 400)]
     written(tmp_path / "meter_readings.csv", HEADER, *malformed, *intact, *unreadable, intact[0])
     with settings(spark, SMALL_PIECES):
         result = damaged_csv_load(spark, str(tmp_path), output_dir=f"{tmp_path}/out").collect()
@@ -100,7 +101,7 @@ def test_every_line_of_a_damaged_file_is_accounted_for(spark, tmp_path):
     assert all(row[name] is None for row in loaded.values() for name in row.bad_columns)
     assert loaded[8][1:] == (
         *("0012", "E1", date(2021, 3, 1), 1, Decimal("0.5"), None, "A"),
-        *(datetime(2020, 10, 4, 2, 30, 0, 1), ' a,"b" �', "loaded", []),
+        *(datetime(2020, 10, 4, 2, 30, 0, 1), ' a,"b" \ufffd', "loaded", []),
     )
     quarantined = [row for row in result if row.outcome != "loaded"]
     assert quarantined == [(no, *[None] * 9, "quarantined", None) for no in (1, 2, 3, None, None)]

@@ -74,7 +74,8 @@ def test_an_append_adds_only_what_is_missing(spark, table):
 
 def test_one_late_row_is_looked_up_without_reading_its_month(spark, tmp_path):
     month = spark.range(200_000).selectExpr("id * 7919 % 200000 * 2 id", f"DATE '{JANUARY}' day")
-    table = PartitionedTable(spark, str(tmp_path), month.schema, Partitioning.by_date("day", "month"))
+    by_month = Partitioning.by_date("day", "month")
+    table = PartitionedTable(spark, str(tmp_path), month.schema, by_month)
     table.append_new(month, ["id"])
 
     resent, late = (report_frame(spark, [(no, JANUARY)], "id long, day date") for no in (8, 10**6))

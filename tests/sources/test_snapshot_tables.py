@@ -13,7 +13,13 @@ from tariffloom.sources.statements import Delete, Update
 from tests.support.frames import bag, data_files, failing, stored_rows
 
 JANUARY, FEBRUARY, MARCH = (date(2021, month, 15) for month in (1, 2, 3))
-ROWS = [("a", JANUARY, 1), ("b", JANUARY, None), ("a", FEBRUARY, 3), ("b", MARCH, 4), (None, None, 5)]
+ROWS = [
+    ("a", JANUARY, 1),
+    ("b", JANUARY, None),
+    ("a", FEBRUARY, 3),
+    ("b", MARCH, 4),
+    (None, None, 5),
+]
 # The space and the colon must be escaped in a folder's name and in its address.
 BY_MONTH = Partitioning("month", "nvl(date_format(day, 'yyyy-MM'), 'day: none')")
 
