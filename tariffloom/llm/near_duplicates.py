@@ -37,7 +37,6 @@ from tariffloom.llm.arrays import (
     window_hashes,
 )
 from tariffloom.llm.shards import (
-    TALLIES,
     Shards,
     answers,
     contents,
@@ -205,7 +204,7 @@ def _prefixes(signatures: Shards, similarity: Similarity) -> DataFrame:
         rows = rows.filter(shared.any(axis=1))
         return dict(zip(rows.column_names, rows.columns))
 
-    return signatures.map_with(repeated_keys(signatures.map(count, TALLIES)), choose, _POSTED)
+    return signatures.map_with(repeated_keys(signatures, count), choose, _POSTED)
 
 
 def _texts_of(posted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -326,7 +325,7 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "limits": lists(bounds, limits[posted]),
         }
 
-    return shards.map_with(repeated_keys(shards.map(count, TALLIES)), choose, _RARE_SHINGLES)
+    return shards.map_with(repeated_keys(shards, count), choose, _RARE_SHINGLES)
 
 
 def _shingle_cells(texts: DataFrame, similarity: Similarity) -> DataFrame:

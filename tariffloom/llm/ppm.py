@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffloom.llm.arrays import Tally, changes, owners, run_offsets, values_at
-from tariffloom.llm.shards import REQUESTS, Lookup, Shards, answers, consult, map_batches, parcels
+from tariffloom.llm.shards import Lookup, Shards, answers, consult, map_batches, parcels
 from tariffloom.llm.texts import Texts, chunks, id_and_text, lanes
 from tariffloom.operators.relational import task_count
 from tariffloom.sources.workspace import materialize
@@ -124,7 +124,7 @@ def score(docs: DataFrame, model: LanguageModel, shard_bytes: int = 32 << 20) ->
     branches = f"transform(sequence(0L, {copies - 1}L), copy -> {branch})"
     homes = f"IF(is_word, array(-1 - pmod(key, {buckets})), {branches})"
     table = model.counts.select(F.explode(F.expr(homes)).alias("address"), "key", "count")
-    return shards.map_with(consult(table, shards.map(ask, REQUESTS), reader), total, SCORES)
+    return shards.map_with(consult(shards, ask, table, reader), total, SCORES)
 
 
 class Branch:

@@ -24,7 +24,6 @@ from pyspark.sql.types import StructType
 
 from tariffloom.llm.arrays import changes, mix, ranges, run_offsets, window_hashes
 from tariffloom.llm.shards import (
-    TALLIES,
     Columns,
     Shards,
     answers,
@@ -108,10 +107,10 @@ def remove_repeated_bytes(
         passed_on = {name: rows[name] for name in rows.column_names}
         return passed_on | _cut(Texts.of(rows["text"]), found)
 
-    counts = repeated_keys(shards.map(count_anchors, TALLIES))
+    counts = repeated_keys(shards, count_anchors)
     excerpts = shards.map_with(counts, send_excerpts, _EXCERPTS)
-    findings = stream_groups(excerpts.repartition("address"), "address", index, _FINDINGS)
-    repeated = stream_groups(findings.repartition("address"), "address", merge, _RANGES)
+    findings = stream_groups(shards.route(excerpts), "address", index, _FINDINGS)
+    repeated = stream_groups(shards.route(findings), "address", merge, _RANGES)
     schema = StructType([*StructType.fromDDL(REMOVALS), *rows.schema.fields[2:]])
     return shards.map_with(repeated, cut, schema)
 

@@ -26,7 +26,6 @@ from tariffloom.llm.arrays import (
     window_hashes,
 )
 from tariffloom.llm.shards import (
-    TALLIES,
     Columns,
     Shards,
     answers,
@@ -102,11 +101,10 @@ def remove_repeated_words(
     def cut(_, rows, mail):
         return {"doc_id": rows["doc_id"]} | _cut(Texts.of(rows["text"]), mail)
 
-    seed_counts = repeated_keys(shards.map(count_seeds, TALLIES))
+    seed_counts = repeated_keys(shards, count_seeds)
     occurrences = shards.map_with(seed_counts, send_occurrences, _OCCURRENCES)
-    by_part = occurrences.repartition("address")
-    findings = stream_groups(by_part, "address", join_within_parts, _FINDINGS)
-    by_content = findings.repartition("address").sortWithinPartitions("address")
+    findings = stream_groups(shards.route(occurrences), "address", join_within_parts, _FINDINGS)
+    by_content = shards.route(findings).sortWithinPartitions("address")
     return shards.map_with(map_batches(by_content, join_across_parts, _MATCHES), cut, REMOVALS)
 
 

@@ -10,7 +10,7 @@ import ctypes
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -23,11 +23,14 @@ from pyspark.sql.types import StructType
 
 from tariffloom.llm.arrays import Tally, changes, run_offsets, sort_with_order, values_at
 from tariffloom.llm.texts import lists
+from tariffloom.operators.relational import task_count
 from tariffloom.sources.workspace import materialize
 
 Rows = pa.Table | pa.RecordBatch
 Columns = dict[str, np.ndarray | pa.Array | pa.ChunkedArray | list]
 Lookup = Callable[[np.ndarray], np.ndarray]
+Reader = Callable[[int, np.ndarray, np.ndarray], Lookup]
+Step = Callable[[int, pa.Table], Columns]
 
 TALLIES = "address long, sender long, keys array<long>, counts array<long>"
 REQUESTS = "address long, sender long, keys array<long>"
@@ -35,6 +38,7 @@ REPLIES = "address long, sender long, keys array<long>, answers array<double>"
 
 # What a row takes beside its text, so that empty texts fill shards too.
 _ROW_BYTES = 16
+_TASK_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -48,12 +52,15 @@ class Shards:
     rows: DataFrame
     count: int
     keys: Sequence[str] = ("doc_id", "text")
+    per_task: int = 16
 
     @classmethod
     def of_texts(cls, docs: DataFrame, shard_bytes: int) -> "Shards":
         """Shards with about ``shard_bytes`` of text, or smaller ones if cores would stay idle."""
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        return cls.holding(docs, cls.keys, F.octet_length("text") + _ROW_BYTES, shard_bytes, cores)
+        size = F.octet_length("text") + _ROW_BYTES
+        shards = cls.holding(docs, cls.keys, size, shard_bytes, cores)
+        return replace(shards, per_task=-(-_TASK_BYTES // shard_bytes))
 
     @classmethod
     def holding(
@@ -61,18 +68,22 @@ class Shards:
     ) -> "Shards":
         """Shards in each of which the ``size`` of the rows adds up to about ``per_shard``.
 
-        No hash can part rows with equal keys. If the repeats of one would overfill a shard, all
-        rows get a serial number as a last key, and are stored so that it outlasts any retry.
+        No hash can part rows with equal keys. So such rows, and only those, are given serial numbers
+        as a last key, and are stored so that the numbers outlast any retry.
         """
-        alike = rows.groupBy(F.xxhash64(*keys))
-        sizes = alike.agg(F.sum(size).alias("total"), (F.sum(size) - F.max(size)).alias("repeats"))
-        total, repeats = sizes.selectExpr("nvl(sum(total), 0)", "nvl(max(repeats), 0)").first()
-        if repeats > per_shard:
-            numbered = rows.withColumn("serial", F.monotonically_increasing_id())
-            rows, keys = materialize(numbered, "numbered"), (*keys, "serial")
-        return cls(rows, max(at_least, -(-total // per_shard)), keys)
-
-    def map(self, step: Callable[[int, pa.Table], Columns], schema: str | StructType) -> DataFrame:
+        hashed = rows.withColumn("tie", F.xxhash64(*keys))
+        alike = hashed.groupBy("tie").agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
+        by_tie = alike.groupBy(F.expr("IF(rows > 1, tie, NULL) AS tie"))
+        sizes = materialize(by_tie.agg(F.sum("size").alias("size")), "ties")
+        (total,) = sizes.selectExpr("nvl(sum(size), 0)").first()
+
+        tied = hashed.join(sizes, "tie", "left_semi")
+        numbered = tied.select(*rows.columns, F.monotonically_increasing_id().alias("serial"))
+        untied = hashed.join(sizes, "tie", "left_anti").select(*rows.columns, F.lit(0))
+        parted = materialize(numbered, "tied-rows").union(untied)
+        return cls(parted, max(at_least, -(-total // per_shard)), (*keys, "serial"))
+
+    def map(self, step: Step, schema: str | StructType) -> DataFrame:
         """Apply ``step`` to the number and rows of each shard."""
         order, types = [(key, "ascending") for key in self.keys], _arrow_schema(schema)
 
@@ -95,11 +106,17 @@ class Shards:
             with _releasing_memory():
                 return pa.table(step(key[0].as_py(), rows.sort_by(order), received), types)
 
-        return self._grouped().cogroup(mail.groupBy("address")).applyInArrow(run, schema)
+        addressed = self.route(mail).groupBy("address")
+        return self._grouped().cogroup(addressed).applyInArrow(run, schema)
+
+    def route(self, mail: DataFrame, by: str = "address") -> DataFrame:
+        """Bring rows with one address together, in a number of tasks that grows with the shards."""
+        tasks = max(task_count(mail.sparkSession), -(-self.count // self.per_task))
+        return mail.repartition(tasks, by)
 
     def _grouped(self):
         shard = F.pmod(F.xxhash64(*self.keys), F.lit(self.count))
-        return self.rows.withColumn("shard", shard).groupBy("shard")
+        return self.route(self.rows.withColumn("shard", shard), "shard").groupBy("shard")
 
 
 def shard_count(rows: DataFrame, total: int, per_shard: int) -> int:
@@ -166,8 +183,8 @@ def tallies(sender: int, buckets: int, keys: np.ndarray, weights: np.ndarray | N
     return parcels(keys % buckets, sender, keys=keys, counts=counts)
 
 
-def repeated_keys(shard_tallies: DataFrame) -> DataFrame:
-    """Tell each shard the corpus-wide counts of those of its keys that occur more than once."""
+def repeated_keys(shards: Shards, tally: Step) -> DataFrame:
+    """Tell each shard the corpus-wide counts of those of its :func:`tallies` that exceed one."""
 
     def reader(_, keys, counts):
         repeated = counts > 1
@@ -175,19 +192,17 @@ def repeated_keys(shard_tallies: DataFrame) -> DataFrame:
         return lambda wanted: values_at(keys, counts, wanted)
 
     both_roles = F.explode(F.array(F.lit(False), F.lit(True)))
-    return _reply(shard_tallies.repartition("address").withColumn("asks", both_roles), reader)
+    return _reply(shards.route(shards.map(tally, TALLIES)).withColumn("asks", both_roles), reader)
 
 
-def consult(
-    table: DataFrame, requests: DataFrame, reader: Callable[[int, np.ndarray, np.ndarray], Lookup]
-) -> DataFrame:
-    """Answer requests from a ``table`` with the columns ``address``, ``key`` and ``count``.
+def consult(shards: Shards, ask: Step, table: DataFrame, reader: Reader) -> DataFrame:
+    """Answer what shards ``ask`` from a ``table`` with ``address``, ``key`` and ``count``.
 
     ``reader`` turns an address and its keys and counts into the function that answers there.
     """
     facts = table.selectExpr("address", "array(key) keys", "array(count) counts", "false asks")
-    both = facts.unionByName(requests.withColumn("asks", F.lit(True)), allowMissingColumns=True)
-    return _reply(both.repartition("address"), reader)
+    requests = shards.map(ask, REQUESTS).withColumn("asks", F.lit(True))
+    return _reply(shards.route(facts.unionByName(requests, allowMissingColumns=True)), reader)
 
 
 def answers(replies: Rows) -> Lookup:
@@ -198,7 +213,7 @@ def answers(replies: Rows) -> Lookup:
     return lambda wanted: values_at(keys, values, wanted.view(np.int64))
 
 
-def _reply(mail: DataFrame, reader: Callable[[int, np.ndarray, np.ndarray], Lookup]) -> DataFrame:
+def _reply(mail: DataFrame, reader: Reader) -> DataFrame:
     """Each bucket sums its facts and then streams the requests, so it holds distinct keys only."""
 
     def serve(address, batches):

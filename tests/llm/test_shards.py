@@ -10,6 +10,7 @@ from tariffloom.llm.repeated_words import remove_repeated_words
 from tariffloom.llm.shards import Shards
 from tariffloom.llm.texts import id_and_text
 from tests.llm.corpora import CLASHING, frame, prose
+from tests.support.query_plans import physical_plan
 
 SHARD_BYTES = 16_384
 REPEATED = prose(1, 60)
@@ -24,9 +25,17 @@ def test_the_repeats_of_a_row_spread_over_all_shards(spark, rows):
     assert max(sizes) < len(rows) / 10
 
 
-def test_a_few_repeats_or_one_long_text_need_no_copy_of_the_table(spark):
-    docs = frame(spark, [*ROWS[:402], (500, "z" * 4 * SHARD_BYTES)]).select(id_and_text())
-    assert Shards.of_texts(docs, SHARD_BYTES).rows is docs
+@pytest.mark.parametrize("repeats", [0, 2, 200])
+def test_only_repeated_rows_are_stored_however_many_there_are(spark, repeats):
+    shards = Shards.of_texts(frame(spark, ROWS[: 400 + repeats]).select(id_and_text()), SHARD_BYTES)
+    stored = [file for file in shards.rows.inputFiles() if "tied-rows" in file]
+    assert spark.read.parquet(*stored).count() == repeats
+
+
+def test_the_number_of_tasks_grows_with_the_shards(spark):
+    mail = spark.range(10).toDF("address")
+    assert "hashpartitioning(address" in (plan := physical_plan(Shards(mail, 16_000).route(mail)))
+    assert ", 1000)" in plan
 
 
 def test_spread_repeats_lose_all_their_bytes_and_keep_their_columns(spark):
