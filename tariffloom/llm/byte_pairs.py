@@ -7,6 +7,7 @@ grows by a byte without changing, and the encoding is read from it backwards.
 """
 
 import base64
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -28,7 +29,9 @@ ENCODINGS = "doc_id long, ids array<int>"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The bytes with which a white-space character of Unicode can begin.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))
+_SPACE_INITIALS = b" \t\n\v\f\r\xc2\xe1\xe2\xe3"
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(_SPACE_INITIALS))
+_LEADING_SPACE = re.compile(b" [^%s]" % _SPACE_INITIALS)
 _NEVER = float("inf")
 _REMEMBERED_PAIRS = 500_000
 
@@ -47,15 +50,27 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     A null or empty text has no ids. There are no special tokens; their spellings are plain text.
     """
+    return encode_in_parts(docs, ranks).select("doc_id", F.flatten("parts").alias("ids"))
+
+
+def encode_in_parts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """:func:`encode` with the ids as a list of ``parts``, each for a few megabytes of whole words.
+
+    Expressions that make an object of every id can then take a long text a part at a time.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
         cache = WordCache(_WordEncoder(shared.value))
+
+        def encode_part(texts):
+            return cache.encode(texts, _spaced_words(texts))
+
         for chunk in chunks(batches):
-            texts = Texts.of(chunk["text"])
-            yield {"doc_id": chunk["doc_id"], "ids": cache.encode(texts, _spaced_words(texts))}
+            parts = Texts.of(chunk["text"]).map_pieces(_LEADING_SPACE, encode_part)
+            yield {"doc_id": chunk["doc_id"], "parts": parts}
 
-    return map_batches(in_long_tasks(docs), run, ENCODINGS)
+    return map_batches(in_long_tasks(docs), run, "doc_id long, parts array<array<int>>")
 
 
 def apply_edits(edits: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from tariffloom.llm.arrays import (
     GOLDEN,
     changes,
+    count_per_part,
     mix,
     offsets_of,
     owners,
-    ranges,
     smallest_linked,
     window_hashes,
 )
@@ -46,7 +46,7 @@ from tariffloom.llm.shards import (
     stream_groups,
     tallies,
 )
-from tariffloom.llm.texts import Texts, chunks, id_and_text, lists
+from tariffloom.llm.texts import Spans, Texts, chunks, id_and_text, lists
 from tariffloom.operators.graphs import group_roots, with_root
 from tariffloom.operators.relational import fan_out, look_up, never_broadcast, spread
 from tariffloom.sources.workspace import materialize
@@ -61,6 +61,7 @@ _RARE_SHINGLES = """
 _SIGNATURES_PER_SHARD = 16_384
 _SHARD_BYTES = 4 << 20
 _MATRIX_CELLS = 1 << 22
+_SHINGLES_AT_ONCE = 1 << 21
 # A cell is summed and joined in this many parts, so a window over it has at most as many rows.
 _CELL_SALTS = 128
 
@@ -102,7 +103,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Words are separated by ASCII white space, with A to Z in lower case. A text with too few words
     has them all as one shingle. A null or wordless text has none and is linked with nothing.
     ``component_id`` is the smallest id that links lead to, and ``kept`` says that it is the row's
-    own. Null ids are ignored in finding the smallest. Repeated rows get equal results.
+    own. Null ids are ignored in finding the smallest. Repeated rows get equal results. A long text
+    is split into words piece by piece, and only their hashes are held whole.
     """
     texts = docs.select(id_and_text())
     signed = materialize(_signatures(texts, similarity), "signatures")
@@ -147,18 +149,27 @@ def _identity(digest: Column) -> Column:
 
 def _shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text, and their offsets."""
-    texts = texts.lower()
-    words = texts.words()
-    lengths = np.diff(words.offsets)
-    padding = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
-    padded = np.insert(texts.hashes(words), np.repeat(words.offsets[1:], padding), 0)
-    counts = np.maximum(lengths + padding - width + 1, 0) * (lengths > 0)
-    shingles = window_hashes(padded, width)[ranges(offsets_of(lengths + padding)[:-1], counts)]
-    offsets = offsets_of(counts)
+    shingles, offsets = _shingles(texts, width)
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         shingles[start:end].sort()
-    firsts = np.flatnonzero(changes(shingles) | changes(owners(offsets)))
-    return shingles[firsts], np.searchsorted(firsts, offsets)
+    repeats = np.append(~changes(shingles), False)
+    repeats[offsets] = False
+    return shingles[~repeats[:-1]], offsets - offsets_of(count_per_part(repeats, offsets))
+
+
+def _shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    lengths, hashes = np.zeros(len(texts.offsets) - 1, np.int64), []
+    for words in texts.lower().hashed_words():
+        lengths += np.diff(words.spans.offsets)
+        hashes.append(words.hashes)
+    padding = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
+    hashes = np.insert(np.concatenate(hashes), np.repeat(offsets_of(lengths)[1:], padding), 0)
+    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
+        windows = window_hashes(hashes[start : start + _SHINGLES_AT_ONCE + width - 1], width)
+        hashes[start : start + len(windows)] = windows
+    bounds, worded = offsets_of(lengths + padding), lengths > 0
+    own = Spans(bounds[:-1][worded], bounds[1:][worded] - width + 1, offsets_of(worded))
+    return hashes[own.mask(len(hashes))], offsets_of(own.totals())
 
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -401,6 +412,16 @@ def _overlaps(size: int, holders: np.ndarray, items: np.ndarray) -> np.ndarray:
     return overlaps
 
 
+def _common_shingles(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many shingles each two sets share, counted over one share of the hashes at a time."""
+    bits, common = (len(shingles) // _SHINGLES_AT_ONCE).bit_length(), 0
+    for part in range(1 << bits):
+        places = np.flatnonzero(shingles & ((1 << bits) - 1) == part)
+        holders = owners(np.searchsorted(places, offsets))
+        common += _overlaps(len(offsets) - 1, holders, shingles[places])
+    return common
+
+
 def _candidate_groups(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Within each tile, the texts that pairs with enough collisions connect."""
     size, threshold = similarity.coordinates, similarity.threshold
@@ -435,7 +456,7 @@ def _confirmed_links(groups: DataFrame, similarity: Similarity) -> DataFrame:
     def confirm(_, batches):
         rows = pa.Table.from_batches(batches).sort_by("digest")
         shingles, offsets = _shingle_sets(Texts.of(rows["text"]), width)
-        sizes, common = np.diff(offsets), _overlaps(len(rows), owners(offsets), shingles)
+        sizes, common = np.diff(offsets), _common_shingles(shingles, offsets)
         similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
         root = smallest_linked(len(rows), *np.nonzero(np.triu(similar, 1)))
         linked = np.flatnonzero(root != np.arange(len(rows)))

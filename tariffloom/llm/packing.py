@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from tariffloom.llm.arrays import offsets_of, owners, ranges
 from tariffloom.llm.shards import Shards, map_batches
-from tariffloom.llm.texts import Spans, Texts, chunks, lists
+from tariffloom.llm.texts import AT_BLANKS, Spans, Texts, chunks, lists
 from tariffloom.llm.word_cache import WordCache, in_long_tasks
 from tariffloom.operators.relational import never_broadcast
 from tariffloom.sources.workspace import materialize
@@ -35,7 +35,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """Each document's ids and then ``end_id``, in pieces of ``capacity``; the last may be shorter.
 
     ``ids`` holds a piece's tokens as little-endian 32-bit numbers, and ``start`` counts the
-    document's tokens before it. A null or empty text is one piece with the end id alone.
+    document's tokens before it. A null or empty text is one piece with the end id alone. A long
+    text is encoded a few megabytes at a time, cut between words.
 
     The file is one of the ``tokenizers`` library. It must drop white space and end a token before
     punctuation, because it is asked about each distinct word once rather than about whole texts.
@@ -48,10 +49,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def cut(batches):
         cache = WordCache(partial(_ids, Tokenizer.from_str(definition.value)))
+
+        def encode(texts):
+            return cache.encode(*_cacheable_words(texts, caseless))
+
         for chunk in chunks(batches):
-            encoded = cache.encode(*_cacheable_words(Texts.of(chunk["text"]), caseless))
-            bounds = encoded.offsets.to_numpy()
-            ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4")
+            parts = Texts.of(chunk["text"]).map_pieces(AT_BLANKS, encode)
+            bounds = parts.values.offsets.take(parts.offsets).to_numpy()
+            ids = np.insert(parts.values.values.to_numpy(), bounds[1:], end_id).astype("<u4")
             sizes = np.diff(bounds) + 1
             counts = -(-sizes // capacity)
             doc, piece = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts)

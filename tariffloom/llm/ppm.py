@@ -12,6 +12,7 @@ consulted in the same way, gives a baseline to compare with.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tariffloom.llm.arrays import Tally, changes, owners, run_offsets, values_at
 from tariffloom.llm.shards import Lookup, Shards, answers, consult, map_batches, parcels
-from tariffloom.llm.texts import Texts, chunks, id_and_text, lanes
+from tariffloom.llm.texts import ANYWHERE, Texts, chunks, id_and_text, lanes
 from tariffloom.operators.relational import task_count
 from tariffloom.sources.workspace import materialize
 
@@ -32,7 +33,7 @@ _COUNTS = "is_word boolean, key long, count long"
 # Texts are put in lower case, which frees the capitals. One of them stands for a text's boundary.
 BOUNDARY = ord("A")
 ALPHABET = 256 - 25
-_END_OF_TEXT = 0
+_END_OF_TEXT = np.zeros(1, np.int64)
 
 _TALLY_KEYS = 2_000_000
 _SHARDS_PER_TRIE_COPY = 256
@@ -85,7 +86,8 @@ def score(docs: DataFrame, model: LanguageModel, shard_bytes: int = 32 << 20) ->
 
     Tokens are the words between ASCII white space and one end mark; ``n_known`` of them were seen
     in training, and ``base_score`` is their log10 probability with add-one smoothing. A null or
-    empty text is its end alone. An untrained model finds every byte equally likely.
+    empty text is its end alone. An untrained model finds every byte equally likely. A long text is
+    worked on in overlapping pieces, and scores as it would whole.
     """
     shards = Shards.of_texts(docs.select(id_and_text()), shard_bytes)
     order, pairs = model.order, model.pairs
@@ -113,7 +115,7 @@ def score(docs: DataFrame, model: LanguageModel, shard_bytes: int = 32 << 20) ->
         word_counts = answers(replies.filter(about_words))
         log_probabilities = answers(replies.filter(pc.invert(about_words)))
         parts = [
-            _sums(Texts.of(chunk["text"]).lower(), order, word_counts, log_probabilities)
+            _sums(Texts.of(chunk["text"]), order, word_counts, log_probabilities)
             for chunk in chunks(rows.to_batches(_ROWS_PER_CHUNK))
         ]
         sums = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
@@ -198,17 +200,22 @@ def _byte_grams(texts: Texts, order: int) -> np.ndarray:
     return grams
 
 
-def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and end marks, and the offsets of each text's."""
-    words = texts.words()
-    hashes = np.insert(texts.hashes(words), words.offsets[1:], _END_OF_TEXT)
-    return hashes.view(np.int64), words.offsets + np.arange(len(words.offsets))
+def _gram_pieces(texts: Texts, order: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Piece by piece, its rows, how many n-grams each has there, and those n-grams."""
+    for piece in texts.pieces(ANYWHERE, order):
+        context, counts = piece.cut - piece.start, np.diff(piece.texts.offsets) + 1
+        counts[0] -= context
+        counts[-1] -= piece.goes_on
+        yield piece.rows, counts, _byte_grams(piece.texts, order)[context:][: counts.sum()]
 
 
 def _count_into(grams: Tally, words: Tally, chunk: pa.RecordBatch, order: int) -> None:
     texts = Texts.of(chunk["text"]).lower()
-    grams.add(_byte_grams(texts, order))
-    words.add(_tokens(texts)[0])
+    for _, _, found in _gram_pieces(texts, order):
+        grams.add(found)
+    for found in texts.hashed_words():
+        words.add(found.hashes)
+    words.add(_END_OF_TEXT, np.array([len(chunk)]))
 
 
 def _count_rows(grams: Tally, words: Tally):
@@ -218,21 +225,27 @@ def _count_rows(grams: Tally, words: Tally):
 
 
 def _sums(texts: Texts, order: int, word_counts: Lookup, log_probabilities: Lookup):
-    lengths = np.diff(texts.offsets)
-    tokens, offsets = _tokens(texts)
-    counts, doc = word_counts(tokens), owners(offsets)
-
-    # Sorted together with their text's number, equal n-grams need one search between them.
-    tagged = _byte_grams(texts, order) * _ROWS_PER_CHUNK
-    tagged += np.repeat(np.arange(len(lengths)), lengths + 1)
-    tagged.sort()
-    grams = tagged // _ROWS_PER_CHUNK
-    runs = run_offsets(changes(grams))
-    per_byte = np.repeat(log_probabilities(grams[runs[:-1]]), np.diff(runs))
+    texts, lengths = texts.lower(), np.diff(texts.offsets)
+    end_counts = word_counts(_END_OF_TEXT).repeat(len(lengths))
+    n_tokens, n_known = np.ones_like(lengths), (end_counts > 0).astype(np.int64)
+    base_score, score = np.log10(end_counts + 1), np.zeros(len(lengths))
+    for words in texts.hashed_words():
+        counts, doc = word_counts(words.hashes), owners(words.spans.offsets)
+        n_tokens += np.diff(words.spans.offsets)
+        n_known += np.bincount(doc[counts > 0], minlength=len(lengths))
+        base_score += np.bincount(doc, np.log10(counts + 1), len(lengths))
+
+    for rows, counts, grams in _gram_pieces(texts, order):
+        # Sorted together with their text's number, equal n-grams need one search between them.
+        tagged = np.sort(grams * _ROWS_PER_CHUNK + np.repeat(np.arange(len(counts)), counts))
+        grams = tagged // _ROWS_PER_CHUNK
+        runs = run_offsets(changes(grams))
+        per_byte = np.repeat(log_probabilities(grams[runs[:-1]]), np.diff(runs))
+        score[rows] += np.bincount(tagged & (_ROWS_PER_CHUNK - 1), per_byte, len(counts))
     return {
-        "n_tokens": np.diff(offsets),
-        "n_known": np.bincount(doc[counts > 0], minlength=len(lengths)),
-        "base_score": np.bincount(doc, np.log10(counts + 1)),
-        "score": np.bincount(tagged & (_ROWS_PER_CHUNK - 1), per_byte),
+        "n_tokens": n_tokens,
+        "n_known": n_known,
+        "base_score": base_score,
+        "score": score,
         "n_bytes": lengths,
     }

@@ -7,6 +7,7 @@ Two plain rules, on length and repetition, come first.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tariffloom.llm.arrays import GOLDEN, count_per_part, owners
+from tariffloom.llm.arrays import GOLDEN, count_per_part, offsets_of, owners, values_at
 from tariffloom.llm.shards import Columns, map_batches
-from tariffloom.llm.texts import Spans, Texts, chunks, id_and_text, ngrams
+from tariffloom.llm.texts import ANYWHERE, AT_LINE_ENDS, Texts, chunks, id_and_text, ngrams
 
 VERDICTS = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -76,10 +77,10 @@ def fit(
     def count(batches):
         raw, trusted_counts = np.zeros((2, buckets), np.int64)
         for chunk in chunks(batches):
-            doc, bucket = _features(Texts.of(chunk["text"]), buckets)
-            raw += np.bincount(bucket, minlength=buckets)
             is_trusted = _among(chunk["doc_id"], shared.value)
-            trusted_counts += np.bincount(bucket[is_trusted[doc]], minlength=buckets)
+            for doc, bucket in _features(Texts.of(chunk["text"]), buckets):
+                raw += np.bincount(bucket, minlength=buckets)
+                trusted_counts += np.bincount(bucket[is_trusted[doc]], minlength=buckets)
         used = np.flatnonzero(raw)
         yield {"bucket": used, "trusted": trusted_counts[used], "raw": raw[used]}
 
@@ -96,7 +97,8 @@ def judge(docs: DataFrame, model: Multinomials, rules: Rules = Rules()) -> DataF
     Words are separated by ASCII white space. ``word_chars`` counts their code points,
     ``n_symbols`` the characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an
     earlier line, and ``n_repeat_words`` the words in three-word windows that the text has twice.
-    A null or empty text has zeros throughout and fails for its length. Nothing is shuffled.
+    A null or empty text has zeros throughout and fails for its length. A long one is measured in
+    pieces, of which only the hashes of lines and windows are kept. Nothing is shuffled.
     """
     rows = docs.select(*id_and_text(), F.struct("*").alias("document"))
     weights = docs.sparkSession.sparkContext.broadcast(model.log_ratios())
@@ -107,9 +109,11 @@ def judge(docs: DataFrame, model: Multinomials, rules: Rules = Rules()) -> DataF
             found = _measures(texts)
             words, repeated = found["n_words"], found["n_repeat_words"]
             failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
-            doc, bucket = _features(texts, len(weights.value))
-            features = np.maximum(np.bincount(doc, minlength=len(chunk)), 1)
-            ratio = np.bincount(doc, weights.value[bucket], len(chunk)) / features
+            features, ratio = np.zeros((2, len(chunk)))
+            for doc, bucket in _features(texts, len(weights.value)):
+                features += np.bincount(doc, minlength=len(chunk))
+                ratio += np.bincount(doc, weights.value[bucket], len(chunk))
+            ratio /= np.maximum(features, 1)
             kept = ~failed & (ratio >= rules.min_log_ratio)
             verdict = {"base_failed": failed, "kept": kept, "log_ratio": ratio}
             yield {"document": chunk["document"]} | found | verdict
@@ -124,25 +128,29 @@ def _among(ids: pa.Array, sorted_ids: np.ndarray) -> np.ndarray:
     return found & ids.is_valid().to_numpy(zero_copy_only=False)
 
 
-def _features(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the bucket of every token and of every two neighbouring tokens."""
-    tokens = texts.runs(_TOKEN_KINDS[texts.data])
-    doc, single = owners(tokens.offsets), texts.hashes(tokens)
-    positions, double = ngrams(single, tokens.offsets, 2)
-    hashes = np.concatenate([single, double])
-    return np.concatenate([doc, doc[positions]]), (hashes % buckets).view(np.int64)
+def _features(texts: Texts, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Piece by piece, the text and the bucket of every token and of every two neighbours."""
+    for tokens in texts.hashed_words(1, lambda part: part.runs(_TOKEN_KINDS[part.data])):
+        doc, new = owners(tokens.spans.offsets), slice(tokens.repeated, None)
+        positions, double = ngrams(tokens.hashes, tokens.spans.offsets, 2)
+        hashes = np.concatenate([tokens.hashes[new], double])
+        yield np.concatenate([doc[new], doc[positions]]), (hashes % buckets).view(np.int64)
 
 
 def _measures(texts: Texts) -> Columns:
-    words = texts.words()
-    begins_character = (texts.data & 0xC0) != 0x80
-    skipped = count_per_part(texts.is_blank() | ~begins_character, texts.offsets)
+    skipped, symbols = np.zeros((2, len(texts.offsets) - 1), np.int64)
+    for piece in texts.pieces(ANYWHERE):
+        data, bounds = piece.texts
+        continues_character = (data & 0xC0) == 0x80
+        skipped[piece.rows] += count_per_part(piece.texts.is_blank() | continues_character, bounds)
+        symbols[piece.rows] += count_per_part(_SYMBOLS[data], bounds)
+    words, repeated = _repeated_words(texts)
     return {
-        "n_words": np.diff(words.offsets),
+        "n_words": words,
         "word_chars": np.diff(texts.offsets) - skipped,
-        "n_symbols": count_per_part(_SYMBOLS[texts.data], texts.offsets),
-        "n_dup_lines": _duplicate_lines(texts, words),
-        "n_repeat_words": _repeated_words(texts, words),
+        "n_symbols": symbols,
+        "n_dup_lines": _duplicate_lines(texts),
+        "n_repeat_words": repeated,
     }
 
 
@@ -151,18 +159,30 @@ def _per_text(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return hashes + doc.view(np.uint64) * GOLDEN
 
 
-def _duplicate_lines(texts: Texts, words: Spans) -> np.ndarray:
-    lines = texts.runs(texts.data != ord("\n"))
-    later = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
-    _, firsts = np.unique(_per_text(texts.hashes(lines), owners(lines.offsets)), return_index=True)
-    later[firsts] = False
-    return count_per_part(later, lines.offsets)
-
-
-def _repeated_words(texts: Texts, words: Spans, width: int = 3) -> np.ndarray:
-    positions, windows = ngrams(texts.hashes(words), words.offsets, width)
-    windows = _per_text(windows, owners(words.offsets)[positions])
-    _, kind, counts = np.unique(windows, return_inverse=True, return_counts=True)
-    covered = np.zeros(len(words.starts), bool)
-    covered[positions[counts[kind] > 1, None] + np.arange(width)] = True
-    return count_per_part(covered, words.offsets)
+def _duplicate_lines(texts: Texts) -> np.ndarray:
+    docs, hashes = [], []
+    for piece in texts.pieces(AT_LINE_ENDS):
+        lines = piece.texts.runs(piece.texts.data != ord("\n"))
+        has_word = ~np.logical_and.reduceat(piece.texts.is_blank(), lines.starts)
+        docs.append(piece.rows.start + owners(lines.offsets)[has_word])
+        hashes.append(_per_text(piece.texts.hashes(lines)[has_word], docs[-1]))
+    _, firsts = np.unique(np.concatenate(hashes), return_index=True)
+    return np.bincount(np.delete(np.concatenate(docs), firsts), minlength=len(texts.offsets) - 1)
+
+
+def _repeated_words(texts: Texts, width: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """How many words each text has, and how many of them lie in windows that it has twice."""
+    n_words, pieces = np.zeros(len(texts.offsets) - 1, np.int64), []
+    for words in texts.hashed_words(width - 1):
+        doc = owners(words.spans.offsets)
+        positions, windows = ngrams(words.hashes, words.spans.offsets, width)
+        pieces.append((words.first + positions, _per_text(windows, doc[positions])))
+        n_words += np.bincount(doc[words.repeated :], minlength=len(n_words))
+
+    ranked = np.concatenate([windows for _, windows in pieces])
+    ranked.sort()
+    twice, covered = ranked[1:][ranked[1:] == ranked[:-1]], np.zeros(n_words.sum(), bool)
+    for positions, windows in pieces:
+        is_repeated = values_at(twice, np.ones(len(twice), bool), windows) > 0
+        covered[positions[is_repeated, None] + np.arange(width)] = True
+    return n_words, count_per_part(covered, offsets_of(n_words))

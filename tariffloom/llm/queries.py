@@ -4,6 +4,8 @@ Where an operator returns texts or token ids, its report here has their digests
 two runs can be compared without keeping the corpus twice.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,11 +94,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     ranks = byte_pairs.read_ranks(tokenizer_file(BYTE_PAIR_RANKS))
-    return byte_pairs.encode(read_table(spark, data_dir), ranks).select(
+
+    def digest(written: Callable[[Column], Column], separator: str) -> Column:
+        texts = F.transform("parts", lambda ids: F.when(F.size(ids) > 0, written(ids)))
+        return F.sha2(F.array_join(texts, separator), 256)
+
+    of_ids = digest(lambda ids: F.array_join(ids.cast("array<string>"), ","), ",")
+    of_bytes = digest(lambda ids: byte_pairs.decode(ids, ranks).cast("string"), "")
+    return byte_pairs.encode_in_parts(read_table(spark, data_dir), ranks).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.expr("aggregate(parts, 0L, (count, ids) -> count + size(ids)) AS n_tokens"),
+        of_ids.alias("ids_sha256"),
+        of_bytes.alias("decoded_sha256"),
     )
 
 

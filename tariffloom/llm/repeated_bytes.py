@@ -34,7 +34,7 @@ from tariffloom.llm.shards import (
     tallies,
 )
 from tariffloom.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
-from tariffloom.llm.texts import Spans, Texts, id_and_text, lanes
+from tariffloom.llm.texts import ANYWHERE, Spans, Texts, id_and_text, lanes
 from tariffloom.llm.winnowing import Runs, winnow
 
 REMOVALS = """
@@ -66,7 +66,8 @@ def remove_repeated_bytes(
     All occurrences go, including those within one text and those of a repeated row. No string
     reaches from one text into another. ``spans`` are the maximal removed runs and ``kept`` the
     remaining bytes; ``text`` is the same less the remains of characters that a run cuts. A null
-    text counts as empty. With ``carry``, the row's other columns follow in the struct ``others``.
+    text counts as empty, and a long one is winnowed in overlapping pieces. With ``carry``, the
+    row's other columns follow in the struct ``others``.
     """
     if length < 8:
         raise ValueError("Strings must have at least 8 bytes.")
@@ -120,8 +121,12 @@ def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _runs(texts: Texts, length: int) -> Runs:
-    seed_length = max(8, length // 3)
-    return winnow(_string_hashes(texts.data, seed_length), texts.offsets, length, seed_length)
+    seed_length, found = max(8, length // 3), []
+    for piece in texts.pieces(ANYWHERE, length - 1):
+        data, bounds = piece.texts
+        runs = winnow(_string_hashes(data, seed_length), bounds, length, seed_length)
+        found.append(runs._replace(starts=piece.start + runs.starts))
+    return Runs(*map(np.concatenate, zip(*found)))
 
 
 class _IndexShard:
@@ -206,11 +211,14 @@ def _merge(address: int, batches: Iterator[pa.RecordBatch], length: int) -> Iter
 
 def _cut(texts: Texts, found: pa.Table) -> Columns:
     spans = Spans.covering(contents(found, "starts"), contents(found, "ends"), texts.offsets)
-    continues = np.append((texts.data & 0xC0) == 0x80, False)
-    continues[texts.offsets] = False
+
+    def within_character(places: np.ndarray) -> np.ndarray:
+        is_later_byte = texts.data.take(places, mode="clip") & 0xC0 == 0x80
+        return is_later_byte & ~np.isin(places, texts.offsets)
+
     starts, ends = spans.starts, spans.ends
     for _ in range(3):
-        starts, ends = starts - continues[starts], ends + continues[ends]
+        starts, ends = starts - within_character(starts), ends + within_character(ends)
     whole_characters = Spans.covering(starts, ends, texts.offsets)
     return {
         "n_bytes": np.diff(texts.offsets),

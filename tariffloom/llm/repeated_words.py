@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from tariffloom.llm.arrays import (
     changes,
+    count_per_part,
     mix,
     offsets_of,
     ranges,
@@ -27,6 +28,7 @@ from tariffloom.llm.arrays import (
 )
 from tariffloom.llm.shards import (
     Columns,
+    Lookup,
     Shards,
     answers,
     contents,
@@ -36,7 +38,7 @@ from tariffloom.llm.shards import (
     stream_groups,
     tallies,
 )
-from tariffloom.llm.texts import Spans, Texts, id_and_text, lists, ngrams
+from tariffloom.llm.texts import AT_BLANKS, HashedWords, Spans, Texts, id_and_text, lists, ngrams
 from tariffloom.llm.winnowing import Runs, winnow
 
 REMOVALS = """
@@ -60,31 +62,30 @@ def remove_repeated_words(
 
     Words are separated by ASCII white space and compared unchanged. All occurrences go, including
     those within one text and those of a repeated row. ``spans`` are the maximal removed runs, in
-    words, and ``text`` is the remaining words joined by spaces. A null text has no words. A text
-    is held whole by one task. The two sizes bound a task's work, and never change the result.
+    words, and ``text`` is the remaining words joined by spaces. A null text has no words, and a
+    long one is winnowed in overlapping pieces. The two sizes bound a task's work, and never change
+    the result.
     """
     shards = Shards.of_texts(docs.select(id_and_text()), shard_bytes)
     buckets, joins = -(-shards.count // 8), shards.count * _JOINS_PER_SHARD
     seed_length = -(-length // 3)
 
+    def seeded_pieces(texts):
+        return (_Seeded(words, length, seed_length) for words in texts.hashed_words(length - 1))
+
     def count_seeds(shard, rows):
-        return tallies(shard, buckets, _Seeded(rows, length, seed_length).runs.anchors)
+        anchors = [piece.runs.anchors for piece in seeded_pieces(Texts.of(rows["text"]))]
+        return tallies(shard, buckets, np.concatenate(anchors))
 
     def send_occurrences(shard, rows, replies):
-        seeded, counts = _Seeded(rows, length, seed_length), answers(replies)
-        runs, starts = seeded.distinct(seeded.runs.where(counts(seeded.runs.anchors) > 0))
-        parts = -(-counts(runs.anchors).astype(np.int64) // seeds_per_part)
-        part = mix((runs.starts + (shard << 32)).view(np.uint64)).view(np.int64) % parts
-        # Where a window has its seed twice, all its copies agree on the last one.
-        backwards = np.arange(length - seed_length, -1, -1)
-        is_seed = seeded.seeds[runs.starts[:, None] + backwards] == runs.anchors[:, None]
-        words, last_words = seeded.words, runs.starts + runs.windows + length - 2
-        return {
-            "address": (runs.anchors.view(np.int64) % joins + part) % joins,
+        texts, counts = Texts.of(rows["text"]), answers(replies)
+        found = pa.concat_tables(piece.recurring(texts, counts) for piece in seeded_pieces(texts))
+        anchors = found["anchor"].to_numpy()
+        parts = -(-counts(anchors).astype(np.int64) // seeds_per_part)
+        part = mix(np.arange(len(parts), dtype=np.uint64) + (shard << 32)).view(np.int64) % parts
+        return {name: found[name] for name in ("starts", "lead", "excerpt")} | {
+            "address": (anchors % joins + part) % joins,
             "home": np.full(len(parts), shard),
-            "starts": starts,
-            "lead": backwards[is_seed.argmax(axis=1)],
-            "excerpt": seeded.texts.excerpts(words.starts[runs.starts], words.ends[last_words]),
             "parts": parts,
         }
 
@@ -109,15 +110,31 @@ def remove_repeated_words(
 
 
 class _Seeded:
-    """A shard's words, their hashes, the hashes of all seeds, and the runs that winnowing picks."""
+    """A piece's words, the hashes of all its seeds, and the runs that winnowing picks."""
+
+    def __init__(self, words: HashedWords, length: int, seed_length: int) -> None:
+        self.words, self.length, self.last_seed = words, length, length - seed_length
+        self.seeds = window_hashes(words.hashes, seed_length)
+        runs = winnow(self.seeds, words.spans.offsets, length, seed_length)
+        self.runs = self._cut_at_returns(runs, self.last_seed)
 
-    def __init__(self, rows: pa.Table, length: int, seed_length: int) -> None:
-        self.length, self.texts = length, Texts.of(rows["text"])
-        self.words = self.texts.words()
-        self.hashes = self.texts.hashes(self.words)
-        self.seeds = window_hashes(self.hashes, seed_length)
-        runs = winnow(self.seeds, self.words.offsets, length, seed_length)
-        self.runs = self._cut_at_returns(runs, length - seed_length)
+    def recurring(self, texts: Texts, counts: Lookup) -> pa.Table:
+        """Each distinct ``excerpt`` whose ``anchor`` recurs, with its ``starts`` in the shard.
+
+        ``lead`` is the number of its words before the seed.
+        """
+        runs, starts = self._distinct(self.runs.where(counts(self.runs.anchors) > 0))
+        # Where a window has its seed twice, all its copies agree on the last one.
+        backwards = np.arange(self.last_seed, -1, -1)
+        is_seed = self.seeds[runs.starts[:, None] + backwards] == runs.anchors[:, None]
+        spans, last_words = self.words.spans, runs.starts + runs.windows + self.length - 2
+        columns = {
+            "anchor": runs.anchors.view(np.int64),
+            "starts": starts,
+            "lead": backwards[is_seed.argmax(axis=1)],
+            "excerpt": texts.excerpts(spans.starts[runs.starts], spans.ends[last_words]),
+        }
+        return pa.table(columns)
 
     def _cut_at_returns(self, runs: Runs, last_seed: int) -> Runs:
         """In periodic text, begin a new run wherever the anchor enters the window once more."""
@@ -130,14 +147,15 @@ class _Seeded:
         ends[:-1] = np.minimum(ends[:-1], starts[1:])
         return whole._replace(starts=starts, windows=ends - starts)
 
-    def distinct(self, runs: Runs) -> tuple[Runs, pa.ListArray]:
+    def _distinct(self, runs: Runs) -> tuple[Runs, pa.ListArray]:
         """One of each set of runs with the same words, and where all of that set start."""
-        windows = window_hashes(self.hashes, self.length)
+        windows = window_hashes(self.words.hashes, self.length)
         content = mix(windows[runs.starts] + runs.windows.view(np.uint64))
         content += windows[runs.starts + runs.windows - 1]
         order = np.argsort(content, kind="stable")
         offsets = run_offsets(changes(content[order]))
-        return runs.where(order[offsets[:-1]]), lists(offsets, runs.starts[order])
+        starts = lists(offsets, self.words.first + runs.starts[order])
+        return runs.where(order[offsets[:-1]]), starts
 
 
 def _matches(occurrences: pa.Table, length: int, seed_length: int) -> Columns:
@@ -240,16 +258,26 @@ def extend(before: np.ndarray, onward: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _cut(texts: Texts, mail: pa.Table) -> Columns:
-    words = texts.words()
-    removed = Spans.covering(contents(mail, "starts"), contents(mail, "ends"), words.offsets)
-
-    stays = ~removed.mask(len(words.starts))
-    offsets = offsets_of(np.diff(words.offsets) - removed.totals())
-    kept = texts.pick(Spans(words.starts[stays], words.ends[stays], offsets)).to_arrow()
-    joined = pc.binary_join(lists(offsets, kept), pa.scalar(b" ", pa.large_binary()))
+    matches = contents(mail, "starts"), contents(mail, "ends")
+    # There are no more words than bytes.
+    stays = ~Spans.covering(*matches, np.zeros(1, np.int64)).mask(len(texts.data))
+    n_words, sizes = np.zeros((2, len(texts.offsets) - 1), np.int64)
+    spaced = []
+    for piece in texts.pieces(AT_BLANKS):
+        words = piece.texts.words()
+        own, stays = np.split(stays, [len(words.starts)])
+        counts = count_per_part(own, words.offsets)
+        kept = Spans(words.starts[own], words.ends[own], offsets_of(counts))
+        letters, word_starts = piece.texts.pick(kept)
+        spaced.append(np.insert(letters, word_starts[:-1], ord(" ")))
+        n_words[piece.rows] += np.diff(words.offsets)
+        sizes[piece.rows] += kept.totals() + counts
+
+    bounds, joined = offsets_of(n_words), Texts(np.concatenate(spaced), offsets_of(sizes))
+    removed = Spans.covering(*matches, bounds)
     return {
-        "n_words": np.diff(words.offsets),
+        "n_words": n_words,
         "n_removed": removed.totals(),
-        "spans": removed.to_arrow(words.offsets),
-        "text": joined.view(pa.large_string()),
+        "spans": removed.to_arrow(bounds),
+        "text": pc.ascii_ltrim(joined.to_arrow().view(pa.large_string()), " "),
     }

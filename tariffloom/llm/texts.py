@@ -1,6 +1,12 @@
-"""A batch of texts as one array of UTF-8 bytes, so that tasks work on all of them at once."""
+"""A batch of texts as one array of UTF-8 bytes, so that tasks work on all of them at once.
 
-from collections.abc import Iterable, Iterator
+Working arrays take dozens of times the bytes that they describe. So a batch is worked on in
+*pieces* of bounded size, which may cut a long text many times and overlap where windows must not
+be lost. The size of the pieces never changes a result.
+"""
+
+import re
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +27,10 @@ from tariffloom.llm.arrays import (
 )
 
 CHUNK_BYTES = 1 << 20
+PIECE_BYTES = 2 << 20
+
+# The bytes before which a piece may end.
+ANYWHERE, AT_BLANKS, AT_LINE_ENDS = map(re.compile, (rb"(?s).", rb"\s", rb"\n"))
 
 
 def id_and_text() -> list[Column]:
@@ -131,6 +141,41 @@ class Texts(NamedTuple):
         """The runs of bytes that are not blank."""
         return self.runs(~self.is_blank())
 
+    def pieces(self, seam: re.Pattern, overlap: int = 0) -> Iterator["Piece"]:
+        """Cut the batch before matches of ``seam``. A text that goes on repeats ``overlap`` bytes."""
+        row, cut, found = 0, 0, True
+        while found:
+            found = seam.search(self.data, cut + PIECE_BYTES)
+            start = max(cut - overlap, self.offsets[row])
+            end = found.start() if found else len(self.data)
+            stop = np.searchsorted(self.offsets[:-1], end, side="right")
+            bounds = self.offsets[row : stop + 1].clip(start, end)
+            parts = Texts(self.data[start:end], bounds - start)
+            yield Piece(parts, slice(row, stop), start, cut, bool(found))
+            row, cut = stop - 1, end
+
+    def map_pieces(self, seam: re.Pattern, step: Callable[["Texts"], pa.Array]) -> pa.ListArray:
+        """For each text, the values that ``step`` gives its parts, in their order."""
+        pieces = list(self.pieces(seam))
+        rows = np.concatenate([np.r_[piece.rows] for piece in pieces])
+        values = pa.concat_arrays([step(piece.texts) for piece in pieces])
+        return lists(run_offsets(changes(rows)), values)
+
+    def hashed_words(
+        self, overlap: int = 0, split: Callable[["Texts"], Spans] = words
+    ) -> Iterator["HashedWords"]:
+        """The words of each piece, after the last ``overlap`` of those before it."""
+        starts = ends = np.empty(0, np.int64)
+        hashes, first = np.empty(0, np.uint64), 0
+        for piece in self.pieces(AT_BLANKS):
+            words, done = split(piece.texts), max(len(hashes) - overlap, 0)
+            first, repeated = first + done, len(hashes) - done
+            starts = np.concatenate([starts[done:], piece.start + words.starts])
+            ends = np.concatenate([ends[done:], piece.start + words.ends])
+            hashes = np.concatenate([hashes[done:], piece.texts.hashes(words)])
+            spans = Spans(starts, ends, np.searchsorted(starts, self.offsets))
+            yield HashedWords(spans, hashes, first, repeated)
+
     def pick(self, spans: Spans) -> "Texts":
         """Each span as a text of its own."""
         return Texts(self.data[spans.mask(len(self.data))], offsets_of(spans.ends - spans.starts))
@@ -161,6 +206,29 @@ class Texts(NamedTuple):
         return mix(hashes)
 
 
+class Piece(NamedTuple):
+    """The parts of some ``rows``' texts that lie from byte ``start`` of their batch on.
+
+    The piece before it ended at ``cut``, within the first of these texts. Likewise the last of them
+    ``goes_on`` if another piece follows.
+    """
+
+    texts: Texts
+    rows: slice
+    start: int
+    cut: int
+    goes_on: bool
+
+
+class HashedWords(NamedTuple):
+    """Consecutive words of a batch from number ``first`` on, of which ``repeated`` came before."""
+
+    spans: Spans
+    hashes: np.ndarray
+    first: int
+    repeated: int
+
+
 def ngrams(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The position and hash of every ``width`` consecutive items that lie within one text."""
     positions = ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))

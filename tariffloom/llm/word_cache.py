@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffloom.llm.arrays import offsets_of, ranges
-from tariffloom.llm.shards import shard_count
 from tariffloom.llm.texts import Spans, Texts, id_and_text, lists
 
 _TASK_BYTES = 128 << 20
@@ -27,7 +26,9 @@ def in_long_tasks(docs: DataFrame) -> DataFrame:
     """Ids and texts, with small splits combined so that each task's cache pays for itself."""
     texts = docs.select(id_and_text())
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return texts.coalesce(shard_count(texts, total, _TASK_BYTES))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    waves = total // (cores * _TASK_BYTES) + 1
+    return texts.coalesce(waves * cores)
 
 
 class WordCache:

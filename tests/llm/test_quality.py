@@ -56,7 +56,7 @@ def test_log_ratios_and_verdicts_equal_plain_counting(spark):
 
     # Only the hash is the library's: the last feature of a text of one n-gram is that n-gram.
     known = sorted({ngram for _, text in rows for ngram in ngrams(text)})
-    numbers, hashes = quality._features(Texts.of(pa.array(known)), buckets)
+    ((numbers, hashes),) = quality._features(Texts.of(pa.array(known)), buckets)
     bucket = {known[number]: value for number, value in zip(numbers, hashes)}
     features = {row: [bucket[ngram] for ngram in ngrams(row[1])] for row in rows}
     raw = Counter(feature for row in rows for feature in features[row])
