@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tariffloom.llm.succession import SEAT, of_next
+
 SAMPLE_DIGITS = 6
 
 _SAMPLE_BITS = 4 * SAMPLE_DIGITS
@@ -67,6 +69,34 @@ def likeness(one: Column, other: Column) -> Column:
     return agreeing * SAMPLE_DIGITS / F.length(one)
 
 
+def compare_with_edits(ring: DataFrame) -> DataFrame:
+    """How like each text is to its ``edited`` text, and for contrast to the next document's.
+
+    ``ring`` is what ``succession.in_ring`` returns, with that column added. Every row, repeated or
+    not, gets ``n_chars``, ``edited_sha256``, both fingerprints, ``near_edited`` and ``near_next``.
+    A null edit counts as empty. Nothing is shuffled again.
+    """
+    keys, edited = [*SEAT, "doc_id", "n_chars"], "nvl(edited, '')"
+    versions = f"stack(2, NULL, text, sha2({edited}, 256), {edited}) AS (edited_sha256, text)"
+    both = ring.withColumn("n_chars", F.length("text").cast("long")).selectExpr(*keys, versions)
+    paired = (
+        fingerprints(both, [*keys, "edited_sha256"])
+        .groupBy(*keys)
+        .agg(
+            F.max("edited_sha256").alias("edited_sha256"),
+            F.expr("max(fingerprint) FILTER (WHERE edited_sha256 IS NULL) AS fingerprint"),
+            F.expr("max_by(fingerprint, edited_sha256) AS edited_fingerprint"),
+        )
+    )
+    own = F.col("fingerprint")
+    likenesses = {
+        "near_edited": likeness(own, F.col("edited_fingerprint")),
+        "near_next": likeness(own, F.col("following")),
+    }
+    compared = paired.withColumn("following", of_next("fingerprint")).where("NOT guest")
+    return compared.withColumns(likenesses).drop(*SEAT, "following")
+
+
 def _quantile_table(spark: SparkSession) -> Column:
     """The quantiles of Exponential(1), then the logarithms of those of Gamma(2, 1).
 

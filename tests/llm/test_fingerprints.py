@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tariffloom.llm.fingerprints import SAMPLE_DIGITS, fingerprints, likeness
+from tariffloom.llm.fingerprints import SAMPLE_DIGITS, compare_with_edits, fingerprints, likeness
+from tariffloom.llm.succession import in_ring
 from tests.llm.corpora import frame, odd_rows, prose, unordered, words_of
 
 
@@ -66,3 +68,25 @@ def test_every_row_gets_a_fingerprint_that_depends_on_its_words_alone(spark):
 
 def test_an_empty_table(spark):
     assert fingerprints(frame(spark, []), samples=4).count() == 0
+
+
+@pytest.mark.parametrize("count", [0, 1, 200])
+def test_texts_are_compared_with_their_edits_and_with_the_next_in_the_ring(spark, count):
+    # In the order of the ring: a null id first, and repeated rows one after another.
+    rows = [(None, prose(0, 30)), (-9, None), (-3, ""), (-1, "a b a"), (-1, "a b a")]
+    rows = (rows + [(7 * i, prose(i // 3, 20 + i)) for i in range(count)])[:count]
+    ring = in_ring(frame(spark, rows[::-1])).selectExpr("*", "nullif(left(text, 99), '') AS edited")
+
+    texts = [text or "" for _, text in rows]
+    versions = frame(spark, [(0, version) for text in texts for version in (text, text[:99])])
+    known = dict(fingerprints(versions, ["text"]).collect())
+
+    def agreement(one, other):
+        samples = (slice(at, at + SAMPLE_DIGITS) for at in range(0, len(known[one]), SAMPLE_DIGITS))
+        return sum(known[one][sample] == known[other][sample] for sample in samples) / 64
+
+    assert unordered(compare_with_edits(ring).collect()) == unordered(
+        (doc_id, len(text), sha256(text[:99].encode()).hexdigest(), known[text], known[text[:99]])
+        + (agreement(text, text[:99]), agreement(text, following))
+        for (doc_id, _), text, following in zip(rows, texts, texts[1:] + texts[:1])
+    )
