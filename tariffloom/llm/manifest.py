@@ -6,12 +6,15 @@ nodes and writes their subtree, and the builders of the next tier do the same wi
 flow the other way: a segment is given the path above its root, and adds the siblings that it holds.
 
 No task sees more than one block, however large a source is. Texts are hashed where they are read,
-and neither they nor the finished proofs are ever shuffled.
+and neither they nor the finished proofs are ever shuffled. A complete block keeps its nodes and
+their positions for good, so appending documents takes only the builders at a tree's right edge.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from pyspark.sql.types import StructType
 from tariffloom.llm.arrays import offsets_of
 from tariffloom.llm.postorder import Tree
 from tariffloom.llm.texts import lists
-from tariffloom.operators.relational import never_broadcast, stack
+from tariffloom.operators.relational import look_up, never_broadcast, stack
 from tariffloom.sources.parquet_files import save_parquet
 from tariffloom.sources.storage import StoragePath
 from tariffloom.sources.workspace import materialize, scratch_folder
@@ -52,26 +55,48 @@ def fold(digest: Column | str, proof: Column | str = "proof") -> Column:
     )
 
 
+class Shape(NamedTuple):
+    """How many children a node has, and how many levels one builder spans."""
+
+    arity: int
+    block_levels: int
+
+
 @dataclass(frozen=True)
 class Forest:
-    """Stored trees: their leaves as ``entries``, and for each tier of builders its segments."""
+    """Stored trees: their leaves as ``entries``, and for each tier of builders its segments.
+
+    A row's ``size`` is the number of leaves that its tree had when the row was made.
+    """
 
     entries: DataFrame
     tiers: Sequence[DataFrame]
 
     @classmethod
     def grow(
-        cls, leaves: DataFrame, order: Sequence[str], folder: str, arity: int, block_levels: int
+        cls,
+        leaves: DataFrame,
+        order: Sequence[str],
+        folder: str,
+        shape: Shape,
+        earlier: "Forest | None" = None,
     ) -> "Forest":
-        """Build a tree for each ``tree`` value, from its ``leaf`` digests in the given order."""
-        block = F.expr(f"index DIV {arity**block_levels}").alias("block")
-        entries = save_parquet(_numbered(leaves, order).select("*", block), f"{folder}/entries")
+        """Build a tree for each ``tree`` value, from its ``leaf`` digests in the given order.
+
+        They follow the leaves of an ``earlier`` forest, whose complete segments are taken over.
+        """
+        arity, block_levels = shape
+        block = F.expr(f"index DIV {arity**block_levels}")
+        numbered = _numbered(leaves, order)
+        numbered = earlier._followed_by(numbered) if earlier else numbered
+        entries = save_parquet(numbered.withColumn("block", block), f"{folder}/entries")
         (largest,) = entries.selectExpr("nvl(max(size), 0)").first()
 
         nodes, tiers = entries.selectExpr(*_BLOCK, "size", "index", "leaf AS digest"), []
+        earlier_tiers = iter(earlier.tiers if earlier else ())
         for lowest in range(0, Tree(largest, arity).height() or 1, block_levels):
-            segments = _build_segments(nodes, arity, range(lowest, lowest + block_levels))
-            segments = segments.selectExpr("*", f"block DIV {arity**block_levels} AS parent")
+            levels = range(lowest, lowest + block_levels)
+            segments = _tier(nodes, arity, levels, next(earlier_tiers, None))
             tiers.append(save_parquet(segments, f"{folder}/log/tier-{len(tiers)}"))
             nodes = _roots_as_nodes(tiers[-1], "size", "digest")
         return cls(entries, tiers)
@@ -106,6 +131,13 @@ class Forest:
             above = proven.selectExpr("tree", "index AS block", "subroot", "proof")
         return _extract_proofs(entries, self.tiers[0], above)
 
+    def _followed_by(self, numbered: DataFrame) -> DataFrame:
+        """The entries, and further ones whose numbers go on from them."""
+        sizes = self.tiers[-1].selectExpr("tree", "size AS held")
+        moved = {name: F.col(name) + F.zeroifnull("held") for name in ("index", "size")}
+        later = look_up(numbered, sizes, ["tree"], "left").withColumns(moved).drop("held")
+        return stack([self.entries, later])
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -113,6 +145,7 @@ class Manifest:
 
     documents: Forest
     sources: Forest
+    shape: Shape
 
     @classmethod
     def build(
@@ -133,28 +166,26 @@ class Manifest:
 
         A builder spans ``block_levels`` levels, which bounds its memory and changes no digest.
         """
-        spark = docs.sparkSession
         if arity < 2 or block_levels < 1:
             raise ValueError("A node needs two children or more, and a builder one level or more.")
-        if folder and StoragePath(spark, folder).children():
-            raise FileExistsError(f"A manifest is never replaced, and {folder} is not empty.")
-        folder, shape = folder or scratch_folder(spark, "manifest"), (arity, block_levels)
+        return cls._grow(docs, folder, Shape(arity, block_levels), note)
 
-        leaves = docs.select(
-            F.expr("nvl(':' || string(source), '') AS tree"),
-            F.col("source").cast("string"),
-            F.col("doc_id").cast("long"),
-            leaf().alias("leaf"),
-            *([] if note is None else [note.alias("note")]),
-        )
-        documents = Forest.grow(leaves, ["doc_id", "leaf"], f"{folder}/documents", *shape)
-        subroots = documents.roots().selectExpr("'' AS tree", "tree AS subtree", "root AS leaf")
-        return cls(documents, Forest.grow(subroots, ["subtree"], f"{folder}/sources", *shape))
+    def append(self, docs: DataFrame, folder: str | None = None) -> "Manifest":
+        """A new manifest in which ``docs`` follow the documents that their sources have here.
+
+        It is what :meth:`build` makes of them all, if their ids are the higher ones. No earlier
+        text is read, and this manifest and its proofs stay valid.
+        """
+        return self._grow(docs, folder, self.shape, earlier=self.documents)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Manifest":
-        """The manifest that :meth:`build` left in a folder."""
-        return cls(*(Forest.load(spark, f"{folder}/{part}") for part in ("documents", "sources")))
+        """The manifest that :meth:`build` or :meth:`append` has completed in a folder."""
+        shape = StoragePath(spark, f"{folder}/shape.json").read_text()
+        if shape is None:
+            raise FileNotFoundError(f"{folder} holds no complete manifest.")
+        forests = (Forest.load(spark, f"{folder}/{part}") for part in ("documents", "sources"))
+        return cls(*forests, Shape(**json.loads(shape)))
 
     @property
     def entries(self) -> DataFrame:
@@ -179,6 +210,32 @@ class Manifest:
         folded = self.prove(entries).withColumn("folded_root", fold(presented))
         return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
 
+    @classmethod
+    def _grow(
+        cls,
+        docs: DataFrame,
+        folder: str | None,
+        shape: Shape,
+        note: Column | None = None,
+        earlier: Forest | None = None,
+    ) -> "Manifest":
+        spark = docs.sparkSession
+        if folder and StoragePath(spark, folder).children():
+            raise FileExistsError(f"A manifest is never replaced, and {folder} is not empty.")
+        folder = folder or scratch_folder(spark, "manifest")
+        leaves = docs.select(
+            F.expr("nvl(':' || string(source), '') AS tree"),
+            F.col("source").cast("string"),
+            F.col("doc_id").cast("long"),
+            leaf().alias("leaf"),
+            *([] if note is None else [note.alias("note")]),
+        )
+        documents = Forest.grow(leaves, ["doc_id", "leaf"], f"{folder}/documents", shape, earlier)
+        subroots = documents.roots().selectExpr("'' AS tree", "tree AS subtree", "root AS leaf")
+        sources = Forest.grow(subroots, ["subtree"], f"{folder}/sources", shape)
+        StoragePath(spark, f"{folder}/shape.json").write_text(json.dumps(shape._asdict()))
+        return cls(documents, sources, shape)
+
 
 def _numbered(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each leaf's ``index`` in its tree and the tree's ``size``, with many tasks for one tree.
@@ -207,17 +264,26 @@ def _roots_as_nodes(segments: DataFrame, *columns: str) -> DataFrame:
     return segments.selectExpr("tree", "parent AS block", "block AS index", *columns)
 
 
+def _tier(nodes: DataFrame, arity: int, levels: range, earlier: DataFrame | None) -> DataFrame:
+    """The segment of each block, with its ``parent``; an ``earlier`` one where that is complete."""
+    if earlier is None:
+        parent = f"block DIV {arity ** len(levels)} AS parent"
+        return _build_segments(nodes, arity, levels).selectExpr("*", parent)
+    complete = earlier.where(f"block < size DIV {arity**levels.stop}")
+    return complete.union(_tier(nodes.join(complete, _BLOCK, "left_anti"), arity, levels, None))
+
+
 def _build_segments(nodes: DataFrame, arity: int, levels: range) -> DataFrame:
     """One builder per block. That of a tree which is complete already just passes its root on."""
 
     def build(block: pa.Table) -> pa.Table:
         block = block.sort_by("index")
         (first,) = block.slice(0, 1).to_pylist()
-        tree = Tree(first["size"], arity)
+        tree = Tree(pc.max(block["size"]).as_py(), arity)
         lowest, highest = (min(level, tree.height()) for level in (levels.start, levels.stop))
         inputs = block["digest"].to_pylist()
         positions, digests = tree.append(inputs, first.pop("index"), range(lowest, highest))
-        shape = {"arity": arity, "lowest": lowest, "highest": highest}
+        shape = tree._asdict() | {"lowest": lowest, "highest": highest}
         log = {"positions": positions, "digests": digests, "digest": digests[-1]}
         return pa.Table.from_pylist([first | shape | log])
 

@@ -68,8 +68,8 @@ class Shards:
     ) -> "Shards":
         """Shards in each of which the ``size`` of the rows adds up to about ``per_shard``.
 
-        No hash can part rows with equal keys. So such rows, and only those, are given serial numbers
-        as a last key, and are stored so that the numbers outlast any retry.
+        No hash can part rows with equal keys. So such rows, and only those, get serial numbers as
+        a last key, and are stored so that the numbers outlast any retry.
         """
         hashed = rows.withColumn("tie", F.xxhash64(*keys))
         alike = hashed.groupBy("tie").agg(F.sum(size).alias("size"), F.count("*").alias("rows"))

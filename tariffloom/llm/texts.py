@@ -142,7 +142,7 @@ class Texts(NamedTuple):
         return self.runs(~self.is_blank())
 
     def pieces(self, seam: re.Pattern, overlap: int = 0) -> Iterator["Piece"]:
-        """Cut the batch before matches of ``seam``. A text that goes on repeats ``overlap`` bytes."""
+        """Cut before matches of ``seam``. A text that goes on repeats ``overlap`` bytes."""
         row, cut, found = 0, 0, True
         while found:
             found = seam.search(self.data, cut + PIECE_BYTES)

@@ -1,6 +1,8 @@
 """The manifest, against trees that are built level by level in plain Python."""
 
+from bisect import bisect
 from collections import defaultdict
+from functools import reduce
 from hashlib import sha256
 from itertools import count
 
@@ -13,6 +15,7 @@ from tariffloom.llm.postorder import Tree
 from tariffloom.llm.queries import manifest_audit
 from tariffloom.session import settings
 from tests.llm.corpora import odd_rows, prose, unordered
+from tests.support.frames import values
 from tests.support.query_plans import assert_scalable, physical_plan
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
@@ -142,6 +145,27 @@ def test_a_stored_manifest_verifies_a_later_delivery(spark, tmp_path):
     assert sorted(verdicts.collect()) == [(3, root, True), (30, root, False)]
 
 
+def test_appending_gives_the_manifest_of_all_and_rebuilds_only_open_blocks(spark, tmp_path):
+    # Each source's size in three deliveries, with blocks of nine leaves.
+    sizes = {"grows": (20, 27, 85), "full": (9, 9, 10), "rests": (11, 11, 11), None: (0, 1, 2)}
+    rows = [(i, name, "en", 5, prose(i, 5)) for name in sizes for i in range(sizes[name][-1])]
+    first, *later = (
+        documents(spark, [row for row in rows if bisect(sizes[row[1]], row[0]) == delivery])
+        for delivery in range(3)
+    )
+    root = Manifest.build(first, str(tmp_path), block_levels=2).root()
+    stored = Manifest.load(spark, str(tmp_path))
+    manifest = reduce(Manifest.append, later, stored)
+
+    proven = manifest.prove().collect()
+    assert unordered((r.leaf, r.subroot, r.root, list(map(tuple, r.proof))) for r in proven) == (
+        unordered((leaf_of(row), *rest) for row, *rest in proofs_by_brute_force(rows))
+    )
+    built_at = manifest.documents.tiers[0].where("tree = ':grows'").orderBy("block").select("size")
+    assert values(built_at) == [20, 20, 27] + [85] * 7
+    assert stored.root() == root
+
+
 def test_a_lone_document_is_the_root_and_no_documents_have_none(spark):
     row = (7, "web", "en", 2, "hé")
     (proven,) = Manifest.build(documents(spark, [row])).prove().collect()
