@@ -1,7 +1,6 @@
 """Catalog tables of dated rows that are maintained a month at a time."""
 
-import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +15,21 @@ _OVERWRITE_MODE = "partitionOverwriteMode"
 class MonthlyTable(StoredTable):
     """A stored table partitioned by ``cal_month``, which is 'yyyy-MM'."""
 
-    def create_from(self, rows: DataFrame) -> None:
+    def create_from(self, rows: DataFrame, partition_by: Sequence[str] = (MONTH,)) -> None:
         """Create the table with the columns and content of ``rows``. It must not exist yet."""
         options = {_OVERWRITE_MODE: "dynamic", "maxRecordsPerFile": MAX_ROWS_PER_FILE}
         with _one_writer_per_month(self.spark):
-            rows.write.saveAsTable(self.name, format="parquet", partitionBy=MONTH, **options)
+            writer = rows.write.partitionBy(*partition_by).options(**options)
+            writer.saveAsTable(self.name, format="parquet")
 
     def months(self) -> list[str]:
         """The months that the table holds, oldest first."""
-        partitions = self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect()
+        partitions = self._sql("SHOW PARTITIONS {}").collect()
         return sorted(partition.removeprefix(f"{MONTH}=") for (partition,) in partitions)
 
     def replace_months(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the months they lie in. Other months are not touched."""
-        details = json.loads(self._sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON").first()[0])
-        if details.get("storage_properties", {}).get(_OVERWRITE_MODE) != "dynamic":
+        if self._describe().get("storage_properties", {}).get(_OVERWRITE_MODE) != "dynamic":
             raise ValueError(f"{self.name} needs the table option {_OVERWRITE_MODE} = dynamic.")
         with _one_writer_per_month(self.spark):
             rows.select(self.read().columns).write.insertInto(self.name, overwrite=True)
@@ -38,11 +37,7 @@ class MonthlyTable(StoredTable):
     def drop_months(self, months: Iterable[str]) -> None:
         """Take months out of the table."""
         for month in months:
-            drop = f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS PARTITION ({MONTH} = :month)"
-            self._sql(drop, month=month)
-
-    def _sql(self, statement: str, **parameters: str) -> DataFrame:
-        return self.spark.sql(statement, {"name": self.name, **parameters})
+            self._sql("ALTER TABLE {} DROP IF EXISTS {}", ((MONTH, month),))
 
 
 @contextmanager

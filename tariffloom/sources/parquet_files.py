@@ -1,10 +1,13 @@
 """Parquet outputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tariffloom.sources.publication import FileFormat, publish
+from tariffloom.sources.storage import StoragePath
 
 MAX_ROWS_PER_FILE = 50_000_000
 MONTH_COLUMN = "month_start"
@@ -30,6 +33,22 @@ def save_hourly(rows: DataFrame, path: str) -> DataFrame:
     return publish(rows, path, HOURLY)
 
 
+def write_partitions(rows: DataFrame, folder: StoragePath, columns: Sequence[str]) -> list[str]:
+    """Write a new folder, partitioned by any ``columns``, or leave nothing behind if that fails.
+
+    Returns the addresses of its files, relative to the folder and escaped as in a URI.
+    """
+    folder.make_folder()
+    try:
+        writer = rows.write.partitionBy(*columns).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer.parquet(str(folder), mode="append")
+    except Exception:
+        folder.discard()
+        raise
+    addresses = _read(rows.sparkSession, str(folder), rows.schema).inputFiles()
+    return ["/".join(address.split("/")[-1 - len(columns) :]) for address in addresses]
+
+
 def _write(rows: DataFrame, path: str) -> None:
     rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(path)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tariffloom.sources.checked_tables import conform
-from tariffloom.sources.parquet_files import MAX_ROWS_PER_FILE
+from tariffloom.sources.parquet_files import write_partitions
 from tariffloom.sources.partitioned_tables import Partitioning
 from tariffloom.sources.reports import report_frame
 from tariffloom.sources.statements import Statement
@@ -141,17 +141,10 @@ class SnapshotTable:
 
     def _replace(self, before: Snapshot, affected: Mapping[str, int], rows: DataFrame) -> Change:
         """Commit a snapshot in which new files with ``rows`` stand for the ``affected`` ones."""
-        folder = self._folder / f"change-{before.version + 1}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        try:
-            writer = rows.write.partitionBy(before.partitioning.name)
-            writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(str(folder), "append")
-        except Exception:
-            folder.discard()
-            raise
-        written = self._spark.read.schema(before.schema).parquet(str(folder)).inputFiles()
-        added = ("/".join(address.split("/")[-3:]) for address in written)
-        files = before.files.difference(affected).union(added)
+        name = f"change-{before.version + 1}-{uuid.uuid4().hex}"
+        folder = self._folder / name
+        written = write_partitions(rows, folder, [before.partitioning.name])
+        files = before.files.difference(affected).union(f"{name}/{file}" for file in written)
         after = before._replace(version=before.version + 1, files=files)
         self._commit(after, folder / "_snapshot")
         return Change(before, after, affected)

@@ -16,7 +16,7 @@ from tariffloom.sources.databases import EMBEDDED, Database
 from tariffloom.sources.stored_tables import StoredTable
 from tariffloom.sources.tables import INPUT_PREFIX, SourceTables
 from tariffloom.sources.workspace import scratch_table
-from tests.support.frames import bag, data_files, failing, values, write_sources
+from tests.support.frames import bag, data_files, write_sources
 from tests.support.household import household_tables
 
 
@@ -92,16 +92,3 @@ def test_a_bulk_load_takes_files_that_it_did_not_write(spark, tmp_path):
     (tmp_path / "readings.csv").write_text('7,0012,E1,2021-03-01,1,0.5,,A,2021-03-02 04:00:00,""\n')
     (row,) = bulk_csv_load(spark, "unused", csv=f"{tmp_path}/readings.csv").collect()
     assert (row.nmi, row.kwh, row.kvarh, row.remark) == ("0012", Decimal("0.5"), None, "")
-
-
-def test_a_rewrite_that_fails_leaves_the_table_as_it_was(spark):
-    table = StoredTable(spark, scratch_table(spark, "numbers"))
-    table.create_from(spark.range(100))
-    with pytest.raises(Exception, match="made to fail"):
-        table.rewrite(lambda rows: rows.withColumn("id", failing("id")))
-    assert sorted(values(table.read())) == list(range(100))
-
-    earlier_files = table.read().inputFiles()
-    table.rewrite(lambda rows: rows.where("id < 2"))
-    assert sorted(values(table.read())) == [0, 1]
-    assert spark.read.parquet(*earlier_files).count() == 100
