@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tariffloom.sources.csv_files import read_csv
 from tariffloom.sources.csv_lines import CsvLines, LineCounts
 from tariffloom.sources.parquet_files import save_parquet
 
@@ -90,13 +89,11 @@ class CheckedTable(ABC):
     def load_csv(self, path: str, *, header: bool = False, one_line_records: bool = False) -> None:
         """Append CSV files, read with the table's own schema. A malformed row stops the load.
 
-        Files that are declared to hold ``one_line_records`` are read in pieces, however large.
+        Files are read in pieces, however large. Declaring ``one_line_records`` spares the search
+        for quoted line breaks.
         """
-        spark, schema = self.read().sparkSession, self.read().schema
-        if one_line_records:
-            self._insert(CsvLines(spark, path, schema, header=header).rows())
-        else:
-            self._insert(read_csv(spark, path, schema, header=header))
+        stored, layout = self.read(), {"header": header, "one_line_records": one_line_records}
+        self._insert(CsvLines(stored.sparkSession, path, stored.schema, **layout).rows())
 
     def load_damaged_csv(self, path: str, quarantine: str, *, header: bool = False) -> LineCounts:
         """Append what can be read of files with one record per line, and account for every line.

@@ -1,9 +1,9 @@
-"""CSV files that are declared to hold one record per line.
+"""CSV files of any size and origin, read in pieces.
 
-Where a quoted field may hold a line break, no reader can start in the middle of a file, and each
-file is one task. With this declaration any line feed ends a record, so a single file of any size is
-read in byte ranges of ``spark.sql.files.maxPartitionBytes``, unless a codec such as gzip forbids
-that. The declaration is checked: a record that goes on in the next line leaves a quote open.
+A file is cut into byte ranges of ``spark.sql.files.maxPartitionBytes``, unless a codec such as gzip
+forbids that. If it is declared to hold one record per line, each task parses its own lines. The
+declaration is checked: a record that goes on in the next line leaves a quote open. Without it, the
+lines of such records are first put together, and from then on count as one line.
 
 A line is *malformed* if its quotes do not close or it has the wrong number of fields. A value is
 *unreadable* if its field has text that is not of the column's type.
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tariffloom.functions.text import parse_as
+from tariffloom.sources.csv_records import join_records
 from tariffloom.sources.metrics import counting
 
 # A field is quoted, with its own quotes doubled, or else runs to the next comma.
-_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
+_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,\n]*+'
 
 OPEN_QUOTE, FIELD_COUNT = "open_quote", "field_count"
 
@@ -45,30 +46,39 @@ class CsvLines:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType | str, *, header: bool = True
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        *,
+        header: bool = True,
+        one_line_records: bool = True,
     ) -> None:
         self._schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._lines = spark.read.text(path, lineSep="\n").select(
+        lines = spark.read.text(path, lineSep="\n").select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("piece_start"),
-            _split(F.col("value")).alias("fields"),
         )
-        first = self._lines.where("piece_start = 0").first() if header else None
+        fields = _split(F.col("line")).alias("fields")
+        first = lines.where("piece_start = 0").select(fields).first() if header else None
         self._header: list[str | None] = first.fields if first else []
         self._stored = [(name or "").lower() for name in self._header] if first else self._names()
         if missing := set(self._names()) - set(self._stored):
             raise ValueError(f"The header of {path} lacks {', '.join(sorted(missing))}.")
+        self._lines = (lines if one_line_records else join_records(lines)).select("*", fields)
 
     def rows(self, *, lenient: bool = False) -> DataFrame:
         """The typed rows. A malformed line is an error, whichever columns are used.
 
-        So is an unreadable value, unless ``lenient`` makes it null.
+        So is an unreadable value, unless ``lenient`` makes it null. Blank lines are skipped, except
+        in a file of one column, where they are nulls.
         """
         refusal = F.format_string("Malformed line (%s) in %s: %.200s", "fault", "file", "line")
         record = F.when(F.isnull("fault"), F.array("fields")).otherwise(F.raise_error(refusal))
+        is_blank = F.isnotnull("fault") & F.col("line").isin("", "\r")
         # No later filter is pushed below a generator, where it could hide a malformed line.
-        records = F.explode(F.when(~F.col("is_header"), record))
+        records = F.explode(F.when(~F.col("is_header") & ~is_blank, record))
         typed = self._typed(self._judged().withColumn("fields", records))
 
         def checked(number: int, name: str) -> Column:

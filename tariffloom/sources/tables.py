@@ -4,20 +4,19 @@ A table is the Parquet file or folder ``<name>.parquet`` of the input folder, un
 setting ``spark.tariffloom.input.<name>`` says one of:
 
     parquet:PATH
-    csv:PATH               files with a header, each read by one task
-    csv-lines:PATH         the same with one record per line, so that tasks share a large file
+    csv:PATH               files with a header, of any size, that follow RFC 4180
+    csv-lines:PATH         such files with one record per line, which spares a pass over them
     csv-lenient:PATH       like csv-lines, with null for every value that cannot be read
     snapshot:PATH          the latest version of a table that statements maintain
     table:NAME             a table or view of the session's catalog
     database:SOURCE:SQL    a query on a named database; ``<setting>.split_by`` parallelises it
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tariffloom.sources.csv_files import read_csv_by_name
 from tariffloom.sources.csv_lines import CsvLines
 from tariffloom.sources.databases import Database
 from tariffloom.sources.schemas import SCHEMAS
@@ -32,6 +31,7 @@ class SourceTables:
 
     spark: SparkSession
     folder: str
+    _opened: dict[str, CsvLines] = field(default_factory=dict, init=False, compare=False)
 
     def read(self, name: str) -> DataFrame:
         """The named table. Columns are found by name, and further ones are ignored."""
@@ -40,10 +40,11 @@ class SourceTables:
         kind, _, location = source.partition(":")
         if kind == "parquet":
             return self.spark.read.schema(schema).parquet(location)
-        if kind == "csv":
-            return read_csv_by_name(self.spark, location, schema)
-        if kind in ("csv-lines", "csv-lenient"):
-            return CsvLines(self.spark, location, schema).rows(lenient=kind == "csv-lenient")
+        if kind in ("csv", "csv-lines", "csv-lenient"):
+            if name not in self._opened:
+                lines = CsvLines(self.spark, location, schema, one_line_records=kind != "csv")
+                self._opened[name] = lines
+            return self._opened[name].rows(lenient=kind == "csv-lenient")
         if kind == "table":
             rows = self.spark.table(location)
         elif kind == "snapshot":

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tariffloom.cli import main
 from tariffloom.plans.exchange.loads import bulk_csv_load, damaged_csv_load
 from tariffloom.session import settings
-from tariffloom.sources.csv_files import read_csv_by_name, save_csv
+from tariffloom.sources.csv_files import save_csv
 from tariffloom.sources.csv_lines import CsvLines
 from tariffloom.sources.reports import report_frame
 from tariffloom.sources.tables import INPUT_PREFIX, SourceTables
@@ -34,16 +34,13 @@ def test_many_tasks_share_one_file_and_read_what_one_task_does(spark, tmp_path):
     texts = ["".join(run) for n in range(4) for run in product('",\\\r #\0\ufeff\uffffé', repeat=n)]
     schema = "first string, middle int, last string"
     rows = report_frame(spark, [(text, None, text) for text in [*texts, "NULL"]], schema)
-    save_csv(rows.coalesce(1), f"{tmp_path}/one")
+    whole = save_csv(rows.coalesce(1), f"{tmp_path}/one")
 
     def tasks(frame) -> int:
         return len(bag(frame.select(F.spark_partition_id())))
 
     with settings(spark, SMALL_PIECES):
-        whole, split = (
-            read_csv_by_name(spark, f"{tmp_path}/one", schema, one_line_records=declared)
-            for declared in (False, True)
-        )
+        split = CsvLines(spark, f"{tmp_path}/one", schema).rows()
         assert bag(split) == bag(whole) == bag(rows)
         assert tasks(whole) == 1 and tasks(split) >= 5
     assert "Exchange" not in physical_plan(split)
