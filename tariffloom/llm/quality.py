@@ -176,7 +176,7 @@ def _repeated_words(texts: Texts, width: int = 3) -> tuple[np.ndarray, np.ndarra
     for words in texts.hashed_words(width - 1):
         doc = owners(words.spans.offsets)
         positions, windows = ngrams(words.hashes, words.spans.offsets, width)
-        pieces.append((words.first + positions, _per_text(windows, doc[positions])))
+        pieces.append((np.int32(words.first + positions), _per_text(windows, doc[positions])))
         n_words += np.bincount(doc[words.repeated :], minlength=len(n_words))
 
     ranked = np.concatenate([windows for _, windows in pieces])
