@@ -26,7 +26,8 @@ THRESHOLD = 0.5
 # A word next to a span moves its score by the first of these, and further ones by the others.
 CONTEXT_WEIGHTS = (0.4, 0.38, 0.35, 0.32, 0.25)
 _CONTEXT_CHARACTERS = 80
-_WORD = re.compile(r"[^\W\d_]+")
+# What only leads up to a domain, as in a neighbouring address, is no word of the context.
+_WORD = re.compile(r"[^\W\d_]++(?![.@][a-z])")
 
 
 class Span(NamedTuple):

@@ -78,6 +78,13 @@ _IBAN = "|".join(
     f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in _IBAN_COUNTRIES.items()
 )
+# The published forms of access keys that their prefix gives away.
+_ACCESS_KEYS = (
+    "A[KS]IA[A-Z0-9]{16}",
+    "gh[oprsu]_[A-Za-z0-9]{36}",
+    "[rs]k_live_[A-Za-z0-9]{24,99}",
+    "xox[abpr]-[A-Za-z0-9-]{20,99}",
+)
 _YEAR, _DAY_OR_MONTH = "(?:19|20)[0-9]{2}", "[0-3]?[0-9]"
 
 # Repeats of unbounded length are possessive, so that no text costs more than linear time and space.
@@ -127,6 +134,24 @@ RECOGNIZERS = (
         cues=_CARD,
         confirm=validators.is_card_number,
     ),
+    # Written without gaps, such a number cannot be a chance pick from a row of short ones.
+    Recognizer(
+        "card",
+        _alone("[2-6][0-9]{14,15}"),
+        trigger="[0-9]{15}",
+        score=0.6,
+        cues=_CARD,
+        confirm=validators.is_card_number,
+    ),
+    # A number with an area code in brackets, which may run on into other digits.
+    Recognizer(
+        "phone",
+        _alone(r"\+[0-9]{1,3} ?\([0-9]{1,4}\) ?[0-9]{3,4}[ .-]?[0-9]{3,4}"),
+        trigger=r"\+[0-9]{1,3} ?\(",
+        score=0.6,
+        cues=_PHONE,
+        confirm=validators.is_phone_number,
+    ),
     # A number without a country code.
     Recognizer(
         "phone",
@@ -192,6 +217,13 @@ RECOGNIZERS = (
         cues=_BIRTH,
         confirm=validators.is_date,
     ),
+    Recognizer(
+        "secret",
+        _alone("|".join(_ACCESS_KEYS)),
+        trigger="|".join(_ACCESS_KEYS),
+        score=0.8,
+        cues=_SECRET,
+    ),
     Recognizer(
         "secret",
         r"(?<![\w/+-])[A-Za-z0-9_/+-]{20,}+={0,2}",

@@ -39,6 +39,8 @@ REDACTIONS = {
     "4111 1111 1111 1111 and 4111 1111 1111 1112": "[CARD] and 4111 1111 1111 1112",
     "Visa 4111 1111 1111 1111 12/29": "Visa [CARD] 12/29",
     "totals 4111 1111 1111 1111 12": None,
+    "a@example.com +1 (202) 555-0143 4111111111111111": "[EMAIL] [PHONE] [CARD]",
+    "+1 (202) 555-0143 4111111111111112": "[PHONE] 4111111111111112",
     "Pay GB82 WEST 1234 5698 7654 32 TODAY": "Pay [IBAN] TODAY",
     "DE89370400440532013000, not DE89370400440532013001": "[IBAN], not DE89370400440532013001",
     "call me on (03) 5550 1234": "call me on [PHONE]",
@@ -54,6 +56,7 @@ REDACTIONS = {
     "opened on 1984-02-29": None,
     'API_KEY = "9f8e7d6c5b4a39281706f5e4d3c2"': 'API_KEY = "[SECRET]"',
     "see 9f8e7d6c5b4a39281706f5e4d3c2": None,
+    f"use AKIA{'X' * 16}, not AKIA{'X' * 15}": f"use [SECRET], not AKIA{'X' * 15}",
     "the key is well-known-and-often-repeated-2": None,
 }
 
