@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions import bitsets
+from tariffloom.functions.classification import in_groups
 from tariffloom.functions.clock import PERIODS_PER_DAY, hour_of_period, month_of, period_start
 from tariffloom.functions.energy import WH_PER_KWH, to_kwh
 from tariffloom.functions.timebands import is_holiday
@@ -16,7 +17,7 @@ from tariffloom.operators.relational import keep_where
 from tariffloom.plans.inputs import Inputs
 from tariffloom.plans.registers.quality import off_default_network
 from tariffloom.sources.parquet_files import save_parquet
-from tariffloom.sources.workspace import materialize, scratch_folder
+from tariffloom.sources.workspace import scratch_folder
 
 _DEMAND_UNIT = "IF(kva = 'Y', 'kVA', 'kW')"
 
@@ -69,9 +70,11 @@ def monthly_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     meters have a demand charge, and a Bloom filter drops the others' readings as they are scanned.
     """
     inputs = Inputs(spark, data_dir)
-    charges = materialize(inputs.charges(NETWORK, ["Demand"]), "charges")
-    is_charged = might_be_among(charges.select(*METER_KEY))
-    days = days_with_owner(inputs.demand_days().where(is_charged), charges)
+    demand = inputs.catalog.only(NETWORK).tariff_components().where(in_groups(["Demand"]))
+    tariffs = demand.selectExpr("tariff AS network_tariff")
+    meters = inputs.contract_rows().join(tariffs, "network_tariff", "left_semi").select(*METER_KEY)
+    metered = inputs.demand_days().where(might_be_among(meters))
+    days = days_with_owner(metered, inputs.charges(NETWORK, ["Demand"]))
     reactive = "CAST(IF(unit = 'kVA', varh[at], 0) AS decimal(12,0))"
     active = "CAST(wh[at] AS decimal(12,0))"
     highest_then_earliest = f"""array_min(transform(periods, at -> struct(
