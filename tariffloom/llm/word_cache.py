@@ -27,7 +27,7 @@ def in_long_tasks(docs: DataFrame) -> DataFrame:
     texts = docs.select(id_and_text())
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    waves = total // (cores * _TASK_BYTES) + 1
+    waves = max(total // (cores * _TASK_BYTES), 1)
     return texts.coalesce(waves * cores)
 
 
