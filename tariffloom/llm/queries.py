@@ -99,7 +99,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform("parts", lambda ids: F.when(F.size(ids) > 0, written(ids)))
         return F.sha2(F.array_join(texts, separator), 256)
 
-    of_ids = digest(lambda ids: F.array_join(ids.cast("array<string>"), ","), ",")
+    of_ids = digest(lambda ids: F.btrim(F.to_json(ids), F.lit("[]")), ",")
     of_bytes = digest(lambda ids: byte_pairs.decode(ids, ranks).cast("string"), "")
     return byte_pairs.encode_in_parts(read_table(spark, data_dir), ranks).select(
         "doc_id",
