@@ -71,7 +71,9 @@ def remove_repeated_bytes(
     """
     if length < 8:
         raise ValueError("Strings must have at least 8 bytes.")
-    others = [F.expr("struct(* EXCEPT (doc_id, text)) AS others")] if carry else []
+    # A struct without fields cannot be stored, and so is added only at the end.
+    has_others = carry and len(docs.columns) > 2
+    others = [F.expr("struct(* EXCEPT (doc_id, text)) AS others")] if has_others else []
     rows = docs.select(*id_and_text(), *others)
     shards = Shards.of_texts(rows, shard_bytes)
     buckets, indexes = -(-shards.count // 8), shards.count * _INDEXES_PER_SHARD
@@ -113,7 +115,8 @@ def remove_repeated_bytes(
     findings = stream_groups(shards.route(excerpts), "address", index, _FINDINGS)
     repeated = stream_groups(shards.route(findings), "address", merge, _RANGES)
     schema = StructType([*StructType.fromDDL(REMOVALS), *rows.schema.fields[2:]])
-    return shards.map_with(repeated, cut, schema)
+    removals = shards.map_with(repeated, cut, schema)
+    return removals.withColumn("others", F.struct()) if carry and not has_others else removals
 
 
 def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
