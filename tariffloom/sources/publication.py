@@ -74,9 +74,10 @@ class Publication:
         run_concurrently(self._spark, writes)
 
     def _finish_interrupted(self, names: set[str]) -> None:
+        """Other runs' folders are probed and never listed, since they may go at any moment."""
         for child in sorted(self._folder.children(f"{_NEW}*")):
-            staged = (self._folder / child).children()
-            if _COMPLETE in staged and staged & names:
+            staged = self._folder / child
+            if (staged / _COMPLETE).exists() and any((staged / name).exists() for name in names):
                 self._switch_to(child.removeprefix(_NEW))
 
     def _switch_to(self, run: str) -> None:
