@@ -4,6 +4,7 @@ import pytest
 
 from tariffloom.jobs import JOBS
 from tariffloom.specifications import specification
+from tests.support.awkward import awkward_tables
 from tests.support.comparison import assert_same_rows
 from tests.support.frames import write_sources
 from tests.support.query_plans import assert_scalable
@@ -44,9 +45,21 @@ def test_on_the_sample_tables(spark, sample_dir, name):
     assert_same_rows(result, specification(name), sample_dir, may_be_empty=True)
 
 
+@pytest.fixture
+def fixed_charges_dir(tmp_path) -> str:
+    """Awkward tables with many fixed network charges. The usual ones may have none in use."""
+    tables = awkward_tables(1)
+    for component in tables["tariff_components"]:
+        if component["side"] == "network" and component["code"] != "DEMAND":
+            component["component_l1"] = "Fixed"
+    return write_sources(tmp_path, **tables)
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_same_rows(JOBS[name](spark, awkward_dir), specification(name), awkward_dir)
+def test_on_awkward_tables(spark, request, name):
+    tables = "fixed_charges_dir" if name == "fixed_cost_allocation" else "awkward_dir"
+    folder = request.getfixturevalue(tables)
+    assert_same_rows(JOBS[name](spark, folder), specification(name), folder)
 
 
 @pytest.mark.parametrize(
