@@ -210,6 +210,33 @@ class Manifest:
         folded = self.prove(entries).withColumn("folded_root", fold(presented))
         return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
 
+    def reconcile(self, delivery: DataFrame) -> DataFrame:
+        """Hold a whole delivery against the entries, which also finds what was dropped or added.
+
+        Per ``source`` and ``doc_id``, null included: how many rows are ``listed``, ``delivered``
+        and ``matched`` in all their fields. The ``verdict`` is 'intact' if all are matched, else
+        'missing' if only listed ones are left over, 'unlisted' if only delivered ones are, and
+        'changed' if both. The sides are counted and not joined, so ties and repeats make no pairs.
+        """
+        key = [F.col("source").cast("string"), F.col("doc_id").cast("long")]
+        listed = self.entries.select(*key, "leaf", F.lit(True).alias("listed"))
+        delivered = delivery.select(*key, leaf().alias("leaf"), F.lit(True).alias("delivered"))
+        sides = ("listed", "delivered")
+        verdict = """CASE
+            WHEN matched = listed AND matched = delivered THEN 'intact'
+            WHEN matched = delivered THEN 'missing'
+            WHEN matched = listed THEN 'unlisted'
+            ELSE 'changed' END"""
+        matched = F.sum(F.least(*sides)).alias("matched")
+        return (
+            stack([listed, delivered])
+            .groupBy("source", "doc_id", "leaf")
+            .agg(*(F.count(side).alias(side) for side in sides))
+            .groupBy("source", "doc_id")
+            .agg(*(F.sum(side).alias(side) for side in sides), matched)
+            .withColumn("verdict", F.expr(verdict))
+        )
+
     @classmethod
     def _grow(
         cls,

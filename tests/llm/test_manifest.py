@@ -174,3 +174,26 @@ def test_a_lone_document_is_the_root_and_no_documents_have_none(spark):
 
     empty = Manifest.build(documents(spark, []))
     assert empty.root() is None and empty.prove().collect() == []
+
+
+def test_a_delivery_is_reconciled_document_by_document(spark):
+    def documents(*rows):
+        docs = spark.createDataFrame([(i, name, "en", 1, text) for name, i, text in rows], SCHEMA)
+        return docs.withColumns({name: F.lit(name) for name in (*CLASHING, "listed", "verdict")})
+
+    same = [("a", 1, "x" * 100_000), (None, None, None), ("a", 2, "tied"), ("a", 2, "ids")]
+    twice = [("a", 3, "twice")] * 2
+    built = Manifest.build(documents(*same, *twice, ("a", 4, None), ("a", 5, "moved")))
+    delivery = documents(*same, twice[0], ("a", 4, ""), ("b", 5, "moved"))
+    assert unordered(built.reconcile(delivery).collect()) == unordered(
+        [
+            ("a", 1, 1, 1, 1, "intact"),
+            (None, None, 1, 1, 1, "intact"),
+            ("a", 2, 2, 2, 2, "intact"),
+            ("a", 3, 2, 1, 1, "missing"),
+            ("a", 4, 1, 1, 0, "changed"),
+            ("a", 5, 1, 0, 0, "missing"),
+            ("b", 5, 0, 1, 0, "unlisted"),
+        ]
+    )
+    assert set(values(built.reconcile(documents()).select("verdict"))) == {"missing"}
