@@ -75,13 +75,18 @@ def meter_days(
     return _standing_values(readings, to_wh(F.col("kwh") if kwh is None else kwh), split_by)
 
 
-def demand_days(readings: DataFrame) -> DataFrame:
-    """:func:`meter_days` with ``varh`` too: the size of each reading's reactive energy, or 0."""
+def demand_days(readings: DataFrame, **others: Column) -> DataFrame:
+    """:func:`meter_days` with ``varh`` too: the size of each reading's reactive energy, or 0.
+
+    The ``others`` are further aggregates over the valid rows of a day.
+    """
     # Both fit in twelve digits, so they can share the aggregate's one value per half hour.
     scale = f"{10**12}BD"
     varh = F.abs(F.coalesce(to_wh(F.col("kvarh")), F.lit(0)))
-    return _standing_values(readings, to_wh(F.col("kwh")) * F.expr(scale) + varh).selectExpr(
+    pair = to_wh(F.col("kwh")) * F.expr(scale) + varh
+    return _standing_values(readings, pair, **others).selectExpr(
         *DAY_KEY,
+        *others,
         f"transform(wh, pair -> pair DIV {scale}) AS wh",
         f"transform(wh, pair -> bigint(pair % {scale})) AS varh",
     )

@@ -3,24 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffloom.functions import bitsets
-from tariffloom.functions.classification import in_groups
-from tariffloom.functions.clock import PERIODS_PER_DAY, hour_of_period, month_of, period_start
-from tariffloom.functions.energy import WH_PER_KWH, to_kwh
+from tariffloom.functions.clock import month_of
+from tariffloom.functions.energy import to_kwh
 from tariffloom.functions.timebands import is_holiday
-from tariffloom.operators.banding import applying_hours, band, banded_totals, metered_components
+from tariffloom.operators.banding import band, banded_totals, metered_components
 from tariffloom.operators.catalog import NETWORK, RETAIL
-from tariffloom.operators.key_filters import might_be_among
-from tariffloom.operators.ownership import days_with_owner
-from tariffloom.operators.registers import METER_KEY, REGISTER_KEY, TARIFF_PAIR
-from tariffloom.operators.relational import keep_where
+from tariffloom.operators.demand import DEMAND_GROUPS, daily_peaks, might_have_demand, monthly_peaks
+from tariffloom.operators.registers import REGISTER_KEY, TARIFF_PAIR
 from tariffloom.plans.inputs import Inputs
 from tariffloom.plans.registers.quality import off_default_network
 from tariffloom.sources.parquet_files import save_parquet
 from tariffloom.sources.workspace import scratch_folder
 
-_DEMAND_UNIT = "IF(kva = 'Y', 'kVA', 'kW')"
-
 
 def retail_usage_banding(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
@@ -70,35 +64,8 @@ def monthly_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     meters have a demand charge, and a Bloom filter drops the others' readings as they are scanned.
     """
     inputs = Inputs(spark, data_dir)
-    demand = inputs.catalog.only(NETWORK).tariff_components().where(in_groups(["Demand"]))
-    tariffs = demand.selectExpr("tariff AS network_tariff")
-    meters = inputs.contract_rows().join(tariffs, "network_tariff", "left_semi").select(*METER_KEY)
-    metered = inputs.demand_days().where(might_be_among(meters))
-    days = days_with_owner(metered, inputs.charges(NETWORK, ["Demand"]))
-    reactive = "CAST(IF(unit = 'kVA', varh[at], 0) AS decimal(12,0))"
-    active = "CAST(wh[at] AS decimal(12,0))"
-    highest_then_earliest = f"""array_min(transform(periods, at -> struct(
-        -({active} * {active} + {reactive} * {reactive}) AS negated, read_date, at)))"""
-    periods = F.filter(
-        F.sequence(F.lit(0), F.lit(PERIODS_PER_DAY - 1)),
-        lambda i: F.get("wh", i).isNotNull() & bitsets.contains(F.col("hours"), hour_of_period(i)),
-    )
-    applying = applying_hours(days, inputs.calendar).withColumn("unit", F.expr(_DEMAND_UNIT))
-    peaks = (
-        keep_where(applying, "hours != 0")
-        .withColumn("periods", periods)
-        .groupBy(*_monthly_key(NETWORK), "unit")
-        .agg(
-            F.sum(F.size("periods")).alias("readings"),
-            F.min(F.expr(highest_then_earliest)).alias("peak"),
-        )
-    )
-    return (
-        peaks.where("readings > 0")
-        .withColumn("peak_demand", 2 * F.sqrt(-F.col("peak.negated")) / WH_PER_KWH)
-        .withColumn("peak_start", period_start(F.col("peak.read_date"), F.col("peak.at")))
-        .drop("peak", "component_group")
-    )
+    days = inputs.demand_days().where(might_have_demand(inputs.catalog, inputs.contract_rows()))
+    return monthly_peaks(daily_peaks(days, inputs.charges(NETWORK, DEMAND_GROUPS), inputs.calendar))
 
 
 def _monthly_key(side: str) -> list[str | Column]:

@@ -37,7 +37,7 @@ class LineCounts(NamedTuple):
 
 
 class CsvLines:
-    """The lines of a file or folder, as records of a declared schema.
+    """The lines of one or more files or folders, as records of a declared schema.
 
     With a ``header``, columns are found by name and the files may have further ones. A line that
     repeats the header, as in files joined end to end, is a header too; one that differs from the
@@ -48,7 +48,7 @@ class CsvLines:
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        path: str | list[str],
         schema: T.StructType | str,
         *,
         header: bool = True,

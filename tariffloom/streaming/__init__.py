@@ -2,6 +2,6 @@
 
 A correction may come months late and must still count, so there is no watermark. Where a batch can
 be stored without looking back, it is, and versions are resolved by a rule that ignores order and
-repeats. Banding needs a day's other readings, and keeps them in Spark's state store. Either way, a
-batch that is run again after a failure changes nothing.
+repeats. Banding and peak demand need a day's other readings, and keep them in Spark's state store.
+Either way, a batch that is run again after a failure changes nothing.
 """

@@ -13,11 +13,13 @@ from tariffloom.functions.energy import to_kwh, total
 from tariffloom.functions.vectors import elementwise
 from tariffloom.operators.banding import band
 from tariffloom.operators.calendar import Calendar
+from tariffloom.operators.demand import DEMAND_CHARGE, daily_peaks, monthly_peaks
 from tariffloom.operators.matching import COMPONENT_PAIR, Matcher, with_shared_hours
 from tariffloom.operators.readings import (
     DAY_KEY,
     STANDING_COLUMNS,
     VALID,
+    demand_days,
     latest_versions,
     per_period,
     rejected_rows,
@@ -133,17 +135,18 @@ class StandingReadings(FeedJob):
         return self.standing.read()
 
 
-class UsageBanding(FeedJob):
-    """Keeps ``day_totals``: each meter day's totals per retail component.
+class ChargedDays(FeedJob):
+    """Keeps ``day_totals``: what each meter day adds to each of its charges.
 
     Each meter day is a key of Spark's state store, with the value and version that stand in its 48
     half hours. A batch updates just the days that it has a reading for. Those are joined to the
-    static ``charges``, which are ownership spans with their retail energy components, and their new
-    totals take the place of the old. No stored reading or total is ever read for that.
+    static ``charges``, which are ownership spans with their components, and their new totals take
+    the place of the old. No stored reading or total is ever read for that.
+
+    The stream has a row per day and ``charge``, with the day's ``revision``.
     """
 
     _CHECKPOINT = "state"
-    _CHARGE = ["retail_tariff", "retail_component", "component_group"]
 
     def __init__(
         self,
@@ -159,27 +162,51 @@ class UsageBanding(FeedJob):
         latest = partial(last_per_key, keys=DAY_KEY, order=["revision"])
         self.totals = self._table("day_totals", self._per_day(self.stream()), by_date, latest)
 
+    def apply(self, batch: DataFrame) -> None:
+        self.totals.append(self._per_day(batch))
+
+    def _charged(self) -> DataFrame:
+        return self.totals.read().selectExpr(*DAY_KEY, "inline(totals)")
+
+    @staticmethod
+    def _per_day(charged: DataFrame) -> DataFrame:
+        totals = F.sort_array(F.collect_list("charge")).alias("totals")
+        return charged.groupBy(*DAY_KEY, "revision").agg(totals)
+
+
+class UsageBanding(ChargedDays):
+    """Keeps each meter day's energy per retail component."""
+
+    _CHARGE = ["retail_tariff", "retail_component", "component_group"]
+
     def stream(self) -> DataFrame:
         banded = band(revised_days(self.feed), self.charges, self.calendar)
         sums = (F.size("banded").alias("readings"), total("banded").alias("wh"))
         return banded.select(*DAY_KEY, "revision", F.struct(*self._CHARGE, *sums).alias("charge"))
 
-    def apply(self, batch: DataFrame) -> None:
-        self.totals.append(self._per_day(batch))
-
     def result(self) -> DataFrame:
         return (
-            self.totals.read()
-            .selectExpr("read_date", "inline(totals)")
+            self._charged()
             .groupBy("retail_tariff", "retail_component", "read_date", "component_group")
             .agg(F.sum("readings").alias("readings"), to_kwh(F.sum("wh")).alias("kwh"))
             .where("readings > 0")
         )
 
-    @staticmethod
-    def _per_day(charged: DataFrame) -> DataFrame:
-        totals = F.sort_array(F.collect_list("charge")).alias("totals")
-        return charged.groupBy(*DAY_KEY, "revision").agg(totals)
+
+class PeakDemand(ChargedDays):
+    """Keeps each meter day's peak per network demand component.
+
+    A running maximum could never fall. Here a day's peak is found anew whenever the day changes, so
+    correcting a spike passes the month's peak on to the next highest reading.
+    """
+
+    def stream(self) -> DataFrame:
+        days = demand_days(self.feed, revision=F.count("*"))
+        charge = F.struct("contract", *DEMAND_CHARGE, "readings", "peak").alias("charge")
+        return daily_peaks(days, self.charges, self.calendar).select(*DAY_KEY, "revision", charge)
+
+    def result(self) -> DataFrame:
+        return monthly_peaks(self._charged())
 
 
 class DayCompleteness(FeedJob):

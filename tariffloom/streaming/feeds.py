@@ -9,6 +9,7 @@ BATCH_BYTES_PER_TASK = 512 * 2**20
 
 # By default a stream overlooks a file that lands a week after it was written.
 _ANY_AGE = "36500d"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_feed(spark: SparkSession, name: str, data_dir: str, feed_dir: str | None) -> DataFrame:
@@ -17,3 +18,9 @@ def read_feed(spark: SparkSession, name: str, data_dir: str, feed_dir: str | Non
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
     # Written as a pattern, the table's path may be a single file as well as a folder.
     return reader.schema(SCHEMAS[name]).parquet(feed_dir or f"{data_dir}/{{{name}.parquet}}")
+
+
+def landed_files(spark: SparkSession, folder: str, per_batch: int) -> DataFrame:
+    """The ``path`` of each file in a folder, ``per_batch`` at most at a time. None is opened."""
+    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=_ANY_AGE)
+    return reader.load(folder, "binaryFile", _FILE_COLUMNS).select("path")

@@ -1,31 +1,56 @@
 """One run of each streaming job: catch up with the feed, then return the tables as they stand.
 
-``feed_dir`` is the folder that new Parquet files land in; without it, the stored table in
-``data_dir`` is the feed. ``partition_by`` lays new tables out by 'month' or, for feeds of many
-gigabytes a month, by 'day'. ``compact`` ends the run by dropping the versions that no longer stand.
+``feed_dir`` is the folder that new files land in; without it, the stored table in ``data_dir`` is
+the feed. ``partition_by`` lays new tables out by 'month' or, for feeds of many gigabytes a
+month, by 'day'. ``compact`` ends the run by dropping the versions that no longer stand.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tariffloom.operators.catalog import RETAIL
+from tariffloom.operators.catalog import NETWORK, RETAIL
 from tariffloom.operators.date_windows import DateWindow
+from tariffloom.operators.demand import DEMAND_GROUPS, might_have_demand
 from tariffloom.operators.readings import PERIOD_KEY
 from tariffloom.operators.registers import METER_KEY
 from tariffloom.operators.relational import task_count
 from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from tariffloom.sources.bucketed_tables import BucketedTables
 from tariffloom.sources.partitioned_tables import MONTH
+from tariffloom.sources.schemas import SCHEMAS
 from tariffloom.sources.workspace import scratch_database, scratch_folder
+from tariffloom.streaming.csv_deliveries import CsvDeliveries
 from tariffloom.streaming.feed_jobs import (
     DayCompleteness,
+    PeakDemand,
     ReadingIngest,
     RegisterMapping,
     StandingReadings,
     UsageBanding,
 )
-from tariffloom.streaming.feeds import read_feed
+from tariffloom.streaming.feeds import landed_files, read_feed
+
+
+def stream_csv_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    output_dir: str | None = None,
+    header: bool = True,
+    source_table: str = "meter_readings",
+    files_per_batch: int = 1000,
+) -> DataFrame:
+    """Load each CSV file that lands once, going on past damage, and account for every line.
+
+    Files hold one record of ``source_table`` per line, and must be complete when they land.
+    Unreadable values become null and malformed lines are quarantined. Returns a row for each line
+    of all files so far, with its outcome.
+    """
+    files = landed_files(spark, feed_dir or f"{data_dir}/{{{source_table}.csv}}", files_per_batch)
+    output_dir = output_dir or scratch_folder(spark, "feed")
+    return CsvDeliveries(files, output_dir, SCHEMAS[source_table], header).catch_up()
 
 
 def stream_reading_ingest(
@@ -88,11 +113,29 @@ def stream_usage_banding(
     """
     feed = read_feed(spark, "meter_readings", data_dir, feed_dir)
     inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "feed")
-    database = scratch_database(spark, "charges")
-    charges = BucketedTables(spark, database, METER_KEY, {"charges": "owned_from"})
-    charges.replace([inputs.charges(RETAIL)], task_count(spark))
-    job = UsageBanding(feed, output_dir, partition_by, *charges.read(), inputs.calendar)
-    return job.catch_up(compact)
+    charges = _bucketed_by_meter(inputs.charges(RETAIL))
+    return UsageBanding(feed, output_dir, partition_by, charges, inputs.calendar).catch_up(compact)
+
+
+def stream_peak_demand(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    output_dir: str | None = None,
+    partition_by: str = MONTH,
+    compact: bool = False,
+) -> DataFrame:
+    """Stream the readings into each register's monthly peak demand, which corrections can lower.
+
+    A Bloom filter drops the meters without a demand charge before they take up any state. Readings
+    count under the contracts known when they arrive, so a backdated one needs a new output folder.
+    """
+    inputs, output_dir = Inputs(spark, data_dir), output_dir or scratch_folder(spark, "feed")
+    is_charged = might_have_demand(inputs.catalog, inputs.contract_rows())
+    feed = read_feed(spark, "meter_readings", data_dir, feed_dir).where(is_charged)
+    charges = _bucketed_by_meter(inputs.charges(NETWORK, DEMAND_GROUPS))
+    return PeakDemand(feed, output_dir, partition_by, charges, inputs.calendar).catch_up(compact)
 
 
 def stream_register_mapping(
@@ -109,3 +152,12 @@ def stream_register_mapping(
     matcher = Inputs(spark, data_dir).matcher(DateWindow.before_day(run_date))
     job = RegisterMapping(feed, output_dir or scratch_folder(spark, "feed"), matcher)
     return job.catch_up(compact)
+
+
+def _bucketed_by_meter(charges: DataFrame) -> DataFrame:
+    spark = charges.sparkSession
+    database = scratch_database(spark, "charges")
+    tables = BucketedTables(spark, database, METER_KEY, {"charges": "owned_from"})
+    tables.replace([charges], task_count(spark))
+    (stored,) = tables.read()
+    return stored

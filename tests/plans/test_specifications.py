@@ -19,8 +19,8 @@ ESTIMATING_JOBS = {
     "load_shape_clusters",
     "vector_encoder",
 }
-# This one reads a CSV file and none of the tables; test_csv_lines gives it such files.
-FILE_JOBS = {"damaged_csv_load"}
+# These read CSV files and none of the tables; their own tests give them such files.
+FILE_JOBS = {"damaged_csv_load", "stream_csv_load"}
 EXACT_JOBS = sorted(JOBS.keys() - ESTIMATING_JOBS - FILE_JOBS)
 
 
@@ -75,6 +75,7 @@ def test_on_awkward_tables(spark, request, name):
         "monthly_peak_demand",
         "reading_history_maintenance",
         "split_structure_run",
+        "stream_peak_demand",
         "stream_standing_readings",
         "stream_usage_banding",
         "vector_encoder",

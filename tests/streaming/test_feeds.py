@@ -22,6 +22,7 @@ from tests.support.household import HOLIDAY, THURSDAY, household_tables
         (runs.stream_reading_ingest, feed_jobs.ReadingIngest, "meter_readings"),
         (runs.stream_standing_readings, feed_jobs.StandingReadings, "meter_readings"),
         (runs.stream_usage_banding, feed_jobs.UsageBanding, "meter_readings"),
+        (runs.stream_peak_demand, feed_jobs.PeakDemand, "meter_readings"),
         (runs.stream_day_completeness, feed_jobs.DayCompleteness, "meter_readings"),
         (runs.stream_register_mapping, feed_jobs.RegisterMapping, "contract_registers"),
     ],
@@ -99,3 +100,27 @@ def test_one_late_reading_is_banded_from_its_days_state_alone(spark, tmp_path, m
         ("OFFPEAK", THURSDAY, 16, Decimal("7.5") + 9): 1,
         ("OFFPEAK", HOLIDAY, 48, 24): 1,
     }
+
+
+def test_a_correction_lowers_a_peak_and_other_meters_take_no_state(spark, tmp_path):
+    tables = household_tables()
+    data_dir = write_sources(tmp_path / "in", **tables | {"meter_readings": []})
+    folders = {"feed_dir": f"{tmp_path}/feed", "output_dir": f"{tmp_path}/tables"}
+
+    def peaks_after(name: str, *rows: dict):
+        write_source(tmp_path / "feed" / f"{name}.parquet", "meter_readings", rows)
+        peaks = runs.stream_peak_demand(spark, data_dir, **folders)
+        return bag(peaks.select("cal_month", "readings", "peak_demand", "peak_start"))
+
+    def at_noon(year: int, kwh: str) -> dict:
+        version = {"kwh": Decimal(kwh), "received_at": datetime(year, 1, 1)}
+        return reading(year, read_date=HOLIDAY, period_no=25, **version)
+
+    strangers = [reading(number, nmi=f"OTHER{number}") for number in range(20)]
+    spiked = peaks_after("first", *tables["meter_readings"], *strangers, at_noon(2030, "9"))
+    assert spiked == {("2020-12", 96, 18, datetime(2020, 12, 25, 12)): 1}
+
+    # Of the equal readings left, the earliest is the peak. An older version changes nothing.
+    corrected = peaks_after("late", at_noon(2031, "0.1"), at_noon(2029, "50"))
+    assert corrected == {("2020-12", 96, 1, datetime(2020, 12, 24)): 1}
+    assert spark.read.format("statestore").load(f"{tmp_path}/tables/state").count() == 2
