@@ -12,15 +12,27 @@ from pyspark.sql import functions as F
 
 from tariffloom.functions.classification import holiday_calendar
 from tariffloom.operators.calendar import Calendar
+from tariffloom.operators.registers import REGISTER_KEY
 from tariffloom.operators.relational import look_up
 from tariffloom.sources.workspace import materialize
 
 # Spark runs a job for each level of a recursive query, so a level lays out this many cycles.
 CYCLES_PER_LEVEL = 60
+DEFAULT_START = date(2020, 7, 1)
 
 _CHAIN = ["holiday_calendar", "first_start"]
 
 
+def billing_terms(registers: DataFrame, default_start: date) -> DataFrame:
+    """Each register's ``state``, ``first_start`` and ``last_day``, from its contract's dates."""
+    return registers.select(
+        *REGISTER_KEY,
+        "state",
+        F.coalesce("contract_start_date", F.lit(default_start)).alias("first_start"),
+        F.col("contract_end_date").alias("last_day"),
+    )
+
+
 def with_cycles(
     rows: DataFrame, calendar: Calendar, horizon: date, per_level: int = CYCLES_PER_LEVEL
 ) -> DataFrame:

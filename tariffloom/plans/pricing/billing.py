@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tariffloom.functions.classification import TYPES_WITHOUT_FIXED_COST, is_supply_charge
 from tariffloom.functions.clock import month_of
 from tariffloom.functions.energy import to_kwh, total
-from tariffloom.operators.billing import split_cycles, with_cycles
+from tariffloom.operators.billing import DEFAULT_START, billing_terms, split_cycles, with_cycles
 from tariffloom.operators.catalog import NETWORK, RETAIL, Catalog
 from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.pricing import PER_DAY, price_on, priced_components
@@ -25,7 +25,7 @@ def billing_cycles(
     data_dir: str,
     *,
     horizon: date = date(2024, 12, 31),
-    default_start: date = date(2020, 7, 1),
+    default_start: date = DEFAULT_START,
 ) -> DataFrame:
     """Each register's chain of monthly billing cycles, with the energy that it owns in each.
 
@@ -34,12 +34,7 @@ def billing_cycles(
     ``default_start``. The last starts by ``horizon``, and only the contract's end cuts it short.
     """
     inputs = Inputs(spark, data_dir)
-    registers = inputs.registers("state", *CONTRACT_DATES).select(
-        *REGISTER_KEY,
-        "state",
-        F.coalesce("contract_start_date", F.lit(default_start)).alias("first_start"),
-        F.col("contract_end_date").alias("last_day"),
-    )
+    registers = billing_terms(inputs.registers("state", *CONTRACT_DATES), default_start)
     # A register's days are one array, so cycles are unfolded after the last shuffle.
     count = F.size(F.array_compact("wh"))
     day = F.struct("read_date", count.alias("count"), total("wh").alias("wh"))

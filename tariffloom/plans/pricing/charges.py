@@ -10,7 +10,9 @@ from tariffloom.functions.clock import month_of
 from tariffloom.functions.energy import demand_watts, to_kwh, total, within_hours
 from tariffloom.functions.timebands import day_traits, hours_on_day
 from tariffloom.operators.banding import applying_hours, band, banded_totals
+from tariffloom.operators.billing import DEFAULT_START, billing_terms, split_cycles, with_cycles
 from tariffloom.operators.catalog import COMPONENT_KEY, NETWORK, RETAIL, TARIFF_KEY, name_for_side
+from tariffloom.operators.charge_periods import Cycles, Months, Periods
 from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.matching import COMPONENT_PAIR
 from tariffloom.operators.ownership import days_with_owner
@@ -25,7 +27,7 @@ from tariffloom.operators.pricing import (
 )
 from tariffloom.operators.registers import CONTRACT_DATES, REGISTER_KEY, TARIFF_PAIR, by_side
 from tariffloom.operators.relational import fan_out, look_up, spread
-from tariffloom.operators.scheduling import add_schedule, contract_months
+from tariffloom.operators.scheduling import add_schedule
 from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from tariffloom.sources.parquet_files import PARQUET
 from tariffloom.sources.publication import Publication
@@ -33,8 +35,6 @@ from tariffloom.sources.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-_CHARGE = [*REGISTER_KEY, "side", "component", "cal_month", "tariff", "component_group", "unit"]
-
 
 def monthly_charge_run(
     spark: SparkSession,
@@ -51,25 +51,8 @@ def monthly_charge_run(
     """
     inputs, window = Inputs(spark, data_dir), DateWindow.before_day(run_date).with_leap_day()
     output_dir = output_dir or scratch_folder(spark, "charges")
-    components = materialize(priced_components(inputs.catalog), "prices")
-    metered = materialize(_metered_months(inputs, components, window), "metered")
-
-    energy = metered.where(F.col("unit") == PER_KWH).drop("peak_watts")
-    per_day = F.when(F.col("unit") == PER_DAY, 1000).otherwise(F.col("peak_watts"))
-    daily = (
-        _charged_days(inputs, components, window)
-        .join(metered.select(*_CHARGE, "peak_watts"), _CHARGE, "left")
-        .where(per_day.isNotNull())
-        .select(
-            *_CHARGE,
-            "days",
-            "unpriced_days",
-            to_kwh(per_day * F.col("days")).alias("quantity"),
-            cost(per_day, F.col("price_sum")).cast(MONEY).alias("amount"),
-        )
-    )
     with Publication(spark, output_dir) as outputs:
-        outputs.save("charges", daily.unionByName(energy), PARQUET)
+        outputs.save("charges", _charges(inputs, Months(window)), PARQUET)
         unpriced = outputs["charges"].where("unpriced_days > 0").groupBy(*COMPONENT_KEY, "unit")
         report = unpriced.agg(
             F.sum("unpriced_days").alias("register_days"),
@@ -82,6 +65,32 @@ def monthly_charge_run(
     return outputs["charges"]
 
 
+def cycle_charge_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    default_start: date = DEFAULT_START,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the lines of each bill: a register's charges per billing cycle of the past year.
+
+    The cycles are those of ``billing_cycles`` that lie wholly in the year before ``run_date``. They
+    are charged as months are, but demand is the highest within the cycle. Writes ``cycle_charges``,
+    and as ``unpriced_cycles`` the bills to hold back, with the ``components`` that lack a price.
+    """
+    inputs, window = Inputs(spark, data_dir), DateWindow.before_day(run_date).with_leap_day()
+    registers = billing_terms(inputs.registers("state", *CONTRACT_DATES), default_start)
+    cycles = Cycles(window, split_cycles(with_cycles(registers, inputs.calendar, window.last)))
+    components = F.sort_array(F.collect_list(F.struct("side", "component"))).alias("components")
+    with Publication(spark, output_dir or scratch_folder(spark, "bills")) as outputs:
+        outputs.save("cycle_charges", _charges(inputs, cycles), PARQUET)
+        unpriced = outputs["cycle_charges"].where("unpriced_days > 0")
+        held_back = unpriced.groupBy(*REGISTER_KEY, *cycles.columns).agg(components)
+        outputs.save("unpriced_cycles", held_back, PARQUET)
+    return outputs["cycle_charges"]
+
+
 def component_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retail less the network charge per register, month and pair of energy components.
 
@@ -121,19 +130,45 @@ def component_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return banded_totals(days, key, unpriced, *amounts).withColumn("margin", margin)
 
 
-def _metered_months(inputs: Inputs, components: DataFrame, window: DateWindow) -> DataFrame:
-    """Per month with readings: the charge of an energy component, or the peak of a demand one."""
-    metered = components.where(F.col("unit") != PER_DAY)
-    charges = look_up(by_side(inputs.ownership(*TARIFF_PAIR)), metered, TARIFF_KEY)
+def _charges(inputs: Inputs, periods: Periods) -> DataFrame:
+    """The days, quantity and amount of each register's components in each period."""
+    key, components = _charge_key(periods), materialize(priced_components(inputs.catalog), "prices")
+    metered = materialize(_metered_periods(inputs, components, periods), "metered")
+
+    energy = metered.where(F.col("unit") == PER_KWH).drop("peak_watts")
+    per_day = F.when(F.col("unit") == PER_DAY, 1000).otherwise(F.col("peak_watts"))
+    daily = (
+        _charged_days(inputs, components, periods)
+        .join(metered.select(*key, "peak_watts"), key, "left")
+        .where(per_day.isNotNull())
+        .select(
+            *key,
+            "days",
+            "unpriced_days",
+            to_kwh(per_day * F.col("days")).alias("quantity"),
+            cost(per_day, F.col("price_sum")).cast(MONEY).alias("amount"),
+        )
+    )
+    return daily.unionByName(energy)
+
+
+def _charge_key(periods: Periods) -> list[str]:
+    details = ["tariff", "component_group", "unit"]
+    return [*REGISTER_KEY, "side", "component", *periods.columns, *details]
+
+
+def _metered_periods(inputs: Inputs, components: DataFrame, periods: Periods) -> DataFrame:
+    """Per period with readings: the charge of an energy component, or the peak of a demand one."""
+    metered, window = components.where(F.col("unit") != PER_DAY), periods.window
+    charges = look_up(periods.attach(by_side(inputs.ownership(*TARIFF_PAIR))), metered, TARIFF_KEY)
     days = inputs.demand_days().where(F.col("read_date").between(window.first, window.last))
     demands = within_hours(demand_watts(F.col("kva") == "Y"), F.col("hours"))
     has_readings = F.size("banded") > 0
     return (
-        band(days, charges, inputs.calendar)
-        .withColumn("cal_month", month_of("read_date"))
+        periods.of_days(band(days, charges, inputs.calendar))
         .withColumn("price", price_on(F.col("read_date")))
         .withColumn("day_wh", F.when(has_readings, total("banded")))
-        .groupBy(*_CHARGE)
+        .groupBy(*_charge_key(periods))
         .agg(
             F.count("day_wh").alias("days"),
             F.count_if(has_readings & F.isnull("price")).alias("unpriced_days"),
@@ -145,27 +180,27 @@ def _metered_months(inputs: Inputs, components: DataFrame, window: DateWindow) -
     )
 
 
-def _charged_days(inputs: Inputs, components: DataFrame, window: DateWindow) -> DataFrame:
-    """Per month, the contract's days on which a component that is paid by the day applies."""
+def _charged_days(inputs: Inputs, components: DataFrame, periods: Periods) -> DataFrame:
+    """Per period, the contract's days on which a component that is paid by the day applies."""
     daily = spread(components.where(F.col("unit") != PER_KWH), *COMPONENT_KEY)
     priced_days = F.zip_with(
         "schedule",
-        window.as_array(),
+        periods.window.as_array(),
         lambda hours, day: F.when(hours != 0, F.struct(price_on(day).alias("price"))),
     )
-    years = add_schedule(daily, inputs.calendar, window).select(
+    years = add_schedule(daily, inputs.calendar, periods.window).select(
         *COMPONENT_KEY, "component_group", "unit", priced_days.alias("schedule")
     )
-    registers = by_side(inputs.registers(*TARIFF_PAIR, *CONTRACT_DATES))
+    registers = periods.attach(by_side(inputs.registers(*TARIFF_PAIR, *CONTRACT_DATES)))
     price_sum = """aggregate(
         priced, CAST(NULL AS decimal(16,5)),
         (sum, price) -> CAST(coalesce(sum, 0) + price AS decimal(16,5)))"""
     return (
-        contract_months(fan_out(registers, years, TARIFF_KEY), window)
+        periods.of_schedules(fan_out(registers, years, TARIFF_KEY))
         .withColumn("applying", F.array_compact("schedule"))
         .withColumn("priced", F.array_compact("applying.price"))
         .selectExpr(
-            *_CHARGE,
+            *_charge_key(periods),
             "bigint(size(applying)) AS days",
             "bigint(size(applying) - size(priced)) AS unpriced_days",
             f"{price_sum} AS price_sum",

@@ -67,6 +67,7 @@ def test_on_awkward_tables(spark, request, name):
     [
         "billing_cycles",
         "contract_site_groups",
+        "cycle_charge_run",
         "hourly_structure_version_merge",
         "load_shape_clusters",
         "meter_day_store",
