@@ -48,6 +48,41 @@ def reading_history_maintenance(
     return monthly_counts(history, [history.execute(statement) for statement in statements])
 
 
+def reading_history_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    history_dir: str | None = None,
+    since: int = 1,
+    until: int | None = None,
+) -> DataFrame:
+    """Each reading that was deleted, updated or inserted between two versions of the history.
+
+    A row has the number of ``copies`` concerned, and the reading's date and energy on both sides,
+    so it names the days to band again. ``history_dir`` is where the maintenance keeps its output,
+    and ``until`` is by default the latest version. Without a history, the default maintenance is
+    tried on a scratch copy of the raw readings, which shows what it would do.
+    """
+    if history_dir is None:
+        history_dir = scratch_folder(spark, "history")
+        reading_history_maintenance(spark, data_dir, output_dir=history_dir)
+    rows = SnapshotTable(spark, f"{history_dir}/reading_history").difference(since, until)
+    place, values = [*METER_KEY, "period_no"], ["read_date", "kwh"]
+    state, copies = F.struct(*place, *values), F.col("net_copies")
+    per_reading = rows.groupBy("reading_id").agg(
+        F.max(F.when(copies < 0, state)).alias("before"),
+        F.max(F.when(copies > 0, state)).alias("after"),
+        F.max(F.abs(copies)).alias("copies"),
+    )
+    return per_reading.selectExpr(
+        "reading_id",
+        "nvl2(after, nvl2(before, 'updated', 'inserted'), 'deleted') AS change",
+        "copies",
+        *(f"nvl(after, before).{name} AS {name}" for name in place),
+        *(f"{side}.{name} AS {name}_{side}" for name in values for side in ("before", "after")),
+    )
+
+
 def maintenance_statements(inputs: Inputs, keep_from: date, quarter: date) -> list[Statement]:
     """The four statements of :func:`reading_history_maintenance`."""
 

@@ -76,6 +76,20 @@ class SnapshotTable:
         wanted = (f for f in snapshot.files if partitions is None or _partition(f) in partitions)
         return self._scan(snapshot.schema, wanted)
 
+    def difference(self, since: int, until: int | None = None) -> DataFrame:
+        """Each distinct row that two versions hold unequally often, with its ``net_copies``.
+
+        That number is negative for a row that went, and an update is one row gone and one come.
+        Files that both versions have are not read, so the cost follows the change, not the table.
+        """
+        before, after = self.snapshot(since), self.snapshot(until)
+        gone, come = (
+            self._scan(after.schema, files).withColumn("net_copies", F.lit(sign))
+            for files, sign in ((before.files - after.files, -1), (after.files - before.files, 1))
+        )
+        by_row = gone.union(come).groupBy(*after.schema.names)
+        return by_row.agg(F.sum("net_copies").alias("net_copies")).where("net_copies != 0")
+
     def create(self, rows: DataFrame, partitioning: Partitioning) -> Change:
         """Make the table from ``rows``. It must not exist yet."""
         if self.version():
@@ -98,6 +112,13 @@ class SnapshotTable:
         rows = statement.applied(self._scan(before.schema, affected))
         return self._replace(before, affected, rows.withColumn(name, F.expr(expression)))
 
+    def restore(self, version: int) -> Change:
+        """Undo all changes since a version, by a new one with its files. No row is copied."""
+        before = self.snapshot()
+        after = self.snapshot(version)._replace(version=before.version + 1)
+        self._commit(after, self._folder / f"_restore-{uuid.uuid4().hex}")
+        return Change(before, after, {})
+
     def report(self, changes: Sequence[Change], **totals: Column) -> DataFrame:
         """What is stored, per change (from 1) and partition with rows on either side of it.
 

@@ -74,6 +74,7 @@ def test_on_awkward_tables(spark, request, name):
         "month_end_structure_run",
         "monthly_charge_run",
         "monthly_peak_demand",
+        "reading_history_changes",
         "reading_history_maintenance",
         "split_structure_run",
         "stream_peak_demand",

@@ -1,6 +1,7 @@
 """Statements on a partitioned table touch few files, and take effect wholly or not at all."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +127,31 @@ def test_unfit_requests_are_refused(spark, table, tmp_path):
         SnapshotTable(spark, f"{tmp_path}/none").read()
     with pytest.raises(ValueError, match="needs both"):
         Delete(where=F.lit(True), parameters=frame(spark, ROWS))
+
+
+def test_the_difference_of_any_two_versions_is_that_of_their_rows(spark, table):
+    table.append(frame(spark, [ROWS[0], ROWS[0], ROWS[4]]))
+    table.execute(Update({"day": F.lit(MARCH)}, where=F.isnull("day") | (F.col("kwh") == 4)))
+    table.execute(Delete(where=F.col("kwh") == 1))
+    stored = {version: bag(table.read(version)) for version in range(1, 5)}
+    for since, until in product(stored, repeat=2):
+        expected = stored[until].copy()
+        expected.subtract(stored[since])
+        net = {(*row, copies): 1 for row, copies in expected.items() if copies}
+        assert bag(table.difference(since, until)) == net
+    assert not any("2021-02" in file for file in table.difference(1).inputFiles())
+
+
+def test_restoring_a_version_writes_no_rows_and_can_itself_be_undone(table, tmp_path):
+    purge = table.execute(Delete(where=F.col("site") == "a"))
+    files = data_files(tmp_path)
+
+    assert table.restore(purge.before.version).after.version == table.version() == 3
+    assert bag(table.read()) == dict.fromkeys(ROWS, 1)
+    assert table.difference(1).inputFiles() == []
+
+    table.restore(purge.after.version)
+    assert bag(table.read()) == {row: 1 for row in ROWS if row[0] != "a"}
+    with pytest.raises(FileNotFoundError):
+        table.restore(9)
+    assert table.version() == 4 and data_files(tmp_path) == files
