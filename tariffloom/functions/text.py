@@ -27,6 +27,16 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
     return F.when(text.rlike(_ISO_FORMS[data_type]), value) if data_type in _ISO_FORMS else value
 
 
+def parse_wall_clock(text: Column, pattern: str) -> Column:
+    """Text in a Spark datetime pattern as a time without a zone, or null if it does not fit.
+
+    It is read as UTC, because the session's zone would move a time that its clocks skip.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def parse_flag(text: Column) -> Column:
     """True for '1', 'true', 'y' and 'yes' in any ASCII case; false for all else, null included."""
     return text.rlike(r"(?i)\A(1|true|y|yes)\z").eqNullSafe(True)

@@ -16,13 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tariffloom.functions.text import parse_as
+from tariffloom.sources.csv_dialects import STANDARD, Dialect
 from tariffloom.sources.csv_records import join_records
 from tariffloom.sources.metrics import counting
 
-# A field is quoted, with its own quotes doubled, or else runs to the next comma.
-_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,\n]*+'
-
 OPEN_QUOTE, FIELD_COUNT = "open_quote", "field_count"
 
 
@@ -42,7 +39,7 @@ class CsvLines:
     With a ``header``, columns are found by name and the files may have further ones. A line that
     repeats the header, as in files joined end to end, is a header too; one that differs from the
     first is an error. Lines may end in a carriage return. As in all of this library's CSV files,
-    an empty field is null and ``""`` is empty text.
+    an empty field is null and ``""`` is empty text. The ``dialect`` says how values are written.
     """
 
     def __init__(
@@ -53,14 +50,16 @@ class CsvLines:
         *,
         header: bool = True,
         one_line_records: bool = True,
+        dialect: Dialect = STANDARD,
     ) -> None:
+        self._dialect = dialect
         self._schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         lines = spark.read.text(path, lineSep="\n").select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("piece_start"),
         )
-        fields = _split(F.col("line")).alias("fields")
+        fields = dialect.split(F.col("line")).alias("fields")
         first = lines.where("piece_start = 0").select(fields).first() if header else None
         self._header: list[str | None] = first.fields if first else []
         self._stored = [(name or "").lower() for name in self._header] if first else self._names()
@@ -122,8 +121,7 @@ class CsvLines:
 
     def _judged(self) -> DataFrame:
         """The lines with ``is_header`` and, if malformed, their ``fault``."""
-        line = F.col("line")
-        is_closed = ~line.contains('"') | _delimited(line).rlike(rf"\A(?:(?:{_FIELD}),)*+\z")
+        is_closed = self._dialect.is_closed(F.col("line"))
         has_other_count = F.size("fields") != len(self._stored)
         fault = F.when(~is_closed, OPEN_QUOTE).when(has_other_count, FIELD_COUNT)
         return self._lines.withColumns({"is_header": self._is_header(), "fault": fault})
@@ -140,7 +138,8 @@ class CsvLines:
         return F.when(is_header, is_same.otherwise(F.raise_error(complaint))).otherwise(False)
 
     def _text(self, number: int) -> Column:
-        return F.get("fields", self._stored.index(self._names()[number]))
+        field = F.get("fields", self._stored.index(self._names()[number]))
+        return self._dialect.stated(field, self._schema[number].dataType)
 
     def _typed(self, records: DataFrame) -> DataFrame:
         """Add each column as ``value_<number>``. A field with bytes that are not UTF-8 has none."""
@@ -148,29 +147,8 @@ class CsvLines:
         for number, column in enumerate(self._schema):
             text = self._text(number)
             is_text = ~text.contains("\N{REPLACEMENT CHARACTER}") | F.is_valid_utf8("line")
-            values[f"value_{number}"] = F.when(is_text, parse_as(text, column.dataType))
+            values[f"value_{number}"] = F.when(is_text, self._dialect.parse(text, column.dataType))
         return records.withColumns(values)
 
     def _is_unreadable(self, number: int) -> Column:
         return F.isnull(f"value_{number}") & (self._text(number) != "")
-
-
-def _delimited(line: Column) -> Column:
-    """A line with a comma after every field, and without its carriage return."""
-    return F.concat(_unterminated(line), F.lit(","))
-
-
-def _unterminated(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def _split(line: Column) -> Column:
-    """A line's fields without their quotes, as far as these close. Most lines have none at all."""
-
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inside).when(field != "", field)
-
-    quoted = F.regexp_extract_all(_delimited(line), F.lit(rf"\G({_FIELD}),"), 1)
-    fields = F.when(line.contains('"'), quoted).otherwise(F.split(_unterminated(line), ","))
-    return F.transform(fields, unquoted)

@@ -10,6 +10,8 @@ setting ``spark.tariffloom.input.<name>`` says one of:
     snapshot:PATH          the latest version of a table that statements maintain
     table:NAME             a table or view of the session's catalog
     database:SOURCE:SQL    a query on a named database; ``<setting>.split_by`` parallelises it
+
+For the three kinds of CSV, ``<setting>.dialect`` may describe the sender's conventions, in JSON.
 """
 
 from dataclasses import dataclass, field
@@ -17,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tariffloom.sources.csv_dialects import Dialect
 from tariffloom.sources.csv_lines import CsvLines
 from tariffloom.sources.databases import Database
 from tariffloom.sources.schemas import SCHEMAS
@@ -42,8 +45,10 @@ class SourceTables:
             return self.spark.read.schema(schema).parquet(location)
         if kind in ("csv", "csv-lines", "csv-lenient"):
             if name not in self._opened:
-                lines = CsvLines(self.spark, location, schema, one_line_records=kind != "csv")
-                self._opened[name] = lines
+                dialect = Dialect.from_json(self.spark.conf.get(f"{setting}.dialect", None))
+                self._opened[name] = CsvLines(
+                    self.spark, location, schema, one_line_records=kind != "csv", dialect=dialect
+                )
             return self._opened[name].rows(lenient=kind == "csv-lenient")
         if kind == "table":
             rows = self.spark.table(location)

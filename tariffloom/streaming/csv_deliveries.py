@@ -10,6 +10,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
+from tariffloom.sources.csv_dialects import STANDARD, Dialect
 from tariffloom.sources.csv_lines import CsvLines
 from tariffloom.sources.csv_loads import LINE_REPORT, QUARANTINE, line_outcomes, publish_load
 from tariffloom.sources.storage import StoragePath
@@ -27,9 +28,11 @@ class CsvDeliveries(FeedJob):
     stops the stream with nothing of that delivery published. It goes on once the file is mended.
     """
 
-    def __init__(self, feed: DataFrame, folder: str, schema: str, header: bool) -> None:
+    def __init__(
+        self, feed: DataFrame, folder: str, schema: str, header: bool, dialect: Dialect = STANDARD
+    ) -> None:
         super().__init__(feed, folder)
-        self.schema, self.header = schema, header
+        self.schema, self.header, self.dialect = schema, header, dialect
         self._deliveries = StoragePath(feed.sparkSession, f"{folder}/deliveries")
         self._outputs = {
             "loaded": f"{schema}, bad_columns array<string>",
@@ -41,7 +44,7 @@ class CsvDeliveries(FeedJob):
         if paths := sorted(row.path for row in batch.collect()):
             spark, name = self.feed.sparkSession, sha256("\n".join(paths).encode()).hexdigest()
             literal = [_PATTERN_CHARACTERS.sub(r"\\\g<0>", path) for path in paths]
-            lines = CsvLines(spark, literal, self.schema, header=self.header)
+            lines = CsvLines(spark, literal, self.schema, header=self.header, dialect=self.dialect)
             publish_load(spark, lines, str(self._deliveries / name))
 
     def stored(self) -> dict[str, DataFrame]:

@@ -17,6 +17,7 @@ from tariffloom.operators.registers import METER_KEY
 from tariffloom.operators.relational import task_count
 from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from tariffloom.sources.bucketed_tables import BucketedTables
+from tariffloom.sources.csv_dialects import Dialect
 from tariffloom.sources.partitioned_tables import MONTH
 from tariffloom.sources.schemas import SCHEMAS
 from tariffloom.sources.workspace import scratch_database, scratch_folder
@@ -39,6 +40,7 @@ def stream_csv_load(
     feed_dir: str | None = None,
     output_dir: str | None = None,
     header: bool = True,
+    dialect: str | None = None,
     source_table: str = "meter_readings",
     files_per_batch: int = 1000,
 ) -> DataFrame:
@@ -46,11 +48,12 @@ def stream_csv_load(
 
     Files hold one record of ``source_table`` per line, and must be complete when they land.
     Unreadable values become null and malformed lines are quarantined. Returns a row for each line
-    of all files so far, with its outcome.
+    of all files so far, with its outcome. ``dialect`` is as for ``damaged_csv_load``.
     """
     files = landed_files(spark, feed_dir or f"{data_dir}/{{{source_table}.csv}}", files_per_batch)
     output_dir = output_dir or scratch_folder(spark, "feed")
-    return CsvDeliveries(files, output_dir, SCHEMAS[source_table], header).catch_up()
+    schema, conventions = SCHEMAS[source_table], Dialect.from_json(dialect)
+    return CsvDeliveries(files, output_dir, schema, header, conventions).catch_up()
 
 
 def stream_reading_ingest(
