@@ -1,8 +1,7 @@
 """What a register's metered load would have cost under the other tariffs open to it.
 
 A *market* is the tariffs with one patch, class and tariff type. Those of them with equal bands and
-prices are one *plan*, and are priced once. Registers and plans meet a month at a time, and a task
-reduces each meeting to a few sums before anything is shuffled.
+prices are one *plan*, and are priced once.
 """
 
 from datetime import date
@@ -11,27 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions import schedules
-from tariffloom.functions.clock import HOURS_PER_DAY, PERIODS_PER_DAY, month_of
+from tariffloom.functions.clock import PERIODS_PER_DAY, month_of
 from tariffloom.functions.energy import demand_watts
 from tariffloom.operators.catalog import RETAIL
 from tariffloom.operators.date_windows import DateWindow
+from tariffloom.operators.offers import CUSTOMER, PRICE_SCALE, best_offers
 from tariffloom.operators.ownership import days_with_owner
-from tariffloom.operators.pricing import (
-    MONEY,
-    PER_DEMAND,
-    PER_KWH,
-    cost,
-    price_on,
-    priced_components,
-)
-from tariffloom.operators.registers import REGISTER_KEY
-from tariffloom.operators.relational import fan_out, look_up, spread
+from tariffloom.operators.pricing import MONEY, price_on, priced_components
+from tariffloom.operators.relational import look_up, spread
 from tariffloom.operators.scheduling import add_schedule
 from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from tariffloom.sources.workspace import materialize
 
-_CUSTOMER = [*REGISTER_KEY, "retail_tariff"]
-
 
 def cheapest_retail_offer(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
@@ -45,21 +35,10 @@ def cheapest_retail_offer(
     inputs, window = Inputs(spark, data_dir), DateWindow.before_day(run_date).with_leap_day()
     tariffs = materialize(_tariffs_with_plans(inputs), "plans")
     loads = materialize(_monthly_loads(inputs, tariffs, window), "loads")
-    met = fan_out(loads, _monthly_terms(inputs, tariffs, window), ["market", "cal_month"])
-
-    is_own = F.col("plan") == F.col("own_plan")
-    code = F.when(is_own, F.col("retail_tariff")).otherwise(F.col("first_tariff"))
-    compared = (
-        _offer_costs(met)
-        .groupBy(*_CUSTOMER)
-        .agg(
-            F.sum("tariffs").alias("offers"),
-            F.max(F.when(is_own, F.col("cost"))).alias("current_cost"),
-            F.min(F.struct("cost", ~is_own, code.alias("code")))["code"].alias("best_tariff"),
-            F.min("cost").alias("best_cost"),
-        )
-    )
-    customers = loads.select(*_CUSTOMER).distinct().join(compared, _CUSTOMER, "left")
+    charges = materialize(_plan_charges(inputs, tariffs, window), "charges")
+
+    compared = best_offers(loads, charges)
+    customers = loads.select(*CUSTOMER).distinct().join(compared, CUSTOMER, "left")
     saving = (F.col("current_cost") - F.col("best_cost")).cast(MONEY)
     return customers.fillna({"offers": 0}).withColumn("saving", saving)
 
@@ -77,25 +56,18 @@ def _tariffs_with_plans(inputs: Inputs) -> DataFrame:
     )
 
 
-def _monthly_terms(inputs: Inputs, tariffs: DataFrame, window: DateWindow) -> DataFrame:
-    """Per plan and month: each charge's hours and price by day, and the hours that take energy."""
+def _plan_charges(inputs: Inputs, tariffs: DataFrame, window: DateWindow) -> DataFrame:
+    """A row per plan and charge, with its hours and its price on each day."""
     plans = tariffs.groupBy("market", "plan").agg(
         F.min("tariff").alias("first_tariff"),
         F.count("*").alias("tariffs"),
         F.any_value("charges").alias("charges"),
     )
     charges = spread(plans, "plan").selectExpr("*", "posexplode(charges) AS (charge_no, charge)")
-    month_hours = "slice(schedule, month_offset + 1, datediff(month_last, month_first) + 1)"
-    prices = F.transform(F.sequence("month_first", "month_last"), lambda day: price_on(day))
-    term = F.struct("charge_no", "unit", "in_kva", "day_hours", prices.alias("day_prices"))
-    energy_hours = F.collect_list(F.when(F.col("unit") == PER_KWH, F.col("day_hours")))
-    covered = schedules.union_all(energy_hours).alias("covered")
-    return (
-        add_schedule(charges.select("*", "charge.*"), inputs.calendar, window)
-        .select("*", F.inline(window.month_spans()))
-        .withColumn("day_hours", F.expr(month_hours))
-        .groupBy("market", "plan", "first_tariff", "tariffs", "cal_month", "month_first")
-        .agg(F.collect_list(term).alias("terms"), covered)
+    prices = F.transform(window.as_array(), lambda day: (price_on(day) * PRICE_SCALE).cast("long"))
+    plan = ["market", "plan", "first_tariff", "tariffs"]
+    return add_schedule(charges.select("*", "charge.*"), inputs.calendar, window).select(
+        *plan, "charge_no", "unit", "in_kva", "schedule", prices.alias("day_prices")
     )
 
 
@@ -109,53 +81,14 @@ def _monthly_loads(inputs: Inputs, tariffs: DataFrame, window: DateWindow) -> Da
     own = tariffs.selectExpr("tariff AS retail_tariff", "market", "plan AS own_plan")
     owners = look_up(inputs.ownership("retail_tariff"), own, ["retail_tariff"])
     days = inputs.demand_days().where(F.col("read_date").between(window.first, window.last))
-    read = "transform(wh, (value, i) -> IF(value IS NULL, 0, shiftleft(1, shiftright(i, 1))))"
     day = F.expr(f"""struct(
-        read_date,
-        aggregate({read}, 0, (hours, hour) -> hours | hour) AS read_hours,
+        datediff(read_date, DATE '{window.first}') AS day_no,
         {by_hour("wh", "coalesce({}, 0) + coalesce({}, 0)")} AS hour_wh,
         {by_hour("wh", "2 * greatest({}, {})")} AS hour_watts,
         {by_hour("volt_amperes", "greatest({}, {})")} AS hour_volt_amperes)""")
     return (
         days_with_owner(days, owners)
         .withColumn("volt_amperes", demand_watts(F.lit(True)))
-        .groupBy(*_CUSTOMER, "market", "own_plan", month_of("read_date").alias("cal_month"))
+        .groupBy(*CUSTOMER, "market", "own_plan", month_of("read_date").alias("cal_month"))
         .agg(F.sort_array(F.collect_list(day)).alias("days"))
     )
-
-
-def _offer_costs(met: DataFrame) -> DataFrame:
-    """The year's ``cost`` for each register and plan that qualifies."""
-
-    def within(value: str) -> list[str]:
-        return [f"IF(hours & {1 << h} = 0, 0, {value.format(h)})" for h in range(HOURS_PER_DAY)]
-
-    energy = " + ".join(within("hour_wh[{0}]"))
-    demands = ", ".join(within("IF(in_kva, hour_volt_amperes[{0}], hour_watts[{0}])"))
-    # A day of a demand charge counts once here, and is multiplied by the month's peak below.
-    thousandths = f"""CASE
-        WHEN unit != '{PER_KWH}' THEN IF(hours = 0, NULL, 1000)
-        WHEN hours & read_hours != 0 THEN {energy} END"""
-    peak = f"IF(unit = '{PER_DEMAND}' AND hours & read_hours != 0, greatest({demands}), NULL)"
-
-    meeting = [*_CUSTOMER, "own_plan", "plan", "first_tariff", "tariffs"]
-    is_demand, is_unpriced = F.col("unit") == PER_DEMAND, F.col("is_unpriced")
-    amount = F.when(is_demand, cost(F.col("peak"), F.col("amount"))).otherwise(F.col("amount"))
-    fails = F.col("is_uncovered") | is_unpriced & (~is_demand | F.isnotnull("peak"))
-    return (
-        met.selectExpr("*", "inline(terms)")
-        .selectExpr("*", "inline(days)")
-        .withColumn("day_no", F.datediff("read_date", "month_first"))
-        .selectExpr("*", "day_hours[day_no] AS hours", "day_prices[day_no] AS price")
-        .withColumn("quantity", F.expr(thousandths))
-        .groupBy(*meeting, "cal_month", "charge_no", "unit")
-        .agg(
-            F.sum(cost(F.col("quantity"), F.col("price"))).alias("amount"),
-            F.max(F.expr(peak)).alias("peak"),
-            F.expr("bool_or(quantity IS NOT NULL AND price IS NULL) AS is_unpriced"),
-            F.expr("bool_or(read_hours & ~coalesce(covered[day_no], 0) != 0) AS is_uncovered"),
-        )
-        .groupBy(*meeting)
-        .agg(F.sum(amount).cast(MONEY).alias("cost"), F.bool_or(fails).alias("fails"))
-        .where("NOT fails")
-    )

@@ -23,6 +23,18 @@ def scanned_rows(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def most_rows(rows: DataFrame) -> int:
+    """The most rows that come out of any step, when a frame is computed without adaptation."""
+    rows.collect()
+    steps, most = [rows._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(i) for i in range(step.children().size())]
+        if step.metrics().contains("numOutputRows"):
+            most = max(most, step.metrics().apply("numOutputRows").value())
+    return most
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """Assert that a frame's plan has none of the steps that cannot scale."""
     plan = physical_plan(rows)
