@@ -15,6 +15,7 @@ from tariffloom.operators.registers import METER_KEY
 from tariffloom.operators.relational import last_per_key
 
 DAY_KEY = [*METER_KEY, "read_date"]
+DATE_ORDER = ["read_date", *METER_KEY]
 PERIOD_KEY = [*DAY_KEY, "period_no"]
 VERSION_ORDER = ["received_at", "reading_id"]
 STANDING_COLUMNS = [*PERIOD_KEY, "reading_id", "kwh", "kvarh", "quality", "received_at"]

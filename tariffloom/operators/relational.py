@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ _SALTS_PER_TASK = 8
 # One task makes all copies of a key's rows, so their number is bounded on any cluster.
 _MOST_SALTS = 4096
 
+# So many readings take some 100 MB in each sort or hash table.
+ROWS_PER_TASK = 500_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
@@ -28,6 +32,14 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(partitions))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share ``rows`` if each holds its share in memory. This counts them.
+
+    Adaptive execution only merges partitions, so with a fixed number a share grows with the table.
+    """
+    return max(task_count(rows.sparkSession), ceil(rows.count() / ROWS_PER_TASK))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all tasks, by ``keys`` or else in turn, before a step that multiplies them.
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions.clock import period_start
+from tariffloom.functions.energy import to_kwh, total
 from tariffloom.operators.ordering import ranges_between, top_distinct
 from tariffloom.operators.ownership import days_with_owner
 from tariffloom.operators.readings import (
+    DATE_ORDER,
     DAY_KEY,
     HAS_DAY_KEY,
     HAS_PERIOD,
@@ -18,6 +20,7 @@ from tariffloom.operators.readings import (
     STANDING_COLUMNS,
     VERSION_ORDER,
     latest_versions,
+    meter_days,
     reported_periods,
     valid_rows,
 )
@@ -98,22 +101,29 @@ def reading_correction_upsert(
     readings = valid_rows(Inputs(spark, data_dir).readings()).select(*STANDING_COLUMNS)
     path = f"{output_dir or scratch_folder(spark, 'upsert')}/standing_readings"
     by_date = Partitioning.by_date("read_date", partition_by)
-    table = VersionedTable(spark, path, readings.schema, by_date, latest_versions)
+    table = VersionedTable(spark, path, readings.schema, by_date, latest_versions, DATE_ORDER)
     starts = [F.lit(day).cast("timestamp_ntz") for day in sorted(cutoffs)]
 
     report, before = [], _half_hours(table.stored())
     for batch_no, is_due in enumerate(ranges_between(F.col("received_at"), starts), start=1):
         table.merge(readings.where(is_due))
-        after, kwh = table.read().agg(F.count("*"), F.sum("kwh")).first()
+        after, kwh = _standing_totals(table.stored())
         inserted = after - before
         replaced = _half_hours(readings.where(is_due)) - inserted
-        report.append((batch_no, before, inserted, replaced, after, kwh or Decimal(0)))
+        report.append((batch_no, before, inserted, replaced, after, kwh))
         before = after
     if compact:
         table.compact()
     return report_frame(spark, report, _UPSERT_REPORT)
 
 
+def _standing_totals(versions: DataFrame) -> tuple[int, Decimal]:
+    """The number and the energy of the readings that stand. Only whole days are shuffled."""
+    energy = to_kwh(F.sum(total("wh").cast("decimal(19,0)")))
+    count, kwh = meter_days(versions).agg(F.sum(F.size(F.array_compact("wh"))), energy).first()
+    return count or 0, kwh or Decimal(0)
+
+
 def _half_hours(readings: DataFrame) -> int:
     """How many distinct meter half hours the rows have."""
     return reported_periods(readings).agg(F.sum(F.bit_count("periods"))).first()[0] or 0

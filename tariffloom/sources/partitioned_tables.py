@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tariffloom.operators.relational import tasks_for
 from tariffloom.sources.parquet_files import MAX_ROWS_PER_FILE
 from tariffloom.sources.storage import StoragePath
 
@@ -94,11 +95,13 @@ class PartitionedTable:
             new = rows.dropDuplicates(list(key)).join(nearby, list(key), "left_anti")
             self._writer(new, key[0]).parquet(self.folder(), mode="append")
 
-    def _writer(self, rows: DataFrame, *order: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, *order: str, rebalance: bool = True) -> DataFrameWriter:
         """Rebalancing gathers small partitions into few files and splits large ones over tasks."""
         name, expression = self.partitioning
         placed = rows.select(*self.schema.names, F.expr(expression).alias(name))
-        writer = placed.hint("rebalance", name).sortWithinPartitions(name, *order).write
+        if rebalance:
+            placed = placed.hint("rebalance", name)
+        writer = placed.sortWithinPartitions(name, *order).write
         return writer.partitionBy(name).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
 
 
@@ -107,6 +110,10 @@ class VersionedTable(PartitionedTable):
 
     ``resolve`` reduces versions to one row per key. It must be indifferent to repeats and to order,
     and then so is the table.
+
+    Where most keys have one version, resolving before a shuffle saves nothing. Such a table names
+    columns of its key to ``cluster_by``, first the one that it is partitioned by. Rows are then
+    shuffled once, into ranges of bounded size, and each task resolves and writes its own range.
     """
 
     def __init__(
@@ -116,20 +123,24 @@ class VersionedTable(PartitionedTable):
         schema: StructType,
         partitioning: Partitioning,
         resolve: Callable[[DataFrame], DataFrame],
+        cluster_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, schema, partitioning)
-        self.resolve = resolve
+        self.resolve, self.cluster_by = resolve, cluster_by
 
     def folder(self) -> str:
         return f"{self.path}/generation-{self._generation()}"
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert a batch."""
-        self.append(self.resolve(rows))
+        self._resolving_writer(rows).parquet(self.folder(), mode="append")
 
     def read(self) -> DataFrame:
         """The row that stands for each key."""
-        return self.resolve(self.stored())
+        versions = self.stored()
+        if self.cluster_by:
+            versions = versions.repartition(tasks_for(versions), *self.cluster_by)
+        return self.resolve(versions)
 
     def compact(self) -> None:
         """Copy the rows that stand to a new generation, which is used only once it is complete.
@@ -137,9 +148,15 @@ class VersionedTable(PartitionedTable):
         Earlier generations are never read again, and may be deleted when their readers are done.
         """
         following = self._generation() + 1
-        self._writer(self.read()).parquet(f"{self.path}/generation-{following}", mode="overwrite")
+        writer = self._resolving_writer(self.stored())
+        writer.parquet(f"{self.path}/generation-{following}", mode="overwrite")
         StoragePath(self.spark, f"{self.path}/_complete/{following}").write_text("")
 
+    def _resolving_writer(self, versions: DataFrame) -> DataFrameWriter:
+        if self.cluster_by:
+            versions = versions.repartitionByRange(tasks_for(versions), *self.cluster_by)
+        return self._writer(self.resolve(versions), rebalance=not self.cluster_by)
+
     def _generation(self) -> int:
         complete = StoragePath(self.spark, f"{self.path}/_complete").children()
         return max(map(int, complete), default=0)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.support.awkward import awkward_tables
 from tests.support.frames import write_sources
+from tests.support.query_plans import physical_plan
 from tests.support.sessions import local_session
 
 
@@ -38,3 +39,17 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The sample tables and the awkward ones in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plans of the frames that have been handed to a writer during the test."""
+    frame, plans = type(spark.range(0)), []
+    writer = frame.write.fget
+
+    def noting_writer(rows):
+        plans.append(physical_plan(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(noting_writer))
+    return plans
