@@ -1,7 +1,7 @@
 """The streaming jobs. Each takes a feed, which is any streaming DataFrame, and a folder."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from tariffloom.operators.calendar import Calendar
 from tariffloom.operators.demand import DEMAND_CHARGE, daily_peaks, monthly_peaks
 from tariffloom.operators.matching import COMPONENT_PAIR, Matcher, with_shared_hours
 from tariffloom.operators.readings import (
+    DATE_ORDER,
     DAY_KEY,
     STANDING_COLUMNS,
     VALID,
@@ -88,10 +89,12 @@ class FeedJob(ABC):
         like: DataFrame,
         partitioning: Partitioning,
         resolve: Callable[[DataFrame], DataFrame],
+        cluster_by: Sequence[str] = (),
     ) -> VersionedTable:
         spark, path = self.feed.sparkSession, f"{self.folder}/{name}"
-        self._versioned.append(VersionedTable(spark, path, like.schema, partitioning, resolve))
-        return self._versioned[-1]
+        table = VersionedTable(spark, path, like.schema, partitioning, resolve, cluster_by)
+        self._versioned.append(table)
+        return table
 
 
 class ReadingIngest(FeedJob):
@@ -126,7 +129,7 @@ class StandingReadings(FeedJob):
     def __init__(self, feed: DataFrame, folder: str, partition_by: str) -> None:
         super().__init__(feed, folder)
         stored, by_date = feed[STANDING_COLUMNS], Partitioning.by_date("read_date", partition_by)
-        self.standing = self._table("standing_readings", stored, by_date, latest_versions)
+        self.standing = self._table("standing_readings", stored, by_date, latest_versions, DATE_ORDER)
 
     def apply(self, batch: DataFrame) -> None:
         self.standing.merge(valid_rows(batch).select(*STANDING_COLUMNS))

@@ -32,3 +32,8 @@ def test_a_merge_and_a_compaction_take_one_shuffle_each(run, tasks, written_plan
     (report,) = run("reading_correction_upsert", cutoffs=[]).collect()
     assert report == (1, 0, 2 * tasks, 0, 2 * tasks, 2 * tasks)
     assert list(map(shuffles, written_plans)) == [[tasks], [tasks]]
+
+
+def test_streamed_corrections_take_one_shuffle(run, tasks, written_plans):
+    assert run("stream_standing_readings").count() == 2 * tasks
+    assert list(map(shuffles, written_plans)) == [[tasks]]
