@@ -14,7 +14,7 @@ from tariffloom.operators.readings import (
     valid_rows,
 )
 from tariffloom.operators.registers import METER_KEY
-from tariffloom.operators.relational import stack
+from tariffloom.operators.relational import stack, tasks_for
 from tariffloom.plans.inputs import Inputs
 from tariffloom.sources.parquet_files import PARQUET
 from tariffloom.sources.publication import Publication
@@ -32,9 +32,12 @@ def reading_validation(
     parts = {"valid": valid_rows(readings), "quarantine": rejected_rows(readings)}
     with Publication(spark, output_dir or scratch_folder(spark, "reading-validation")) as outputs:
         outputs.save_all(parts, PARQUET)
+    written = stack([outputs["valid"].withColumn("verdict", F.lit(VALID)), outputs["quarantine"]])
+    # Few ids repeat, so a task that made them distinct before the shuffle would hold all it read.
     return (
-        stack([outputs["valid"].withColumn("verdict", F.lit(VALID)), outputs["quarantine"]])
-        .groupBy(F.to_date("received_at").alias("received_date"), "verdict")
+        written.select("reading_id", F.to_date("received_at").alias("received_date"), "verdict")
+        .repartition(tasks_for(written), "reading_id")
+        .groupBy("received_date", "verdict")
         .agg(F.count("*").alias("row_count"), F.count_distinct("reading_id").alias("readings"))
     )
 

@@ -7,6 +7,7 @@ import pytest
 from tariffloom.jobs import JOBS
 from tariffloom.operators import relational
 from tests.support.frames import reading, write_sources
+from tests.support.query_plans import physical_plan
 
 
 @pytest.fixture
@@ -37,3 +38,14 @@ def test_a_merge_and_a_compaction_take_one_shuffle_each(run, tasks, written_plan
 def test_streamed_corrections_take_one_shuffle(run, tasks, written_plans):
     assert run("stream_standing_readings").count() == 2 * tasks
     assert list(map(shuffles, written_plans)) == [[tasks]]
+
+
+def assert_shared_out_first(plan: str, tasks: int) -> None:
+    assert shuffles(plan)[-1] == tasks
+    assert not re.search("Aggregate|Sort", plan.rsplit("Exchange", 1)[1])
+
+
+def test_ids_are_shared_out_before_they_are_made_distinct(run, tasks):
+    counts = run("reading_validation")
+    assert_shared_out_first(physical_plan(counts), tasks)
+    assert [row[1:] for row in counts.collect()] == [("valid", 2 * tasks, 2 * tasks)]
