@@ -25,7 +25,7 @@ from tariffloom.operators.readings import (
     valid_rows,
 )
 from tariffloom.operators.registers import METER_KEY
-from tariffloom.operators.relational import last_known_values
+from tariffloom.operators.relational import last_known_values, tasks_for
 from tariffloom.plans.inputs import Inputs
 from tariffloom.sources.partitioned_tables import MONTH, Partitioning, VersionedTable
 from tariffloom.sources.reports import report_frame
@@ -45,10 +45,11 @@ def standing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     values = [name for name in STANDING_COLUMNS if name not in (*PERIOD_KEY, *VERSION_ORDER)]
     latest = F.max(F.struct(*VERSION_ORDER, *values))
     reading = F.struct("period_no", "latest.*", "versions")
+    # One shuffle by meter serves the three aggregates and the join to the owners.
     days = (
         valid_rows(inputs.readings())
         .select(*STANDING_COLUMNS)
-        .repartition(*DAY_KEY)
+        .repartition(tasks_for(inputs.readings()), *METER_KEY)
         .distinct()
         .groupBy(*PERIOD_KEY)
         .agg(latest.alias("latest"), F.count("*").alias("versions"))

@@ -49,3 +49,9 @@ def test_ids_are_shared_out_before_they_are_made_distinct(run, tasks):
     counts = run("reading_validation")
     assert_shared_out_first(physical_plan(counts), tasks)
     assert [row[1:] for row in counts.collect()] == [("valid", 2 * tasks, 2 * tasks)]
+
+
+def test_readings_find_their_owners_in_the_task_that_resolves_them(run, tasks):
+    standing = run("standing_readings")
+    assert shuffles(physical_plan(standing).split("FileScan")[0]) == [tasks]
+    assert standing.count() == 2 * tasks
