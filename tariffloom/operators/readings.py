@@ -12,7 +12,7 @@ from tariffloom.functions.clock import MINUTES_PER_PERIOD, PERIODS_PER_DAY, elap
 from tariffloom.functions.energy import to_wh, total
 from tariffloom.functions.vectors import divide
 from tariffloom.operators.registers import METER_KEY
-from tariffloom.operators.relational import last_per_key
+from tariffloom.operators.relational import last_per_key, tasks_for
 
 DAY_KEY = [*METER_KEY, "read_date"]
 DATE_ORDER = ["read_date", *METER_KEY]
@@ -99,10 +99,14 @@ def revised_days(readings: DataFrame) -> DataFrame:
 
 
 def detailed_days(readings: DataFrame) -> DataFrame:
-    """A row per meter and day, with the standing ``kwh``, ``kvarh`` and ``quality`` by period."""
+    """A row per meter and day, with the standing ``kwh``, ``kvarh`` and ``quality`` by period.
+
+    The aggregate sorts its input, so the rows are first dealt out in shares of bounded size.
+    """
     values = ["kwh", "kvarh", "quality"]
     latest = per_period(f"max(struct({', '.join(VERSION_ORDER + values)}))").alias("latest")
-    days = valid_rows(readings).groupBy(*DAY_KEY).agg(latest)
+    shares = valid_rows(readings).repartition(tasks_for(readings), *METER_KEY)
+    days = shares.groupBy(*DAY_KEY).agg(latest)
     return days.select(*DAY_KEY, *(f"latest.{name}" for name in values))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tariffloom.functions.energy import TOTAL_KWH
 from tariffloom.operators.meter_store import MeterStore
 from tariffloom.operators.registers import METER_KEY, TARIFF_PAIR
-from tariffloom.operators.relational import task_count
+from tariffloom.operators.relational import tasks_for
 from tariffloom.plans.inputs import Inputs
 from tariffloom.sources.partitioned_tables import Partitioning
 from tariffloom.sources.snapshot_tables import Change, SnapshotTable
@@ -123,9 +123,11 @@ def meter_day_store(
 
     A day holds its standing readings by period, and a span is a longest run of days with one owner.
     A rerun replaces both tables of ``database``, or neither if it fails. New tables get ``buckets``
-    buckets, by default one per shuffle partition. Other jobs start from them with --meter-store.
+    buckets, by default one per shuffle partition or per 500,000 readings, whichever gives more.
+    Other jobs start from them with --meter-store.
     """
     inputs = Inputs(spark, data_dir)
     store = MeterStore(spark, database or scratch_database(spark, "meter-store"))
-    store.publish(inputs.readings(), inputs.ownership(*TARIFF_PAIR), buckets or task_count(spark))
+    readings = inputs.readings()
+    store.publish(readings, inputs.ownership(*TARIFF_PAIR), buckets or tasks_for(readings))
     return store.span_totals()

@@ -55,3 +55,10 @@ def test_readings_find_their_owners_in_the_task_that_resolves_them(run, tasks):
     standing = run("standing_readings")
     assert shuffles(physical_plan(standing).split("FileScan")[0]) == [tasks]
     assert standing.count() == 2 * tasks
+
+
+def test_readings_are_shared_out_before_they_are_packed_into_days(run, tasks, written_plans):
+    run("meter_day_store")
+    (days,) = (plan for plan in written_plans if "period_no" in plan)
+    assert_shared_out_first(days, tasks)
+    assert set(shuffles(days)) == {tasks}
