@@ -8,11 +8,11 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tariffloom.operators.relational import tasks_for
+from tariffloom.operators.relational import stack, tasks_for
 from tariffloom.sources.parquet_files import MAX_ROWS_PER_FILE
 from tariffloom.sources.storage import StoragePath
 
@@ -90,10 +90,17 @@ class PartitionedTable:
         """Append, once each, the rows whose key is not stored. Rows with one key must be equal.
 
         Repeating an append, even one that was only partly committed, adds just what is missing.
+        The rows and the stored keys meet in one shuffle, and each task writes a range of keys.
         """
         if nearby := self.stored_around(rows, key[0]):
-            new = rows.dropDuplicates(list(key)).join(nearby, list(key), "left_anti")
-            self._writer(new, key[0]).parquet(self.folder(), mode="append")
+            both = stack([rows, nearby.select(*key, F.lit(True).alias("_stored"))])
+            stored_first = Window.partitionBy(*key).orderBy(F.desc("_stored"))
+            new = (
+                both.repartitionByRange(tasks_for(both), *key)
+                .withColumn("_copy", F.row_number().over(stored_first))
+                .where("_copy = 1 AND _stored IS NULL")
+            )
+            self._writer(new, key[0], rebalance=False).parquet(self.folder(), mode="append")
 
     def _writer(self, rows: DataFrame, *order: str, rebalance: bool = True) -> DataFrameWriter:
         """Rebalancing gathers small partitions into few files and splits large ones over tasks."""

@@ -62,3 +62,8 @@ def test_readings_are_shared_out_before_they_are_packed_into_days(run, tasks, wr
     (days,) = (plan for plan in written_plans if "period_no" in plan)
     assert_shared_out_first(days, tasks)
     assert set(shuffles(days)) == {tasks}
+
+
+def test_an_ingested_batch_takes_one_shuffle(run, tasks, written_plans):
+    assert run("stream_reading_ingest").count() == 2 * tasks
+    assert list(map(shuffles, written_plans)) == [[tasks]]
