@@ -38,6 +38,7 @@ def write_partitions(rows: DataFrame, folder: StoragePath, columns: Sequence[str
 
     Returns the addresses of its files, relative to the folder and escaped as in a URI.
     """
+    _allow_open_files(rows.sparkSession)
     folder.make_folder()
     try:
         writer = rows.write.partitionBy(*columns).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
@@ -57,14 +58,17 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _write_by_month(rows: DataFrame, path: str) -> None:
+def _allow_open_files(spark: SparkSession) -> None:
     """Unless the session has its own limit, tasks are allowed an open file for each month.
 
-    Spark would otherwise sort the hourly rows before it wrote them.
+    Spark would otherwise hold and sort all rows of a task before it wrote them.
     """
-    spark = rows.sparkSession
     if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
         spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+
+
+def _write_by_month(rows: DataFrame, path: str) -> None:
+    _allow_open_files(rows.sparkSession)
     writer = rows.withColumn(MONTH_COLUMN, F.trunc("cal_date", "month")).write
     writer = writer.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **_WITHOUT_STATISTICS)
     writer.parquet(path, partitionBy=MONTH_COLUMN)

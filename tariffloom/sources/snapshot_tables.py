@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tariffloom.operators.relational import tasks_for
 from tariffloom.sources.checked_tables import conform
 from tariffloom.sources.parquet_files import write_partitions
 from tariffloom.sources.partitioned_tables import Partitioning
@@ -87,7 +88,9 @@ class SnapshotTable:
             self._scan(after.schema, files).withColumn("net_copies", F.lit(sign))
             for files, sign in ((before.files - after.files, -1), (after.files - before.files, 1))
         )
-        by_row = gone.union(come).groupBy(*after.schema.names)
+        both, columns = gone.union(come), after.schema.names
+        # Rows cancel out only across files, so a sum before the shuffle would hold all a task read.
+        by_row = both.repartition(tasks_for(both), *columns).groupBy(*columns)
         return by_row.agg(F.sum("net_copies").alias("net_copies")).where("net_copies != 0")
 
     def create(self, rows: DataFrame, partitioning: Partitioning) -> Change:

@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tariffloom.jobs import JOBS
 from tariffloom.operators import relational
-from tests.support.frames import reading, write_sources
+from tariffloom.plans.readings.history import BY_MONTH
+from tariffloom.sources.snapshot_tables import SnapshotTable
+from tariffloom.sources.statements import Update
+from tests.support.frames import reading, source_frame, write_sources
 from tests.support.query_plans import physical_plan
 
 
@@ -67,3 +71,12 @@ def test_readings_are_shared_out_before_they_are_packed_into_days(run, tasks, wr
 def test_an_ingested_batch_takes_one_shuffle(run, tasks, written_plans):
     assert run("stream_reading_ingest").count() == 2 * tasks
     assert list(map(shuffles, written_plans)) == [[tasks]]
+
+
+def test_two_versions_are_shared_out_before_they_are_compared(spark, tmp_path, tasks):
+    history = SnapshotTable(spark, str(tmp_path / "history"))
+    history.create(source_frame(spark, "meter_readings", map(reading, range(tasks))), BY_MONTH)
+    history.execute(Update({"kwh": F.lit(None)}, where=F.col("kwh") > 0))
+    changes = history.difference(1)
+    assert_shared_out_first(physical_plan(changes), tasks)
+    assert sorted(row.net_copies for row in changes.collect()) == [-1] * tasks + [1] * tasks
