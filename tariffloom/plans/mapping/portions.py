@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions.clock import month_of
+from tariffloom.functions.schedules import hour_count
 from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.matching import COMPONENT_PAIR, per_register, tariff_pairs
 from tariffloom.operators.registers import REGISTER_KEY, TARIFF_PAIR
 from tariffloom.operators.relational import spread
-from tariffloom.operators.scheduling import expand_hours, fold_hours
+from tariffloom.operators.scheduling import fold_months, hourly_rows, stored_days
 from tariffloom.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from tariffloom.plans.mapping.combined import MATCHED_COLUMNS
+from tariffloom.sources.hourly_files import HourlyRows
 from tariffloom.sources.parquet_files import save_hourly
 from tariffloom.sources.storage import StoragePath
 from tariffloom.sources.workspace import scratch_folder
@@ -50,7 +52,7 @@ class PortionedRun:
         finished = StoragePath(self.spark, f"{self.output_dir}/finished").children()
         due = [portion for portion in range(self.portions) if f"portion-{portion}" not in finished]
         for portion in due[:max_portions]:
-            save_hourly(self.rows_of(portion), self.folder_of(portion))
+            save_hourly(self.hours_of(portion), self.folder_of(portion))
             self._record(f"portion-{portion}").write_text("")
         return due[:max_portions]
 
@@ -60,9 +62,13 @@ class PortionedRun:
 
     def rows_of(self, portion: int) -> DataFrame:
         """The hourly rows that belong in a portion of a run that has started."""
+        return self.hours_of(portion).expanded
+
+    def hours_of(self, portion: int) -> HourlyRows:
+        """The same rows, in the form that is quickest to save."""
         matches = self.spark.read.schema(_MATCHES_SCHEMA).parquet(f"{self.output_dir}/matches")
         share = spread(matches.where(F.col("portion") == portion))
-        return expand_hours(share, DateWindow.before_day(self.run_date)).select(*MATCHED_COLUMNS)
+        return hourly_rows(share, DateWindow.before_day(self.run_date), *MATCHED_COLUMNS)
 
     def written(self) -> DataFrame:
         """All hourly rows in the output folder."""
@@ -105,8 +111,5 @@ def combined_structure_resume(
     output_dir = output_dir or scratch_folder(spark, "portions")
     run = PortionedRun(spark, data_dir, output_dir, run_date, portions)
     run.advance()
-    return (
-        fold_hours(run.written(), *REGISTER_KEY)
-        .groupBy(*REGISTER_KEY, month_of("cal_date").alias("cal_month"))
-        .agg(F.sum("row_count").alias("row_count"), F.sum(F.bit_count("hours")).alias("hours"))
-    )
+    months = fold_months(stored_days(run.written(), *REGISTER_KEY), *REGISTER_KEY)
+    return months.withColumn("hours", hour_count("schedule")).drop("schedule")

@@ -28,13 +28,18 @@ EXACT_JOBS = sorted(JOBS.keys() - ESTIMATING_JOBS - FILE_JOBS)
 def scalable_writes(spark, monkeypatch):
     """Check the plan of everything that a job writes, and not just that of its result."""
     frame = type(spark.range(0))
-    writer = frame.write.fget
+    writer, map_in_arrow = frame.write.fget, frame.mapInArrow
 
     def checked_writer(rows):
         assert_scalable(rows)
         return writer(rows)
 
+    def checked_map(rows, *arguments, **options):
+        assert_scalable(rows)
+        return map_in_arrow(rows, *arguments, **options)
+
     monkeypatch.setattr(frame, "write", property(checked_writer))
+    monkeypatch.setattr(frame, "mapInArrow", checked_map)
 
 
 @pytest.mark.usefixtures("scalable_writes")
