@@ -16,6 +16,7 @@ def household_dir(tmp_path) -> str:
     "name",
     [
         "combined_structure_resume",
+        "combined_with_orphans",
     ],
 )
 def test_hourly_rows_do_not_reach_a_writer_one_by_one(spark, household_dir, written_plans, name):
