@@ -18,6 +18,7 @@ def household_dir(tmp_path) -> str:
         "combined_structure_resume",
         "combined_with_orphans",
         "combined_hourly_structure",
+        "retail_structure_exploded",
     ],
 )
 def test_hourly_rows_do_not_reach_a_writer_one_by_one(spark, household_dir, written_plans, name):
