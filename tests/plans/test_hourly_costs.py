@@ -1,10 +1,13 @@
 """The jobs that store every hour handle those hours in bulk."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tariffloom.functions import bitsets
 from tariffloom.jobs import JOBS
 from tests.support.frames import write_sources
 from tests.support.household import household_tables
+from tests.support.query_plans import physical_plan
 
 
 @pytest.fixture
@@ -19,9 +22,19 @@ def household_dir(tmp_path) -> str:
         "combined_with_orphans",
         "combined_hourly_structure",
         "retail_structure_exploded",
+        "patch_combined_structure",
     ],
 )
 def test_hourly_rows_do_not_reach_a_writer_one_by_one(spark, household_dir, written_plans, name):
     assert not JOBS[name](spark, household_dir).isEmpty()
     steps = [step for plan in written_plans for step in plan.splitlines() if "Generate" in step]
     assert not [step for step in steps if "cal_hour#" in step or "hr#" in step]
+
+
+@pytest.mark.parametrize("width", [7, 24, 48])
+def test_members_are_listed_in_compiled_code(spark, width):
+    bits = "CASE id WHEN 0 THEN NULL WHEN 1 THEN 0 WHEN 2 THEN -1 ELSE xxhash64(id) END AS bits"
+    listed = spark.range(200).selectExpr(bits).select("*", bitsets.members(F.col("bits"), width))
+    assert "lambdafunction" not in physical_plan(listed)
+    for value, members in listed.collect():
+        assert members == [member for member in range(width) if (value or 0) >> member & 1]
