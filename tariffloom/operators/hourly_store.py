@@ -1,16 +1,28 @@
 """A stored hourly structure that follows the calendar and the catalog without being rebuilt."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffloom.functions.clock import month_of
+from tariffloom.functions.schedules import hour_count, intersection
 from tariffloom.operators.calendar import Calendar
 from tariffloom.operators.catalog import COMPONENT_KEY, Catalog
 from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.relational import spread, stack
-from tariffloom.operators.scheduling import component_bands, component_days, fold_hours, split_hours
+from tariffloom.operators.scheduling import (
+    component_bands,
+    component_days,
+    component_schedules,
+    fold_months,
+    hourly_rows,
+    split_hours,
+    split_months,
+    stored_days,
+)
+from tariffloom.sources.hourly_files import HourlyRows
 from tariffloom.sources.monthly_tables import MONTH, MonthlyTable
 from tariffloom.sources.workspace import materialize
 
@@ -29,7 +41,7 @@ class HourlyStore:
 
     def create(self, catalog: Catalog, window: DateWindow) -> None:
         """Build the table for a window."""
-        self.table.create_from(_to_stored_rows(self._days(catalog, window)))
+        self.table.create_hourly(_stored_rows(self._schedules(catalog, window), window))
 
     def advance(self, catalog: Catalog, window: DateWindow) -> DataFrame:
         """Add the window's missing months and drop those outside it, leaving the rest untouched.
@@ -56,48 +68,60 @@ class HourlyStore:
         Only months that differ are rewritten. Returns per component its ``rows_before``,
         ``rows_inserted``, ``rows_updated``, ``rows_deleted`` and ``rows_after``.
         """
-        compared = materialize(self._compare(self._days(catalog, window)), "merge")
+        components = materialize(self._schedules(catalog, window), "schedules")
+        compared = materialize(self._compare(split_months(components, window)), "merge")
         if not compared.where(~F.col("side").isin(*catalog.sides)).isEmpty():
             raise ValueError(f"{self.table.name} holds a side that the merge would delete.")
-        self._rewrite_changed_months(compared)
-
-        changes = compared.selectExpr(
-            *COMPONENT_KEY,
-            "row_count AS rows_before",
-            "bit_count(hours & ~old_hours) AS rows_inserted",
-            "IF(component_group != old_group, bit_count(hours & old_hours), 0) AS rows_updated",
-            "bit_count(old_hours & ~hours) AS rows_deleted",
-        )
+        self._rewrite_changed_months(compared, _stored_rows(spread(components), window))
+        changes = compared.drop(MONTH, "has_rows")
         return _add_up(changes, self._count_rows("rows_after"))
 
     def _days(self, catalog: Catalog, window: DateWindow) -> DataFrame:
         days = component_days(component_bands(catalog), self.calendar, window)
         return days.select(*_DAY_KEY, "component_group", "hours")
 
-    def _compare(self, new_days: DataFrame) -> DataFrame:
-        """Per component and day, the stored ``old_hours`` and ``old_group`` beside the new ones."""
-        stored = fold_hours(self.table.read(), *COMPONENT_KEY, "component_group").selectExpr(
-            *_DAY_KEY, "component_group AS old_group", "hours AS old_hours", "row_count"
+    def _schedules(self, catalog: Catalog, window: DateWindow) -> DataFrame:
+        components = component_schedules(component_bands(catalog), self.calendar, window)
+        return components.select(*COMPONENT_KEY, "component_group", "schedule")
+
+    def _compare(self, new_months: DataFrame) -> DataFrame:
+        """Per component and month, the counts of its changes and whether it ``has_rows`` after."""
+        key, component = [*COMPONENT_KEY, MONTH], [*COMPONENT_KEY, "component_group"]
+        stored = fold_months(stored_days(self.table.read(), *component), *component).selectExpr(
+            *key, "component_group AS old_group", "schedule AS old_schedule", "row_count"
+        )
+        hours = {
+            "old_hours": hour_count("old_schedule"),
+            "new_hours": hour_count("schedule"),
+            "kept_hours": hour_count(intersection("old_schedule", "schedule")),
+        }
+        counted = stored.join(new_months, key, "full").withColumns(hours).fillna(0)
+        return counted.selectExpr(
+            *key,
+            "new_hours > 0 AS has_rows",
+            "row_count AS rows_before",
+            "new_hours - kept_hours AS rows_inserted",
+            "IF(component_group != old_group, kept_hours, 0) AS rows_updated",
+            "old_hours - kept_hours AS rows_deleted",
         )
-        both = stored.join(new_days, _DAY_KEY, "full").fillna(0)
-        return both.withColumn(MONTH, month_of("cal_date"))
 
-    def _rewrite_changed_months(self, compared: DataFrame) -> None:
+    def _rewrite_changed_months(self, compared: DataFrame, new_rows: HourlyRows) -> None:
         months = compared.groupBy(MONTH).agg(
-            F.expr("bool_or(hours != old_hours OR component_group != old_group) AS differs"),
-            F.expr("bool_or(hours != 0) AS has_rows"),
+            F.expr("bool_or(rows_inserted + rows_updated + rows_deleted > 0) AS differs"),
+            F.expr("bool_or(has_rows) AS has_rows"),
         )
         changed = months.where("differs").collect()
         if rewritten := [month[MONTH] for month in changed if month.has_rows]:
-            days = compared.where(F.col(MONTH).isin(rewritten) & (F.col("hours") != 0))
-            in_order = spread(days, *COMPONENT_KEY).sortWithinPartitions(*_DAY_KEY)
-            self.table.replace_months(_to_stored_rows(in_order))
+            self.table.replace_hourly(new_rows.in_months(rewritten))
         self.table.drop_months(month[MONTH] for month in changed if not month.has_rows)
 
     def _count_rows(self, name: str, **months_by_name: list[str]) -> DataFrame:
         """Each component's stored rows under ``name``, and those in each named set of months."""
-        parts = (F.count_if(F.col(MONTH).isin(m)).alias(part) for part, m in months_by_name.items())
-        return self.table.read().groupBy(*COMPONENT_KEY).agg(F.count("*").alias(name), *parts)
+        counts, month = [F.sum("row_count").alias(name)], F.trunc("cal_date", "month")
+        for part, months in months_by_name.items():
+            is_part = month.isin([date.fromisoformat(f"{one}-01") for one in months])
+            counts.append(F.sum(F.when(is_part, F.col("row_count")).otherwise(0)).alias(part))
+        return stored_days(self.table.read(), *COMPONENT_KEY).groupBy(*COMPONENT_KEY).agg(*counts)
 
 
 def _to_stored_rows(days: DataFrame) -> DataFrame:
@@ -105,6 +129,11 @@ def _to_stored_rows(days: DataFrame) -> DataFrame:
     return hourly.select(*COMPONENT_KEY, "component_group", "cal_date", "cal_hour", MONTH)
 
 
+def _stored_rows(components: DataFrame, window: DateWindow) -> HourlyRows:
+    columns = (*COMPONENT_KEY, "component_group", "cal_date", "cal_hour")
+    return hourly_rows(components, window, *columns)
+
+
 def _add_up(*counts: DataFrame) -> DataFrame:
     """One row per component with every count column of the frames, 0 where a frame lacks it."""
     rows = stack(counts).fillna(0)

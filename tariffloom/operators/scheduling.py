@@ -149,6 +149,17 @@ def fold_months(days: DataFrame, *keys: str) -> DataFrame:
     return months.select(*keys, month_of("cal_month").alias("cal_month"), schedule, "row_count")
 
 
+def split_months(rows: DataFrame, window: DateWindow) -> DataFrame:
+    """A row per ``cal_month`` that has hours, with a ``schedule`` as from :func:`fold_months`."""
+    in_month = f"""concat(
+        array_repeat(0, day(month_first) - 1),
+        slice(schedule, month_offset + 1, datediff(month_last, month_first) + 1),
+        array_repeat(0, {_LONGEST_MONTH} - day(month_last)))"""
+    months = rows.select("*", F.inline(window.month_spans()))
+    months = months.withColumn("schedule", F.expr(in_month)).select(*rows.columns, "cal_month")
+    return months.where("array_max(schedule) > 0")
+
+
 def pack_hours(structure: DataFrame) -> DataFrame:
     """Fold an hourly structure to one row per component, with ``days`` of (cal_date, hours)."""
     component = structure.drop("cal_date", "cal_hour").columns

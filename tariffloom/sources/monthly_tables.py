@@ -1,11 +1,15 @@
 """Catalog tables of dated rows that are maintained a month at a time."""
 
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tariffloom.functions.clock import month_of
+from tariffloom.sources.hourly_files import HourlyRows, can_write_columns, write_months
 from tariffloom.sources.parquet_files import MAX_ROWS_PER_FILE
+from tariffloom.sources.storage import StoragePath
 from tariffloom.sources.stored_tables import StoredTable
 
 MONTH = "cal_month"
@@ -34,12 +38,48 @@ class MonthlyTable(StoredTable):
         with _one_writer_per_month(self.spark):
             rows.select(self.read().columns).write.insertInto(self.name, overwrite=True)
 
+    def create_hourly(self, hourly: HourlyRows) -> None:
+        """:meth:`create_from` for hourly rows. If they cannot be written, there is no table."""
+        self.create_from(_with_month(hourly).limit(0))
+        try:
+            self.replace_hourly(hourly)
+        except Exception:
+            self._sql("DROP TABLE {}")
+            raise
+
+    def replace_hourly(self, hourly: HourlyRows) -> None:
+        """:meth:`replace_months` for hourly rows. Months are switched once all are written.
+
+        A month whose folder is taken is pointed at a new one beside the table's own. The files
+        that it had are left for their owner to delete.
+        """
+        home = StoragePath(self.spark, self._describe()["location"])
+        if not can_write_columns(self.spark, home):
+            self.replace_months(_with_month(hourly))
+            return
+        stored, folder = self.months(), StoragePath(self.spark, f"{home}-{uuid.uuid4().hex}")
+        write_months(hourly, folder, f"{MONTH}=%Y-%m", MAX_ROWS_PER_FILE)
+        for name in sorted(folder.children()):
+            month, place = name.removeprefix(f"{MONTH}="), folder / name
+            if not (home / name).exists():
+                place.move_to(home / name)
+                place = home / name
+            change = "{} SET" if month in stored else "ADD {}"
+            statement = f"ALTER TABLE {{}} {change} LOCATION :location"
+            self._sql(statement, ((MONTH, month),), location=str(place))
+        if not folder.children():
+            folder.discard()
+
     def drop_months(self, months: Iterable[str]) -> None:
         """Take months out of the table."""
         for month in months:
             self._sql("ALTER TABLE {} DROP IF EXISTS {}", ((MONTH, month),))
 
 
+def _with_month(hourly: HourlyRows) -> DataFrame:
+    return hourly.expanded.withColumn(MONTH, month_of("cal_date"))
+
+
 @contextmanager
 def _one_writer_per_month(spark: SparkSession) -> Iterator[None]:
     """Let a task keep a year's files open at once, where it would first sort its rows by month."""

@@ -25,6 +25,7 @@ def household_dir(tmp_path) -> str:
         "patch_combined_structure",
         "network_structure_exploded",
         "month_end_structure_run",
+        "hourly_structure_version_merge",
     ],
 )
 def test_hourly_rows_do_not_reach_a_writer_one_by_one(spark, household_dir, written_plans, name):
@@ -40,3 +41,9 @@ def test_members_are_listed_in_compiled_code(spark, width):
     assert "lambdafunction" not in physical_plan(listed)
     for value, members in listed.collect():
         assert members == [member for member in range(width) if (value or 0) >> member & 1]
+
+
+def test_a_merge_shuffles_months_and_not_days(spark, household_dir, written_plans):
+    JOBS["hourly_structure_version_merge"](spark, household_dir)
+    (join,) = (step for plan in written_plans for step in plan.splitlines() if "FullOuter" in step)
+    assert "cal_month" in join and "cal_date" not in join
