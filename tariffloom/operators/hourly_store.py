@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffloom.functions.clock import month_of
 from tariffloom.functions.schedules import hour_count, intersection
 from tariffloom.operators.calendar import Calendar
 from tariffloom.operators.catalog import COMPONENT_KEY, Catalog
@@ -14,11 +13,9 @@ from tariffloom.operators.date_windows import DateWindow
 from tariffloom.operators.relational import spread, stack
 from tariffloom.operators.scheduling import (
     component_bands,
-    component_days,
     component_schedules,
     fold_months,
     hourly_rows,
-    split_hours,
     split_months,
     stored_days,
 )
@@ -26,8 +23,6 @@ from tariffloom.sources.hourly_files import HourlyRows
 from tariffloom.sources.monthly_tables import MONTH, MonthlyTable
 from tariffloom.sources.workspace import materialize
 
-_DAY_KEY = [*COMPONENT_KEY, "cal_date"]
-
 
 @dataclass(frozen=True)
 class HourlyStore:
@@ -55,8 +50,9 @@ class HourlyStore:
 
         if missing:
             days = [day for day in window.days() if f"{day:%Y-%m}" in missing]
-            new_rows = _to_stored_rows(self._days(catalog, DateWindow(days[0], days[-1])))
-            self.table.replace_months(new_rows.where(F.col(MONTH).isin(missing)))
+            span = DateWindow(days[0], days[-1])
+            new_rows = _stored_rows(self._schedules(catalog, span), span)
+            self.table.replace_hourly(new_rows.in_months(missing))
         self.table.drop_months(expired)
 
         totals = _add_up(before, self._count_rows("rows_after", rows_added=missing))
@@ -76,10 +72,6 @@ class HourlyStore:
         changes = compared.drop(MONTH, "has_rows")
         return _add_up(changes, self._count_rows("rows_after"))
 
-    def _days(self, catalog: Catalog, window: DateWindow) -> DataFrame:
-        days = component_days(component_bands(catalog), self.calendar, window)
-        return days.select(*_DAY_KEY, "component_group", "hours")
-
     def _schedules(self, catalog: Catalog, window: DateWindow) -> DataFrame:
         components = component_schedules(component_bands(catalog), self.calendar, window)
         return components.select(*COMPONENT_KEY, "component_group", "schedule")
@@ -124,11 +116,6 @@ class HourlyStore:
         return stored_days(self.table.read(), *COMPONENT_KEY).groupBy(*COMPONENT_KEY).agg(*counts)
 
 
-def _to_stored_rows(days: DataFrame) -> DataFrame:
-    hourly = split_hours(days.withColumn(MONTH, month_of("cal_date")))
-    return hourly.select(*COMPONENT_KEY, "component_group", "cal_date", "cal_hour", MONTH)
-
-
 def _stored_rows(components: DataFrame, window: DateWindow) -> HourlyRows:
     columns = (*COMPONENT_KEY, "component_group", "cal_date", "cal_hour")
     return hourly_rows(components, window, *columns)

@@ -26,6 +26,7 @@ def household_dir(tmp_path) -> str:
         "network_structure_exploded",
         "month_end_structure_run",
         "hourly_structure_version_merge",
+        "hourly_structure_roll_forward",
     ],
 )
 def test_hourly_rows_do_not_reach_a_writer_one_by_one(spark, household_dir, written_plans, name):
