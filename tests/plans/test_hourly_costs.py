@@ -12,7 +12,10 @@ from tests.support.query_plans import physical_plan
 
 @pytest.fixture
 def household_dir(tmp_path) -> str:
-    return write_sources(tmp_path, **household_tables())
+    """The household, with its registers in the patch that a patch run takes by default."""
+    tables = household_tables()
+    registers = [{**row, "patch": "KELDOR"} for row in tables["contract_registers"]]
+    return write_sources(tmp_path, **tables | {"contract_registers": registers})
 
 
 @pytest.mark.parametrize(
