@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tariffloom.functions import bitsets
 from tariffloom.jobs import JOBS
-from tests.support.frames import write_sources
+from tariffloom.operators.catalog import SIDES
+from tests.support.frames import bag, write_source, write_sources
 from tests.support.household import household_tables
 from tests.support.query_plans import physical_plan
 
@@ -38,6 +39,23 @@ def test_hourly_rows_do_not_reach_a_writer_one_by_one(spark, household_dir, writ
     assert not [step for step in steps if "cal_hour#" in step or "hr#" in step]
 
 
+@pytest.mark.parametrize("side", SIDES)
+def test_an_explosion_returns_the_saved_rows_without_reading_them(
+    spark, household_dir, tmp_path, side
+):
+    structure = JOBS[f"{side}_timeband_structure"](spark, household_dir)
+    expected = {row: count * 8760 for row, count in bag(structure).items()}
+    explode = JOBS[f"{side}_structure_exploded"]
+    exploded = explode(spark, household_dir, output_dir=f"{tmp_path}/out")
+    assert not [file for file in exploded.inputFiles() if f"/out/{side}_exploded/" in file]
+
+    # A later change to the catalog reaches neither the saved rows nor the returned ones.
+    write_source(tmp_path / "timebands.parquet", "timebands", [])
+    saved = spark.read.parquet(f"{tmp_path}/out/{side}_exploded")
+    assert expected and bag(saved.select(structure.columns)) == expected
+    assert bag(exploded) == bag(saved.select(exploded.columns))
+
+
 @pytest.mark.parametrize("width", [7, 24, 48])
 def test_members_are_listed_in_compiled_code(spark, width):
     bits = "CASE id WHEN 0 THEN NULL WHEN 1 THEN 0 WHEN 2 THEN -1 ELSE xxhash64(id) END AS bits"

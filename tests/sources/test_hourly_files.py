@@ -41,6 +41,20 @@ def test_the_files_hold_the_expanded_rows(components, tmp_path, monkeypatch, mon
     assert folders == {f"month_start={month}-01" for month in months}
 
 
+def test_text_stays_with_its_hours_between_rows_that_have_none(spark, tmp_path):
+    hours = "IF(id % 2 = 0 OR day = 1, 0, shiftleft(1, int(id)) - 1)"
+    rows = spark.range(7, numPartitions=1).selectExpr(
+        "array('a', 'b', 'c', NULL, 'e', 'f', 'g')[int(id)] AS code",
+        f"transform(sequence(1, {len(WINDOW.days())}), day -> {hours}) AS schedule",
+    )
+    saved = save_hourly(hourly_rows(rows, WINDOW, "code", "cal_date", "hr"), f"{tmp_path}/out")
+    assert bag(saved.select("code", "hr")) == {
+        (code, f"{hour:02}"): len(WINDOW.days()) - 1
+        for code, count in (("b", 1), (None, 3), ("f", 5))
+        for hour in range(count)
+    }
+
+
 def test_files_are_bounded_and_a_repeated_task_adds_none(spark, components, tmp_path, monkeypatch):
     map_in_arrow = type(components).mapInArrow
 

@@ -2,16 +2,20 @@
 
 from contextlib import redirect_stdout
 from io import StringIO
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 # Steps that compare all pairs of rows, or that hand rows to Python one at a time.
 _UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# Jobs write side by side, and all their threads share one standard output.
+_PRINTING = Lock()
+
 
 def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     """What ``explain`` prints."""
-    with redirect_stdout(StringIO()) as printed:
+    with _PRINTING, redirect_stdout(StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
 
